@@ -1,0 +1,104 @@
+"""The network in which products are linked by the baskets they share."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.analyses.baskets import basket_counts, with_both_ends
+from orderloom.model import Shop
+from orderloom.operators.components import label_components
+from orderloom.operators.pairs import PAIR, PairCounts, both_directions
+from orderloom.operators.rows import join_summary, spread, union_all
+from orderloom.sources.scratch import materialize
+
+# Scores are broadcast up to this many products, about 30 MB. Beyond it they are joined by shuffle.
+_BROADCAST_PRODUCTS = 500_000
+
+_ITERATIONS_PER_PLAN = 5
+
+
+def product_families(shop: Shop, min_orders: int = 3, min_overlap: float = 0.05) -> DataFrame:
+    """Groups of products connected by chains of strong links, each named after its smallest id.
+
+    A link is strong if the products share ``min_orders`` baskets, and ``min_overlap`` of those that hold either.
+    """
+    products = materialize(basket_counts(shop))
+    overlap = Fraction(str(min_overlap))
+    either = F.col("baskets_a") + F.col("baskets_b") - F.col("orders")
+    pairs = with_both_ends(PairCounts.of_lines(shop.order_items).at_least(min_orders), products)
+    links = pairs.where(F.col("orders") * overlap.denominator >= either * overlap.numerator)
+    families = label_components(products.select("product_id"), links.select(PAIR))
+    return families.toDF("product_id", "family_id", "family_size")
+
+
+def _partner_counts(edges: DataFrame, wide: DataFrame | None) -> DataFrame:
+    """Each product's number of distinct partners.
+
+    The members of its largest wide basket are counted by that basket's size. Only partners outside it are listed.
+    """
+    if wide is None:
+        return edges.groupBy("product_id").agg(F.count("*").alias("partner_count"))
+
+    largest = F.max(F.struct("size", F.col("order_id").alias("home")))
+    homes = materialize(wide.groupBy("product_id").agg(largest.alias("largest")).select("product_id", "largest.*"))
+    members = wide.select("order_id", F.col("product_id").alias("partner"))
+
+    def not_at_home(partners: DataFrame) -> DataFrame:
+        return partners.join(members.withColumnRenamed("order_id", "home"), ["home", "partner"], "left_anti")
+
+    visits = wide.drop("size").join(homes, "product_id").where(F.col("order_id") != F.col("home"))
+    met_on_visit = not_at_home(visits.select("home", "order_id").distinct().join(members, "order_id"))
+    others = union_all(
+        partners.select("product_id", "partner")
+        for partners in (
+            visits.join(met_on_visit, ["home", "order_id"]),
+            not_at_home(edges.join(homes, "product_id", "left")),
+        )
+    )
+    return (
+        others.distinct()
+        .select("product_id", F.lit(1).alias("partners"))
+        .unionByName(homes.select("product_id", (F.col("size") - 1).alias("partners")))
+        .groupBy("product_id")
+        .agg(F.sum("partners").alias("partner_count"))
+    )
+
+
+def _neighbour_sums(values: DataFrame, edges: DataFrame, wide: DataFrame | None) -> DataFrame:
+    """Per product, the sum of its partners' ``value``, each as often as they share a basket.
+
+    A wide basket passes on the sum over its members, less each member's own value, which is linear in its size.
+    """
+    flows = edges.join(values, "product_id").select(
+        F.col("partner").alias("product_id"), (F.col("orders") * F.col("value")).alias("value")
+    )
+    if wide is not None:
+        members = wide.join(values, "product_id")
+        pooled = members.groupBy("order_id").agg(F.sum("value").alias("pooled"))
+        from_others = (F.col("pooled") - F.col("value")).alias("value")
+        flows = flows.unionByName(join_summary(members, pooled, "order_id").select("product_id", from_others))
+    return flows.groupBy("product_id").agg(F.sum("value").alias("value"))
+
+
+def product_centrality(shop: Shop, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Weighted PageRank of the products that share a basket with another, and their number of partners."""
+    counts = PairCounts.of_lines(shop.order_items)
+    edges = materialize(spread(both_directions(counts.counted, "product_id", "partner"), "partner"))
+    wide = None if counts.wide is None else materialize(counts.wide_with_sizes().where(F.col("size") > 1))
+
+    partners = _partner_counts(edges, wide)
+    weights = _neighbour_sums(partners.withColumn("value", F.lit(1.0)), edges, wide).withColumnRenamed("value", "weight")
+    products = materialize(partners.join(weights, "product_id"))
+    product_count = max(products.count(), 1)
+    as_lookup = F.broadcast if product_count <= _BROADCAST_PRODUCTS else lambda rows: rows.hint("rebalance")
+
+    scores = products.withColumn("score", F.lit(1 / product_count))
+    for iteration in range(1, iterations + 1):
+        shares = as_lookup(scores.select("product_id", (F.col("score") / F.col("weight")).alias("value")))
+        score = (1 - damping) / product_count + damping * F.col("value")
+        scores = _neighbour_sums(shares, edges, wide).join(products, "product_id").withColumn("score", score)
+        # Wide baskets use the scores three times, which would triple the plan with every iteration.
+        if wide is not None or iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    return scores.select("product_id", "partner_count", "score")
