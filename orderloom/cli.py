@@ -1,0 +1,150 @@
+"""The command line: one subcommand per job, each taking the folders that it reads and writes."""
+
+from __future__ import annotations
+
+import argparse
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.analyses.periods import REPORT_TYPES, Period, period_report, period_top_products
+from orderloom.cleaning.cleaners import clean_tables
+from orderloom.cleaning.quality import column_profile
+from orderloom.plans.cleaning import clean_export
+from orderloom.plans.end_to_end import export_to_report
+from orderloom.plans.loading import load_warehouse, load_with_quarantine
+from orderloom.plans.merging import merge_export
+from orderloom.plans.publishing import publish_analyses
+from orderloom.plans.views import PairCountView, RunningRevenueView
+from orderloom.session import build_session
+from orderloom.sources.csv_files import read_raw_export, read_typed_export, write_export
+from orderloom.sources.warehouse import Warehouse
+from orderloom.synthetic.defects import inject_defects
+from orderloom.synthetic.generators import synthetic_shop
+
+_FOLDERS = {
+    "export": "folder with the four raw CSV tables",
+    "cleaned": "folder with the four cleaned CSV tables",
+    "warehouse": "folder of the stored warehouse",
+    "output": "folder to write to; earlier results in it are replaced",
+}
+
+
+def _show(rows: DataFrame, limit: int = 50) -> None:
+    rows.show(limit, truncate=False)
+
+
+def generate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write a synthetic export of any size."""
+    shop = synthetic_shop(spark, args.customers, args.products, args.orders, args.seed, args.as_of)
+    if args.dirty:
+        dirty = inject_defects(shop, args.seed)
+        shop = dirty.tables
+        _show(dirty.counts)
+    write_export(shop, args.output)
+
+
+def profile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile every column of an export."""
+    _show(column_profile(read_raw_export(spark, args.export)))
+
+
+def clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean an export and report its defects."""
+    _show(clean_export(spark, args.export, args.output))
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the warehouse with cleaned tables, with keys enforced."""
+    if args.quarantine:
+        _show(load_with_quarantine(Warehouse(spark, args.warehouse), read_typed_export(spark, args.cleaned)))
+        return
+    refresh = load_warehouse(spark, args.cleaned, args.warehouse)
+    _show(refresh.summary)
+    if not refresh.loaded:
+        sys.exit(f"Nothing was loaded. Rows per failed constraint: {refresh.failed_constraints}")
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean an export and merge it into the warehouse."""
+    _show(merge_export(Warehouse(spark, args.warehouse), clean_tables(read_raw_export(spark, args.export))))
+
+
+def refresh_views(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored running revenue and pair counts up to date with the warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    RunningRevenueView(spark, f"{args.output}/running_revenue").refresh(warehouse)
+    PairCountView(spark, f"{args.output}/pair_counts").refresh(warehouse)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the sixteen standard analyses as tables."""
+    _show(publish_analyses(Warehouse(spark, args.warehouse).open(), args.output))
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a period's key figures and its three best products."""
+    shop = Warehouse(spark, args.warehouse).open()
+    _show(period_report(shop, args.period))
+    _show(period_top_products(shop, args.period))
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a statement over customers, products, orders and order_items."""
+    _show(Warehouse(spark, args.warehouse).sql(args.statement, dict(args.bind)), args.rows)
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Clean, load, publish and report in one go, resuming an earlier run that stopped."""
+    _show(export_to_report(spark, args.export, args.warehouse, args.output, args.period))
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="orderloom", description="Order analytics on Apache Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(job: Callable, *folders: str) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
+        for folder in folders:
+            subparser.add_argument(folder, help=_FOLDERS[folder])
+        return subparser
+
+    options = command(generate, "output")
+    for table, count in (("customers", 500), ("products", 500), ("orders", 800)):
+        options.add_argument(f"--{table}", type=int, default=count, help=f"number of {table} (default {count})")
+    options.add_argument("--seed", type=int, default=42)
+    options.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day that history leads up to")
+    options.add_argument("--dirty", action="store_true", help="damage exact shares of the rows")
+
+    command(profile, "export")
+    command(clean, "export", "output")
+    options = command(load, "cleaned", "warehouse")
+    options.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of refusing the load")
+    command(merge, "export", "warehouse")
+    command(refresh_views, "warehouse", "output")
+    command(publish, "warehouse", "output")
+
+    options = command(sql, "warehouse")
+    options.add_argument("statement", help="Spark SQL, with :name markers for parameters")
+    options.add_argument("--bind", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    options.add_argument("--rows", type=int, default=50, help="number of rows to show")
+
+    for options in (command(report, "warehouse"), command(run, "export", "warehouse", "output")):
+        options.add_argument("report_type", help=", ".join(REPORT_TYPES))
+        options.add_argument("start", help="first day, as yyyy-MM-dd")
+        options.add_argument("end", help="last day, as yyyy-MM-dd")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "report_type" in args:
+        try:
+            args.period = Period.parse(args.report_type, args.start, args.end)
+        except ValueError as error:
+            parser.error(str(error))
+    args.job(build_session(), args)
