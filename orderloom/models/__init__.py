@@ -1,0 +1 @@
+"""Learned models. Each is trained by Spark jobs on what was known before a cutoff, and scored from storage."""

@@ -1,0 +1,53 @@
+"""How likely an order is to be cancelled, from its customer, time, region and basket."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.dates import moment
+from orderloom.functions.money import line_revenue, or_zero
+from orderloom.functions.rules import has_named_customer, is_anonymous, is_cancelled, is_dated
+from orderloom.model import Shop
+from orderloom.models.classifier import log_scale, train_classifier, with_probability
+from orderloom.operators.rows import join_summary
+
+_FEATURES = ("region_code", "tier", "hour", "basket_size", "value", "cancelled_before", "kept_before")
+
+# Baskets with at least this many lines are one size class.
+_BULK_LINES = 8
+
+
+def _order_features(shop: Shop, cutoff: date) -> DataFrame:
+    """Every dated order's features. A customer's record covers only their other orders before the cutoff."""
+    is_past = F.col("order_date") < moment(cutoff)
+    outcomes = {"cancelled_before": is_past & is_cancelled(), "kept_before": is_past & ~is_cancelled()}
+    records = (
+        shop.orders.where(is_past & has_named_customer())
+        .groupBy("customer_id")
+        .agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
+    )
+    baskets = shop.order_items.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
+    orders = shop.orders.where(is_dated()).join(shop.customers, "customer_id", "left").join(baskets, "order_id", "left")
+    return join_summary(orders, records, "customer_id", "left").select(
+        "order_id",
+        is_past.alias("past"),
+        is_cancelled().alias("cancelled"),
+        "region_code",
+        F.when(is_anonymous(), "anonymous").otherwise(F.upper("customer_type")).alias("tier"),
+        F.hour("order_date").cast("string").alias("hour"),
+        F.least(or_zero("lines"), F.lit(_BULK_LINES)).cast("string").alias("basket_size"),
+        log_scale(F.col("revenue")).alias("value"),
+        *[log_scale(F.col(name) - own.cast("int")).alias(name) for name, own in outcomes.items()],
+    )
+
+
+def train_cancellation_model(shop: Shop, cutoff: date, model_path: str) -> None:
+    """Learn from the orders dated before the cutoff."""
+    train_classifier(_order_features(shop, cutoff).where("past"), "cancelled", _FEATURES, model_path)
+
+
+def score_cancellations(shop: Shop, cutoff: date, model_path: str) -> DataFrame:
+    """The ``cancel_probability`` of each order from the cutoff on, beside whether it was ``cancelled``."""
+    scored = with_probability(_order_features(shop, cutoff).where(~F.col("past")), model_path, "cancel_probability")
+    return scored.select("order_id", "cancelled", "cancel_probability")

@@ -1,0 +1,41 @@
+"""Product categories learned from names, to fill in missing ones and to point out doubtful ones."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderloom.functions.text import strip
+from orderloom.operators.rows import join_summary
+
+
+def predict_categories(products: DataFrame, folds: int = 20) -> DataFrame:
+    """Each product's stored ``category`` beside a ``predicted_category`` that never saw it.
+
+    Every word of a name votes for the categories in which other products use it, and a word that is nearly
+    always in one category outvotes many vague ones. Names are hashed into folds, and a fold's votes are counted
+    on the other folds alone. All names share the empty word, whose vote is the prior.
+    """
+    name = F.lower(F.upper(strip(F.coalesce("product_name", F.lit("")))))
+    words = F.array_union(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), F.lit([""]))
+    uses = products.select(
+        "product_id", "category", F.pmod(F.xxhash64(name), F.lit(folds)).alias("fold"), F.explode(words).alias("word")
+    )
+    counts = uses.groupBy("word", "fold", F.col("category").alias("candidate")).count()
+
+    certainty = F.col("count") / (F.sum("count").over(Window.partitionBy("word", "fold")) + 0.5)
+    votes = (
+        counts.select("word", "fold")
+        .distinct()
+        .join(counts.withColumnRenamed("fold", "teacher"), "word")
+        .where((F.col("teacher") != F.col("fold")) & F.col("candidate").isNotNull())
+        .groupBy("word", "fold", "candidate")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("vote", (-F.log1p(-(certainty**2))).cast("decimal(18, 12)"))
+    )
+    predictions = (
+        join_summary(uses, votes, ["word", "fold"])
+        .groupBy("product_id", "candidate")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("product_id")
+        .agg(F.max(F.struct("votes", "candidate"))["candidate"].alias("predicted_category"))
+    )
+    return products.select("product_id", "category").join(predictions, "product_id", "left")

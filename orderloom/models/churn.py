@@ -1,0 +1,55 @@
+"""Which customers will place no order in the coming days: the predictive form of the At Risk flag."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.analyses.totals import all_orders
+from orderloom.functions.dates import day_of
+from orderloom.functions.rules import has_named_customer, is_dated
+from orderloom.model import Shop
+from orderloom.models.classifier import log_scale, train_classifier, with_probability
+
+HORIZON_DAYS = 90
+
+
+def _history_features(age: Column) -> dict[str, Column]:
+    """Aggregates over a customer's orders. ``age`` is an order's days before the cutoff, and null for later ones."""
+    orders, recency, tenure = F.count(age), F.min(age), F.max(age)
+    daily_rate = orders / (tenure + 30)
+    measures = {
+        "recency": recency,
+        "tenure": tenure,
+        "orders": orders,
+        "orders_missed": daily_rate * recency,
+        "spend": F.sum(F.when(age.isNotNull(), F.col("revenue"))),
+        **{f"orders_in_{days}_days": F.count_if(age <= days) for days in (30, 90, 365)},
+    }
+    return {name: log_scale(value) for name, value in measures.items()}
+
+
+def _customers_as_of(shop: Shop, cutoff: date, horizon_days: int) -> DataFrame:
+    """Each named customer with an order before the cutoff: whether they then ``churned``, and their features."""
+    days_before = F.datediff(F.lit(cutoff), day_of("order_date"))
+    features = _history_features(F.when(days_before > 0, days_before))
+    return (
+        all_orders(shop)
+        .where(is_dated() & has_named_customer() & (days_before > -horizon_days))
+        .groupBy("customer_id")
+        .agg(F.bool_and(days_before > 0).alias("churned"), *[value.alias(name) for name, value in features.items()])
+        .where(F.col("orders") > 0)
+        .join(shop.customers.select("customer_id", F.upper("customer_type").alias("tier")), "customer_id", "left")
+    )
+
+
+def train_churn_model(shop: Shop, cutoff: date, model_path: str, horizon_days: int = HORIZON_DAYS) -> None:
+    """Learn from the last full horizon before the cutoff, whose outcomes are all known by then."""
+    examples = _customers_as_of(shop, cutoff - timedelta(days=horizon_days), horizon_days)
+    train_classifier(examples, "churned", examples.drop("customer_id", "churned").columns, model_path)
+
+
+def score_churn(shop: Shop, cutoff: date, model_path: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Each customer's ``churn_probability`` at the cutoff, beside whether the warehouse shows that they churned."""
+    scored = with_probability(_customers_as_of(shop, cutoff, horizon_days), model_path, "churn_probability")
+    return scored.select("customer_id", "churned", "churn_probability")

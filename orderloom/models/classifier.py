@@ -1,0 +1,40 @@
+"""The logistic regression behind the churn and cancellation models."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.operators.rows import spread
+from orderloom.sources.scratch import checkpoint
+from orderloom.sources.tables import literal_table
+
+
+def log_scale(value: Column) -> Column:
+    """ln(1 + x), which tames resellers and bulk orders. Negative and missing values count as 0."""
+    return F.log1p(F.greatest(value.cast("double"), F.lit(0.0)))
+
+
+def train_classifier(examples: DataFrame, label: str, features: Sequence[str], model_path: str) -> None:
+    """Learn a boolean label from numeric and text features, and replace the model at ``model_path``.
+
+    Hashing fixes the model's size however many values a text feature has. One featureless example of each class
+    keeps training possible when a class, or all history, is missing.
+    """
+    blanks = literal_table(examples.sparkSession, [(0.0,), (1.0,)], "label double")
+    labelled = examples.select(F.col(label).cast("double").alias("label"), *features)
+    stages = [
+        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**13),
+        LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
+    ]
+    training_rows = checkpoint(spread(labelled.unionByName(blanks, allowMissingColumns=True)))
+    Pipeline(stages=stages).fit(training_rows).write().overwrite().save(model_path)
+
+
+def with_probability(rows: DataFrame, model_path: str, name: str) -> DataFrame:
+    """Add the stored model's probability that the label is true."""
+    return PipelineModel.load(model_path).transform(rows).withColumn(name, vector_to_array("probability")[1])

@@ -1,0 +1,63 @@
+"""A forecast of the units sold per category and day, as a current level times a weekday factor."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderloom.functions.dates import day_of
+from orderloom.functions.money import or_zero
+from orderloom.functions.rules import is_cancelled, is_purchase
+from orderloom.model import Shop
+
+# The level follows the last few weeks, while the weekly pattern is learned from a much longer history.
+_LEVEL_HALF_LIFE_DAYS = 14
+_PATTERN_HALF_LIFE_DAYS = 180
+
+
+def _daily_units(shop: Shop, cutoff: date, last_day: date) -> DataFrame:
+    """The units per day, 0 included, of each category that sold before the cutoff, from its first sale on."""
+    sold = (
+        shop.order_items.where(is_purchase())
+        .join(shop.products.where(F.col("category").isNotNull()), "product_id")
+        .join(shop.orders.where(~is_cancelled() & (day_of("order_date") <= last_day)), "order_id")
+        .groupBy("category", day_of("order_date").alias("sold_on"))
+        .agg(F.sum("quantity").alias("units"))
+    )
+    by_day = Window.partitionBy("category").orderBy("sold_on")
+    quiet_until = F.coalesce(F.date_sub(F.lead("sold_on").over(by_day), 1), F.lit(last_day))
+    return (
+        sold.withColumns({"first_sale": F.min("sold_on").over(by_day), "quiet_until": quiet_until})
+        .where(F.col("first_sale") < cutoff)
+        .withColumn("day", F.explode(F.sequence("sold_on", "quiet_until")))
+        .select("category", "day", F.when(F.col("day") == F.col("sold_on"), F.col("units")).otherwise(0).alias("units"))
+    )
+
+
+def category_demand_forecast(shop: Shop, cutoff: date, days: int = 28) -> DataFrame:
+    """``forecast_units`` for each category and day from the cutoff on, learned only from earlier days.
+
+    Both parts are Poisson estimates in which older days weigh less. ``actual_units`` shows what the warehouse
+    holds for those days, for back-testing. The windows see one row per category and day.
+    """
+    age = F.datediff(F.lit(cutoff), "day")
+
+    def weight(half_life: int) -> Column:
+        return F.when(age > 0, F.pow(0.5, age / half_life))
+
+    def weighted_ratio(dividend: Column, divisor: Column, half_life: int, *group: str | Column) -> Column:
+        sums = [F.sum(weight(half_life) * value).over(Window.partitionBy(*group)) for value in (dividend, divisor)]
+        return F.try_divide(*sums)
+
+    units, one = F.col("units"), F.lit(1)
+    usual_units = F.coalesce(
+        weighted_ratio(units, one, _PATTERN_HALF_LIFE_DAYS, "category", F.weekday("day")),
+        weighted_ratio(units, one, _PATTERN_HALF_LIFE_DAYS, "category"),
+    )
+    return (
+        _daily_units(shop, cutoff, cutoff + timedelta(days=days - 1))
+        .withColumn("usual", usual_units)
+        .withColumn("level", weighted_ratio(units, F.col("usual"), _LEVEL_HALF_LIFE_DAYS, "category"))
+        .where(age <= 0)
+        .select("category", "day", units.alias("actual_units"), or_zero(F.col("level") * F.col("usual")).alias("forecast_units"))
+    )

@@ -1,0 +1,92 @@
+"""Which new products to recommend to each customer.
+
+The model is two tables: each product's closest companions in past baskets, and all products by popularity. A
+customer's candidates are the companions of what they bought and the most popular products they have not, so the
+work grows with purchases and never with customers times products.
+"""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.functions.dates import moment
+from orderloom.functions.rules import has_named_customer, is_purchase
+from orderloom.model import Shop
+from orderloom.operators.concurrency import run_concurrently
+from orderloom.operators.ordering import top_per_group, with_position
+from orderloom.operators.pairs import PairCounts, both_directions
+from orderloom.operators.rows import join_summary, spread
+from orderloom.sources.scratch import checkpoint, materialize
+from orderloom.sources.tables import store
+
+_COMPANIONS_PER_PRODUCT = 10
+
+# Imaginary baskets without the companion, which damp the evidence of rarely sold products.
+_DAMPING_BASKETS = 10
+
+
+def _purchases(shop: Shop, cutoff: date) -> DataFrame:
+    orders = shop.orders.where(has_named_customer() & (F.col("order_date") < moment(cutoff)))
+    return shop.order_items.where(is_purchase()).join(orders, "order_id").select("customer_id", "order_id", "product_id")
+
+
+def _companions(purchases: DataFrame) -> DataFrame:
+    """Each product's most frequent companions, with the chance of meeting them again as ``affinity``."""
+    repeated = both_directions(PairCounts.of_lines(purchases).at_least(2), "product_id", "companion")
+    closest = top_per_group(repeated, "product_id", [F.desc("orders"), "companion"], _COMPANIONS_PER_PRODUCT)
+    affinity = (F.col("orders") - 1) / (F.col("count") + _DAMPING_BASKETS)
+    return closest.join(purchases.groupBy("product_id").count(), "product_id").select(
+        "product_id", "companion", affinity.alias("affinity")
+    )
+
+
+def _popularity(purchases: DataFrame) -> DataFrame:
+    """Each product's ``rank`` by buyers, and the ``share`` of all customers who bought it."""
+    customers = max(purchases.select("customer_id").distinct().count(), 1)
+    shares = purchases.groupBy("product_id").agg((F.count_distinct("customer_id") / customers).alias("share"))
+    ranked = with_position(shares, [F.desc("share"), "product_id"])
+    return ranked.select("product_id", "share", F.col("position").alias("rank"))
+
+
+def train_recommender(shop: Shop, cutoff: date, model_path: str) -> None:
+    """Learn from named customers' purchases before the cutoff, and replace the model at ``model_path``."""
+    purchases = materialize(_purchases(shop, cutoff))
+    run_concurrently(
+        purchases.sparkSession,
+        lambda: store(_companions(purchases), f"{model_path}/companions"),
+        lambda: store(_popularity(purchases), f"{model_path}/popularity"),
+    )
+
+
+def _popular_ranks(owned: DataFrame, n: int) -> DataFrame:
+    """Ranks that include each customer's ``n`` most popular products that they do not own.
+
+    Each of those lies among the first ``n`` ranks, or at most ``n`` behind an owned product. Owned products
+    further down than the customer's number of products plus ``n`` cannot be that one.
+    """
+    counts = owned.groupBy("customer_id").count()
+    blocking = join_summary(owned, counts, "customer_id").where(F.col("rank") < F.col("count") + n)
+    starts = blocking.select("customer_id", "rank").union(counts.select("customer_id", F.lit(0)))
+    return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)))
+
+
+def recommend(shop: Shop, cutoff: date, model_path: str, n: int = 10) -> DataFrame:
+    """For each customer with a purchase before the cutoff, the best products that they had not bought by then."""
+    read = shop.orders.sparkSession.read
+    companions, popularity = read.parquet(f"{model_path}/companions"), read.parquet(f"{model_path}/popularity")
+    bought = _purchases(shop, cutoff).join(popularity, "product_id").select("customer_id", "product_id", "rank")
+    owned = checkpoint(spread(bought, "customer_id", "product_id").distinct())
+
+    related = owned.join(companions, "product_id").select("customer_id", F.col("companion").alias("product_id"), "affinity")
+    popular = _popular_ranks(owned, n).join(popularity, "rank").select("customer_id", "product_id", F.lit(0.0))
+    scored = (
+        related.union(popular)
+        .groupBy("customer_id", "product_id")
+        .agg(F.sum("affinity").alias("affinity"))
+        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .join(popularity, "product_id")
+        .withColumn("score", F.col("affinity") + F.col("share"))
+    )
+    best = top_per_group(scored, "customer_id", [F.desc("score"), "product_id"], n)
+    return best.select("customer_id", "position", "product_id", "score")

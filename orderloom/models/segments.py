@@ -1,0 +1,52 @@
+"""Customer segments: k-means over recency, frequency and net spending."""
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from orderloom.analyses.customer_value import rfm_measures
+from orderloom.functions.money import money
+from orderloom.model import Shop
+from orderloom.models.classifier import log_scale
+from orderloom.sources.scratch import checkpoint
+from orderloom.sources.tables import literal_table, store
+
+MEASURES = ("recency_days", "frequency", "monetary")
+
+_MODEL_COLUMNS = "cluster int, centre array<double>, means array<double>, deviations array<double>"
+
+
+def segment_measures(shop: Shop) -> DataFrame:
+    """The measures that customers are segmented by, computed once for both training and assigning."""
+    return checkpoint(rfm_measures(shop).withColumn("monetary", money("monetary")))
+
+
+def _point(means: list[float], deviations: list[float]) -> list[Column]:
+    """The standardised logarithms of the measures; 0 for one that is the same for everyone."""
+    return [
+        (log_scale(F.col(name)) - mean) / deviation if deviation else F.lit(0.0)
+        for name, mean, deviation in zip(MEASURES, means, deviations)
+    ]
+
+
+def train_segments(customers: DataFrame, model_path: str, segments: int = 4, seed: int = 42) -> None:
+    """Store one row per segment, with its centre and the scaling that turns measures into points."""
+    logs = [log_scale(F.col(name)) for name in MEASURES]
+    count, means, deviations = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    centres = []
+    if count:
+        points = customers.select(array_to_vector(F.array(*_point(means, deviations))).alias("features"))
+        centres = KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters()
+    rows = [(cluster, centre.tolist(), means, deviations) for cluster, centre in enumerate(centres)]
+    store(literal_table(customers.sparkSession, rows, _MODEL_COLUMNS), model_path)
+
+
+def assign_segments(customers: DataFrame, model_path: str) -> DataFrame:
+    """Add the ``cluster`` whose stored centre is nearest."""
+    distances = []
+    for segment in customers.sparkSession.read.schema(_MODEL_COLUMNS).parquet(model_path).collect():
+        squares = [(x - centre) ** 2 for x, centre in zip(_point(segment.means, segment.deviations), segment.centre)]
+        distances.append(F.struct(sum(squares).alias("distance"), F.lit(segment.cluster).alias("cluster")))
+    nearest = F.array_min(F.array(*distances))["cluster"] if distances else F.lit(None).cast("int")
+    return customers.withColumn("cluster", nearest)
