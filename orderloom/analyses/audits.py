@@ -9,6 +9,7 @@ from orderloom.model import Shop
 from orderloom.operators.medians import exact_medians
 from orderloom.operators.ordering import with_previous
 from orderloom.operators.rows import join_summary
+from orderloom.sources.scratch import materialize
 
 
 def returns_matched_to_purchases(shop: Shop) -> DataFrame:
@@ -21,7 +22,7 @@ def returns_matched_to_purchases(shop: Shop) -> DataFrame:
         "item_id", "customer_id", "product_id", "order_date", "quantity"
     )
     owner = ["customer_id", "product_id"]
-    returns = lines.where(is_return())
+    returns = materialize(lines.where(is_return()))
     purchases = lines.where(is_purchase() & is_dated() & has_named_customer())
     timeline = join_summary(purchases, returns.select(owner).distinct(), owner, "left_semi").unionByName(returns)
 

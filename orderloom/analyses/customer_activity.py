@@ -1,6 +1,6 @@
 """How customers behave over time: deliveries, gaps between orders, changing tastes and recent activity."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.analyses.customer_value import customer_value_quartiles
@@ -8,6 +8,7 @@ from orderloom.functions.dates import day_of
 from orderloom.functions.money import or_zero
 from orderloom.functions.rules import RISK_GAP_DAYS, has_customer, is_dated, is_delivered, mean_gap_days, risk_flag
 from orderloom.model import Shop
+from orderloom.operators.rows import repeat_rows
 
 
 def customers_never_delivered(shop: Shop, exclude_unknown: bool = False) -> DataFrame:
@@ -24,33 +25,25 @@ def customers_never_delivered(shop: Shop, exclude_unknown: bool = False) -> Data
 def order_gaps(shop: Shop, risk_days: int = RISK_GAP_DAYS, exclude_unknown: bool = False) -> DataFrame:
     """Every order with the days since the customer's previous one, and whether their mean gap puts them at risk.
 
-    The windows run over one row per customer and day, which the calendar bounds even for the placeholder. Orders
-    then look up their day: its first order gets the day's gap, and the others a gap of 0.
+    The windows run over one row per customer and day, which the calendar bounds even for the placeholder. A day's
+    further orders all have a gap of 0, and are added afterwards.
     """
-    orders = shop.orders.where(has_customer(exclude_unknown)).select(
-        "order_id", "customer_id", day_of("order_date").alias("order_date")
-    )
-    by_day = Window.partitionBy("customer").orderBy("day")
+    by_day = Window.partitionBy("customer_id").orderBy("order_date")
     lifetime = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    span = F.datediff(F.max("day").over(lifetime), F.min("day").over(lifetime))
-    dated_orders = F.sum(F.when(F.col("day").isNotNull(), F.col("orders"))).over(lifetime)
+    span = F.datediff(F.max("order_date").over(lifetime), F.min("order_date").over(lifetime))
+    dated_orders = F.sum(F.when(is_dated(), F.col("count"))).over(lifetime)
     days = (
-        orders.groupBy(F.col("customer_id").alias("customer"), F.col("order_date").alias("day"))
-        .agg(F.count("*").alias("orders"), F.min("order_id").alias("first_order_id"))
-        .select(
-            "customer",
-            "day",
-            "first_order_id",
-            F.lag("day").over(by_day).alias("previous_day"),
-            risk_flag(F.try_divide(span, dated_orders - 1), risk_days).alias("risk_flag"),
-        )
+        shop.orders.where(has_customer(exclude_unknown))
+        .groupBy("customer_id", day_of("order_date").alias("order_date"))
+        .count()
+        .withColumn("risk_flag", risk_flag(F.try_divide(span, dated_orders - 1), risk_days))
     )
-    same_day = (F.col("customer_id") == F.col("customer")) & F.col("order_date").eqNullSafe(F.col("day"))
-    previous = F.when(F.col("order_id") == F.col("first_order_id"), F.col("previous_day")).otherwise(F.col("day"))
+    first = days.withColumns({"previous_order_date": F.lag("order_date").over(by_day), "repeat": F.lit(0)})
+    further = days.withColumns({"previous_order_date": F.col("order_date"), "repeat": F.col("count") - 1})
     return (
-        orders.join(days, same_day)
-        .withColumns({"previous_order_date": previous, "days_gap": F.datediff("day", previous).cast("long")})
-        .orderBy("customer_id", "order_date", "order_id")
+        first.unionByName(repeat_rows(further, "repeat"))
+        .withColumn("days_gap", F.datediff("order_date", "previous_order_date").cast("long"))
+        .orderBy("customer_id", "order_date", "repeat")
         .select("customer_id", "order_date", "previous_order_date", "days_gap", "risk_flag")
     )
 
@@ -81,7 +74,7 @@ def rolling_active_customers(shop: Shop, days: int = 30, exclude_unknown: bool =
     expiry = F.date_add("day", days)
     spells = orders.groupBy("region_code", "customer_id", "day").count().withColumn("end", F.least(next_day, expiry))
 
-    def step(day, order_change, customer_change):
+    def step(day: Column, order_change: Column, customer_change: int) -> Column:
         return F.struct(day.alias("day"), order_change.alias("orders"), F.lit(customer_change).alias("customers"))
 
     steps = F.array(
@@ -92,7 +85,8 @@ def rolling_active_customers(shop: Shop, days: int = 30, exclude_unknown: bool =
         orders.select("region_code")
         .distinct()
         .withColumn("span", span)
-        .select("region_code", F.explode(F.sequence("span.first", "span.last")).alias("day"), F.lit(True).alias("shown"))
+        .select("region_code", F.explode(F.sequence("span.first", "span.last")).alias("day"))
+        .withColumn("shown", F.lit(True))
     )
     so_far = Window.partitionBy("region_code").orderBy("day")
     return (

@@ -13,6 +13,8 @@ from orderloom.functions.dates import day_of, month_of, week_of
 from orderloom.functions.money import growth_percent, line_revenue, money, or_zero
 from orderloom.functions.rules import has_customer, is_dated
 from orderloom.model import Shop
+from orderloom.operators.concurrency import run_concurrently
+from orderloom.sources.tables import store
 
 REPORT_TYPES = ("daily", "weekly", "monthly")
 
@@ -38,6 +40,7 @@ class Period:
 
     @property
     def previous_start(self) -> date:
+        """The first day of the equally long range that ends the day before this one starts."""
         return self.start - (self.end - self.start) - timedelta(days=1)
 
 
@@ -45,6 +48,17 @@ def _orders_between(shop: Shop, first: date, last: date) -> DataFrame:
     return shop.orders.where(day_of("order_date").between(first, last))
 
 
+def _lines_between(shop: Shop, first: date, last: date) -> DataFrame:
+    """The lines of a range's orders, with those orders' columns.
+
+    Lines have no date to prune their scan by, but order ids rise with time, so it is limited to the orders' range
+    of ids. That is right for any ids, and skips most of the table for the usual ones.
+    """
+    orders = _orders_between(shop, first, last)
+    lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    return shop.order_items.where(F.col("order_id").between(F.lit(lowest), F.lit(highest))).join(orders, "order_id")
+
+
 def _comparison(current: Column, previous: Column) -> list[Column]:
     """Aggregates over ``amount``: the revenue of two ranges and the change between them."""
     now, before = (or_zero(F.sum(F.when(in_range, F.col("amount")))) for in_range in (current, previous))
@@ -70,7 +84,7 @@ def period_activity(shop: Shop, period: Period, exclude_unknown: bool = False) -
 
 def period_over_period(shop: Shop, period: Period) -> DataFrame:
     """One row with the period's ``revenue``, the ``previous_revenue`` and the ``change_percent``, from one scan."""
-    lines = shop.order_items.join(_orders_between(shop, period.previous_start, period.end), "order_id")
+    lines = _lines_between(shop, period.previous_start, period.end)
     in_period = day_of("order_date") >= period.start
     return lines.withColumn("amount", line_revenue()).agg(*_comparison(in_period, ~in_period))
 
@@ -78,24 +92,40 @@ def period_over_period(shop: Shop, period: Period) -> DataFrame:
 def period_report(shop: Shop, period: Period, exclude_unknown: bool = False) -> DataFrame:
     """One row with the period itself, its activity and its revenue against the period before."""
     activity = period_activity(shop, period, exclude_unknown).select(F.struct("*")).scalar()
-    labels = {"report_type": F.lit(period.report_type), "start_date": F.lit(period.start), "end_date": F.lit(period.end)}
-    figures = period_over_period(shop, period).withColumns({"activity": activity, **labels})
+    figures = period_over_period(shop, period).withColumns(
+        {
+            "report_type": F.lit(period.report_type),
+            "start_date": F.lit(period.start),
+            "end_date": F.lit(period.end),
+            "activity": activity,
+        }
+    )
     return _report_columns(figures.select("*", "activity.*"))
 
 
 def period_top_products(shop: Shop, period: Period, n: int = 3) -> DataFrame:
     """The period's best products by unrounded net revenue."""
-    entry = F.struct((-F.col("revenue")).alias("loss"), "product_id", "product_name")
+    entry = F.struct(-F.col("revenue"), "product_id", "product_name", "revenue")
     return (
-        shop.order_items.join(_orders_between(shop, period.start, period.end), "order_id", "left_semi")
+        _lines_between(shop, period.start, period.end)
         .groupBy("product_id")
         .agg(F.sum(line_revenue()).alias("revenue"))
         .join(shop.products, "product_id")
         .orderBy(F.desc("revenue"), "product_id")
         .limit(n)
         .select(F.posexplode(F.sort_array(F.collect_list(entry))).alias("index", "entry"))
-        .select((F.col("index") + 1).alias("position"), "entry.product_name", money(-F.col("entry.loss")).alias("revenue"))
+        .select((F.col("index") + 1).alias("position"), "entry.product_name", money("entry.revenue").alias("revenue"))
+    )
+
+
+def store_period_report(shop: Shop, period: Period, folder: str) -> DataFrame:
+    """Replace the folder's tables ``figures`` and ``top_products``, and return the figures."""
+    figures, _ = run_concurrently(
+        shop.orders.sparkSession,
+        lambda: store(period_report(shop, period), f"{folder}/figures"),
+        lambda: store(period_top_products(shop, period), f"{folder}/top_products"),
     )
+    return figures
 
 
 def calendar_periods(day: str) -> Column:

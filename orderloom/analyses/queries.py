@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.analyses import (
     audits,
     baskets,
+    centrality,
     cohorts,
     customer_activity,
     customer_value,
     estimates,
+    health,
     identity,
     periods,
-    product_network,
     products,
     sales,
     sequences,
@@ -22,7 +23,7 @@ from orderloom.analyses import (
 from orderloom.analyses.periods import Period
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.snapshot import warehouse
-from orderloom.sources.tables import store
+from orderloom.sources.tables import store, store_partitioned
 
 MARCH_2025 = Period("monthly", date(2025, 3, 1), date(2025, 3, 31))
 
@@ -70,7 +71,7 @@ def subcategory_margin(spark: SparkSession, folder: str) -> DataFrame:
 def order_line_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table of order lines, as stored with one folder per month."""
     path = f"{scratch_folder(spark, 'analysis')}/order_line_fact"
-    return store(sales.order_line_fact(warehouse(spark, folder)), path, partition_by=["order_month"])
+    return store_partitioned(sales.order_line_fact(warehouse(spark, folder)), path, "order_month")
 
 
 def over_returned_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,8 +181,8 @@ def cohort_value_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_report(spark: SparkSession, folder: str, period: Period = MARCH_2025) -> DataFrame:
-    """A period's orders, revenue and customers, and the change against the period before."""
-    return periods.period_report(warehouse(spark, folder), period)
+    """A period's orders, customers and revenue against the period before, stored along with its best products."""
+    return periods.store_period_report(warehouse(spark, folder), period, scratch_folder(spark, "report"))
 
 
 def period_top_products(spark: SparkSession, folder: str, period: Period = MARCH_2025) -> DataFrame:
@@ -209,6 +210,16 @@ def double_submitted_orders(spark: SparkSession, folder: str) -> DataFrame:
     return audits.double_submitted_orders(warehouse(spark, folder))
 
 
+def rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored rows have an oddity that no key forbids but that distorts analyses."""
+    return health.rule_violations(warehouse(spark, folder))
+
+
+def order_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after their date orders arrive."""
+    return health.order_arrival_delays(warehouse(spark, folder))
+
+
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty pairs of products that most often share an order."""
     return baskets.bought_together(warehouse(spark, folder))
@@ -236,12 +247,12 @@ def frequent_product_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_families(spark: SparkSession, folder: str) -> DataFrame:
     """Products grouped by chains of strong bought-together links."""
-    return product_network.product_families(warehouse(spark, folder))
+    return baskets.product_families(warehouse(spark, folder))
 
 
 def product_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of the products in the bought-together network."""
-    return product_network.product_centrality(warehouse(spark, folder))
+    return centrality.product_centrality(warehouse(spark, folder))
 
 
 def similar_products(spark: SparkSession, folder: str) -> DataFrame:

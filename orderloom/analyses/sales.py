@@ -183,7 +183,7 @@ def order_line_fact(shop: Shop) -> DataFrame:
 
     No join follows an aggregate, so adaptive execution can split a hot customer, order or product in each.
     """
-    orders = shop.orders.join(shop.customers, "customer_id", "left").withColumn("order_month", month_label("order_date"))
+    orders = shop.orders.join(shop.customers, "customer_id", "left")
     return (
         shop.order_items.join(shop.products, "product_id", "left")
         .join(orders, "order_id", "left")
@@ -193,7 +193,7 @@ def order_line_fact(shop: Shop) -> DataFrame:
             "product_id",
             "customer_id",
             "order_date",
-            "order_month",
+            month_label("order_date").alias("order_month"),
             "status",
             "region_code",
             "customer_type",

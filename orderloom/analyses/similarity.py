@@ -7,7 +7,7 @@ everything come last and are only looked up, not paired on.
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
@@ -57,7 +57,7 @@ def similar_products(shop: Shop, min_similarity: float = 0.3, min_buyers: int =
         .select("customer_id", F.struct("prefix_end", "product_id", "buyers", "left_out").alias("product"))
     )
 
-    def would_qualify(shared):
+    def would_qualify(shared: Column) -> Column:
         either = F.col("low.buyers") + F.col("high.buyers") - shared
         return shared * threshold.denominator >= either * threshold.numerator
 

@@ -5,7 +5,7 @@ Except for :func:`add_unknown_customer`, each is a projection that also works on
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_date, parse_export_timestamp
@@ -21,6 +21,7 @@ MAX_DISCOUNT = 100
 
 
 def empty_cells_to_null(raw: DataFrame) -> DataFrame:
+    """An export means the same by empty text and by null, and CSV cannot tell them apart."""
     return raw.select([empty_to_null(F.col(name)).alias(name) for name in raw.columns])
 
 
@@ -35,12 +36,18 @@ def fill_missing_customers(orders: DataFrame) -> DataFrame:
     return orders.withColumn("customer_id", F.coalesce(customer_id, F.lit(UNKNOWN_CUSTOMER)))
 
 
+def normalized_product_name() -> Column:
+    """The name stripped and in title case. A missing name becomes empty text."""
+    return title_case(strip(F.coalesce("product_name", F.lit(""))))
+
+
 def normalize_product_names(products: DataFrame) -> DataFrame:
-    """Strip and title-case names. A missing name becomes empty text."""
-    return products.withColumn("product_name", title_case(strip(F.coalesce("product_name", F.lit("")))))
+    """Give names one spelling, so that reports do not show a product in several."""
+    return products.withColumn("product_name", normalized_product_name())
 
 
 def trim_customer_names(customers: DataFrame) -> DataFrame:
+    """Strip names but keep their case. A blank name becomes empty text, and a missing one stays missing."""
     return customers.withColumn("customer_name", strip(F.col("customer_name")))
 
 
@@ -70,27 +77,30 @@ def clamp_discounts(items: DataFrame) -> DataFrame:
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
+    """Orders with typed dates and a customer each."""
     return empty_cells_to_null(raw).transform(parse_order_dates).transform(fill_missing_customers)
 
 
 def clean_products(raw: DataFrame) -> DataFrame:
+    """Products with normalised names and costs in cents."""
     named = empty_cells_to_null(raw).transform(normalize_product_names)
     return named.withColumn("cost_price", to_decimal(F.col("cost_price"), PRICE))
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
-    """Invalid emails are left as they are, so that they can still be reported and corrected."""
+    """Customers with typed dates and the placeholder. Invalid emails stay, so that they can still be corrected."""
     dated = empty_cells_to_null(raw).withColumn("registration_date", parse_date(F.col("registration_date")))
     return dated.transform(trim_customer_names).transform(add_unknown_customer)
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
+    """Lines with typed quantities, prices and discounts. An unreadable number becomes null."""
     return empty_cells_to_null(raw).transform(cast_item_measures).transform(clamp_discounts)
 
 
-_CLEANERS = {CUSTOMERS: clean_customers, PRODUCTS: clean_products, ORDERS: clean_orders, ORDER_ITEMS: clean_order_items}
+CLEANERS = {CUSTOMERS: clean_customers, PRODUCTS: clean_products, ORDERS: clean_orders, ORDER_ITEMS: clean_order_items}
 
 
 def clean_tables(raw: Shop) -> Shop:
     """All four tables of an export, cleaned and typed."""
-    return Shop(lambda table: _CLEANERS[table](raw[table]))
+    return Shop(lambda table: CLEANERS[table](raw[table]))

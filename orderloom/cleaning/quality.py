@@ -10,13 +10,13 @@ from orderloom.cleaning.cleaners import (
     clean_orders,
     clean_tables,
     empty_cells_to_null,
-    normalize_product_names,
+    normalized_product_name,
 )
 from orderloom.functions.dates import moment, parse_export_timestamp
 from orderloom.functions.money import or_zero
 from orderloom.functions.numerals import exceeds, is_negative, is_zero
 from orderloom.functions.text import empty_to_null, is_email, is_padded, strip
-from orderloom.model import TABLES, Shop
+from orderloom.model import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, Table
 from orderloom.operators.keys import orphans, unsound_keys
 from orderloom.operators.rows import union_all
 from orderloom.sources.tables import literal_table
@@ -62,25 +62,25 @@ def item_anomaly_counts(raw_items: DataFrame) -> DataFrame:
     return raw_items.agg(*item_anomalies())
 
 
-def quality_report(raw: Shop, orphan_items: DataFrame | None = None) -> DataFrame:
-    """The eight ``QUALITY_METRICS`` as ``position, metric, row_count``.
-
-    Pass ``orphan_items`` if they are already stored, to spare the join that finds them.
-    """
-    if orphan_items is None:
-        orphan_items = orphan_order_items(raw.order_items, raw.orders)
-    renamed = normalize_product_names(raw.products.withColumn("raw_name", F.col("product_name")))
-    counters = [
-        raw.orders.agg(
+def repair_counters(table: Table) -> list[Column]:
+    """Aggregates over a raw table that count the values which cleaning repairs or which deserve notice."""
+    if table is ORDERS:
+        return [
             F.count_if(empty_to_null(strip(F.col("customer_id"))).isNull()).alias("missing_customer_id"),
             F.count_if(parse_export_timestamp(F.col("order_date")).isNull()).alias("unparseable_order_date"),
-        ),
-        renamed.agg(
-            F.count_if(~empty_to_null(F.col("raw_name")).eqNullSafe(F.col("product_name"))).alias("product_names_normalized")
-        ),
+        ]
+    if table is PRODUCTS:
+        unchanged = empty_to_null(F.col("product_name")).eqNullSafe(normalized_product_name())
+        return [F.count_if(~unchanged).alias("product_names_normalized")]
+    return item_anomalies() if table is ORDER_ITEMS else []
+
+
+def quality_report(raw: Shop) -> DataFrame:
+    """The eight ``QUALITY_METRICS`` as ``position, metric, row_count``, without cleaning or writing anything."""
+    counters = [
+        *(raw[table].agg(*repair_counters(table)) for table in (ORDERS, PRODUCTS, ORDER_ITEMS)),
         invalid_emails(raw.customers).agg(F.count("*").alias("invalid_emails")),
-        orphan_items.agg(F.count("*").alias("invalid_order_references")),
-        item_anomaly_counts(raw.order_items),
+        orphan_order_items(raw.order_items, raw.orders).agg(F.count("*").alias("invalid_order_references")),
     ]
     position = F.array_position(F.lit(list(QUALITY_METRICS)), F.col("metric")).cast("int")
     return (
@@ -135,7 +135,7 @@ def column_profile(raw: Shop) -> DataFrame:
             F.sum("count").alias("row_count"),
             F.sum(F.when(value.isNull(), F.col("count"))).alias("missing_count"),
             F.count(value).alias("distinct_count"),
-            F.count_if(is_padded(value)).alias("padded_count"),
+            F.sum(F.when(is_padded(value), F.col("count"))).alias("padded_count"),
             F.max(F.length(value)).alias("max_length"),
         )
     )

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.cleaning import cleaners, quality
+from orderloom.cleaning import cleaners, drift, quality
 from orderloom.model import PRODUCTS
 from orderloom.sources import snapshot
 from orderloom.sources.csv_files import read_raw_csv, write_csv, write_id_list
@@ -80,6 +80,11 @@ def raw_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.column_profile(snapshot.export(spark, folder))
 
 
+def export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the cleaned export's statuses, regions, prices and other measures are from the warehouse's."""
+    return drift.export_drift(snapshot.warehouse(spark, folder), cleaners.clean_tables(snapshot.export(spark, folder)))
+
+
 def raw_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The raw products after being written as CSV and read back."""
     path = f"{scratch_folder(spark, 'export')}/{PRODUCTS.name}"

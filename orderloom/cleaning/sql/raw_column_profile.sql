@@ -8,7 +8,8 @@ WITH names(table_name, column_name) AS (
     SELECT 'customers', * FROM (UNPIVOT (SELECT coalesce(COLUMNS(*), '') FROM raw_customers) ON COLUMNS(*))
     UNION ALL SELECT 'products', * FROM (UNPIVOT (SELECT coalesce(COLUMNS(*), '') FROM raw_products) ON COLUMNS(*))
     UNION ALL SELECT 'orders', * FROM (UNPIVOT (SELECT coalesce(COLUMNS(*), '') FROM raw_orders) ON COLUMNS(*))
-    UNION ALL SELECT 'order_items', * FROM (UNPIVOT (SELECT coalesce(COLUMNS(*), '') FROM raw_order_items) ON COLUMNS(*))
+    UNION ALL SELECT 'order_items', *
+        FROM (UNPIVOT (SELECT coalesce(COLUMNS(*), '') FROM raw_order_items) ON COLUMNS(*))
 )
 SELECT table_name, column_name, count(cell) AS row_count, count(*) FILTER (cell = '') AS missing_count,
        count(DISTINCT nullif(cell, '')) AS distinct_count,

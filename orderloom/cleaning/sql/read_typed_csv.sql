@@ -20,7 +20,7 @@ SELECT file_id, line_no,
        cells[list_position(header, 'product_name')] AS product_name,
        cells[list_position(header, 'category')] AS category,
        cells[list_position(header, 'subcategory')] AS subcategory,
-       TRY_CAST(regexp_extract(cells[list_position(header, 'cost_price')], '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$')
-           AS DECIMAL(12, 2)) AS cost_price,
+       TRY_CAST(regexp_extract(cells[list_position(header, 'cost_price')],
+                               '^ *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *$') AS DECIMAL(12, 2)) AS cost_price,
        cells IS NULL AS malformed
 FROM matched

@@ -9,8 +9,14 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType, TimestampNTZType
 
+# The id of the placeholder customer, who stands for all anonymous buyers.
 UNKNOWN_CUSTOMER = "UNKNOWN_CUSTOMER"
 
+# The values that the coded columns are meant to have.
+CUSTOMER_TYPES = ("REGULAR", "PREMIUM", "VIP")
+STATUSES = ("PLACED", "SHIPPED", "DELIVERED", "CANCELLED", "RETURNED")
+REGIONS = ("NORTH", "SOUTH", "EAST", "WEST")
+
 TEXT = StringType()
 PRICE = DecimalType(12, 2)
 PERCENTAGE = DecimalType(5, 2)
@@ -89,6 +95,10 @@ class Shop:
     def __getitem__(self, table: Table) -> DataFrame:
         return self._open_table(table)
 
+    def parents(self, table: Table) -> dict[Table, DataFrame]:
+        """The tables that a table links to."""
+        return {parent: self[parent] for parent in table.parents}
+
     def replacing(self, **frames: DataFrame) -> Shop:
         """The same shop with some tables swapped, such as a filtered ``orders``."""
         return Shop(lambda table: frames[table.name] if table.name in frames else self[table])

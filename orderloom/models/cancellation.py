@@ -11,6 +11,7 @@ from orderloom.functions.rules import has_named_customer, is_anonymous, is_cance
 from orderloom.model import Shop
 from orderloom.models.classifier import log_scale, train_classifier, with_probability
 from orderloom.operators.rows import join_summary
+from orderloom.sources.scratch import materialize
 
 _FEATURES = ("region_code", "tier", "hour", "basket_size", "value", "cancelled_before", "kept_before")
 
@@ -18,8 +19,11 @@ _FEATURES = ("region_code", "tier", "hour", "basket_size", "value", "cancelled_b
 _BULK_LINES = 8
 
 
-def _order_features(shop: Shop, cutoff: date) -> DataFrame:
-    """Every dated order's features. A customer's record covers only their other orders before the cutoff."""
+def order_features(shop: Shop, cutoff: date) -> DataFrame:
+    """Every dated order's features and whether it is ``past``, computed once for both training and scoring.
+
+    A customer's record covers only their other orders before the cutoff.
+    """
     is_past = F.col("order_date") < moment(cutoff)
     outcomes = {"cancelled_before": is_past & is_cancelled(), "kept_before": is_past & ~is_cancelled()}
     records = (
@@ -27,9 +31,12 @@ def _order_features(shop: Shop, cutoff: date) -> DataFrame:
         .groupBy("customer_id")
         .agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
     )
-    baskets = shop.order_items.groupBy("order_id").agg(F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue"))
-    orders = shop.orders.where(is_dated()).join(shop.customers, "customer_id", "left").join(baskets, "order_id", "left")
-    return join_summary(orders, records, "customer_id", "left").select(
+    baskets = shop.order_items.groupBy("order_id").agg(
+        F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue")
+    )
+    customers = shop.customers.select("customer_id", "customer_type").join(records, "customer_id", "full")
+    orders = shop.orders.where(is_dated()).join(baskets, "order_id", "left")
+    features = join_summary(orders, customers, "customer_id", "left").select(
         "order_id",
         is_past.alias("past"),
         is_cancelled().alias("cancelled"),
@@ -40,14 +47,15 @@ def _order_features(shop: Shop, cutoff: date) -> DataFrame:
         log_scale(F.col("revenue")).alias("value"),
         *[log_scale(F.col(name) - own.cast("int")).alias(name) for name, own in outcomes.items()],
     )
+    return materialize(features)
 
 
-def train_cancellation_model(shop: Shop, cutoff: date, model_path: str) -> None:
-    """Learn from the orders dated before the cutoff."""
-    train_classifier(_order_features(shop, cutoff).where("past"), "cancelled", _FEATURES, model_path)
+def train_cancellation_model(orders: DataFrame, model_path: str) -> None:
+    """Learn from the :func:`order_features` of the orders before the cutoff."""
+    train_classifier(orders.where("past"), "cancelled", _FEATURES, model_path)
 
 
-def score_cancellations(shop: Shop, cutoff: date, model_path: str) -> DataFrame:
+def score_cancellations(orders: DataFrame, model_path: str) -> DataFrame:
     """The ``cancel_probability`` of each order from the cutoff on, beside whether it was ``cancelled``."""
-    scored = with_probability(_order_features(shop, cutoff).where(~F.col("past")), model_path, "cancel_probability")
+    scored = with_probability(orders.where(~F.col("past")), model_path, "cancel_probability")
     return scored.select("order_id", "cancelled", "cancel_probability")

@@ -9,7 +9,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.rows import spread
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.tables import literal_table
 
@@ -31,7 +30,7 @@ def train_classifier(examples: DataFrame, label: str, features: Sequence[str], m
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**13),
         LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
     ]
-    training_rows = checkpoint(spread(labelled.unionByName(blanks, allowMissingColumns=True)))
+    training_rows = checkpoint(labelled.unionByName(blanks.coalesce(1), allowMissingColumns=True))
     Pipeline(stages=stages).fit(training_rows).write().overwrite().save(model_path)
 
 

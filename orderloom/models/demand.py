@@ -59,5 +59,6 @@ def category_demand_forecast(shop: Shop, cutoff: date, days: int = 28) -> DataFr
         .withColumn("usual", usual_units)
         .withColumn("level", weighted_ratio(units, F.col("usual"), _LEVEL_HALF_LIFE_DAYS, "category"))
         .where(age <= 0)
-        .select("category", "day", units.alias("actual_units"), or_zero(F.col("level") * F.col("usual")).alias("forecast_units"))
+        .withColumn("forecast_units", or_zero(F.col("level") * F.col("usual")))
+        .select("category", "day", units.alias("actual_units"), "forecast_units")
     )

@@ -1,0 +1,35 @@
+"""One job per model: train it, store it under ``<folder>/model``, and score from what was stored."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from orderloom.model import Shop
+from orderloom.models import cancellation, churn, recommendations, segments
+
+
+def predict_churn(shop: Shop, folder: str, cutoff: date) -> DataFrame:
+    """Each customer's probability of placing no order in the 90 days from the cutoff."""
+    churn.train_churn_model(shop, cutoff, f"{folder}/model")
+    return churn.score_churn(shop, cutoff, f"{folder}/model")
+
+
+def predict_cancellations(shop: Shop, folder: str, cutoff: date) -> DataFrame:
+    """The probability of cancellation of each order from the cutoff on."""
+    orders = cancellation.order_features(shop, cutoff)
+    cancellation.train_cancellation_model(orders, f"{folder}/model")
+    return cancellation.score_cancellations(orders, f"{folder}/model")
+
+
+def segment_customers(shop: Shop, folder: str) -> DataFrame:
+    """Named customers in four segments of recency, frequency and net spending."""
+    customers = segments.segment_measures(shop)
+    segments.train_segments(customers, f"{folder}/model")
+    return segments.assign_segments(customers, f"{folder}/model")
+
+
+def recommend_products(shop: Shop, folder: str, cutoff: date) -> DataFrame:
+    """Ten new products for each customer, learned from purchases before the cutoff."""
+    purchases = recommendations.purchases_before(shop, cutoff)
+    recommendations.train_recommender(purchases, f"{folder}/model")
+    return recommendations.recommend(purchases, f"{folder}/model")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.models import cancellation, categories, churn, demand, recommendations, segments
+from orderloom.models import categories, demand, jobs
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.snapshot import warehouse
 from orderloom.sources.tables import store
@@ -12,34 +12,27 @@ from orderloom.sources.tables import store
 
 def churn_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 3, 1)) -> DataFrame:
     """Each customer's probability of placing no order in the 90 days from the cutoff."""
-    shop, model_path = warehouse(spark, folder), f"{scratch_folder(spark, 'churn')}/model"
-    churn.train_churn_model(shop, cutoff, model_path)
-    return churn.score_churn(shop, cutoff, model_path)
+    return jobs.predict_churn(warehouse(spark, folder), scratch_folder(spark, "churn"), cutoff)
 
 
 def cancellation_model(spark: SparkSession, folder: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
     """The probability of cancellation of each order from the cutoff on."""
-    shop, model_path = warehouse(spark, folder), f"{scratch_folder(spark, 'cancellation')}/model"
-    cancellation.train_cancellation_model(shop, cutoff, model_path)
-    return cancellation.score_cancellations(shop, cutoff, model_path)
+    return jobs.predict_cancellations(warehouse(spark, folder), scratch_folder(spark, "cancellation"), cutoff)
 
 
 def customer_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Named customers in four learned segments of recency, frequency and net spending."""
-    customers, model_path = segments.segment_measures(warehouse(spark, folder)), f"{scratch_folder(spark, 'segments')}/model"
-    segments.train_segments(customers, model_path)
-    return segments.assign_segments(customers, model_path)
+    return jobs.segment_customers(warehouse(spark, folder), scratch_folder(spark, "segments"))
 
 
 def product_recommendations(spark: SparkSession, folder: str, cutoff: date = date(2025, 1, 1)) -> DataFrame:
-    """Ten new products for each customer, learned from purchases before the cutoff."""
-    shop, output = warehouse(spark, folder), scratch_folder(spark, "recommender")
-    recommendations.train_recommender(shop, cutoff, f"{output}/model")
-    return store(recommendations.recommend(shop, cutoff, f"{output}/model"), f"{output}/recommendations")
+    """The stored table of ten new products for each customer, learned from purchases before the cutoff."""
+    output = scratch_folder(spark, "recommender")
+    return store(jobs.recommend_products(warehouse(spark, folder), output, cutoff), f"{output}/recommendations")
 
 
 def category_demand_forecast(spark: SparkSession, folder: str, cutoff: date = date(2025, 5, 1)) -> DataFrame:
-    """Forecast and actual units per category for the 28 days from the cutoff."""
+    """The stored table of forecast and actual units per category for the 28 days from the cutoff."""
     forecast = demand.category_demand_forecast(warehouse(spark, folder), cutoff)
     return store(forecast, f"{scratch_folder(spark, 'demand')}/forecast")
 

@@ -26,9 +26,11 @@ _COMPANIONS_PER_PRODUCT = 10
 _DAMPING_BASKETS = 10
 
 
-def _purchases(shop: Shop, cutoff: date) -> DataFrame:
+def purchases_before(shop: Shop, cutoff: date) -> DataFrame:
+    """Named customers' purchases before the cutoff, computed once for both training and recommending."""
     orders = shop.orders.where(has_named_customer() & (F.col("order_date") < moment(cutoff)))
-    return shop.order_items.where(is_purchase()).join(orders, "order_id").select("customer_id", "order_id", "product_id")
+    lines = shop.order_items.where(is_purchase()).join(orders, "order_id")
+    return materialize(lines.select("customer_id", "order_id", "product_id"))
 
 
 def _companions(purchases: DataFrame) -> DataFrame:
@@ -49,9 +51,8 @@ def _popularity(purchases: DataFrame) -> DataFrame:
     return ranked.select("product_id", "share", F.col("position").alias("rank"))
 
 
-def train_recommender(shop: Shop, cutoff: date, model_path: str) -> None:
-    """Learn from named customers' purchases before the cutoff, and replace the model at ``model_path``."""
-    purchases = materialize(_purchases(shop, cutoff))
+def train_recommender(purchases: DataFrame, model_path: str) -> None:
+    """Learn from purchases, and replace the model at ``model_path``."""
     run_concurrently(
         purchases.sparkSession,
         lambda: store(_companions(purchases), f"{model_path}/companions"),
@@ -71,14 +72,16 @@ def _popular_ranks(owned: DataFrame, n: int) -> DataFrame:
     return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)))
 
 
-def recommend(shop: Shop, cutoff: date, model_path: str, n: int = 10) -> DataFrame:
-    """For each customer with a purchase before the cutoff, the best products that they had not bought by then."""
-    read = shop.orders.sparkSession.read
+def recommend(purchases: DataFrame, model_path: str, n: int = 10) -> DataFrame:
+    """For each customer with a purchase, the ``n`` best products that they have not bought."""
+    read = purchases.sparkSession.read
     companions, popularity = read.parquet(f"{model_path}/companions"), read.parquet(f"{model_path}/popularity")
-    bought = _purchases(shop, cutoff).join(popularity, "product_id").select("customer_id", "product_id", "rank")
+    bought = purchases.join(popularity, "product_id").select("customer_id", "product_id", "rank")
     owned = checkpoint(spread(bought, "customer_id", "product_id").distinct())
 
-    related = owned.join(companions, "product_id").select("customer_id", F.col("companion").alias("product_id"), "affinity")
+    related = owned.join(companions, "product_id").select(
+        "customer_id", F.col("companion").alias("product_id"), "affinity"
+    )
     popular = _popular_ranks(owned, n).join(popularity, "rank").select("customer_id", "product_id", F.lit(0.0))
     scored = (
         related.union(popular)

@@ -33,7 +33,8 @@ def _point(means: list[float], deviations: list[float]) -> list[Column]:
 def train_segments(customers: DataFrame, model_path: str, segments: int = 4, seed: int = 42) -> None:
     """Store one row per segment, with its centre and the scaling that turns measures into points."""
     logs = [log_scale(F.col(name)) for name in MEASURES]
-    count, means, deviations = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    scaling = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
+    count, means, deviations = scaling.first()
     centres = []
     if count:
         points = customers.select(array_to_vector(F.array(*_point(means, deviations))).alias("features"))

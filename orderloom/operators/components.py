@@ -13,7 +13,8 @@ from orderloom.sources.scratch import materialize
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in (("high", "low"), ("low", "high"))]
+    directions = (("high", "low"), ("low", "high"))
+    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in directions]
     return edges.select(F.inline(F.array(*ends)))
 
 

@@ -1,26 +1,33 @@
-"""Primary and foreign keys as Spark jobs, since Parquet enforces neither."""
+"""Primary and foreign keys as Spark jobs, since Parquet enforces neither.
+
+A check starts by finding the faults: the key and link values that break a constraint. That takes one aggregation
+over just those columns, whatever their skew. Whole rows then only look their values up among the faults, so a table
+with few faults is never shuffled.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
-from orderloom.model import Shop, Table
-from orderloom.operators.rows import join_summary, repeat_rows
+from orderloom.model import Table
+from orderloom.operators.rows import join_summary, repeat_rows, union_all
+from orderloom.sources.scratch import materialize
 
 NULL_KEY = "null_key"
 COPY = "copy"
 CONFLICT = "conflict"
 MISSING_PARENT = "missing_parent"
-REJECTIONS = (NULL_KEY, COPY, CONFLICT, MISSING_PARENT)
-
 LOADED = "loaded"
-INSERTED = "inserted"
-UPDATED = "updated"
-UNCHANGED = "unchanged"
+
+# What can become of an offered row. The first that applies counts.
+OUTCOMES = (NULL_KEY, COPY, CONFLICT, MISSING_PARENT, LOADED)
 
 
 def unsound_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -34,111 +41,129 @@ def orphans(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
     return join_summary(children, parents.select(link).distinct(), link, "left_anti").select(children.columns)
 
 
-def violation_counts(shop: Shop, table: Table) -> DataFrame:
-    """One row that counts a table's rows, those with a bad key, with a bad link and with either.
-
-    ``broken`` maps each constraint, such as ``orders.customer_id``, to the number of rows that break it.
-    """
-    links = [parent.key for parent in table.parents]
-    rows = shop[table].select(table.key, *links)
-    for parent in table.parents:
-        known = shop[parent].select(parent.key, F.lit(True).alias(f"has_{parent.key}")).distinct()
-        rows = join_summary(rows, known, parent.key, "left")
-
-    lacks = {link: F.col(f"has_{link}").isNull() for link in links}
-    per_key = rows.groupBy(table.key).agg(
-        F.count("*").alias("rows"),
-        F.count_if(_any(*lacks.values())).alias("unlinked"),
-        *[F.count_if(condition).alias(link) for link, condition in lacks.items()],
-    )
-    rows_if_bad_key = F.when(F.col(table.key).isNull() | (F.col("rows") > 1), F.col("rows"))
-    broken = {table.key: rows_if_bad_key} | {link: F.col(link) for link in links}
-    return per_key.agg(
-        or_zero(F.sum("rows")).alias("rows_offered"),
-        or_zero(F.sum(rows_if_bad_key)).alias("bad_key_rows"),
-        or_zero(F.sum("unlinked")).alias("bad_link_rows"),
-        or_zero(F.sum(F.coalesce(rows_if_bad_key, "unlinked"))).alias("violating_rows"),
-        F.map_from_arrays(
-            F.lit([f"{table.name}.{column}" for column in broken]),
-            F.array(*[or_zero(F.sum(count)) for count in broken.values()]),
-        ).alias("broken"),
-    )
-
-
-def _any(*conditions: Column) -> Column:
-    return F.greatest(F.lit(False), F.lit(False), *conditions)
-
-
-def screen(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Each distinct row once, with its number of ``occurrences`` and its ``outcome``.
-
-    The outcome is the first that applies: ``null_key``; ``conflict`` if different rows share the key, since
-    nothing says which is right; ``missing_parent`` if a link is not among the given parents, whose keys must be
-    unique; else ``loaded``.
-    """
-    versions = rows.groupBy(table.columns).agg(F.count("*").alias("occurrences"))
-    contested = (
-        versions.groupBy(table.key)
-        .agg((F.sum("occurrences") > F.max("occurrences")).alias("contested"))
-        .where("contested")
-    )
-    flagged = join_summary(versions, contested, table.key, "left")
-    for parent, parent_rows in parents.items():
-        flagged = flagged.join(parent_rows.select(parent.key, F.lit(True).alias(parent.name)), parent.key, "left")
-    outcome = (
-        F.when(F.col(table.key).isNull(), NULL_KEY)
-        .when(F.col("contested"), CONFLICT)
-        .when(_any(*[F.col(parent.name).isNull() for parent in parents]), MISSING_PARENT)
-        .otherwise(LOADED)
-    )
-    return flagged.select(*table.columns, "occurrences", outcome.alias("outcome"))
-
-
-def is_accepted() -> Column:
-    return ~F.col("outcome").isin(*REJECTIONS)
-
-
-def is_change() -> Column:
-    return F.col("outcome").isin(INSERTED, UPDATED)
-
-
-def _surplus_outcome() -> Column:
-    return F.when(F.col("outcome") == NULL_KEY, NULL_KEY).otherwise(COPY)
-
-
-def rejected_rows(screened: DataFrame, table: Table) -> DataFrame:
-    """Every input row that screening turned away, surplus copies included, with its ``outcome``."""
-    surplus = screened.select(
-        *table.columns, _surplus_outcome().alias("outcome"), (F.col("occurrences") - 1).alias("surplus")
-    )
-    first_occurrences = screened.where(~is_accepted()).select(*table.columns, "outcome")
-    return first_occurrences.unionByName(repeat_rows(surplus, "surplus"))
-
-
-def rows_with_outcome(*outcomes: str) -> Column:
-    """Aggregate over screened rows: how many input rows had one of these outcomes."""
-    first = F.col("outcome").isin(*outcomes).cast("long")
-    surplus = _surplus_outcome().isin(*outcomes).cast("long") * (F.col("occurrences") - 1)
-    return or_zero(F.sum(first + surplus))
-
+def _value_census(rows: DataFrame, key: str, parents: Mapping[Table, DataFrame]) -> DataFrame:
+    """Per constrained ``column`` and ``value``: the ``row_count`` that has it, and whether a parent ``listed`` it."""
 
-def compare_with_stored(screened: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """Refine the outcome ``loaded`` into ``inserted``, ``updated`` or ``unchanged``, and add the ``stored`` row.
+    def cells(frame: DataFrame, columns: list[str], listed: bool) -> DataFrame:
+        return frame.unpivot([], columns, "column", "value").withColumn("listed", F.lit(listed))
 
-    The stored table is first narrowed to the offered keys, so a small export never shuffles it.
-    """
-    offered_keys = screened.where(is_accepted()).select(table.key)
-    known = stored.join(offered_keys, table.key, "left_semi").select(table.key, F.struct(table.columns).alias("stored"))
-    outcome = (
-        F.when(~is_accepted(), F.col("outcome"))
-        .when(F.col("stored").isNull(), INSERTED)
-        .when(F.col("stored") == F.struct(table.columns), UNCHANGED)
-        .otherwise(UPDATED)
+    used = cells(rows, [key, *(parent.key for parent in parents)], listed=False)
+    known = [cells(parent_rows, [parent.key], listed=True) for parent, parent_rows in parents.items()]
+    return (
+        union_all([used, *known])
+        .groupBy("column", "value")
+        .agg(F.count_if(~F.col("listed")).alias("row_count"), F.bool_or("listed").alias("listed"))
     )
-    return join_summary(screened, known, table.key, "left").withColumn("outcome", outcome)
 
 
-def apply_changes(stored: DataFrame, compared: DataFrame, table: Table) -> DataFrame:
-    """The stored table after inserting and replacing rows as :func:`compare_with_stored` decided."""
-    changes = compared.where(is_change()).select(table.columns)
-    return stored.join(changes, table.key, "left_anti").unionByName(changes)
+def _fault_size(column: str) -> str:
+    """The name under which a row learns how many rows share its faulty value of a column; null if that is sound."""
+    return f"_rows_with_{column}"
+
+
+def _breaks(*columns: str) -> Column:
+    return reduce(or_, (F.col(_fault_size(column)).isNotNull() for column in columns), F.lit(False))
+
+
+@dataclass(frozen=True)
+class Violations:
+    """How many of a table's rows have a bad key, at least one bad link, and either."""
+
+    rows_offered: int
+    bad_key_rows: int
+    bad_link_rows: int
+    violating_rows: int
+
+
+@dataclass(frozen=True)
+class Screening:
+    """Offered rows, split into the ``accepted`` ones and the ``rejected`` ones, which carry their ``outcome``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+@dataclass(frozen=True)
+class KeyCheck:
+    """A table's rows and their ``faults``. ``failed`` maps each broken key or link column to its number of rows."""
+
+    table: Table
+    rows: DataFrame
+    row_count: int
+    faults: DataFrame
+    failed: dict[str, int]
+
+    @classmethod
+    def run(cls, rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> KeyCheck:
+        """Check the primary key, and the link to each of the given parents. Any parent row satisfies a link."""
+        size, is_key = F.col("row_count"), F.col("column") == table.key
+        is_fault = (size > 0) & (F.col("value").isNull() | F.when(is_key, size > 1).otherwise(~F.col("listed")))
+
+        def rows_where(condition: Column) -> Column:
+            return or_zero(F.sum(F.when(condition, size)))
+
+        columns = [table.key, *(parent.key for parent in parents)]
+        totals = Observation()
+        census = _value_census(rows, table.key, parents).observe(
+            totals,
+            rows_where(is_key).alias("all_rows"),
+            *[rows_where(is_fault & (F.col("column") == column)).alias(column) for column in columns],
+        )
+        faults = materialize(census.where(is_fault).drop("listed"))
+        counts = totals.get
+        failed = {column: counts[column] for column in columns if counts[column]}
+        return cls(table, rows.select(table.columns), counts["all_rows"], faults, failed)
+
+    def violations(self) -> Violations:
+        """Count the offending rows. They are read again only if several constraints failed, and so may overlap."""
+        bad_keys = self.failed.get(self.table.key, 0)
+        either = sum(self.failed.values())
+        bad_links = either - bad_keys
+        if len(self.failed) > 1:
+            counters = F.count_if(_breaks(*self._failed_links)), F.count_if(_breaks(*self.failed))
+            bad_links, either = self._flagged(self.rows, *self.failed).agg(*counters).first()
+        return Violations(self.row_count, bad_keys, bad_links, either)
+
+    def screen(self) -> Screening:
+        """Decide each row's outcome.
+
+        Of identical rows one goes on and the others are a ``copy``. Different rows with one key are all a
+        ``conflict``, since nothing says which is right.
+        """
+        columns = self.table.columns
+        distinct = materialize(self._distinct_with_outcomes())
+        is_loaded = F.col("outcome") == LOADED
+        surplus = distinct.withColumns(
+            {
+                "outcome": F.when(F.col("outcome") == NULL_KEY, NULL_KEY).otherwise(COPY),
+                "occurrences": F.col("occurrences") - 1,
+            }
+        )
+        rejected = distinct.where(~is_loaded).unionByName(repeat_rows(surplus, "occurrences"))
+        return Screening(distinct.where(is_loaded).select(columns), rejected.select(*columns, "outcome"))
+
+    @property
+    def _failed_links(self) -> list[str]:
+        return [column for column in self.failed if column != self.table.key]
+
+    def _flagged(self, rows: DataFrame, *columns: str) -> DataFrame:
+        for column in columns:
+            faults = self.faults.where(F.col("column") == column)
+            lookup = faults.select("value", F.col("row_count").alias(_fault_size(column)))
+            rows = rows.join(lookup, F.col(column).eqNullSafe(F.col("value")), "left").drop("value")
+        return rows
+
+    def _distinct_with_outcomes(self) -> DataFrame:
+        """Each distinct row with its ``occurrences`` and the first one's ``outcome``. Only bad keys are grouped."""
+        key = self.table.key
+        rows = self._flagged(self.rows, key)
+        unique = rows.where(~_breaks(key)).withColumn("occurrences", F.lit(1))
+        repeated = rows.where(_breaks(key)).groupBy(rows.columns).agg(F.count("*").alias("occurrences"))
+        outcome = (
+            F.when(F.col(key).isNull(), NULL_KEY)
+            .when(F.col("occurrences") < F.col(_fault_size(key)), CONFLICT)
+            .when(_breaks(*self._failed_links), MISSING_PARENT)
+            .otherwise(LOADED)
+        )
+        linked = self._flagged(unique.unionByName(repeated), *self._failed_links)
+        return linked.select(*self.table.columns, "occurrences", outcome.alias("outcome"))

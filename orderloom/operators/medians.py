@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import or_zero
+
 # Amounts have two places, so a band this wide holds at most 100,000 distinct ones.
 _BAND_WIDTH = 1_000
 
@@ -17,13 +19,13 @@ def exact_medians(rows: DataFrame, key: str, amount: str, band_width: int = _BAN
         rows.where(F.col(amount).isNotNull())
         .groupBy(key, amount)
         .agg(F.count("*").alias("weight"))
-        .withColumn("band", F.floor(F.col(amount).cast("double") / band_width))
+        .withColumn("band", or_zero(F.floor(F.col(amount).cast("double") / band_width)))
         .repartition(key, "band")
     )
     through, weight, total = F.col("through"), F.col("weight"), F.col("total")
     holds_the_middle = (2 * through >= total) & (2 * (through - weight) <= total)
 
-    per_key = Window.partitionBy(key)
+    per_key, within_band = Window.partitionBy(key), Window.partitionBy(key, "band").orderBy(amount)
     middle_bands = (
         counted.groupBy(key, "band")
         .agg(F.sum(weight).alias("weight"))
@@ -33,7 +35,7 @@ def exact_medians(rows: DataFrame, key: str, amount: str, band_width: int = _BAN
     )
     return (
         counted.join(middle_bands, [key, "band"])
-        .withColumn("through", F.col("below_band") + F.sum(weight).over(Window.partitionBy(key, "band").orderBy(amount)))
+        .withColumn("through", F.col("below_band") + F.sum(weight).over(within_band))
         .where(holds_the_middle)
         .groupBy(key)
         .agg(((F.min(amount) + F.max(amount)) / 2).alias("median"))

@@ -72,6 +72,13 @@ def with_running_total(rows: DataFrame, order: Order, amount: str) -> DataFrame:
     return totalled.withColumn("running_total", running_total).drop("_slice", "_step", "_carried")
 
 
+def with_running_maximum(rows: DataFrame, order: Order, value: str) -> DataFrame:
+    """Add the ``running_maximum`` of a column through each row."""
+    carried = _with_carry(_sliced(rows, order), _carried=F.max(F.max(value)).over(_earlier_slices()))
+    running_maximum = F.greatest("_carried", F.max(value).over(_within_slice()))
+    return carried.withColumn("running_maximum", running_maximum).drop("_slice", "_step", "_carried")
+
+
 def with_previous(rows: DataFrame, order: Order, value: Column) -> DataFrame:
     """Add ``previous``: the last non-null value among all earlier rows. This serves as ``LAG`` and as-of join."""
     last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.col("_step")))

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_REPEATS_PER_ROW = 100_000
+_REPEATS_PER_ROW = 10_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
@@ -34,10 +35,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Colu
 
 
 def repeat_rows(rows: DataFrame, times: str, piece_size: int = _REPEATS_PER_ROW) -> DataFrame:
-    """Undo a ``groupBy().count()``: repeat each row as often as its column ``times`` says.
+    """Undo a ``groupBy().count()``: repeat each row as often as its column ``times`` says, which then numbers them.
 
     Large counts are cut into pieces that are dealt out to tasks before they are expanded.
     """
-    left_to_write = F.explode(F.sequence(F.col(times), F.lit(1), F.lit(-piece_size)))
-    pieces = spread(rows.where(F.col(times) > 0).withColumn(times, left_to_write))
-    return pieces.withColumn(times, F.explode(F.sequence(F.lit(1), F.least(times, F.lit(piece_size))))).drop(times)
+    highest = F.col(times)
+    piece_starts = F.sequence(highest, F.lit(1), F.lit(-piece_size))
+    piece_numbers = F.sequence(highest, F.greatest(highest - piece_size + 1, F.lit(1)))
+    pieces = rows.where(highest > 0).withColumn(times, F.explode(piece_starts))
+    return spread(pieces, *pieces.columns).withColumn(times, F.explode(piece_numbers))

@@ -1,37 +1,62 @@
 """The cleaning job: from a raw CSV export to cleaned CSV tables and defect reports."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import ChainMap
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 from orderloom.cleaning import quality
-from orderloom.cleaning.cleaners import clean_tables
-from orderloom.model import ORDER_ITEMS
+from orderloom.cleaning.cleaners import CLEANERS
+from orderloom.model import TABLES, Table
 from orderloom.operators.concurrency import run_concurrently
-from orderloom.sources.csv_files import read_raw_csv, read_raw_export, write_csv, write_export, write_id_list
+from orderloom.sources.csv_files import CsvExport, write_csv, write_id_list
+from orderloom.sources.tables import literal_table
+
+_REPORT_COLUMNS = "position int, metric string, row_count bigint"
 
 
 def cleaned_folder(output_folder: str) -> str:
+    """Where the job puts the cleaned tables."""
     return f"{output_folder}/cleaned"
 
 
-def clean_export(spark: SparkSession, export_folder: str, output_folder: str) -> DataFrame:
+def _write_counting(rows: DataFrame, write: Callable[[DataFrame], None], *counters: Column) -> dict[str, int]:
+    """Write the rows and evaluate counters in the same pass. Spark counts each writing task once, even if retried."""
+    if not counters:
+        write(rows)
+        return {}
+    observation = Observation()
+    write(rows.observe(observation, *counters))
+    return observation.get
+
+
+def clean_export(export: CsvExport, output_folder: str) -> DataFrame:
     """Clean an export, replace the outputs of any earlier run, and return the quality report.
 
     The output folder gets ``cleaned/<table>`` with every row of the export, and under ``reports`` the ids with
     ``invalid_emails``, the ``orphan_order_items`` and the ``quality`` counters.
     """
-    raw = read_raw_export(spark, export_folder)
+    spark, raw = export.spark, export.read_raw()
     reports = f"{output_folder}/reports"
 
-    def write_reports() -> DataFrame:
-        write_csv(quality.orphan_order_items(raw.order_items, raw.orders), f"{reports}/orphan_order_items")
-        report = quality.quality_report(raw, read_raw_csv(spark, f"{reports}/orphan_order_items", ORDER_ITEMS))
-        write_csv(report, f"{reports}/quality")
-        return spark.read.csv(f"{reports}/quality", report.schema, header=True)
-
-    report, *_ = run_concurrently(
-        spark,
-        write_reports,
-        lambda: write_export(clean_tables(raw), cleaned_folder(output_folder)),
-        lambda: write_id_list(quality.invalid_emails(raw.customers), f"{reports}/invalid_emails"),
-    )
-    return report
+    def clean(table: Table) -> dict[str, int]:
+        path = f"{cleaned_folder(output_folder)}/{table.name}"
+        counters = quality.repair_counters(table)
+        return _write_counting(raw[table], lambda rows: write_csv(CLEANERS[table](rows), path), *counters)
+
+    def list_invalid_emails() -> dict[str, int]:
+        write = partial(write_id_list, path=f"{reports}/invalid_emails")
+        return _write_counting(quality.invalid_emails(raw.customers), write, F.count("*").alias("invalid_emails"))
+
+    def list_orphans() -> dict[str, int]:
+        write = partial(write_csv, path=f"{reports}/orphan_order_items")
+        orphans = quality.orphan_order_items(raw.order_items, raw.orders)
+        return _write_counting(orphans, write, F.count("*").alias("invalid_order_references"))
+
+    jobs = [list_orphans, list_invalid_emails, *(partial(clean, table) for table in TABLES)]
+    counts = ChainMap(*run_concurrently(spark, *jobs))
+    report = [(position, metric, counts[metric]) for position, metric in enumerate(quality.QUALITY_METRICS, start=1)]
+    write_csv(literal_table(spark, report, _REPORT_COLUMNS).coalesce(1), f"{reports}/quality")
+    return spark.read.csv(f"{reports}/quality", _REPORT_COLUMNS, header=True)

@@ -5,26 +5,18 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.analyses.periods import Period
-from orderloom.model import TABLES
+from orderloom.analyses.periods import Period, store_period_report
 from orderloom.plans.cleaning import clean_export, cleaned_folder
 from orderloom.plans.loading import load_with_quarantine
-from orderloom.plans.publishing import publish_analyses, publish_period_report
+from orderloom.plans.publishing import publish_analyses
 from orderloom.sources import folders
-from orderloom.sources.csv_files import read_typed_export, table_path
+from orderloom.sources.csv_files import CsvExport
 from orderloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
-def _export_fingerprint(spark: SparkSession, export_folder: str) -> str:
-    """A digest of the export's file names, sizes and times. No file is opened."""
-    files = spark.read.format("binaryFile").load([table_path(spark, export_folder, table) for table in TABLES])
-    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
-
-
 def _run_stage(spark: SparkSession, receipt: str, inputs: str, work: Callable[[], object]) -> str:
     """Do a stage's work unless its receipt shows that it was finished for the same inputs.
 
@@ -35,6 +27,7 @@ def _run_stage(spark: SparkSession, receipt: str, inputs: str, work: Callable[[]
     if finished_inputs == inputs:
         logger.info("Skipping the finished stage %s", receipt)
         return run_id
+    logger.info("Running the stage %s", receipt)
     folders.write_note(spark, receipt)
     work()
     run_id = uuid4().hex
@@ -42,29 +35,22 @@ def _run_stage(spark: SparkSession, receipt: str, inputs: str, work: Callable[[]
     return run_id
 
 
-def export_to_report(
-    spark: SparkSession, export_folder: str, warehouse_folder: str, output_folder: str, period: Period
-) -> DataFrame:
+def export_to_report(export: CsvExport, warehouse_folder: str, output_folder: str, period: Period) -> DataFrame:
     """Take a raw CSV export to cleaned files, a warehouse, the standard analyses and a period report.
 
     Rows that break keys go to quarantine. A second call resumes: it skips the stages that are finished and whose
     inputs are unchanged. Returns the period's figures.
     """
-    warehouse = Warehouse(spark, warehouse_folder)
+    spark = export.spark
+    warehouse, cleaned = Warehouse(spark, warehouse_folder), CsvExport(spark, cleaned_folder(output_folder))
 
     def stage(name: str, inputs: str, work: Callable[[], object]) -> str:
         return _run_stage(spark, f"{output_folder}/progress/{name}", inputs, work)
 
-    cleaned = stage(
-        "clean", _export_fingerprint(spark, export_folder), lambda: clean_export(spark, export_folder, output_folder)
-    )
-    stage(
-        "load",
-        f"{cleaned} {warehouse_folder}",
-        lambda: load_with_quarantine(warehouse, read_typed_export(spark, cleaned_folder(output_folder))),
-    )
+    cleaning_run = stage("clean", export.fingerprint(), lambda: clean_export(export, output_folder))
+    stage("load", f"{cleaning_run} {warehouse_folder}", lambda: load_with_quarantine(warehouse, cleaned.read_typed()))
     version = warehouse.current()
     shop = warehouse.open(version)
     stage("analyses", version.path, lambda: publish_analyses(shop, f"{output_folder}/analyses"))
-    stage("report", f"{version.path} {period}", lambda: publish_period_report(shop, period, f"{output_folder}/period"))
+    stage("report", f"{version.path} {period}", lambda: store_period_report(shop, period, f"{output_folder}/period"))
     return spark.read.parquet(f"{output_folder}/period/figures")

@@ -3,26 +3,35 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.model import TABLES, Shop, Table
-from orderloom.operators import keys
-from orderloom.operators.concurrency import run_concurrently
+from orderloom.operators.concurrency import map_concurrently, run_concurrently
+from orderloom.operators.keys import LOADED, OUTCOMES, KeyCheck
 from orderloom.operators.rows import union_all
-from orderloom.sources.csv_files import read_typed_export
-from orderloom.sources.scratch import checkpoint
+from orderloom.sources.csv_files import CsvExport
 from orderloom.sources.tables import literal_table, store
 from orderloom.sources.versions import Version
 from orderloom.sources.warehouse import Warehouse, quarantine_path, table_path
 
 logger = logging.getLogger(__name__)
 
+_SUMMARY_COLUMNS = (
+    "table_name string, rows_before bigint, rows_offered bigint, bad_key_rows bigint, bad_link_rows bigint, "
+    "violating_rows bigint, loaded boolean, rows_after bigint"
+)
 
-def labelled(table: Table, rows: DataFrame) -> DataFrame:
-    return rows.select(F.lit(table.name).alias("table_name"), "*")
+
+def tally(spark: SparkSession, labels_of: Callable[[Table], DataFrame], labels: tuple[str, ...]) -> DataFrame:
+    """One row per ``table_name``, with a column per label that counts it among the table's one-column rows."""
+    every_table = literal_table(spark, [(table.name, None) for table in TABLES], "table_name string, label string")
+    rows = [labels_of(table).toDF("label").withColumn("table_name", F.lit(table.name)) for table in TABLES]
+    counts = [F.count_if(F.col("label") == label).alias(label) for label in labels]
+    return union_all([every_table, *rows]).groupBy("table_name").agg(*counts)
 
 
 def stored_row_counts(warehouse: Warehouse) -> dict[str, int]:
@@ -30,7 +39,7 @@ def stored_row_counts(warehouse: Warehouse) -> dict[str, int]:
     if warehouse.latest() is None:
         return {table.name: 0 for table in TABLES}
     shop = warehouse.open()
-    return dict(union_all(labelled(table, shop[table].groupBy().count()) for table in TABLES).collect())
+    return dict(tally(warehouse.spark, lambda table: shop[table].select(F.lit(LOADED)), (LOADED,)).collect())
 
 
 @dataclass(frozen=True)
@@ -51,8 +60,11 @@ class Refresh:
 
 def refresh_warehouse(warehouse: Warehouse, offered: Shop) -> Refresh:
     """Replace all four tables if no offered row breaks a primary or foreign key, and otherwise none."""
-    checks = union_all(labelled(table, keys.violation_counts(offered, table)) for table in TABLES).collect()
-    failed = {constraint: rows for check in checks for constraint, rows in check.broken.items() if rows}
+    spark = warehouse.spark
+    checks = map_concurrently(spark, lambda table: KeyCheck.run(offered[table], table, offered.parents(table)), TABLES)
+    violations = map_concurrently(spark, KeyCheck.violations, checks)
+    failed = {f"{check.table.name}.{column}": rows for check in checks for column, rows in check.failed.items()}
+
     before = after = stored_row_counts(warehouse)
     if failed:
         logger.warning("The refresh of %s was refused. Rows per failed constraint: %s", warehouse.root, failed)
@@ -60,39 +72,36 @@ def refresh_warehouse(warehouse: Warehouse, offered: Shop) -> Refresh:
         warehouse.replace(offered)
         after = stored_row_counts(warehouse)
 
-    def summary_row(check: Row) -> tuple:
-        counts = (check.rows_offered, check.bad_key_rows, check.bad_link_rows, check.violating_rows)
-        return (check.table_name, before[check.table_name], *counts, not failed, after[check.table_name])
-
-    columns = (
-        "table_name string, rows_before bigint, rows_offered bigint, bad_key_rows bigint, bad_link_rows bigint, "
-        "violating_rows bigint, loaded boolean, rows_after bigint"
-    )
-    return Refresh(failed, literal_table(warehouse.spark, [summary_row(check) for check in checks], columns))
+    summary = [
+        (table.name, before[table.name], *astuple(counts), not failed, after[table.name])
+        for table, counts in zip(TABLES, violations)
+    ]
+    return Refresh(failed, literal_table(spark, summary, _SUMMARY_COLUMNS))
 
 
 def load_warehouse(spark: SparkSession, cleaned_folder: str, warehouse_folder: str) -> Refresh:
     """Refresh a warehouse from cleaned CSV tables, as :func:`refresh_warehouse` does."""
-    return refresh_warehouse(Warehouse(spark, warehouse_folder), read_typed_export(spark, cleaned_folder))
+    return refresh_warehouse(Warehouse(spark, warehouse_folder), CsvExport(spark, cleaned_folder).read_typed())
 
 
 def load_with_quarantine(warehouse: Warehouse, offered: Shop) -> DataFrame:
     """Replace the warehouse with the sound rows, and quarantine the others and their descendants.
 
-    Returns the ``row_count`` of each ``table_name`` and ``outcome``.
+    Returns the ``row_count`` of each ``table_name`` and ``outcome``, taken from what was stored.
     """
 
-    def load_table(version: Version, table: Table) -> DataFrame:
-        loaded = warehouse.open(version)
-        screened = checkpoint(keys.screen(offered[table], table, {parent: loaded[parent] for parent in table.parents}))
+    def load_table(version: Version, table: Table) -> None:
+        screening = KeyCheck.run(offered[table], table, warehouse.open(version).parents(table)).screen()
         run_concurrently(
             warehouse.spark,
-            lambda: store(screened.where(keys.is_accepted()).select(table.columns), table_path(version, table)),
-            lambda: store(keys.rejected_rows(screened, table), quarantine_path(version, table)),
+            lambda: store(screening.accepted, table_path(version, table)),
+            lambda: store(screening.rejected, quarantine_path(version, table)),
         )
-        return screened
 
-    outcomes = [*keys.REJECTIONS, keys.LOADED]
-    counts = [keys.rows_with_outcome(outcome).alias(outcome) for outcome in outcomes]
-    per_table = [labelled(table, screened.agg(*counts)) for table, screened in warehouse.build_version(load_table).items()]
-    return union_all(per_table).unpivot("table_name", outcomes, "outcome", "row_count")
+    published = warehouse.build_version(load_table)
+
+    def outcomes(table: Table) -> DataFrame:
+        loaded = warehouse.open(published)[table].select(F.lit(LOADED))
+        return loaded.union(warehouse.quarantine(table, published).select("outcome"))
+
+    return tally(warehouse.spark, outcomes, OUTCOMES).unpivot("table_name", OUTCOMES, "outcome", "row_count")

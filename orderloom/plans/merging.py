@@ -4,58 +4,71 @@ Every merge writes a new version and publishes it last. After a stop, run it aga
 merging the same rows twice changes no value.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import PRODUCTS, Shop, Table
-from orderloom.operators import keys
+from orderloom.model import Shop, Table
 from orderloom.operators.concurrency import run_concurrently
-from orderloom.operators.rows import union_all
-from orderloom.plans.loading import labelled, stored_row_counts
-from orderloom.sources.scratch import materialize
+from orderloom.operators.keys import MISSING_PARENT, KeyCheck, orphans
+from orderloom.operators.upserts import INSERTED, KEPT, UNCHANGED, UPDATED, merged_rows
+from orderloom.plans.loading import tally
+from orderloom.sources import folders
 from orderloom.sources.tables import store
 from orderloom.sources.versions import Version, VersionedTable
-from orderloom.sources.warehouse import Warehouse, merge_log_path, quarantine_path, table_path
+from orderloom.sources.warehouse import Warehouse, quarantine_path, table_path
 
-KEPT = "kept"
+REJECTED = "rejected"
 
 
 def merge_export(warehouse: Warehouse, offered: Shop) -> DataFrame:
     """Merge four cleaned tables into the warehouse, checking each one's links against its merged parents.
 
     Returns per table how many rows were ``inserted``, ``updated``, ``unchanged`` and ``rejected``, and its
-    ``rows_after``.
+    ``rows_after``, all taken from what was stored.
     """
-    before = warehouse.open()
+    base = warehouse.current()
 
-    def merge_table(version: Version, table: Table) -> DataFrame:
-        merged = warehouse.open(version)
-        screened = keys.screen(offered[table], table, {parent: merged[parent] for parent in table.parents})
-        log = store(keys.compare_with_stored(screened, before[table], table), merge_log_path(version, table))
+    def merge_table(version: Version, table: Table) -> None:
+        screening = KeyCheck.run(offered[table], table, warehouse.open(version).parents(table)).screen()
+        merged = merged_rows(screening.accepted, warehouse.open(base)[table], table)
         run_concurrently(
             warehouse.spark,
-            lambda: store(keys.apply_changes(before[table], log, table), table_path(version, table)),
-            lambda: store(keys.rejected_rows(log, table), quarantine_path(version, table)),
+            lambda: store(merged, table_path(version, table), partition_by="action"),
+            lambda: store(screening.rejected, quarantine_path(version, table)),
         )
-        return log
 
-    logs = warehouse.build_version(merge_table)
-    rows_after = stored_row_counts(warehouse)
-    counts = [keys.rows_with_outcome(outcome).alias(outcome) for outcome in (keys.INSERTED, keys.UPDATED, keys.UNCHANGED)]
-    rejected = keys.rows_with_outcome(*keys.REJECTIONS).alias("rejected")
-    return union_all(
-        labelled(table, log.agg(*counts, rejected, F.lit(rows_after[table.name]).cast("long").alias("rows_after")))
-        for table, log in logs.items()
-    )
+    published = warehouse.build_version(merge_table, base)
+
+    def actions(table: Table) -> DataFrame:
+        rejected = warehouse.quarantine(table, published).select(F.lit(REJECTED))
+        return warehouse.actions(table, published).select("action").union(rejected)
+
+    stored = (INSERTED, UPDATED, UNCHANGED, KEPT)
+    counts = tally(warehouse.spark, actions, (*stored, REJECTED))
+    return counts.withColumn("rows_after", sum(map(F.col, stored))).drop(KEPT)
+
+
+def with_waiting_rows(warehouse: Warehouse, offered: Shop) -> Shop:
+    """The offered tables plus the quarantined rows that only lacked a parent, which may be arriving now.
+
+    A row that is offered again supersedes the waiting one. Rows that still find no parent go on waiting.
+    """
+    version = warehouse.current()
+
+    def open_table(table: Table) -> DataFrame:
+        if not table.parents or not folders.exists(warehouse.spark, quarantine_path(version, table)):
+            return offered[table]
+        waiting = warehouse.quarantine(table, version).where(F.col("outcome") == MISSING_PARENT).drop("outcome")
+        return offered[table].unionByName(orphans(waiting, offered[table], table.key))
+
+    return Shop(open_table)
 
 
-def _admit(offered: DataFrame, stored: DataFrame, table: Table, quarantine_folder: str) -> DataFrame:
-    """Compare offered rows with stored ones, and quarantine those with a null or contested key."""
-    compared = materialize(keys.compare_with_stored(keys.screen(offered, table, parents={}), stored, table))
-    store(keys.rejected_rows(compared, table), f"{quarantine_folder}/{table.name}")
-    return compared
+def admit(offered: DataFrame, table: Table, quarantine_folder: str) -> DataFrame:
+    """The offered rows with a sound key, each once. The others replace ``<quarantine_folder>/<table>``."""
+    screening = KeyCheck.run(offered, table, parents={}).screen()
+    store(screening.rejected, f"{quarantine_folder}/{table.name}")
+    return screening.accepted
 
 
 def upsert(target: VersionedTable, table: Table, offered: DataFrame, quarantine_folder: str) -> DataFrame:
@@ -64,35 +77,5 @@ def upsert(target: VersionedTable, table: Table, offered: DataFrame, quarantine_
     Returns the merged table with each row's ``action``: ``inserted``, ``updated``, ``unchanged``, or ``kept`` if
     no row was accepted for it.
     """
-    stored = target.read()
-    compared = _admit(offered, stored, table, quarantine_folder)
-    merged = target.replace(keys.apply_changes(stored, compared, table))
-    actions = compared.where(keys.is_accepted()).select(table.key, F.col("outcome").alias("action"))
-    return merged.join(actions, table.key, "left").fillna({"action": KEPT})
-
-
-def _product_versions(products: DataFrame, valid_from: date | None) -> DataFrame:
-    validity = [F.lit(valid_from).cast("date").alias("valid_from"), F.lit(None).cast("date").alias("valid_to")]
-    return products.select(PRODUCTS.key, "version", *PRODUCTS.columns[1:], *validity)
-
-
-def start_product_history(history: VersionedTable, products: DataFrame) -> DataFrame:
-    """Store each product as its version 1, valid since an unknown day."""
-    return history.replace(_product_versions(products.withColumn("version", F.lit(1)), valid_from=None))
-
-
-def extend_product_history(
-    history: VersionedTable, offered: DataFrame, effective: date, quarantine_folder: str
-) -> DataFrame:
-    """Record cleaned products as of a day: a changed product's current version ends then, and a new one begins."""
-    versions = history.read()
-    is_current = F.col("valid_to").isNull()
-    current = versions.where(is_current)
-    changes = _admit(offered, current, PRODUCTS, quarantine_folder).where(keys.is_change())
-
-    ends = changes.select(PRODUCTS.key, F.lit(effective).alias("ends"))
-    closed = versions.join(ends, PRODUCTS.key, "left").withColumn("valid_to", F.coalesce("valid_to", "ends")).drop("ends")
-    numbered = changes.join(current.select(PRODUCTS.key, "version"), PRODUCTS.key, "left").withColumn(
-        "version", F.coalesce("version", F.lit(0)) + 1
-    )
-    return history.replace(closed.unionByName(_product_versions(numbered, effective)))
+    accepted = admit(offered, table, quarantine_folder)
+    return target.replace(merged_rows(accepted, target.read(), table), partition_by="action")

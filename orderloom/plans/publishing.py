@@ -1,56 +1,50 @@
-"""Publishing the standard analyses and the period report as tables."""
+"""Publishing analyses as tables."""
+
+import logging
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from orderloom.analyses import baskets, cohorts, customer_activity, customer_value, periods, products, sales, totals
-from orderloom.analyses.periods import Period
+from orderloom.analyses import totals
+from orderloom.analyses.catalogue import ANALYSES, PARTITION_COLUMNS, STANDARD_ANALYSES
 from orderloom.model import Shop
-from orderloom.operators.concurrency import map_concurrently, run_concurrently
-from orderloom.sources.tables import literal_table, store
-
-STANDARD_ANALYSES = {
-    "revenue_by_category": sales.revenue_by_category,
-    "top_customers": customer_value.top_customers,
-    "monthly_order_counts": sales.monthly_order_counts,
-    "customers_never_delivered": customer_activity.customers_never_delivered,
-    "over_returned_products": products.over_returned_products,
-    "category_return_rate": products.category_return_rate,
-    "regional_running_revenue": sales.regional_running_revenue,
-    "product_rank_in_category": products.product_rank_in_category,
-    "order_gaps": customer_activity.order_gaps,
-    "monthly_spend_tiers": customer_value.monthly_spend_tiers,
-    "customer_value_quartiles": customer_value.customer_value_quartiles,
-    "year_over_year_revenue": sales.year_over_year_revenue,
-    "category_shift": customer_activity.category_shift,
-    "revenue_concentration": customer_value.revenue_concentration,
-    "cohort_retention": cohorts.cohort_retention,
-    "bought_together": baskets.bought_together,
-}
-
-
-def publish_analyses(shop: Shop, output_folder: str) -> DataFrame:
-    """Replace one table per standard analysis, and return each one's ``position``, name and ``row_count``.
-
-    Nine analyses start from the revenue per order or per product. Both are cached for the length of the job, and
-    Spark substitutes the cache wherever an analysis builds the same plan.
-    """
-    spark = shop.orders.sparkSession
-    shared = [totals.orders_with_lines(shop).persist(), totals.sold_products(shop).persist()]
+from orderloom.operators.concurrency import map_concurrently
+from orderloom.sources.tables import literal_table, store, store_partitioned
+
+logger = logging.getLogger(__name__)
+
+
+@contextmanager
+def _cached(*tables: DataFrame) -> Iterator[None]:
+    for table in tables:
+        table.persist()
     try:
-        row_counts = map_concurrently(
-            spark, lambda name: store(STANDARD_ANALYSES[name](shop), f"{output_folder}/{name}").count(), STANDARD_ANALYSES
-        )
+        yield
     finally:
-        for table in shared:
+        for table in tables:
             table.unpersist()
-    rows = [(position, *entry) for position, entry in enumerate(zip(STANDARD_ANALYSES, row_counts), start=1)]
-    return literal_table(spark, rows, "position int, analysis string, row_count bigint")
 
 
-def publish_period_report(shop: Shop, period: Period, output_folder: str) -> list[DataFrame]:
-    """Replace the tables ``figures`` and ``top_products``, and return them."""
-    return run_concurrently(
-        shop.orders.sparkSession,
-        lambda: store(periods.period_report(shop, period), f"{output_folder}/figures"),
-        lambda: store(periods.period_top_products(shop, period), f"{output_folder}/top_products"),
-    )
+def publish_analyses(shop: Shop, output_folder: str, names: Sequence[str] = tuple(STANDARD_ANALYSES)) -> DataFrame:
+    """Replace one table per analysis, and return each one's ``position``, name and ``row_count``.
+
+    Nine of the standard analyses start from the revenue per order or per product. Both are cached for the length
+    of the job, and Spark substitutes the cache wherever an analysis builds the same plan.
+    """
+    if unknown := [name for name in names if name not in ANALYSES]:
+        raise ValueError(f"Unknown analyses {unknown}; choose from {', '.join(ANALYSES)}.")
+    spark, names = shop.orders.sparkSession, list(dict.fromkeys(names))
+
+    def publish(name: str) -> int:
+        rows, path = ANALYSES[name](shop), f"{output_folder}/{name}"
+        column = PARTITION_COLUMNS.get(name)
+        row_count = (store_partitioned(rows, path, column) if column else store(rows, path)).count()
+        logger.info("Published %d rows at %s", row_count, path)
+        return row_count
+
+    shared = [totals.orders_with_lines(shop), totals.sold_products(shop)] if len(names) > 1 else []
+    with _cached(*shared):
+        row_counts = map_concurrently(spark, publish, names)
+    summary = [(position, *entry) for position, entry in enumerate(zip(names, row_counts), start=1)]
+    return literal_table(spark, summary, "position int, analysis string, row_count bigint")

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from orderloom.analyses.periods import Period
 from orderloom.cleaning.cleaners import clean_tables
 from orderloom.model import CUSTOMERS, ORDERS, Shop, Table
+from orderloom.operators.concurrency import run_concurrently
 from orderloom.plans import cleaning, end_to_end, loading, merging, publishing
+from orderloom.plans.product_history import ProductHistory
 from orderloom.plans.views import MaintainedView, PairCountView, RunningRevenueView
 from orderloom.sources import snapshot
-from orderloom.sources.csv_files import write_export
+from orderloom.sources.csv_files import CsvExport
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.versions import Version, VersionedTable
 from orderloom.sources.warehouse import Warehouse
@@ -35,10 +37,10 @@ UNITS_BY_CUSTOMER_TYPE = """
 DELIVERED_SINCE_2024 = {"status": "DELIVERED", "since": date(2024, 1, 1)}
 
 
-def _as_csv(spark: SparkSession, shop: Shop) -> str:
-    folder = scratch_folder(spark, "export")
-    write_export(shop, folder)
-    return folder
+def _as_csv(spark: SparkSession, shop: Shop) -> CsvExport:
+    export = CsvExport(spark, scratch_folder(spark, "export"))
+    export.write(shop)
+    return export
 
 
 def _filled_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -53,13 +55,13 @@ def _cleaned_export(spark: SparkSession, folder: str) -> Shop:
 
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the export from CSV files to CSV files, and return the eight quality counters."""
-    return cleaning.clean_export(spark, _as_csv(spark, snapshot.export(spark, folder)), scratch_folder(spark, "output"))
+    return cleaning.clean_export(_as_csv(spark, snapshot.export(spark, folder)), scratch_folder(spark, "output"))
 
 
 def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Load the typed tables from CSV files into an empty warehouse, with keys enforced."""
     files = _as_csv(spark, snapshot.warehouse(spark, folder))
-    summary = loading.load_warehouse(spark, files, scratch_folder(spark, "warehouse")).summary
+    summary = loading.load_warehouse(spark, files.folder, scratch_folder(spark, "warehouse")).summary
     return summary.drop("rows_before", "violating_rows").withColumnRenamed("rows_after", "rows_stored")
 
 
@@ -84,9 +86,8 @@ def publish_analyses(spark: SparkSession, folder: str) -> DataFrame:
 def export_to_report(spark: SparkSession, folder: str, period: Period = NOVEMBER_2025) -> DataFrame:
     """Run the whole application on the export's CSV files, and return the period's figures."""
     files = _as_csv(spark, snapshot.export(spark, folder))
-    return end_to_end.export_to_report(
-        spark, files, scratch_folder(spark, "warehouse"), scratch_folder(spark, "output"), period
-    )
+    output = scratch_folder(spark, "output")
+    return end_to_end.export_to_report(files, f"{output}/warehouse", output, period)
 
 
 def warehouse_sql(
@@ -100,7 +101,7 @@ def warehouse_sql(
 
 
 def _upsert(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    target = VersionedTable(spark, scratch_folder(spark, table.name))
+    target = VersionedTable(spark, scratch_folder(spark, table.name), table.schema)
     target.replace(snapshot.warehouse(spark, folder)[table])
     return merging.upsert(target, table, _cleaned_export(spark, folder)[table], scratch_folder(spark, "quarantine"))
 
@@ -117,10 +118,9 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_history(spark: SparkSession, folder: str, effective: date = date(2026, 1, 1)) -> DataFrame:
     """The dated versions of each product once the export's products take effect."""
-    history = VersionedTable(spark, scratch_folder(spark, "product_history"))
-    merging.start_product_history(history, snapshot.warehouse(spark, folder).products)
-    offered = _cleaned_export(spark, folder).products
-    return merging.extend_product_history(history, offered, effective, scratch_folder(spark, "quarantine"))
+    history = ProductHistory(spark, scratch_folder(spark, "product_history"))
+    history.start(snapshot.warehouse(spark, folder).products)
+    return history.extend(_cleaned_export(spark, folder).products, effective)
 
 
 def merge_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +131,12 @@ def merge_export(spark: SparkSession, folder: str) -> DataFrame:
 def _follow_merge(spark: SparkSession, folder: str, view: MaintainedView) -> Version:
     """Build a view, merge the export and update the view. Returns its version from before the merge."""
     warehouse = _filled_warehouse(spark, folder)
-    before = view.refresh(warehouse)
-    merging.merge_export(warehouse, _cleaned_export(spark, folder))
+    start = warehouse.current()
+    before, _ = run_concurrently(
+        spark,
+        lambda: view.refresh(warehouse, start),
+        lambda: merging.merge_export(warehouse, _cleaned_export(spark, folder)),
+    )
     view.refresh(warehouse)
     return before
 

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT region_code AS region, order_date::DATE AS day,
-           coalesce(sum(quantity::DECIMAL(24, 0) * unit_price * (100 - coalesce(discount_percent, 0)) * 0.01), 0) AS amount
+           coalesce(sum(quantity::DECIMAL(24, 0) * unit_price * (100 - coalesce(discount_percent, 0)) * 0.01), 0)
+               AS amount
     FROM {{merged_orders}} JOIN {{merged_order_items}} USING (order_id)
     WHERE status IS DISTINCT FROM 'CANCELLED'
     GROUP BY 1, 2

@@ -15,6 +15,6 @@ WITH counts(table_name, accepted, known, unchanged, offered, held) AS (
            (SELECT count(*) FROM raw_order_items), (SELECT count(*) FROM wh_order_items)
     FROM {{accepted_order_items}} a LEFT JOIN wh_order_items h USING (item_id)
 )
-SELECT table_name, accepted - known AS inserted, known - unchanged AS updated, unchanged, offered - accepted AS rejected,
-       held + accepted - known AS rows_after
+SELECT table_name, accepted - known AS inserted, known - unchanged AS updated, unchanged,
+       offered - accepted AS rejected, held + accepted - known AS rows_after
 FROM counts

@@ -13,7 +13,8 @@ offered AS (
 ), checks AS (
     SELECT table_name, rows_before, count(bad) AS rows_offered, count(*) FILTER (bad) AS violating_rows
     FROM held LEFT JOIN (
-        SELECT *, id IS NULL OR linked IS NOT TRUE OR count(*) OVER (PARTITION BY table_name, id) > 1 AS bad FROM offered
+        SELECT *, id IS NULL OR linked IS NOT TRUE OR count(*) OVER (PARTITION BY table_name, id) > 1 AS bad
+        FROM offered
     ) USING (table_name)
     GROUP BY 1, 2
 )

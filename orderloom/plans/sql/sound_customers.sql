@@ -1 +1,2 @@
-SELECT * FROM (SELECT DISTINCT * FROM {{clean_customers}}) QUALIFY count(customer_id) OVER (PARTITION BY customer_id) = 1
+SELECT * FROM (SELECT DISTINCT * FROM {{clean_customers}})
+QUALIFY count(customer_id) OVER (PARTITION BY customer_id) = 1

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from orderloom.analyses.sales import daily_region_totals, with_running_revenue
 from orderloom.model import ORDER_ITEMS, ORDERS, Shop
-from orderloom.operators.keys import is_change
+from orderloom.operators.concurrency import map_concurrently
 from orderloom.operators.pairs import PAIR, PairCounts, ordered_pair
 from orderloom.operators.rows import union_all
+from orderloom.operators.upserts import UPDATED, is_change
 from orderloom.sources import folders
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import store
@@ -24,11 +25,30 @@ from orderloom.sources.versions import Version, VersionedFolder
 from orderloom.sources.warehouse import Warehouse
 
 
-def _touched_orders(warehouse: Warehouse, merges: list[Version]) -> DataFrame:
-    """The orders that changed, or that gained, lost or changed a line."""
-    order_ids = F.explode(F.array_compact(F.array("order_id", "stored.order_id"))).alias("order_id")
-    logs = [warehouse.merge_log(table, version) for version in merges for table in (ORDERS, ORDER_ITEMS)]
-    return union_all(log.where(is_change()).select(order_ids) for log in logs).distinct()
+def _merge_chain(warehouse: Warehouse, start: int, end: Version) -> list[Version] | None:
+    """The versions from a number up to a later one, oldest first, if nothing but merges led from one to the other."""
+    chain = [end]
+    while chain[0] and chain[0].number > start:
+        chain.insert(0, warehouse.merged_from(chain[0]))
+    return chain if chain[0] else None
+
+
+def _touched_orders(warehouse: Warehouse, chain: list[Version]) -> DataFrame:
+    """The orders that a chain of merges changed, or that gained, lost or changed a line."""
+    orders, lines = (
+        union_all(warehouse.actions(table, version).where(is_change()) for version in chain[1:])
+        for table in (ORDERS, ORDER_ITEMS)
+    )
+    resent = materialize(lines.where(F.col("action") == UPDATED).select("item_id"))
+    replaced = warehouse.open(chain[0]).order_items.join(resent, "item_id", "left_semi")
+    return union_all(rows.select("order_id") for rows in (orders, lines, replaced)).distinct()
+
+
+def _only_orders(shop: Shop, order_ids: DataFrame) -> Shop:
+    return shop.replacing(
+        orders=shop.orders.join(order_ids, "order_id", "left_semi"),
+        order_items=shop.order_items.join(order_ids, "order_id", "left_semi"),
+    )
 
 
 def _net(keys: list[str], added: list[DataFrame], removed: DataFrame) -> DataFrame:
@@ -39,30 +59,26 @@ def _net(keys: list[str], added: list[DataFrame], removed: DataFrame) -> DataFra
 
 
 class MaintainedView(VersionedFolder, ABC):
-    def refresh(self, warehouse: Warehouse) -> Version:
-        """Catch up with the warehouse. A full reload of it, which leaves no merge log, means a full rebuild."""
-        reflected, target = self.latest(), warehouse.current()
+    """A stored result that follows one warehouse."""
+
+    def refresh(self, warehouse: Warehouse, target: Version | None = None) -> Version:
+        """Catch up with a version of the warehouse, by default the current one. After a full load, start anew."""
+        reflected, target = self.latest(), target or warehouse.current()
         if reflected and reflected.number == target.number:
             return reflected
+        if reflected and reflected.number > target.number:
+            raise ValueError(f"{self.root} is at version {reflected.number}, ahead of {target.path}.")
 
-        available = {version.number: version for version in warehouse.history()}
-        chain = [available.get(number) for number in range(reflected.number, target.number + 1)] if reflected else []
+        chain = _merge_chain(warehouse, reflected.number, target) if reflected else None
         with self.new_version(target.number) as version:
-            if chain and all(chain) and all(map(warehouse.came_from_merge, chain[1:])):
-                touched = materialize(_touched_orders(warehouse, chain[1:]))
-                before, after = (self._only(touched, warehouse.open(end)) for end in (chain[0], chain[-1]))
+            if chain:
+                touched = materialize(_touched_orders(warehouse, chain))
+                before, after = (_only_orders(warehouse.open(end), touched) for end in (chain[0], target))
                 self._update(reflected, before, after, version)
             else:
                 self._build(warehouse.open(target), version)
         return version
 
-    @staticmethod
-    def _only(order_ids: DataFrame, shop: Shop) -> Shop:
-        return shop.replacing(
-            orders=shop.orders.join(order_ids, "order_id", "left_semi"),
-            order_items=shop.order_items.join(order_ids, "order_id", "left_semi"),
-        )
-
     @abstractmethod
     def _build(self, shop: Shop, version: Version) -> None:
         """Write the result for a whole warehouse."""
@@ -78,12 +94,14 @@ class RunningRevenueView(MaintainedView):
     _KEYS = ["region_code", "order_date"]
 
     def read(self, version: Version | None = None) -> DataFrame:
+        """The rows that ``regional_running_revenue`` would compute for that version of the warehouse."""
         return self._stored(version or self.current()).select(*self._KEYS, "daily_revenue", "running_total")
 
     def compared_with(self, old: Version) -> DataFrame:
         """The current rows, each with its ``old_daily_revenue`` in an earlier version; null for a new row."""
-        earlier = self.read(old).select(F.struct(self._KEYS).alias("key"), F.col("daily_revenue").alias("old_daily_revenue"))
-        return self.read().withColumn("key", F.struct(self._KEYS)).join(earlier, "key", "left").drop("key")
+        key = F.struct(self._KEYS).alias("key")
+        earlier = self.read(old).select(key, F.col("daily_revenue").alias("old_daily_revenue"))
+        return self.read().select("*", key).join(earlier, "key", "left").drop("key")
 
     def _stored(self, version: Version) -> DataFrame:
         return self.spark.read.parquet(version.path)
@@ -101,6 +119,7 @@ class PairCountView(MaintainedView):
     """The number of orders that each pair of products shares, stored in the two parts of :class:`PairCounts`."""
 
     def read(self, version: Version | None = None) -> PairCounts:
+        """The counts for that version of the warehouse."""
         folder = (version or self.current()).path
         wide = self.spark.read.parquet(f"{folder}/wide") if folders.exists(self.spark, f"{folder}/wide") else None
         return PairCounts(self.spark.read.parquet(f"{folder}/counted"), wide)
@@ -122,7 +141,8 @@ class PairCountView(MaintainedView):
         members = materialize(union_all(wide).groupBy("order_id", "product_id").count())
         moved = members.where(F.col("count") == 1).select("order_id", F.col("product_id").alias("moved"))
         affected = members.join(moved, "order_id").where(F.col("product_id") != F.col("moved"))
-        suspects = materialize(changed.select(PAIR).union(affected.select(ordered_pair("product_id", "moved"))).distinct())
+        affected_pairs = affected.select(ordered_pair("product_id", "moved"))
+        suspects = materialize(changed.select(PAIR).union(affected_pairs).distinct())
         return differing(earlier.of_pairs(suspects), current.of_pairs(suspects))
 
     def _build(self, shop: Shop, version: Version) -> None:
@@ -130,7 +150,7 @@ class PairCountView(MaintainedView):
 
     def _update(self, old: Version, before: Shop, after: Shop, version: Version) -> None:
         stored = self.read(old)
-        removed, added = PairCounts.of_lines(before.order_items), PairCounts.of_lines(after.order_items)
+        removed, added = map_concurrently(self.spark, PairCounts.of_lines, (before.order_items, after.order_items))
         counted = _net(PAIR, [stored.counted, added.counted], removed.counted).where(F.col("orders") > 0)
         untouched = stored.wide if removed.wide is None else stored.wide.subtract(removed.wide)
         wide = [members for members in (untouched, added.wide) if members is not None]

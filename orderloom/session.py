@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library."""
+"""A Spark session with the settings that suit this library. Results never depend on them, only speed and memory."""
 
 from __future__ import annotations
 
@@ -6,18 +6,36 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these. They only let adaptive execution split hot keys and choose cheaper joins.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+# These must be known before Spark starts.
+STARTUP_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
+# These apply unless the cluster or the caller sets them.
+DEFAULT_SETTINGS = {
+    # Split a join's hot keys even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash instead of sorting, if all partitions of one side turn out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A merge writes four partitions, for which its rows need not be sorted.
+    "spark.sql.maxConcurrentOutputFileWriters": "5",
+    # Streams remember every key, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "orderloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, memory and checkpoint folder come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = spark.conf.getAll
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in chosen:
+            spark.conf.set(key, value)
+    return spark

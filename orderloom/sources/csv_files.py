@@ -1,12 +1,14 @@
 """Headered CSV files, written and read without altering a value.
 
-An export is a folder with one entry per table: a folder of CSV files named like the table, or a single file
-``<table>.csv``. Quoted fields may hold line breaks, so Spark gives each file to one task; deliver large tables
-as many files, as :func:`write_csv` does.
+Quoted fields may hold line breaks, so a reader cannot start in the middle of a file and Spark gives each file to
+one task. :func:`write_csv` therefore bounds the size of its files. For huge files from a source that never puts a
+line break into a field, read with ``multiline=False``, and Spark splits them.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, TimestampNTZType
@@ -17,6 +19,8 @@ from orderloom.model import TABLES, Shop, Table
 from orderloom.operators.concurrency import map_concurrently
 from orderloom.sources import folders
 
+ROWS_PER_FILE = 2_000_000
+
 # With enforceSchema off, a file whose header differs from the schema fails instead of being read by position.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
@@ -48,9 +52,9 @@ def from_text(text: Column, data_type: DataType) -> Column:
     return text
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace ``path`` with UTF-8 CSV files. Without rows, there is one file with only the header."""
-    as_text(rows).write.options(**_WRITE_OPTIONS).csv(path, mode="overwrite")
+    as_text(rows).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
 
 
 def write_id_list(ids: DataFrame, path: str) -> None:
@@ -58,38 +62,61 @@ def write_id_list(ids: DataFrame, path: str) -> None:
     ids.fillna("").write.mode("overwrite").text(path)
 
 
-def write_export(shop: Shop, folder: str) -> None:
-    """Write each of the four tables to its own CSV folder."""
-    spark = shop.orders.sparkSession
-    map_concurrently(spark, lambda table: write_csv(shop[table], f"{folder}/{table.name}"), TABLES)
-
-
-def read_raw_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
     """Read a table as text, keeping padding and words such as ``NA``. Only empty cells become null."""
-    return spark.read.schema(table.text_schema).options(**READ_OPTIONS).csv(path)
+    return spark.read.options(**READ_OPTIONS).csv(path, table.text_schema, multiLine=multiline)
 
 
-def read_typed_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
     """Read a table into its declared types, matching columns by header name.
 
-    The files may order their columns freely, but must agree with each other. Absent columns are null.
+    The files may order their columns freely, but must agree with each other. Absent columns are null, and an
+    empty file is an empty table.
     """
-    cells = spark.read.options(**READ_OPTIONS).csv(path)
-    if table.key not in cells.columns:
+    cells = spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline)
+    if cells.columns and table.key not in cells.columns:
         raise ValueError(f"The header at {path} lacks the key column {table.key}: {cells.columns}")
-    cells = cells.withColumns({name: F.lit(None).cast("string") for name in table.columns if name not in cells.columns})
-    return cells.select([from_text(F.col(field.name), field.dataType).alias(field.name) for field in table.schema])
 
+    def cell(name: str) -> Column:
+        return F.col(name) if name in cells.columns else F.lit(None).cast("string")
+
+    return cells.select([from_text(cell(field.name), field.dataType).alias(field.name) for field in table.schema])
+
+
+@dataclass(frozen=True)
+class CsvExport:
+    """A folder with the four tables as CSV.
+
+    Each table is either a folder of files named like the table, or the ``.csv`` files whose names start with the
+    table's, such as ``orders.csv`` or ``orders_2025-11.csv``.
+    """
+
+    spark: SparkSession
+    folder: str
+    multiline: bool = True
+
+    def path(self, table: Table) -> str:
+        """The folder or file pattern that holds a table."""
+        path = f"{self.folder}/{table.name}"
+        return path if folders.exists(self.spark, path) else f"{path}*.csv"
+
+    def read_raw(self) -> Shop:
+        """The tables as text, for cleaning."""
+        return Shop(lambda table: read_raw_csv(self.spark, self.path(table), table, self.multiline))
 
-def table_path(spark: SparkSession, folder: str, table: Table) -> str:
-    """Where an export keeps a table."""
-    path = f"{folder}/{table.name}"
-    return path if folders.exists(spark, path) else f"{path}.csv"
+    def read_typed(self) -> Shop:
+        """Tables that are already clean, in their declared types."""
+        return Shop(lambda table: read_typed_csv(self.spark, self.path(table), table, self.multiline))
 
+    def write(self, shop: Shop, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Replace each table's folder."""
 
-def read_raw_export(spark: SparkSession, folder: str) -> Shop:
-    return Shop(lambda table: read_raw_csv(spark, table_path(spark, folder, table), table))
+        def write_table(table: Table) -> None:
+            write_csv(shop[table], f"{self.folder}/{table.name}", rows_per_file)
 
+        map_concurrently(self.spark, write_table, TABLES)
 
-def read_typed_export(spark: SparkSession, folder: str) -> Shop:
-    return Shop(lambda table: read_typed_csv(spark, table_path(spark, folder, table), table))
+    def fingerprint(self) -> str:
+        """A digest of the files' names, sizes and times, which changes when the export does. No file is opened."""
+        files = self.spark.read.format("binaryFile").load([self.path(table) for table in TABLES])
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

@@ -18,7 +18,8 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 def _fields(line: Column) -> Column:
     """A line's fields with their quotes still on; null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))
-    return F.when(terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
+    is_well_formed = terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z")
+    return F.when(is_well_formed, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
 
 
 def _unquoted(field: Column) -> Column:

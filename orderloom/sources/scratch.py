@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.sources import folders
 from orderloom.sources.tables import store
 
+_SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
+
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only on a single machine does a temporary one stand in for it."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
+        if context.master.partition("[")[0] not in _SINGLE_MACHINE_MASTERS:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="orderloom-")
     if context.getCheckpointDir() is None:

@@ -8,15 +8,20 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` and return what it then holds. An empty table keeps its schema.
-
-    Rows are rebalanced by the partition columns, so a small partition gets few files and a large one many tasks.
-    """
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Exactly the given columns of a Parquet table, however it is partitioned. No file is opened to plan this."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
+def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Replace the table at ``path`` and return what it then holds. An empty table keeps its schema."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path, partitionBy=partition_by)
+    return read_table(rows.sparkSession, path, rows.schema)
+
+
+def store_partitioned(rows: DataFrame, path: str, column: str) -> DataFrame:
+    """Store one folder per value of a column. Rebalancing gives a small folder few files and a large one many tasks."""
+    return store(rows.hint("rebalance", column), path, partition_by=column)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], columns: str | StructType) -> DataFrame:

@@ -13,35 +13,38 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from orderloom.sources import folders
-from orderloom.sources.tables import store
+from orderloom.sources.tables import read_table, store
 
 
 @dataclass(frozen=True, order=True)
 class Version:
+    """One published state of a folder. Its ``path`` never changes once it is published."""
+
     number: int
     name: str
     path: str
 
 
 class VersionedFolder:
+    """A folder whose content is replaced by publishing a new version."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _version(self, name: str) -> Version:
-        return Version(int(name.partition("-")[0]), name, f"{self.root}/versions/{name}")
-
     def history(self) -> list[Version]:
         """The published versions, oldest first."""
         return sorted(self._version(name) for name in folders.names_in(self.spark, f"{self.root}/published"))
 
     def latest(self) -> Version | None:
+        """The newest published version, if there is one."""
         return max(self.history(), default=None)
 
     def current(self) -> Version:
-        """The latest version, which must exist."""
+        """The newest published version, which must exist."""
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"Nothing has been stored at {self.root} yet.")
@@ -57,14 +60,22 @@ class VersionedFolder:
         yield version
         folders.write_note(self.spark, f"{self.root}/published/{version.name}")
 
+    def _version(self, name: str) -> Version:
+        return Version(int(name.partition("-")[0]), name, f"{self.root}/versions/{name}")
+
 
 class VersionedTable(VersionedFolder):
-    """One Parquet table that is replaced as a whole."""
+    """One Parquet table with a fixed schema that is replaced as a whole."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        super().__init__(spark, root)
+        self.schema = schema
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current().path)
+        """The rows of the current version."""
+        return read_table(self.spark, self.current().path, self.schema)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the rows, which may derive from the current version, and return the new table."""
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Store the rows, which may derive from the current version, and return them as stored."""
         with self.new_version() as version:
-            return store(rows, version.path)
+            return store(rows, version.path, partition_by)

@@ -1,7 +1,7 @@
 """The stored warehouse: four typed Parquet tables that are always replaced together.
 
-A version's folder holds the tables, and where a job made them, the rows it rejected (``quarantine/<table>``) and
-what a merge did with each offered row (``merge_log/<table>``).
+A version's folder holds the tables and, under ``quarantine``, the rows that were turned away when it was made.
+A merge partitions each table by the ``action`` it took, so its changes can be read without the other rows.
 """
 
 from __future__ import annotations
@@ -9,54 +9,62 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
-from orderloom.model import GENERATIONS, TABLES, Shop, Table
+from orderloom.model import GENERATIONS, TABLES, TEXT, Shop, Table
 from orderloom.operators.concurrency import map_concurrently
 from orderloom.sources import folders
-from orderloom.sources.tables import store
+from orderloom.sources.tables import read_table, store
 from orderloom.sources.versions import Version, VersionedFolder
 
 
 def table_path(version: Version, table: Table) -> str:
+    """Where a version keeps a table."""
     return f"{version.path}/{table.name}"
 
 
 def quarantine_path(version: Version, table: Table) -> str:
+    """Where a version keeps a table's rejected rows."""
     return f"{version.path}/quarantine/{table.name}"
 
 
-def merge_log_path(version: Version, table: Table) -> str:
-    return f"{version.path}/merge_log/{table.name}"
-
-
 class Warehouse(VersionedFolder):
+    """The shop's tables in a folder. Methods that take a version default to the current one."""
+
     def open(self, version: Version | None = None) -> Shop:
-        """The tables of one version, by default the latest, with their declared schemas."""
+        """The four tables with their declared schemas."""
         version = version or self.current()
-        return Shop(lambda table: self.spark.read.schema(table.schema).parquet(table_path(version, table)))
+        return Shop(lambda table: read_table(self.spark, table_path(version, table), table.schema))
 
     def quarantine(self, table: Table, version: Version | None = None) -> DataFrame:
-        """The rows that were rejected when a version was made, with their ``outcome``."""
-        return self.spark.read.parquet(quarantine_path(version or self.current(), table))
+        """The rows that a quarantining load or a merge rejected, with their ``outcome``."""
+        return self._read_with("outcome", table, quarantine_path(version or self.current(), table))
 
-    def merge_log(self, table: Table, version: Version) -> DataFrame:
-        """The distinct rows offered to the merge that made a version, with their ``outcome`` and the ``stored`` row."""
-        return self.spark.read.parquet(merge_log_path(version, table))
+    def actions(self, table: Table, version: Version | None = None) -> DataFrame:
+        """A table's rows with the ``action`` that a merge took on each; null after a full load."""
+        return self._read_with("action", table, table_path(version or self.current(), table))
 
-    def came_from_merge(self, version: Version) -> bool:
-        return folders.exists(self.spark, merge_log_path(version, TABLES[0]))
+    def merged_from(self, version: Version) -> Version | None:
+        """The version that a merge turned into this one. None after a full load, or if it is no longer kept."""
+        name = folders.read_note(self.spark, f"{version.path}/merged_from")
+        return next((earlier for earlier in self.history() if earlier.name == name), None)
 
-    def build_version(self, write_table: Callable[[Version, Table], DataFrame]) -> dict[Table, DataFrame]:
-        """Have each table written, parents first, then publish all four at once. Returns what the writer returned."""
-        results = {}
+    def build_version(self, write_table: Callable[[Version, Table], object], base: Version | None = None) -> Version:
+        """Have each table written, parents first, then publish all four at once. A merge names its ``base``."""
         with self.new_version() as version:
             for tables in GENERATIONS:
-                results |= zip(tables, map_concurrently(self.spark, lambda table: write_table(version, table), tables))
-        return results
+                map_concurrently(self.spark, lambda table: write_table(version, table), tables)
+            if base:
+                folders.write_note(self.spark, f"{version.path}/merged_from", base.name)
+        return version
 
-    def replace(self, shop: Shop) -> None:
+    def replace(self, shop: Shop) -> Version:
         """Store the tables as a new version. Their keys are taken on trust; the load jobs check them first."""
-        self.build_version(lambda version, table: store(shop[table].select(table.columns), table_path(version, table)))
+
+        def write_table(version: Version, table: Table) -> None:
+            store(shop[table].select(table.columns), table_path(version, table))
+
+        return self.build_version(write_table)
 
     def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         """Run SQL over the views ``customers``, ``products``, ``orders`` and ``order_items``.
@@ -67,3 +75,6 @@ class Warehouse(VersionedFolder):
         for table in TABLES:
             shop[table].createOrReplaceTempView(table.name)
         return self.spark.sql(statement, args=dict(parameters or {}))
+
+    def _read_with(self, label: str, table: Table, path: str) -> DataFrame:
+        return read_table(self.spark, path, StructType([*table.schema, StructField(label, TEXT)]))

@@ -21,7 +21,8 @@ def _accumulating(
 ) -> StreamJob:
     """Add each batch's increments to a keyed table of sums."""
     table = KeyedTable(rows.sparkSession, folder, StructType.fromDDL(columns), keys)
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in table.schema if field.name not in keys]
+    measures = [field for field in table.schema if field.name not in keys]
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures]
 
     def new_sums(batch: DataFrame) -> DataFrame:
         return (
@@ -54,7 +55,10 @@ def category_returns(lines: DataFrame, products: DataFrame, folder: str) -> Stre
 
     columns = "category string, purchased_qty bigint, returned_qty bigint, amount decimal(38, 6)"
     job = _accumulating(lines, per_product, columns, ["category"], folder)
-    shown = {"return_rate_percent": return_rate(F.col("purchased_qty"), F.col("returned_qty")), "revenue": money("amount")}
+    shown = {
+        "return_rate_percent": return_rate(F.col("purchased_qty"), F.col("returned_qty")),
+        "revenue": money("amount"),
+    }
     return replace(job, read=lambda: job.read().withColumns(shown).drop("amount"))
 
 

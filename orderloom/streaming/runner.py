@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.model import Table
 from orderloom.sources.csv_files import READ_OPTIONS
+from orderloom.sources.tables import read_table
 from orderloom.streaming.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1_000
@@ -17,7 +18,7 @@ FILES_PER_BATCH = 1_000
 
 def raw_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the headered CSV files that arrive in a folder, as text."""
-    return spark.readStream.schema(table.text_schema).options(**READ_OPTIONS, maxFilesPerTrigger=files_per_batch).csv(folder)
+    return spark.readStream.options(**READ_OPTIONS, maxFilesPerTrigger=files_per_batch).csv(folder, table.text_schema)
 
 
 def typed_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -44,8 +45,9 @@ class StreamJob:
 
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream's rows to the Parquet table ``<folder>/table``."""
-    writer = rows.writeStream.format("parquet").options(path=f"{folder}/table", checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(writer, lambda: rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/table"))
+    path = f"{folder}/table"
+    writer = rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{folder}/checkpoint")
+    return StreamJob(writer, lambda: read_table(rows.sparkSession, path, rows.schema))
 
 
 def folding(

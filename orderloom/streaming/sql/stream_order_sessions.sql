@@ -1,6 +1,7 @@
 WITH pauses AS (
     SELECT customer_id, order_date,
-           order_date > lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) + INTERVAL 30 MINUTE AS paused
+           order_date > lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) + INTERVAL 30 MINUTE
+               AS paused
     FROM wh_orders
     WHERE order_date IS NOT NULL AND customer_id NOT IN ('', 'UNKNOWN_CUSTOMER')
 )

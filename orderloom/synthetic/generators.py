@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import moment
 from orderloom.functions.draws import Draws
-from orderloom.model import ORDER_ITEMS, PERCENTAGE, PRICE, Shop
+from orderloom.model import ORDER_ITEMS, PERCENTAGE, PRICE, REGIONS, Shop
 
 # Each category's subcategories.
 CATALOGUE = {
@@ -21,10 +21,9 @@ PRODUCT_KINDS = ["Bundle", "Collection", "Edition", "Kit", "Selection", "Set"]
 GIVEN_NAMES = ["Amara", "Bruno", "Chen", "Dalia", "Emil", "Farah", "Goran", "Hana", "Ines", "Jonas", "Kemi", "Luca"]
 FAMILY_NAMES = ["Adeyemi", "Berg", "Costa", "Dubois", "Evans", "Fischer", "Haddad", "Ito", "Novak", "Rao"]
 
-# The values of the coded columns, with their shares in percent where they are uneven.
-CUSTOMER_TYPES = {"REGULAR": 65, "PREMIUM": 25, "VIP": 10}
-STATUSES = {"PLACED": 10, "SHIPPED": 15, "DELIVERED": 55, "CANCELLED": 10, "RETURNED": 10}
-REGIONS = ["NORTH", "SOUTH", "EAST", "WEST"]
+# The shares of customer types and order statuses, in percent.
+TYPE_SHARES = {"REGULAR": 65, "PREMIUM": 25, "VIP": 10}
+STATUS_SHARES = {"PLACED": 10, "SHIPPED": 15, "DELIVERED": 55, "CANCELLED": 10, "RETURNED": 10}
 
 
 def _id(letter: str, number: Column, count: int) -> Column:
@@ -33,8 +32,9 @@ def _id(letter: str, number: Column, count: int) -> Column:
 
 
 def synthetic_products(spark: SparkSession, count: int, seed: int) -> DataFrame:
+    """Products spread evenly over the catalogue's subcategories, with costs from 150 to 50,000."""
     draws = Draws(seed, F.col("id"))
-    shelves = [[category, subcategory] for category, subcategories in CATALOGUE.items() for subcategory in subcategories]
+    shelves = [[category, subcategory] for category in CATALOGUE for subcategory in CATALOGUE[category]]
     shelf = F.col("shelf")
     name = F.concat_ws(" ", draws.choice("style", PRODUCT_STYLES), shelf[1], draws.choice("kind", PRODUCT_KINDS), "id")
     return (
@@ -51,6 +51,7 @@ def synthetic_products(spark: SparkSession, count: int, seed: int) -> DataFrame:
 
 
 def synthetic_customers(spark: SparkSession, count: int, seed: int, as_of: date) -> DataFrame:
+    """Customers with valid, unique emails who registered 20 to 720 days before ``as_of``."""
     draws = Draws(seed, F.col("id"))
     names = [draws.choice("given name", GIVEN_NAMES), draws.choice("family name", FAMILY_NAMES)]
     return spark.range(1, count + 1).select(
@@ -58,18 +59,19 @@ def synthetic_customers(spark: SparkSession, count: int, seed: int, as_of: date)
         F.concat_ws(" ", *names).alias("customer_name"),
         F.concat(F.lower(F.concat_ws(".", *names, "id")), F.lit("@example.com")).alias("email"),
         F.date_sub(F.lit(as_of), draws.integer("registration", 20, 720).cast("int")).alias("registration_date"),
-        draws.weighted_choice("type", CUSTOMER_TYPES).alias("customer_type"),
+        draws.weighted_choice("type", TYPE_SHARES).alias("customer_type"),
     )
 
 
 def synthetic_orders(spark: SparkSession, count: int, customers: int, seed: int, as_of: date) -> DataFrame:
+    """Orders of any of so many customers, placed 4 to 540 days before ``as_of``."""
     draws = Draws(seed, F.col("id"))
     seconds_ago = draws.integer("time", 4 * 86_400, 540 * 86_400)
     return spark.range(1, count + 1).select(
         _id("O", F.col("id"), count).alias("order_id"),
         _id("C", draws.integer("customer", 1, customers), customers).alias("customer_id"),
         F.timestamp_add("SECOND", -seconds_ago, moment(as_of)).alias("order_date"),
-        draws.weighted_choice("status", STATUSES).alias("status"),
+        draws.weighted_choice("status", STATUS_SHARES).alias("status"),
         draws.choice("region", REGIONS).alias("region_code"),
     )
 

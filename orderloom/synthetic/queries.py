@@ -4,10 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model import CUSTOMERS, ORDERS, PRODUCTS
-from orderloom.operators.concurrency import map_concurrently
+from orderloom.operators.concurrency import run_concurrently
 from orderloom.sources import snapshot
-from orderloom.sources.csv_files import write_export
+from orderloom.sources.csv_files import CsvExport
 from orderloom.sources.scratch import scratch_folder
 from orderloom.synthetic import defects, generators
 
@@ -15,14 +14,14 @@ from orderloom.synthetic import defects, generators
 def synthetic_export(spark: SparkSession, folder: str, seed: int = 42, as_of: date = date(2026, 1, 1)) -> DataFrame:
     """Write a sound export as large as the warehouse, and return its lines with their orders' columns."""
     real = snapshot.warehouse(spark, folder)
-    customers, products, orders = map_concurrently(spark, lambda table: real[table].count(), (CUSTOMERS, PRODUCTS, ORDERS))
+    customers, products, orders = run_concurrently(spark, real.customers.count, real.products.count, real.orders.count)
     shop = generators.synthetic_shop(spark, customers, products, orders, seed, as_of)
-    write_export(shop, scratch_folder(spark, "export"))
+    CsvExport(spark, scratch_folder(spark, "export")).write(shop)
     return generators.synthetic_order_items(shop.orders, products, seed)
 
 
 def inject_defects(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Write a damaged copy of the warehouse as an export, and return how many rows each defect hit."""
     dirty = defects.inject_defects(snapshot.warehouse(spark, folder), seed)
-    write_export(dirty.tables, scratch_folder(spark, "export"))
+    CsvExport(spark, scratch_folder(spark, "export")).write(dirty.tables)
     return dirty.counts
