@@ -9,7 +9,7 @@ from orderloom.model import Shop
 from orderloom.operators.medians import exact_medians
 from orderloom.operators.ordering import with_previous
 from orderloom.operators.rows import join_summary
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import lookup_table, materialize
 
 
 def returns_matched_to_purchases(shop: Shop) -> DataFrame:
@@ -44,9 +44,9 @@ def returns_matched_to_purchases(shop: Shop) -> DataFrame:
 def price_outlier_lines(shop: Shop, factor: int = 5) -> DataFrame:
     """The lines whose price is more than ``factor`` times above or below their product's exact median price."""
     price, median = F.col("unit_price"), F.col("median")
-    medians = exact_medians(shop.order_items, "product_id", "unit_price").where(median > 0)
+    medians = lookup_table(exact_medians(shop.order_items, "product_id", "unit_price").where(median > 0))
     return (
-        join_summary(shop.order_items, medians, "product_id")
+        shop.order_items.join(medians, "product_id")
         .where((price > median * factor) | (price * factor < median))
         .select("item_id", "order_id", "product_id", "unit_price", median.cast("double").alias("median_price"))
     )
@@ -59,13 +59,29 @@ def _basket_fingerprints(lines: DataFrame) -> DataFrame:
     return members.groupBy("order_id").agg(F.struct(*halves, F.count("*").alias("size")).alias("basket"))
 
 
-def double_submitted_orders(shop: Shop, within_seconds: int = 600) -> DataFrame:
-    """The orders that repeat a named customer's set of products at most ``within_seconds`` after its last order."""
-    orders = (
-        shop.orders.where(is_dated() & has_named_customer())
-        .join(_basket_fingerprints(shop.order_items), "order_id")
-        .select("customer_id", "basket", microseconds(F.col("order_date")).alias("time"), "order_id")
+def _orders_in_quick_succession(orders: DataFrame, within_seconds: int) -> DataFrame:
+    """A small superset of the named customers' orders that have another of theirs within so many seconds.
+
+    Each order claims its slot of that length and the next one. Two orders that close always claim a common slot.
+    """
+    slot = F.floor(F.col("time") / (within_seconds * 1_000_000 + 1))
+    claims = (
+        orders.where(is_dated() & has_named_customer())
+        .select("customer_id", microseconds(F.col("order_date")).alias("time"), "order_id")
+        .withColumn("slot", F.explode(F.array(slot, slot + 1)))
     )
+    contested = lookup_table(claims.groupBy("customer_id", "slot").count().where(F.col("count") > 1))
+    return claims.join(contested, ["customer_id", "slot"], "left_semi").drop("slot").distinct()
+
+
+def double_submitted_orders(shop: Shop, within_seconds: int = 600) -> DataFrame:
+    """The orders that repeat a named customer's set of products at most ``within_seconds`` after its last order.
+
+    Timing alone rules out nearly all orders, so only the lines of the few others are compared.
+    """
+    suspects = lookup_table(_orders_in_quick_succession(shop.orders, within_seconds))
+    baskets = _basket_fingerprints(shop.order_items.join(suspects, "order_id", "left_semi"))
+    orders = baskets.join(suspects, "order_id").select("customer_id", "basket", "time", "order_id")
     gap = F.col("time") - F.col("previous.time")
     repeats = (F.col("previous.customer_id") == F.col("customer_id")) & (F.col("previous.basket") == F.col("basket"))
     return (

@@ -11,7 +11,7 @@ from orderloom.operators.components import label_components
 from orderloom.operators.ordering import top_per_group
 from orderloom.operators.pairs import PAIR, PairCounts, both_directions
 from orderloom.operators.rows import join_summary, union_all
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import lookup_table, materialize
 
 
 def basket_counts(shop: Shop) -> DataFrame:
@@ -75,7 +75,7 @@ def approx_frequent_pairs(shop: Shop, min_share: float = 0.001) -> DataFrame:
     """
     lines = shop.order_items
     min_orders = max(1, math.ceil(lines.select("order_id").distinct().count() * Fraction(str(min_share))))
-    popular = materialize(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
+    popular = lookup_table(lines.groupBy("product_id").count().where(F.col("count") >= min_orders))
     counts = PairCounts.of_lines(lines.join(popular, "product_id", "left_semi"))
     return counts.at_least(min_orders).withColumnRenamed("orders", "approx_count")
 
@@ -89,22 +89,23 @@ def frequent_product_sets(shop: Shop, min_orders: int = 10) -> DataFrame:
     pairs = materialize(PairCounts.of_lines(shop.order_items).at_least(min_orders))
     degrees = pairs.select(F.explode(F.array(PAIR)).alias("product_id")).groupBy("product_id").count()
     ends = [F.struct(F.col(f"count_{x}").alias("degree"), F.col(f"product_id_{x}").alias("id")) for x in "ab"]
-    steps = materialize(
+    steps = lookup_table(
         with_both_ends(pairs, degrees).select(F.least(*ends)["id"].alias("last"), F.greatest(*ends)["id"].alias("next"))
     )
     members = shop.order_items.select("order_id", F.col("product_id").alias("last")).distinct()
 
     def extended(occurrences: DataFrame) -> DataFrame:
+        """Add a product to each set. Only one that ends another frequent set of the same order can qualify."""
         longer = occurrences.join(steps, "last").select(
             "order_id", F.array_append("product_ids", F.col("next")).alias("product_ids"), F.col("next").alias("last")
         )
-        return longer.join(members, ["order_id", "last"], "left_semi")
+        return longer.join(occurrences.select("order_id", "last"), ["order_id", "last"], "left_semi")
 
     levels = [pairs.select(F.array(PAIR).alias("product_ids"), F.col("orders").alias("count"))]
-    occurrences = extended(members.withColumn("product_ids", F.array("last")))
+    occurrences = materialize(extended(members.withColumn("product_ids", F.array("last"))))
     while not levels[-1].isEmpty():
         occurrences = materialize(extended(occurrences))
-        levels.append(materialize(occurrences.groupBy("product_ids").count().where(F.col("count") >= min_orders)))
+        levels.append(lookup_table(occurrences.groupBy("product_ids").count().where(F.col("count") >= min_orders)))
         occurrences = occurrences.join(levels[-1], "product_ids", "left_semi")
     return union_all(levels).select(
         F.sort_array("product_ids").alias("product_ids"),

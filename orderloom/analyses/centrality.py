@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.model import Shop
 from orderloom.operators.pairs import PairCounts, both_directions
 from orderloom.operators.rows import join_summary, spread, union_all
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import lookup_table, materialize
 
 # A product's links are packed into shards of about this many, so a best-seller's lie in many partitions.
 _LINKS_PER_SHARD = 5_000
@@ -83,11 +83,7 @@ def _inflows(scores: DataFrame, shards: DataFrame, wide: DataFrame | None) -> Da
     return union_all(inflows)
 
 
-def product_centrality(
-    shop: Shop, iterations: int = 20, damping: float = 0.85, links_per_shard: int = _LINKS_PER_SHARD
-) -> DataFrame:
-    """The weighted PageRank ``score`` and ``partner_count`` of the products that share a basket with another."""
-    counts = PairCounts.of_lines(shop.order_items)
+def _page_rank(counts: PairCounts, iterations: int, damping: float, links_per_shard: int) -> DataFrame:
     links = both_directions(materialize(counts.counted), "product_id", "partner")
     wide = None if counts.wide is None else materialize(counts.wide_with_sizes().where(F.col("size") > 1))
     products = materialize(_linked_products(links, wide, links_per_shard))
@@ -106,3 +102,17 @@ def product_centrality(
     finally:
         shards.unpersist()
     return scores.select("product_id", "partner_count", "score")
+
+
+def product_centrality(
+    shop: Shop, iterations: int = 20, damping: float = 0.85, links_per_shard: int = _LINKS_PER_SHARD
+) -> DataFrame:
+    """The weighted PageRank ``score`` and ``partner_count`` of the products that share a basket with another.
+
+    Products go by numbers meanwhile, since every iteration hashes both ends of every link.
+    """
+    sold = shop.order_items.select("product_id").distinct()
+    numbers = lookup_table(sold.withColumn("number", F.monotonically_increasing_id()))
+    lines = shop.order_items.join(numbers, "product_id").select("order_id", F.col("number").alias("product_id"))
+    scores = _page_rank(PairCounts.of_lines(lines), iterations, damping, links_per_shard)
+    return scores.withColumnRenamed("product_id", "number").join(numbers, "number").select(scores.columns)

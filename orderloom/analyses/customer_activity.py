@@ -25,25 +25,24 @@ def customers_never_delivered(shop: Shop, exclude_unknown: bool = False) -> Data
 def order_gaps(shop: Shop, risk_days: int = RISK_GAP_DAYS, exclude_unknown: bool = False) -> DataFrame:
     """Every order with the days since the customer's previous one, and whether their mean gap puts them at risk.
 
-    The windows run over one row per customer and day, which the calendar bounds even for the placeholder. A day's
-    further orders all have a gap of 0, and are added afterwards.
+    The windows run over one row per customer and day, which the calendar bounds even for the placeholder. Each day
+    is then expanded to its orders again: the first gets the day's gap, and the others a gap of 0.
     """
     by_day = Window.partitionBy("customer_id").orderBy("order_date")
     lifetime = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     span = F.datediff(F.max("order_date").over(lifetime), F.min("order_date").over(lifetime))
-    dated_orders = F.sum(F.when(is_dated(), F.col("count"))).over(lifetime)
+    mean_gap = F.try_divide(span, F.sum(F.when(is_dated(), F.col("count"))).over(lifetime) - 1)
     days = (
         shop.orders.where(has_customer(exclude_unknown))
         .groupBy("customer_id", day_of("order_date").alias("order_date"))
         .count()
-        .withColumn("risk_flag", risk_flag(F.try_divide(span, dated_orders - 1), risk_days))
+        .withColumns({"previous_day": F.lag("order_date").over(by_day), "risk_flag": risk_flag(mean_gap, risk_days)})
     )
-    first = days.withColumns({"previous_order_date": F.lag("order_date").over(by_day), "repeat": F.lit(0)})
-    further = days.withColumns({"previous_order_date": F.col("order_date"), "repeat": F.col("count") - 1})
+    previous = F.when(F.col("order_of_day") == 1, F.col("previous_day")).otherwise(F.col("order_date"))
     return (
-        first.unionByName(repeat_rows(further, "repeat"))
-        .withColumn("days_gap", F.datediff("order_date", "previous_order_date").cast("long"))
-        .orderBy("customer_id", "order_date", "repeat")
+        repeat_rows(days.withColumnRenamed("count", "order_of_day"), "order_of_day")
+        .withColumns({"previous_order_date": previous, "days_gap": F.datediff("order_date", previous).cast("long")})
+        .orderBy("customer_id", "order_date", "order_of_day")
         .select("customer_id", "order_date", "previous_order_date", "days_gap", "risk_flag")
     )
 

@@ -3,21 +3,25 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.analyses.totals import orders_with_lines
 from orderloom.functions.dates import day_of, month_of, week_of
-from orderloom.functions.money import growth_percent, line_revenue, money, or_zero
+from orderloom.functions.money import growth_percent, money, net_revenue, or_zero
 from orderloom.functions.rules import has_customer, is_dated
 from orderloom.model import Shop
 from orderloom.operators.concurrency import run_concurrently
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import store
 
 REPORT_TYPES = ("daily", "weekly", "monthly")
 
+_PERIOD = ["report_type", "start_date", "end_date"]
+_FIGURES = ["total_orders", "revenue", "unique_customers", "previous_revenue", "change_percent"]
+
 
 @dataclass(frozen=True)
 class Period:
@@ -35,8 +39,9 @@ class Period:
 
     @classmethod
     def parse(cls, report_type: str, start: str, end: str) -> Period:
-        """A period from user input, with ISO dates."""
-        return cls(report_type.strip().lower(), date.fromisoformat(start.strip()), date.fromisoformat(end.strip()))
+        """A period from user input, with days as ``yyyy-MM-dd``."""
+        days = (datetime.strptime(text.strip(), "%Y-%m-%d").date() for text in (start, end))
+        return cls(report_type.strip().lower(), *days)
 
     @property
     def previous_start(self) -> date:
@@ -48,20 +53,32 @@ def _orders_between(shop: Shop, first: date, last: date) -> DataFrame:
     return shop.orders.where(day_of("order_date").between(first, last))
 
 
-def _lines_between(shop: Shop, first: date, last: date) -> DataFrame:
-    """The lines of a range's orders, with those orders' columns.
+def _sales(shop: Shop, period: Period, since: date, *keys: str) -> DataFrame:
+    """The ``amount`` sold from a day to the period's end, by the keys and by whether it lies ``in_period``.
 
     Lines have no date to prune their scan by, but order ids rise with time, so it is limited to the orders' range
     of ids. That is right for any ids, and skips most of the table for the usual ones.
     """
-    orders = _orders_between(shop, first, last)
+    orders = _orders_between(shop, since, period.end)
     lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
-    return shop.order_items.where(F.col("order_id").between(F.lit(lowest), F.lit(highest))).join(orders, "order_id")
+    return (
+        shop.order_items.where(F.col("order_id").between(F.lit(lowest), F.lit(highest)))
+        .join(orders, "order_id")
+        .groupBy(*keys, (day_of("order_date") >= period.start).alias("in_period"))
+        .agg(net_revenue().alias("amount"))
+    )
+
+
+def _activity(exclude_unknown: bool) -> list[Column]:
+    """Aggregates over orders: their number, and that of their distinct customers."""
+    customer = F.when(has_customer(exclude_unknown), F.col("customer_id"))
+    return [F.count("*").alias("total_orders"), F.count_distinct(customer).alias("unique_customers")]
 
 
-def _comparison(current: Column, previous: Column) -> list[Column]:
-    """Aggregates over ``amount``: the revenue of two ranges and the change between them."""
-    now, before = (or_zero(F.sum(F.when(in_range, F.col("amount")))) for in_range in (current, previous))
+def _comparison() -> list[Column]:
+    """Aggregates over ``amount`` and ``in_period``: the revenue of both ranges and the change between them."""
+    now = or_zero(F.sum(F.when(F.col("in_period"), F.col("amount"))))
+    before = or_zero(F.sum(F.when(~F.col("in_period"), F.col("amount"))))
     return [
         money(now).alias("revenue"),
         money(before).alias("previous_revenue"),
@@ -69,63 +86,54 @@ def _comparison(current: Column, previous: Column) -> list[Column]:
     ]
 
 
-def _report_columns(rows: DataFrame) -> DataFrame:
-    figures = ["total_orders", "revenue", "unique_customers", "previous_revenue", "change_percent"]
-    return rows.select("report_type", "start_date", "end_date", *figures)
+def _figures(period: Period, activity: DataFrame, comparison: DataFrame) -> DataFrame:
+    labels = dict(zip(_PERIOD, map(F.lit, (period.report_type, period.start, period.end))))
+    both = comparison.withColumns({**labels, "activity": activity.select(F.struct("*")).scalar()})
+    return both.select("*", "activity.*").select(*_PERIOD, *_FIGURES)
+
+
+def _best_products(sales: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    entry = F.struct(-F.col("amount"), "product_id", "product_name", "amount")
+    return (
+        sales.where("in_period")
+        .join(products, "product_id")
+        .orderBy(F.desc("amount"), "product_id")
+        .limit(n)
+        .select(F.posexplode(F.sort_array(F.collect_list(entry))).alias("index", "entry"))
+        .select((F.col("index") + 1).alias("position"), "entry.product_name", money("entry.amount").alias("revenue"))
+    )
 
 
 def period_activity(shop: Shop, period: Period, exclude_unknown: bool = False) -> DataFrame:
     """One row with the period's ``total_orders``, also those without lines, and its ``unique_customers``."""
-    return _orders_between(shop, period.start, period.end).agg(
-        F.count("*").alias("total_orders"),
-        F.count_distinct(F.when(has_customer(exclude_unknown), F.col("customer_id"))).alias("unique_customers"),
-    )
+    return _orders_between(shop, period.start, period.end).agg(*_activity(exclude_unknown))
 
 
 def period_over_period(shop: Shop, period: Period) -> DataFrame:
     """One row with the period's ``revenue``, the ``previous_revenue`` and the ``change_percent``, from one scan."""
-    lines = _lines_between(shop, period.previous_start, period.end)
-    in_period = day_of("order_date") >= period.start
-    return lines.withColumn("amount", line_revenue()).agg(*_comparison(in_period, ~in_period))
+    return _sales(shop, period, period.previous_start).agg(*_comparison())
 
 
 def period_report(shop: Shop, period: Period, exclude_unknown: bool = False) -> DataFrame:
     """One row with the period itself, its activity and its revenue against the period before."""
-    activity = period_activity(shop, period, exclude_unknown).select(F.struct("*")).scalar()
-    figures = period_over_period(shop, period).withColumns(
-        {
-            "report_type": F.lit(period.report_type),
-            "start_date": F.lit(period.start),
-            "end_date": F.lit(period.end),
-            "activity": activity,
-        }
-    )
-    return _report_columns(figures.select("*", "activity.*"))
+    return _figures(period, period_activity(shop, period, exclude_unknown), period_over_period(shop, period))
 
 
 def period_top_products(shop: Shop, period: Period, n: int = 3) -> DataFrame:
     """The period's best products by unrounded net revenue."""
-    entry = F.struct(-F.col("revenue"), "product_id", "product_name", "revenue")
-    return (
-        _lines_between(shop, period.start, period.end)
-        .groupBy("product_id")
-        .agg(F.sum(line_revenue()).alias("revenue"))
-        .join(shop.products, "product_id")
-        .orderBy(F.desc("revenue"), "product_id")
-        .limit(n)
-        .select(F.posexplode(F.sort_array(F.collect_list(entry))).alias("index", "entry"))
-        .select((F.col("index") + 1).alias("position"), "entry.product_name", money("entry.revenue").alias("revenue"))
-    )
+    return _best_products(_sales(shop, period, period.start, "product_id"), shop.products, n)
 
 
-def store_period_report(shop: Shop, period: Period, folder: str) -> DataFrame:
-    """Replace the folder's tables ``figures`` and ``top_products``, and return the figures."""
-    figures, _ = run_concurrently(
-        shop.orders.sparkSession,
-        lambda: store(period_report(shop, period), f"{folder}/figures"),
-        lambda: store(period_top_products(shop, period), f"{folder}/top_products"),
+def store_period_report(shop: Shop, period: Period, folder: str, n: int = 3) -> DataFrame:
+    """Replace the folder's tables ``figures`` and ``top_products`` from one pass over the lines. Returns the first."""
+    sales = materialize(_sales(shop, period, period.previous_start, "product_id"))
+    figures = _figures(period, period_activity(shop, period), sales.agg(*_comparison()))
+    stored, _ = run_concurrently(
+        sales.sparkSession,
+        lambda: store(figures, f"{folder}/figures"),
+        lambda: store(_best_products(sales, shop.products, n), f"{folder}/top_products"),
     )
-    return figures
+    return stored
 
 
 def calendar_periods(day: str) -> Column:
@@ -148,24 +156,20 @@ def period_report_series(shop: Shop, exclude_unknown: bool = False) -> DataFrame
 
     Revenue is summed per day once; each period then looks up its own days and as many before them.
     """
-    period = ["report_type", "start_date", "end_date"]
     activity = (
         shop.orders.where(is_dated())
         .select("customer_id", day_of("order_date").alias("day"))
         .select("customer_id", F.inline(calendar_periods("day")))
-        .groupBy(period)
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.count_distinct(F.when(has_customer(exclude_unknown), F.col("customer_id"))).alias("unique_customers"),
-        )
+        .groupBy(_PERIOD)
+        .agg(*_activity(exclude_unknown))
     )
     daily = orders_with_lines(shop).groupBy(day_of("order_date").alias("day")).agg(F.sum("revenue").alias("amount"))
     length = F.datediff("end_date", "start_date") + 1
     return (
         activity.withColumn("offset", F.explode(F.sequence(-length, length - 1)))
-        .withColumn("day", F.date_add("start_date", "offset"))
+        .withColumns({"day": F.date_add("start_date", "offset"), "in_period": F.col("offset") >= 0})
         .join(daily, "day", "left")
         .groupBy(activity.columns)
-        .agg(*_comparison(F.col("offset") >= 0, F.col("offset") < 0))
-        .transform(_report_columns)
+        .agg(*_comparison())
+        .select(*_PERIOD, *_FIGURES)
     )

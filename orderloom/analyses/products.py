@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analyses.totals import sold_products
 from orderloom.functions.dates import month_label, month_of, week_of
-from orderloom.functions.money import growth_percent, line_revenue, money
+from orderloom.functions.money import growth_percent, money, net_revenue
 from orderloom.functions.rules import is_dated, return_rate
 from orderloom.model import Shop
 from orderloom.operators.ordering import top_per_group, with_dense_rank
@@ -41,7 +41,7 @@ def product_rank_in_category(shop: Shop) -> DataFrame:
 
 def _revenue_per_product(shop: Shop, period: Column) -> DataFrame:
     lines = shop.order_items.join(shop.orders.where(is_dated()), "order_id")
-    return lines.groupBy("product_id", period).agg(F.sum(line_revenue()).alias("revenue"))
+    return lines.groupBy("product_id", period).agg(net_revenue().alias("revenue"))
 
 
 def weekly_top_products(shop: Shop, n: int = 3) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.analyses.totals import orders_with_lines, uncancelled_lines
 from orderloom.functions.dates import day_of, month_label, month_of
-from orderloom.functions.money import growth_percent, line_revenue, money, or_zero, percent
+from orderloom.functions.money import growth_percent, line_revenue, money, net_revenue, or_zero, percent
 from orderloom.functions.rules import has_customer, is_anonymous, is_cancelled, is_purchase, is_return
 from orderloom.model import Shop
 
@@ -17,7 +17,7 @@ def revenue_by_category(shop: Shop) -> DataFrame:
     return (
         uncancelled_lines(shop)
         .groupBy("product_id")
-        .agg(F.sum(line_revenue()).alias("revenue"))
+        .agg(net_revenue().alias("revenue"))
         .join(shop.products, "product_id")
         .groupBy("category")
         .agg(money(F.sum("revenue")).alias("total_revenue"))
@@ -136,7 +136,7 @@ def revenue_reconciliation(shop: Shop) -> DataFrame:
     per_order = shop.order_items.groupBy("order_id").agg(
         F.sum(F.when(is_purchase(), F.col("quantity") * F.col("unit_price"))).alias("gross"),
         F.sum(F.when(is_return(), -line_revenue())).alias("refunded"),
-        F.sum(line_revenue()).alias("net"),
+        net_revenue().alias("net"),
     )
     gross, refunded, net = (or_zero(F.sum(name)) for name in ("gross", "refunded", "net"))
     return (
@@ -160,7 +160,7 @@ def subcategory_margin(shop: Shop) -> DataFrame:
     Lines of products without a cost would inflate the margin, so they are only counted, as ``uncosted_lines``.
     """
     per_product = uncancelled_lines(shop).groupBy("product_id").agg(
-        F.sum(line_revenue()).alias("sold_for"), F.sum("quantity").alias("units"), F.count("*").alias("lines")
+        net_revenue().alias("sold_for"), F.sum("quantity").alias("units"), F.count("*").alias("lines")
     )
     costed = F.col("cost_price").isNotNull()
     revenue = or_zero(F.sum(F.when(costed, F.col("sold_for"))))

@@ -10,7 +10,7 @@ from orderloom.functions.dates import day_of
 from orderloom.functions.rules import has_named_customer, is_dated, is_purchase
 from orderloom.model import Shop
 from orderloom.operators.rows import join_summary, spread, union_all
-from orderloom.sources.scratch import checkpoint, materialize
+from orderloom.sources.scratch import checkpoint, lookup_table
 
 
 def _purchase_days(shop: Shop) -> DataFrame:
@@ -61,6 +61,6 @@ def category_sequences(shop: Shop, min_share: float = 0.05, max_length: int = 4)
     levels = []
     for _ in range(2, max_length + 1):
         followers = _extended(followers)
-        levels.append(materialize(followers.groupBy("categories").count().where(is_frequent)))
+        levels.append(lookup_table(followers.groupBy("categories").count().where(is_frequent)))
         followers = followers.join(levels[-1], "categories", "left_semi")
     return union_all(levels).withColumnRenamed("count", "customer_count")

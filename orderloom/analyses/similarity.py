@@ -15,7 +15,7 @@ from orderloom.functions.rules import has_named_customer, is_purchase
 from orderloom.model import Shop
 from orderloom.operators.pairs import ordered_pair, tiled_pairs
 from orderloom.operators.rows import join_summary
-from orderloom.sources.scratch import checkpoint, materialize
+from orderloom.sources.scratch import checkpoint, lookup_table, materialize
 
 
 def _purchases(shop: Shop) -> DataFrame:
@@ -52,7 +52,7 @@ def similar_products(shop: Shop, min_similarity: float = 0.3, min_buyers: int =
     threshold = Fraction(str(min_similarity))
     purchases = materialize(_purchases(shop))
     in_prefix = (
-        join_summary(purchases, _prefixes(purchases, threshold, min_buyers), "product_id")
+        purchases.join(lookup_table(_prefixes(purchases, threshold, min_buyers)), "product_id")
         .where(F.col("breadth") <= F.col("prefix_end"))
         .select("customer_id", F.struct("prefix_end", "product_id", "buyers", "left_out").alias("product"))
     )

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_of
-from orderloom.functions.money import line_revenue, or_zero
+from orderloom.functions.money import net_revenue, or_zero
 from orderloom.functions.rules import has_customer, is_cancelled, purchased_units, returned_units
 from orderloom.model import Shop
 
 
 def _line_totals(shop: Shop) -> DataFrame:
-    return shop.order_items.groupBy("order_id").agg(F.sum(line_revenue()).alias("revenue"))
+    return shop.order_items.groupBy("order_id").agg(net_revenue().alias("revenue"))
 
 
 def orders_with_lines(shop: Shop) -> DataFrame:
@@ -34,7 +34,7 @@ def uncancelled_lines(shop: Shop) -> DataFrame:
 def sold_products(shop: Shop) -> DataFrame:
     """The products that have lines, with their ``revenue``, ``purchased_qty`` and ``returned_qty``."""
     totals = shop.order_items.groupBy("product_id").agg(
-        F.sum(line_revenue()).alias("revenue"),
+        net_revenue().alias("revenue"),
         F.sum(purchased_units()).alias("purchased_qty"),
         F.sum(returned_units()).alias("returned_qty"),
     )

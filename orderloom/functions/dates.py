@@ -38,6 +38,7 @@ def moment(value: date | datetime) -> Column:
 
 
 def day_of(timestamp: str) -> Column:
+    """The calendar day."""
     return F.col(timestamp).cast("date")
 
 
@@ -62,5 +63,6 @@ def months_apart(earlier: str, later: str) -> Column:
 
 
 def microseconds(timestamp: Column) -> Column:
-    """Microseconds since 1970 on the wall clock."""
-    return F.timestamp_diff("MICROSECOND", moment(date(1970, 1, 1)), timestamp)
+    """Microseconds since 1970 on the wall clock. ``timestamp_diff`` would apply the session zone's clock changes."""
+    minutes = (F.unix_date(timestamp.cast("date")).cast("long") * 24 + F.hour(timestamp)) * 60 + F.minute(timestamp)
+    return minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), timestamp) * 1_000_000).cast("long")

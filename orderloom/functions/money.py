@@ -8,15 +8,26 @@ from pyspark.sql.types import DecimalType
 
 AMOUNT = DecimalType(28, 6)
 
+_ONE_PERCENT = Decimal("0.01")
+
 
 def or_zero(value: Column | str) -> Column:
+    """A number with 0 for null. The zero is as narrow as can be, so that it does not widen a decimal."""
     return F.coalesce(value, F.lit(0).cast("byte"))
 
 
+def _hundredfold_revenue() -> Column:
+    return or_zero("quantity") * (or_zero("unit_price") * (100 - or_zero("discount_percent")))
+
+
 def line_revenue() -> Column:
     """Quantity x price x (1 - discount / 100) of an order line. Nulls count as 0 and returns subtract."""
-    charged_share = (100 - or_zero("discount_percent")) * F.lit(Decimal("0.01"))
-    return (or_zero("quantity") * or_zero("unit_price") * charged_share).cast(AMOUNT)
+    return (_hundredfold_revenue() * F.lit(_ONE_PERCENT)).cast(AMOUNT)
+
+
+def net_revenue() -> Column:
+    """Aggregate: the sum of :func:`line_revenue`. Scaling the sum and not each line saves a quarter of the work."""
+    return F.sum(_hundredfold_revenue()) * F.lit(_ONE_PERCENT)
 
 
 def money(amount: Column | str) -> Column:
@@ -27,7 +38,7 @@ def money(amount: Column | str) -> Column:
 def quotient(dividend: Column, divisor: Column) -> Column:
     """The exact quotient to two places, halves away from zero; null if the divisor is 0.
 
-    Decimal division rounds by itself, and rounding that again can be off by a cent. Cutting the quotient after
+    A decimal quotient is already rounded, and rounding it again can be off by a cent. Cutting the quotient after
     three places leaves the final rounding as the only one.
     """
     thousandfold = dividend.cast(DecimalType(38, 6)) * 1000

@@ -46,10 +46,12 @@ def to_integer(text: Column) -> Column:
 
 
 def is_zero(text: Column) -> Column:
+    """Whether the numeral is exactly 0, which ``1e-400`` is not."""
     return text.rlike(_ZERO)
 
 
 def is_negative(text: Column) -> Column:
+    """Whether the numeral is below 0, which ``-0`` is not."""
     return F.ltrim(text).startswith("-") & text.rlike(_NUMERAL) & ~is_zero(text)
 
 

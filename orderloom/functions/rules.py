@@ -17,26 +17,32 @@ def has_customer(exclude_unknown: bool = False) -> Column:
 
 
 def has_named_customer() -> Column:
+    """Whether a row belongs to a customer other than the placeholder."""
     return has_customer(exclude_unknown=True)
 
 
 def is_anonymous() -> Column:
+    """Whether a row belongs to the placeholder customer."""
     return F.col("customer_id") == UNKNOWN_CUSTOMER
 
 
 def is_dated() -> Column:
+    """Whether an order's date was readable."""
     return F.col("order_date").isNotNull()
 
 
 def is_cancelled() -> Column:
+    """Whether the status is exactly ``CANCELLED``. Never null, so its negation keeps orders without a status."""
     return F.col("status").eqNullSafe("CANCELLED")
 
 
 def is_delivered() -> Column:
+    """Whether the status is exactly ``DELIVERED``. Never null."""
     return F.col("status").eqNullSafe("DELIVERED")
 
 
 def is_purchase() -> Column:
+    """A purchase is a line with a positive quantity."""
     return F.col("quantity") > 0
 
 
@@ -46,10 +52,12 @@ def is_return() -> Column:
 
 
 def purchased_units() -> Column:
+    """A purchase's units, and 0 for any other line."""
     return F.when(is_purchase(), F.col("quantity").cast("long")).otherwise(0)
 
 
 def returned_units() -> Column:
+    """A return's units as a positive number, and 0 for any other line."""
     return F.when(is_return(), -F.col("quantity").cast("long")).otherwise(0)
 
 
@@ -59,6 +67,7 @@ def return_rate(purchased: Column, returned: Column) -> Column:
 
 
 def spend_tier(amount: Column, medium: int = MEDIUM_SPEND, high: int = HIGH_SPEND) -> Column:
+    """``High`` above ``high``, ``Medium`` from ``medium`` on, and ``Low`` for all less, also below zero."""
     return F.when(amount > high, "High").when(amount >= medium, "Medium").otherwise("Low")
 
 
@@ -71,4 +80,5 @@ def mean_gap_days(day: Column) -> Column:
 
 
 def risk_flag(mean_gap: Column, risk_days: int = RISK_GAP_DAYS) -> Column:
+    """``At Risk`` if the mean gap between orders is above ``risk_days``; ``Normal`` otherwise or without a gap."""
     return F.when(mean_gap > risk_days, "At Risk").otherwise("Normal")

@@ -16,22 +16,31 @@ _EMAIL = r"(?U)\A[^@\s]++@[^@\s][^@\s.]*+\.[^@\s]++\n?\z"
 
 
 def empty_to_null(text: Column) -> Column:
+    """Null for empty text; blank text stays."""
     return F.when(text != "", text)
 
 
 def strip(text: Column) -> Column:
-    """Remove outer white space of any kind."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove outer white space of any kind. Most text has visible ASCII at both ends, and skips the slow search."""
+    first, last = (F.ascii(end).between(ord("!"), ord("~")) for end in (text, text.substr(-1, 1)))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_padded(text: Column) -> Column:
+    """Whether the text starts or ends with white space."""
     return strip(text) != text
 
 
+def _capitalised(run: Column) -> Column:
+    """Title case differs from upper case only outside ASCII, and ``initcap`` is many times slower."""
+    in_ascii = F.concat(F.upper(run.substr(1, 1)), F.lower(F.substr(run, F.lit(2))))
+    return F.when(F.octet_length(run) == F.length(run), in_ascii).otherwise(F.initcap(run))
+
+
 def title_case(text: Column) -> Column:
     """Capitalise every run of cased letters, so that ``t-shirt men's 4k`` becomes ``T-Shirt Men'S 4K``."""
     runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
-    return F.array_join(F.transform(runs, lambda run: F.initcap(run)), "")
+    return F.array_join(F.transform(runs, _capitalised), "")
 
 
 def is_email(text: Column) -> Column:

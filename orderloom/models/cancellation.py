@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import moment
-from orderloom.functions.money import line_revenue, or_zero
+from orderloom.functions.money import net_revenue, or_zero
 from orderloom.functions.rules import has_named_customer, is_anonymous, is_cancelled, is_dated
 from orderloom.model import Shop
 from orderloom.models.classifier import log_scale, train_classifier, with_probability
@@ -32,7 +32,7 @@ def order_features(shop: Shop, cutoff: date) -> DataFrame:
         .agg(*[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()])
     )
     baskets = shop.order_items.groupBy("order_id").agg(
-        F.count("*").alias("lines"), F.sum(line_revenue()).alias("revenue")
+        F.count("*").alias("lines"), net_revenue().alias("revenue")
     )
     customers = shop.customers.select("customer_id", "customer_type").join(records, "customer_id", "full")
     orders = shop.orders.where(is_dated()).join(baskets, "order_id", "left")

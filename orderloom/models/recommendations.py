@@ -7,7 +7,7 @@ work grows with purchases and never with customers times products.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import moment
@@ -16,8 +16,8 @@ from orderloom.model import Shop
 from orderloom.operators.concurrency import run_concurrently
 from orderloom.operators.ordering import top_per_group, with_position
 from orderloom.operators.pairs import PairCounts, both_directions
-from orderloom.operators.rows import join_summary, spread
-from orderloom.sources.scratch import checkpoint, materialize
+from orderloom.operators.rows import join_summary, union_all
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import store
 
 _COMPANIONS_PER_PRODUCT = 10
@@ -76,18 +76,19 @@ def recommend(purchases: DataFrame, model_path: str, n: int = 10) -> DataFrame:
     """For each customer with a purchase, the ``n`` best products that they have not bought."""
     read = purchases.sparkSession.read
     companions, popularity = read.parquet(f"{model_path}/companions"), read.parquet(f"{model_path}/popularity")
-    bought = purchases.join(popularity, "product_id").select("customer_id", "product_id", "rank")
-    owned = checkpoint(spread(bought, "customer_id", "product_id").distinct())
+    owned = materialize(purchases.select("customer_id", "product_id").distinct().join(popularity, "product_id"))
 
-    related = owned.join(companions, "product_id").select(
-        "customer_id", F.col("companion").alias("product_id"), "affinity"
-    )
-    popular = _popular_ranks(owned, n).join(popularity, "rank").select("customer_id", "product_id", F.lit(0.0))
+    def candidates(rows: DataFrame, product: str, affinity: Column, is_owned: bool = False) -> DataFrame:
+        labels = F.col(product).alias("product_id"), affinity.alias("affinity"), F.lit(is_owned).alias("owned")
+        return rows.select("customer_id", *labels)
+
+    related = candidates(owned.join(companions, "product_id"), "companion", F.col("affinity"))
+    popular = candidates(_popular_ranks(owned, n).join(popularity, "rank"), "product_id", F.lit(0.0))
     scored = (
-        related.union(popular)
+        union_all([related, popular, candidates(owned, "product_id", F.lit(0.0), is_owned=True)])
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"))
-        .join(owned, ["customer_id", "product_id"], "left_anti")
+        .agg(F.sum("affinity").alias("affinity"), F.bool_or("owned").alias("owned"))
+        .where(~F.col("owned"))
         .join(popularity, "product_id")
         .withColumn("score", F.col("affinity") + F.col("share"))
     )

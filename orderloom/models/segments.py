@@ -33,13 +33,14 @@ def _point(means: list[float], deviations: list[float]) -> list[Column]:
 def train_segments(customers: DataFrame, model_path: str, segments: int = 4, seed: int = 42) -> None:
     """Store one row per segment, with its centre and the scaling that turns measures into points."""
     logs = [log_scale(F.col(name)) for name in MEASURES]
-    scaling = customers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs)))
-    count, means, deviations = scaling.first()
-    centres = []
-    if count:
+    spreads = [F.when(F.min(log) < F.max(log), F.stddev_pop(log)).otherwise(0.0) for log in logs]
+    means, deviations = customers.agg(F.array(*map(F.avg, logs)), F.array(*spreads)).first()
+    # K-means needs two different points. Without them, everyone is in one segment.
+    centres = [[0.0] * len(MEASURES)]
+    if any(deviations):
         points = customers.select(array_to_vector(F.array(*_point(means, deviations))).alias("features"))
-        centres = KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters()
-    rows = [(cluster, centre.tolist(), means, deviations) for cluster, centre in enumerate(centres)]
+        centres = [centre.tolist() for centre in KMeans(k=segments, seed=seed, tol=0.01).fit(points).clusterCenters()]
+    rows = [(cluster, centre, means, deviations) for cluster, centre in enumerate(centres)]
     store(literal_table(customers.sparkSession, rows, _MODEL_COLUMNS), model_path)
 
 

@@ -15,6 +15,7 @@ def _statement_files() -> dict[str, Path]:
 
 
 def has_plain_sql(name: str) -> bool:
+    """Whether there is a statement of that name. Estimates, models and random data have none."""
     return name in _statement_files()
 
 

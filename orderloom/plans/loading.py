@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.model import TABLES, Shop, Table
@@ -26,12 +26,14 @@ _SUMMARY_COLUMNS = (
 )
 
 
-def tally(spark: SparkSession, labels_of: Callable[[Table], DataFrame], labels: tuple[str, ...]) -> DataFrame:
-    """One row per ``table_name``, with a column per label that counts it among the table's one-column rows."""
-    every_table = literal_table(spark, [(table.name, None) for table in TABLES], "table_name string, label string")
-    rows = [labels_of(table).toDF("label").withColumn("table_name", F.lit(table.name)) for table in TABLES]
-    counts = [F.count_if(F.col("label") == label).alias(label) for label in labels]
-    return union_all([every_table, *rows]).groupBy("table_name").agg(*counts)
+def per_table(summarize: Callable[[Table], DataFrame]) -> DataFrame:
+    """The summaries of all four tables, each with its ``table_name`` in front."""
+    return union_all(summarize(table).select(F.lit(table.name).alias("table_name"), "*") for table in TABLES)
+
+
+def count_each(column: str, values: Sequence[str]) -> list[Column]:
+    """Aggregates that count the rows with each value of a column, named after the values."""
+    return [F.count_if(F.col(column) == value).alias(value) for value in values]
 
 
 def stored_row_counts(warehouse: Warehouse) -> dict[str, int]:
@@ -39,7 +41,7 @@ def stored_row_counts(warehouse: Warehouse) -> dict[str, int]:
     if warehouse.latest() is None:
         return {table.name: 0 for table in TABLES}
     shop = warehouse.open()
-    return dict(tally(warehouse.spark, lambda table: shop[table].select(F.lit(LOADED)), (LOADED,)).collect())
+    return dict(per_table(lambda table: shop[table].groupBy().count()).collect())
 
 
 @dataclass(frozen=True)
@@ -100,8 +102,9 @@ def load_with_quarantine(warehouse: Warehouse, offered: Shop) -> DataFrame:
 
     published = warehouse.build_version(load_table)
 
-    def outcomes(table: Table) -> DataFrame:
+    def count_outcomes(table: Table) -> DataFrame:
         loaded = warehouse.open(published)[table].select(F.lit(LOADED))
-        return loaded.union(warehouse.quarantine(table, published).select("outcome"))
+        rejected = warehouse.quarantine(table, published).select("outcome")
+        return rejected.union(loaded).agg(*count_each("outcome", OUTCOMES))
 
-    return tally(warehouse.spark, outcomes, OUTCOMES).unpivot("table_name", OUTCOMES, "outcome", "row_count")
+    return per_table(count_outcomes).unpivot("table_name", OUTCOMES, "outcome", "row_count")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from orderloom.model import Shop, Table
 from orderloom.operators.concurrency import run_concurrently
 from orderloom.operators.keys import MISSING_PARENT, KeyCheck, orphans
-from orderloom.operators.upserts import INSERTED, KEPT, UNCHANGED, UPDATED, merged_rows
-from orderloom.plans.loading import tally
+from orderloom.operators.upserts import INSERTED, UNCHANGED, UPDATED, merged_rows
+from orderloom.plans.loading import count_each, per_table
 from orderloom.sources import folders
 from orderloom.sources.tables import store
 from orderloom.sources.versions import Version, VersionedTable
@@ -39,13 +39,15 @@ def merge_export(warehouse: Warehouse, offered: Shop) -> DataFrame:
 
     published = warehouse.build_version(merge_table, base)
 
-    def actions(table: Table) -> DataFrame:
+    def count_actions(table: Table) -> DataFrame:
+        stored = warehouse.actions(table, published).select("action")
         rejected = warehouse.quarantine(table, published).select(F.lit(REJECTED))
-        return warehouse.actions(table, published).select("action").union(rejected)
+        return stored.union(rejected).agg(
+            *count_each("action", (INSERTED, UPDATED, UNCHANGED, REJECTED)),
+            F.count_if(F.col("action") != REJECTED).alias("rows_after"),
+        )
 
-    stored = (INSERTED, UPDATED, UNCHANGED, KEPT)
-    counts = tally(warehouse.spark, actions, (*stored, REJECTED))
-    return counts.withColumn("rows_after", sum(map(F.col, stored))).drop(KEPT)
+    return per_table(count_actions)
 
 
 def with_waiting_rows(warehouse: Warehouse, offered: Shop) -> Shop:

@@ -18,7 +18,7 @@ from orderloom.plans import cleaning, end_to_end, loading, merging, publishing
 from orderloom.plans.product_history import ProductHistory
 from orderloom.plans.views import MaintainedView, PairCountView, RunningRevenueView
 from orderloom.sources import snapshot
-from orderloom.sources.csv_files import CsvExport
+from orderloom.sources.csv_files import ROWS_PER_FILE, CsvExport
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.versions import Version, VersionedTable
 from orderloom.sources.warehouse import Warehouse
@@ -36,10 +36,14 @@ UNITS_BY_CUSTOMER_TYPE = """
 """
 DELIVERED_SINCE_2024 = {"status": "DELIVERED", "since": date(2024, 1, 1)}
 
+_ROWS_PER_SMALL_FILE = 100_000
+
 
 def _as_csv(spark: SparkSession, shop: Shop) -> CsvExport:
+    """Deliver the tables as CSV files. Tables with few partitions are cut small, so that all cores can read them."""
+    fills_the_cluster = shop.order_items.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     export = CsvExport(spark, scratch_folder(spark, "export"))
-    export.write(shop)
+    export.write(shop, ROWS_PER_FILE if fills_the_cluster else _ROWS_PER_SMALL_FILE)
     return export
 
 

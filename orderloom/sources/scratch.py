@@ -2,11 +2,15 @@
 
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.sources import folders
 from orderloom.sources.tables import store
 
+BROADCAST_BYTES = 32 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
 _SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 
@@ -40,3 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells the optimizer its true size and lets readers skip columns.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+
+
+def lookup_table(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Materialize rows that a much larger table is joined to, and have them broadcast if they measure small.
+
+    The measure is their unpacked size. A larger table is joined in whatever way Spark chooses.
+    """
+    size = Observation()
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    table = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+    return F.broadcast(table) if (size.get["bytes"] or 0) <= broadcast_bytes else table

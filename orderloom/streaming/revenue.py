@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType, StructType
 
 from orderloom.cleaning.cleaners import clean_order_items, clean_orders
 from orderloom.functions.dates import day_of
-from orderloom.functions.money import line_revenue, money
+from orderloom.functions.money import line_revenue, money, net_revenue
 from orderloom.functions.rules import purchased_units, return_rate, returned_units
 from orderloom.streaming.combiners import combine_in_tasks, distinct_rows
 from orderloom.streaming.keyed_table import KeyedTable
@@ -49,7 +49,7 @@ def category_returns(lines: DataFrame, products: DataFrame, folder: str) -> Stre
         totals = batch.groupBy("product_id").agg(
             F.sum(purchased_units()).alias("purchased_qty"),
             F.sum(returned_units()).alias("returned_qty"),
-            F.sum(line_revenue()).alias("amount"),
+            net_revenue().alias("amount"),
         )
         return totals.join(products, "product_id")
 
