@@ -1,8 +1,10 @@
 import os
+from functools import partial
 
 import pytest
 
 from orderloom.session import build_session
+from tests import builders
 
 
 @pytest.fixture(scope="session")
@@ -11,7 +13,10 @@ def spark(tmp_path_factory):
         "orderloom-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks change at midnight, to expose any dependence on it.
@@ -22,6 +27,33 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def scattered(spark):
+    """A session that treats small tables as it would large ones: in several partitions, and joined by shuffle."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture
+def shop(spark):
+    """Builds a shop of typed tables from lists of rows."""
+    return partial(builders.typed_shop, spark)
+
+
+@pytest.fixture
+def raw(spark):
+    """Builds an all-text export from lists of rows."""
+    return partial(builders.raw_shop, spark)
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path)

@@ -1,0 +1,149 @@
+"""Held-out accuracy on the snapshots, and that nothing from the cutoff on reaches a prediction."""
+
+from datetime import date
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from orderloom.model import UNKNOWN_CUSTOMER
+from orderloom.models import jobs, queries
+from orderloom.models.categories import predict_categories
+from orderloom.models.demand import category_demand_forecast
+from orderloom.sources import snapshot
+from tests.builders import line, listed, order, product, sales
+
+
+def area_under_curve(labels, scores):
+    positives, negatives = labels.sum(), (~labels).sum()
+    return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+
+
+def purchases(folder):
+    tables = [pd.read_parquet(f"{folder}/wh_{name}.parquet") for name in ("order_items", "orders", "products")]
+    lines = tables[0].merge(tables[1]).merge(tables[2], how="left")
+    return lines[(lines.quantity > 0) & lines.order_date.notna()]
+
+
+def with_another_future(shop, cutoff, **columns):
+    """The same shop with other values on the orders from the cutoff on."""
+    is_future = F.col("order_date").cast("date") >= cutoff
+    changed = {name: F.when(is_future, value).otherwise(F.col(name)) for name, value in columns.items()}
+    return shop.replacing(orders=shop.orders.withColumns(changed))
+
+
+def assert_same_predictions(frame, expected, *keys):
+    actual = frame.toPandas().set_index(list(keys)).iloc[:, -1].to_dict()
+    assert actual == pytest.approx(expected.set_index(list(keys)).iloc[:, -1].to_dict(), abs=1e-6)
+
+
+def test_churn_is_predicted_from_the_past_alone(spark, data_root, folder):
+    shop, cutoff = snapshot.warehouse(spark, f"{data_root}/sf0.01"), date(2025, 3, 1)
+    scored = queries.churn_model(spark, f"{data_root}/sf0.01", cutoff).toPandas()
+    assert area_under_curve(scored.churned, scored.churn_probability) >= 0.8
+    assert scored.churn_probability.mean() == pytest.approx(scored.churned.mean(), abs=0.1)
+
+    orders = shop.orders.where(F.col("customer_id") != UNKNOWN_CUSTOMER).toPandas()
+    returned = set(orders.customer_id[orders.order_date.between("2025-03-01", "2025-05-30", inclusive="left")])
+    known = orders.customer_id[orders.order_date < "2025-03-01"]
+    assert dict(zip(scored.customer_id, scored.churned)) == {key: key not in returned for key in known}
+
+    other = with_another_future(shop, cutoff, customer_id="someone else")
+    assert_same_predictions(jobs.predict_churn(other, folder, cutoff), scored, "customer_id")
+
+
+def test_cancellations_are_predicted_without_their_statuses(spark, data_root, folder):
+    shop, cutoff = snapshot.warehouse(spark, f"{data_root}/sf0.01"), date(2025, 1, 1)
+    scored = queries.cancellation_model(spark, f"{data_root}/sf0.01", cutoff).toPandas()
+    assert area_under_curve(scored.cancelled, scored.cancel_probability) >= 0.6
+    assert scored.cancel_probability.mean() == pytest.approx(scored.cancelled.mean(), abs=0.03)
+    assert len(scored) == shop.orders.where("year(order_date) >= 2025").count()
+
+    other = with_another_future(shop, cutoff, status="CANCELLED")
+    assert_same_predictions(jobs.predict_cancellations(other, folder, cutoff), scored, "order_id")
+
+
+@pytest.mark.parametrize("job", [jobs.predict_churn, jobs.predict_cancellations])
+def test_classifiers_give_probabilities_with_next_to_no_history(shop, folder, job):
+    tables = shop(orders=[order("O1", "unlisted", "2024-12-31"), order("O2", "", "2025-01-01", None, None)])
+    [(_, _, probability)] = listed(job(tables, folder, date(2025, 1, 1)))
+    assert 0 < probability < 1
+
+
+def test_four_segments_explain_most_of_the_variance(spark, data_root):
+    customers = queries.customer_clusters(spark, f"{data_root}/sf0.01").toPandas()
+    logs = np.log1p(customers[["recency_days", "frequency", "monetary"]].clip(lower=0))
+    points = (logs - logs.mean()) / logs.std(ddof=0)
+    residuals = points - points.groupby(customers.cluster).transform("mean")
+    assert set(customers.cluster) == {0, 1, 2, 3}
+    assert (residuals**2).to_numpy().sum() <= 0.45 * (points**2).to_numpy().sum()
+
+
+def test_equal_customers_share_a_segment(shop, folder):
+    segmented = jobs.segment_customers(shop(**sales((-5, "C1"), (-5, "C2"), (9, "C3", None))), folder)
+    assert sorted(listed(segmented)) == [("C1", 0, 1, -5, 0), ("C2", 0, 1, -5, 0)]
+
+
+def test_recommendations_beat_the_best_sellers(spark, data_root):
+    bought = purchases(f"{data_root}/sf0.1").query("customer_id != @UNKNOWN_CUSTOMER")
+    past = bought[bought.order_date < "2025-01-01"]
+    later = set(bought.loc[bought.order_date >= "2025-01-01", ["customer_id", "product_id"]].itertuples(index=False))
+    owned = past.groupby("customer_id").product_id.agg(set).to_dict()
+    best_sellers = list(past.groupby("product_id").customer_id.nunique().mul(-1).sort_values(kind="stable").index)
+    baseline = {
+        (customer, key)
+        for customer, keys in owned.items()
+        for key in [key for key in best_sellers[: len(keys) + 10] if key not in keys][:10]
+    }
+
+    table = queries.product_recommendations(spark, f"{data_root}/sf0.1").toPandas().sort_values("position")
+    recommended = set(zip(table.customer_id, table.product_id))
+    assert len(recommended) == len(table) == len(baseline)
+    assert not any(key in owned[customer] for customer, key in recommended)
+    assert not (table.groupby("customer_id").score.diff() > 0).any()
+    assert len(recommended & later) > len(baseline & later)
+
+
+def test_customers_get_every_new_product_if_there_are_fewer_than_ten(shop, folder):
+    catalogue = [f"P{n:02d}" for n in range(40)]
+    tables = shop(
+        orders=[order("O1", "all"), order("O2", "most"), order("O3", "too late", "2025-04-01")],
+        order_items=[line("O1", key) for key in catalogue]
+        + [line("O2", key, -1 if key in ("P07", "P39") else 1) for key in catalogue]
+        + [line("O3", "unseen")],
+    )
+    recommended = jobs.recommend_products(tables, folder, date(2025, 4, 1))
+    assert [row[:3] for row in sorted(listed(recommended))] == [("most", 1, "P07"), ("most", 2, "P39")]
+
+
+def test_the_demand_forecast_beats_the_recent_mean(spark, data_root):
+    shop, cutoff = snapshot.warehouse(spark, f"{data_root}/sf0.1"), date(2025, 5, 1)
+    sold = purchases(f"{data_root}/sf0.1").query("status != 'CANCELLED'")
+
+    def units(first, end):
+        return sold[sold.order_date.between(first, end, inclusive="left")].groupby("category").quantity.sum()
+
+    forecast = queries.category_demand_forecast(spark, f"{data_root}/sf0.1", cutoff).toPandas()
+    recent_mean = forecast.category.map(units("2025-04-03", "2025-05-01") / 28)
+    error = (forecast.forecast_units - forecast.actual_units).abs().sum()
+    assert forecast.groupby("category").actual_units.sum().to_dict() == units("2025-05-01", "2025-05-29").to_dict()
+    assert error <= 0.85 * (recent_mean - forecast.actual_units).abs().sum()
+
+    other = with_another_future(shop, cutoff, status="CANCELLED")
+    assert_same_predictions(category_demand_forecast(other, cutoff), forecast, "category", "day")
+
+
+def test_most_categories_are_recovered_from_names(spark, data_root):
+    products = queries.product_category_model(spark, f"{data_root}/sf0.01").toPandas()
+    known = products.dropna(subset="category")
+    assert set(products.predicted_category) <= set(known.category)
+    assert (known.category == known.predicted_category).mean() >= 0.85
+
+
+def test_a_product_never_learns_from_its_own_category(shop):
+    rows = [product(f"P{n}", "Books", f"Novel {n}") for n in range(5)]
+    rows += [product("odd", "Unique", "Zeppelin"), product("nameless", None, None)]
+    predicted = dict(listed(predict_categories(shop(products=rows).products), "product_id", "predicted_category"))
+    assert (predicted["odd"], predicted["nameless"]) == ("Books", "Books")
+    assert listed(predict_categories(shop(products=rows[:1]).products), "predicted_category") == [(None,)]
