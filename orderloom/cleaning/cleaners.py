@@ -3,12 +3,13 @@
 Except for :func:`add_unknown_customer`, each is a projection that also works on a stream.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import parse_date, parse_export_timestamp
+from orderloom.functions.dates import parse_date, parse_export_timestamp, parse_with_pattern
 from orderloom.functions.numerals import exceeds, is_negative, to_decimal, to_integer
 from orderloom.functions.rules import is_anonymous
 from orderloom.functions.text import empty_to_null, strip, title_case
@@ -25,9 +26,11 @@ def empty_cells_to_null(raw: DataFrame) -> DataFrame:
     return raw.select([empty_to_null(F.col(name)).alias(name) for name in raw.columns])
 
 
-def parse_order_dates(orders: DataFrame) -> DataFrame:
-    """Read year-first and day-first dates. An unreadable date becomes null and its order stays."""
-    return orders.withColumn("order_date", parse_export_timestamp(F.col("order_date")))
+def parse_order_dates(orders: DataFrame, other_formats: Sequence[str] = ()) -> DataFrame:
+    """Read year-first and day-first dates, then try any other formats. An order with an unreadable date stays."""
+    text = F.col("order_date")
+    attempts = [parse_export_timestamp(text), *(parse_with_pattern(text, pattern) for pattern in other_formats)]
+    return orders.withColumn("order_date", F.coalesce(*attempts))
 
 
 def fill_missing_customers(orders: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from orderloom.operators.keys import orphans, unsound_keys
 from orderloom.operators.rows import union_all
 from orderloom.sources.tables import literal_table
 
+# The counters of the quality report, in the order in which it lists them.
 QUALITY_METRICS = (
     "missing_customer_id",
     "unparseable_order_date",

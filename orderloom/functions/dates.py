@@ -1,4 +1,4 @@
-"""Date expressions. None of them passes through a zoned timestamp, so the session's time zone never matters."""
+"""Date expressions. No value passes through a zoned timestamp, so the session's time zone never matters."""
 
 from datetime import date, datetime, time
 
@@ -30,6 +30,11 @@ def parse_export_timestamp(text: Column) -> Column:
     )
 
 
+def parse_with_pattern(text: Column, pattern: str) -> Column:
+    """Read text by one of Spark's datetime patterns, such as ``dd/MM/yyyy``. Anything else gives null."""
+    return F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(text, F.lit(pattern)))
+
+
 def moment(value: date | datetime) -> Column:
     """A literal timestamp without a zone. A date stands for its midnight."""
     if not isinstance(value, datetime):

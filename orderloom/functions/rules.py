@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from orderloom.model import UNKNOWN_CUSTOMER
 
+# A customer whose mean gap between orders is longer than this is at risk.
 RISK_GAP_DAYS = 30
+
+# The monthly net revenue at which the medium spending tier begins and ends.
 MEDIUM_SPEND = 5_000
 HIGH_SPEND = 10_000
 

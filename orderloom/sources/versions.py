@@ -2,7 +2,8 @@
 
 Each write goes to a folder of its own, and an empty marker file publishes it afterwards. Readers follow only
 markers, so they never see the work of a job that stopped midway, and a running query keeps the version it
-started with. One writer at a time is assumed. Old versions stay until their owner removes them.
+started with. There is no lock, so run one writer at a time; one that finds itself overtaken publishes nothing.
+Old versions stay until their owner removes them.
 """
 
 from __future__ import annotations
@@ -53,11 +54,13 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
         """Give the block an unused folder, and publish it if the block ends without an error."""
+        latest = self.latest()
         if number is None:
-            latest = self.latest()
             number = latest.number + 1 if latest else 1
         version = self._version(f"{number:08d}-{uuid4().hex[:8]}")
         yield version
+        if self.latest() != latest:
+            raise RuntimeError(f"Another job wrote to {self.root} meanwhile, so {version.name} was not published.")
         folders.write_note(self.spark, f"{self.root}/published/{version.name}")
 
     def _version(self, name: str) -> Version:

@@ -18,6 +18,12 @@ def test_orders_get_a_date_and_a_customer_and_none_is_dropped(raw):
     ]
 
 
+def test_other_date_formats_are_tried_only_after_the_usual_two(raw):
+    orders = raw(orders=[order("O1", time=text) for text in ("05-03-2025", "03-25-2025", "09/03/25 00:30", "?")]).orders
+    parsed = listed(cleaners.parse_order_dates(orders, ["MM-dd-yyyy", "dd/MM/yy HH:mm"]), "order_date")
+    assert parsed == [(datetime(2025, 3, 5),), (datetime(2025, 3, 25),), (datetime(2025, 3, 9, 0, 30),), (None,)]
+
+
 def test_product_names_are_stripped_and_title_cased(raw):
     rows = [product("P1", name="\n desk  LAMP 4k ", cost=" 1.005 "), product("P2", name=None, cost="1e10")]
     cleaned = cleaners.clean_products(raw(products=rows).products)

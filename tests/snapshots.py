@@ -42,7 +42,10 @@ def _bag(table):
 
 
 def assert_matches_plain_sql(spark, name, folder):
-    actual = QUERIES_WITH_SQL[name](spark, folder).toArrow()
+    assert_rows_match_plain_sql(QUERIES_WITH_SQL[name](spark, folder).toArrow(), name, folder)
+
+
+def assert_rows_match_plain_sql(actual, name, folder):
     with connect(folder) as connection:
         expected = connection.sql(plain_sql(name))
         as_seen_by_duckdb = connection.from_arrow(actual)

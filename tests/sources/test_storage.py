@@ -28,6 +28,13 @@ def test_a_version_appears_only_once_it_is_complete(spark, shop, folder):
     assert [version.number for version in table.history()] == [1, 2]
 
 
+def test_an_overtaken_writer_publishes_nothing(spark, shop, folder):
+    table = VersionedTable(spark, folder, ORDERS.schema)
+    with pytest.raises(RuntimeError, match="Another job"), table.new_version():
+        table.replace(shop(orders=[order("faster")]).orders)
+    assert listed(table.read(), "order_id") == [("faster",)]
+
+
 def test_a_partitioned_table_keeps_nulls_and_is_replaced_whole(shop, tmp_path):
     store_partitioned(shop(orders=[order("O1", region="WEST")]).orders, str(tmp_path), "region_code")
     rows = shop(orders=[order("O2", region="007"), order("O3", region=None)]).orders

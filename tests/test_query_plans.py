@@ -11,6 +11,8 @@ from orderloom.cleaning.cleaners import clean_tables
 from orderloom.model import ORDER_ITEMS, ORDERS, PRODUCTS
 from orderloom.operators.upserts import merged_rows
 from orderloom.sources import snapshot
+from orderloom.sources.catalog import copy_to_catalog
+from tests.builders import listed
 
 
 @pytest.fixture
@@ -61,3 +63,11 @@ def test_a_large_merge_shuffles_the_stored_table_once(scattered, warehouse, data
     merged.collect()
     reused = re.findall(r"ReusedExchange \[.*\nOutput \[(\d+)\]", plan(merged))
     assert str(len(ORDERS.columns)) in reused
+
+
+def test_bucketed_orders_and_lines_meet_without_a_shuffle(warehouse, plan):
+    plain = sales.regional_running_revenue(warehouse)
+    bucketed = sales.regional_running_revenue(copy_to_catalog(warehouse, "default", buckets=3))
+    assert "hashpartitioning(order_id" in plan(plain)
+    assert "hashpartitioning(order_id" not in plan(bucketed)
+    assert listed(bucketed) == listed(plain)
