@@ -61,36 +61,40 @@ def category_shift(shop: Shop, exclude_unknown: bool = False) -> DataFrame:
     )
 
 
-def rolling_active_customers(shop: Shop, days: int = 30, exclude_unknown: bool = False) -> DataFrame:
-    """For every region and calendar day, the orders and exact distinct customers of the last ``days`` days.
+def _window_steps(orders: DataFrame, days: int) -> DataFrame:
+    """By how much each region's rolling counts of ``orders`` and ``customers`` change on a ``day``.
 
     An order day makes its customer active until the window has passed or they order again. These spells do not
-    overlap, so a running sum of their starts and ends counts distinct customers with three rows per order day,
-    whatever the window's length.
+    overlap, so adding up their starts and ends counts distinct customers.
     """
-    orders = shop.orders.where(is_dated() & has_customer(exclude_unknown)).withColumn("day", day_of("order_date"))
+
+    def step(day: Column, order_change: Column, customer_change: int) -> Column:
+        return F.struct(day.alias("day"), order_change.alias("orders"), F.lit(customer_change).alias("customers"))
+
     next_day = F.lead("day").over(Window.partitionBy("region_code", "customer_id").orderBy("day"))
     expiry = F.date_add("day", days)
     spells = orders.groupBy("region_code", "customer_id", "day").count().withColumn("end", F.least(next_day, expiry))
+    steps = [step(F.col("day"), F.col("count"), 1), step(F.col("end"), F.lit(0), -1), step(expiry, -F.col("count"), 0)]
+    return spells.select("region_code", F.inline(F.array(*steps)))
 
-    def step(day: Column, order_change: Column, customer_change: int) -> Column:
-        return F.struct(day.alias("day"), order_change.alias("orders"), F.lit(customer_change).alias("customers"))
 
-    steps = F.array(
-        step(F.col("day"), F.col("count"), 1), step(F.col("end"), F.lit(0), -1), step(expiry, -F.col("count"), 0)
-    )
+def _regional_calendar(orders: DataFrame) -> DataFrame:
+    """Each region with every ``day`` from the first to the last of all orders."""
     span = orders.agg(F.struct(F.min("day").alias("first"), F.max("day").alias("last"))).scalar()
-    calendar = (
-        orders.select("region_code")
-        .distinct()
-        .withColumn("span", span)
-        .select("region_code", F.explode(F.sequence("span.first", "span.last")).alias("day"))
-        .withColumn("shown", F.lit(True))
-    )
+    regions = orders.select("region_code").distinct().withColumn("span", span)
+    return regions.select("region_code", F.explode(F.sequence("span.first", "span.last")).alias("day"))
+
+
+def rolling_active_customers(shop: Shop, days: int = 30, exclude_unknown: bool = False) -> DataFrame:
+    """For every region and calendar day, the orders and exact distinct customers of the last ``days`` days.
+
+    Both are running sums of daily changes, so the work does not grow with the window's length.
+    """
+    orders = shop.orders.where(is_dated() & has_customer(exclude_unknown)).withColumn("day", day_of("order_date"))
     so_far = Window.partitionBy("region_code").orderBy("day")
     return (
-        spells.select("region_code", F.inline(steps))
-        .unionByName(calendar, allowMissingColumns=True)
+        _window_steps(orders, days)
+        .unionByName(_regional_calendar(orders).withColumn("shown", F.lit(True)), allowMissingColumns=True)
         .groupBy("region_code", "day")
         .agg(
             F.max("shown").alias("shown"),

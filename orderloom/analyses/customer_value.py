@@ -55,39 +55,36 @@ def monthly_spend_tiers(
     )
 
 
-def spend_tier_transitions(shop: Shop, exclude_unknown: bool = False) -> DataFrame:
-    """How many customers moved from one spending tier to another in each month.
-
-    A month without lines is the tier ``Inactive``. Only active months are ever rows: each tells where the
-    customer came from, and adds a move to ``Inactive`` if the next month is missing.
-    """
+def _tier_moves(active_months: DataFrame) -> DataFrame:
+    """Each customer's moves. An active month tells where they came from, and adds a lapse if the next is missing."""
     history = Window.partitionBy("customer_id").orderBy("month")
     following_month = F.add_months("month", 1)
+    was_active = F.lag(following_month).over(history) == F.col("month")
+    neighbours = {
+        "from_tier": F.when(was_active, F.lag("tier").over(history)).otherwise(INACTIVE),
+        "stays_active": F.lead("month").over(history).eqNullSafe(following_month),
+    }
+    arrival = F.struct("month", "from_tier", F.col("tier").alias("to_tier"))
+    lapse = F.struct(following_month.alias("month"), F.col("tier").alias("from_tier"), F.lit(INACTIVE).alias("to_tier"))
+    moves = F.when(F.col("stays_active"), F.array(arrival)).otherwise(F.array(arrival, lapse))
+    return active_months.withColumns(neighbours).select(F.inline(moves))
+
+
+def spend_tier_transitions(shop: Shop, exclude_unknown: bool = False) -> DataFrame:
+    """How many customers moved from one spending tier to another in each month. Without lines, one is ``Inactive``."""
     active_months = (
         monthly_customer_revenue(shop, exclude_unknown)
         .where(F.col("month").isNotNull())
         .select("customer_id", "month", spend_tier(F.col("revenue")).alias("tier"))
-        .select(
-            "month",
-            "tier",
-            F.when(F.lag(following_month).over(history) == F.col("month"), F.lag("tier").over(history))
-            .otherwise(INACTIVE)
-            .alias("came_from"),
-            F.lead("month").over(history).eqNullSafe(following_month).alias("stays"),
-        )
-    )
-    arrival = F.struct("month", F.col("came_from").alias("from_tier"), F.col("tier").alias("to_tier"))
-    lapse = F.struct(following_month.alias("month"), F.col("tier").alias("from_tier"), F.lit(INACTIVE).alias("to_tier"))
-    moves = (
-        active_months.select(F.inline(F.when(F.col("stays"), F.array(arrival)).otherwise(F.array(arrival, lapse))))
-        .groupBy("month", "from_tier", "to_tier")
-        .agg(F.count("*").alias("customer_count"))
     )
     # Moves into the first month and out of the last one were not observed. The window sees 15 rows per month.
     all_moves = Window.partitionBy()
     observed = (F.col("month") > F.min("month").over(all_moves)) & (F.col("month") < F.max("month").over(all_moves))
     return (
-        moves.withColumn("observed", observed)
+        _tier_moves(active_months)
+        .groupBy("month", "from_tier", "to_tier")
+        .agg(F.count("*").alias("customer_count"))
+        .withColumn("observed", observed)
         .where("observed")
         .select(month_label("month").alias("month"), "from_tier", "to_tier", "customer_count")
     )

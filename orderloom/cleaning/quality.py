@@ -1,6 +1,7 @@
 """Reports on the defects of a raw export. They describe rows as delivered, repeats included."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from orderloom.functions.money import or_zero
 from orderloom.functions.numerals import exceeds, is_negative, is_zero
 from orderloom.functions.text import empty_to_null, is_email, is_padded, strip
 from orderloom.model import ORDER_ITEMS, ORDERS, PRODUCTS, TABLES, Shop, Table
+from orderloom.operators.concurrency import run_concurrently
 from orderloom.operators.keys import orphans, unsound_keys
 from orderloom.operators.rows import union_all
 from orderloom.sources.tables import literal_table
@@ -103,15 +105,16 @@ def primary_key_violations(raw: Shop) -> DataFrame:
 def foreign_key_violations(raw: Shop) -> DataFrame:
     """One row per child row and link that would still be broken after cleaning. Nothing cascades."""
     cleaned = clean_tables(raw)
-    return union_all(
-        orphans(cleaned[table], cleaned[parent], parent.key).select(
+
+    def broken_links(table: Table, parent: Table) -> DataFrame:
+        return orphans(cleaned[table], cleaned[parent], parent.key).select(
             F.lit(f"{table.name}.{parent.key}").alias("relation"),
             F.col(table.key).alias("child_key"),
             F.col(parent.key).alias("missing_key"),
         )
-        for table in TABLES
-        for parent in table.parents
-    )
+
+    checks = [partial(broken_links, table, parent) for table in TABLES for parent in table.parents]
+    return union_all(run_concurrently(raw.orders.sparkSession, *checks))
 
 
 def column_profile(raw: Shop) -> DataFrame:

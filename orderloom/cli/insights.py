@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.analyses import estimates, periods
 from orderloom.analyses.catalogue import ANALYSES, STANDARD_ANALYSES
 from orderloom.cli.parsing import Commands, add_day, add_period, show
+from orderloom.learning import jobs
+from orderloom.learning.categories import predict_categories
+from orderloom.learning.demand import category_demand_forecast
 from orderloom.model import Shop
-from orderloom.models import jobs
-from orderloom.models.categories import predict_categories
-from orderloom.models.demand import category_demand_forecast
 from orderloom.plans.publishing import publish_analyses
 from orderloom.plans.views import PairCountView, RunningRevenueView
 from orderloom.sources.tables import store

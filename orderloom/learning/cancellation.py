@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import moment
 from orderloom.functions.money import net_revenue, or_zero
 from orderloom.functions.rules import has_named_customer, is_anonymous, is_cancelled, is_dated
+from orderloom.learning.classifier import log_scale, train_classifier, with_probability
 from orderloom.model import Shop
-from orderloom.models.classifier import log_scale, train_classifier, with_probability
 from orderloom.operators.rows import join_summary
 from orderloom.sources.scratch import materialize
 

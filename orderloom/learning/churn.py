@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from orderloom.analyses.totals import all_orders
 from orderloom.functions.dates import day_of
 from orderloom.functions.rules import has_named_customer, is_dated
+from orderloom.learning.classifier import log_scale, train_classifier, with_probability
 from orderloom.model import Shop
-from orderloom.models.classifier import log_scale, train_classifier, with_probability
 
 HORIZON_DAYS = 90
 

@@ -4,8 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from orderloom.learning import cancellation, churn, recommendations, segments
 from orderloom.model import Shop
-from orderloom.models import cancellation, churn, recommendations, segments
 
 
 def predict_churn(shop: Shop, folder: str, cutoff: date) -> DataFrame:

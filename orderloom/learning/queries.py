@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.models import categories, demand, jobs
+from orderloom.learning import categories, demand, jobs
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.snapshot import warehouse
 from orderloom.sources.tables import store

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.analyses.customer_value import rfm_measures
 from orderloom.functions.money import money
+from orderloom.learning.classifier import log_scale
 from orderloom.model import Shop
-from orderloom.models.classifier import log_scale
 from orderloom.sources.scratch import checkpoint
 from orderloom.sources.tables import literal_table, store
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
 from orderloom.model import Table
-from orderloom.operators.rows import join_summary, repeat_rows, union_all
-from orderloom.sources.scratch import materialize
+from orderloom.operators.rows import repeat_rows, union_all
+from orderloom.sources.scratch import lookup_table, materialize
 
 NULL_KEY = "null_key"
 COPY = "copy"
@@ -36,26 +36,30 @@ def unsound_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("key_value").isNull() | (F.col("row_count") > 1))
 
 
-def orphans(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
-    """The children whose link is null or matches no parent."""
-    return join_summary(children, parents.select(link).distinct(), link, "left_anti").select(children.columns)
+def _value_census(rows: DataFrame, columns: list[str], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``value`` that the rows have in a ``column``, its ``row_count``, and whether it is ``listed``.
 
+    That is, whether the parent given for the column has it too. Null is never listed.
+    """
 
-def _value_census(rows: DataFrame, key: str, parents: Mapping[Table, DataFrame]) -> DataFrame:
-    """Per constrained ``column`` and ``value``: the ``row_count`` that has it, and whether a parent ``listed`` it."""
+    def cells(frame: DataFrame, names: list[str], of_parent: bool) -> DataFrame:
+        return frame.unpivot([], names, "column", "value").withColumn("of_parent", F.lit(of_parent))
 
-    def cells(frame: DataFrame, columns: list[str], listed: bool) -> DataFrame:
-        return frame.unpivot([], columns, "column", "value").withColumn("listed", F.lit(listed))
-
-    used = cells(rows, [key, *(parent.key for parent in parents)], listed=False)
-    known = [cells(parent_rows, [parent.key], listed=True) for parent, parent_rows in parents.items()]
+    keys = [cells(parent, [link], of_parent=True).dropna() for link, parent in parents.items()]
     return (
-        union_all([used, *known])
+        union_all([cells(rows, columns, of_parent=False), *keys])
         .groupBy("column", "value")
-        .agg(F.count_if(~F.col("listed")).alias("row_count"), F.bool_or("listed").alias("listed"))
+        .agg(F.count_if(~F.col("of_parent")).alias("row_count"), F.bool_or("of_parent").alias("listed"))
+        .where(F.col("row_count") > 0)
     )
 
 
+def orphans(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
+    """The children whose link is null or matches no parent."""
+    missing = lookup_table(_value_census(children, [link], {link: parents}).where(~F.col("listed")).select("value"))
+    return children.join(missing, F.col(link).eqNullSafe(F.col("value")), "left_semi")
+
+
 def _fault_size(column: str) -> str:
     """The name under which a row learns how many rows share its faulty value of a column; null if that is sound."""
     return f"_rows_with_{column}"
@@ -96,20 +100,21 @@ class KeyCheck:
     @classmethod
     def run(cls, rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -> KeyCheck:
         """Check the primary key, and the link to each of the given parents. Any parent row satisfies a link."""
-        size, is_key = F.col("row_count"), F.col("column") == table.key
-        is_fault = (size > 0) & (F.col("value").isNull() | F.when(is_key, size > 1).otherwise(~F.col("listed")))
+        links = {parent.key: parent_rows for parent, parent_rows in parents.items()}
+        columns = [table.key, *links]
+        is_key = F.col("column") == table.key
+        is_fault = F.when(is_key, F.col("value").isNull() | (F.col("row_count") > 1)).otherwise(~F.col("listed"))
 
         def rows_where(condition: Column) -> Column:
-            return or_zero(F.sum(F.when(condition, size)))
+            return or_zero(F.sum(F.when(condition, F.col("row_count"))))
 
-        columns = [table.key, *(parent.key for parent in parents)]
         totals = Observation()
-        census = _value_census(rows, table.key, parents).observe(
+        census = _value_census(rows, columns, links).observe(
             totals,
             rows_where(is_key).alias("all_rows"),
             *[rows_where(is_fault & (F.col("column") == column)).alias(column) for column in columns],
         )
-        faults = materialize(census.where(is_fault).drop("listed"))
+        faults = lookup_table(census.where(is_fault).drop("listed"))
         counts = totals.get
         failed = {column: counts[column] for column in columns if counts[column]}
         return cls(table, rows.select(table.columns), counts["all_rows"], faults, failed)

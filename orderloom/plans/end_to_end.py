@@ -47,8 +47,11 @@ def export_to_report(export: CsvExport, warehouse_folder: str, output_folder: st
     def stage(name: str, inputs: str, work: Callable[[], object]) -> str:
         return _run_stage(spark, f"{output_folder}/progress/{name}", inputs, work)
 
+    def load() -> None:
+        load_with_quarantine(warehouse, cleaned.read_typed(keep_empty_text=True))
+
     cleaning_run = stage("clean", export.fingerprint(), lambda: clean_export(export, output_folder))
-    stage("load", f"{cleaning_run} {warehouse_folder}", lambda: load_with_quarantine(warehouse, cleaned.read_typed()))
+    stage("load", f"{cleaning_run} {warehouse_folder}", load)
     version = warehouse.current()
     shop = warehouse.open(version)
     stage("analyses", version.path, lambda: publish_analyses(shop, f"{output_folder}/analyses"))

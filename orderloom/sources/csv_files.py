@@ -24,13 +24,10 @@ ROWS_PER_FILE = 2_000_000
 # With enforceSchema off, a file whose header differs from the schema fails instead of being read by position.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 
-_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Spark tells "" from an empty cell only if some other text stands for null. This is a Unicode noncharacter.
+_NEVER_A_VALUE = "\uffff"
 
 
 def as_text(rows: DataFrame) -> DataFrame:
@@ -67,13 +64,16 @@ def read_raw_csv(spark: SparkSession, path: str, table: Table, multiline: bool =
     return spark.read.options(**READ_OPTIONS).csv(path, table.text_schema, multiLine=multiline)
 
 
-def read_typed_csv(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
+def read_typed_csv(
+    spark: SparkSession, path: str, table: Table, multiline: bool = True, keep_empty_text: bool = False
+) -> DataFrame:
     """Read a table into its declared types, matching columns by header name.
 
     The files may order their columns freely, but must agree with each other. Absent columns are null, and an
-    empty file is an empty table.
+    empty file is an empty table. Empty text, which is written as two quotes, becomes null unless it is kept.
     """
-    cells = spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline)
+    null_text = _NEVER_A_VALUE if keep_empty_text else ""
+    cells = spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline, nullValue=null_text)
     if cells.columns and table.key not in cells.columns:
         raise ValueError(f"The header at {path} lacks the key column {table.key}: {cells.columns}")
 
@@ -104,9 +104,9 @@ class CsvExport:
         """The tables as text, for cleaning."""
         return Shop(lambda table: read_raw_csv(self.spark, self.path(table), table, self.multiline))
 
-    def read_typed(self) -> Shop:
+    def read_typed(self, keep_empty_text: bool = False) -> Shop:
         """Tables that are already clean, in their declared types."""
-        return Shop(lambda table: read_typed_csv(self.spark, self.path(table), table, self.multiline))
+        return Shop(lambda table: read_typed_csv(self.spark, self.path(table), table, self.multiline, keep_empty_text))
 
     def write(self, shop: Shop, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace each table's folder."""

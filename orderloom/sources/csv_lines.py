@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import empty_to_null
 from orderloom.model import Table
 from orderloom.sources.csv_files import from_text
+from orderloom.sources.scratch import lookup_table
 
 # An RFC 4180 field. Possessive quantifiers keep long lines from exhausting the stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
@@ -41,14 +42,14 @@ def parse_csv_lines(lines: DataFrame, table: Table) -> DataFrame:
     """Turn ``file_id, line_no, line_text`` rows, with each file's header at line 1, into typed rows of a table.
 
     Empty lines are skipped. A line is ``malformed``, and all its values null, if its quoting is broken, if it
-    has another number of fields than its header, or if its file has no readable header. Lines meet their
-    header in a plain join, so adaptive execution spreads a very long file over many tasks.
+    has another number of fields than its header, or if its file has no readable header. Each line looks its
+    header up by itself, so a very long file is never gathered in one task.
     """
     lines = lines.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
     is_header = F.col("line_no") == 1
     records = (
         lines.where(~is_header & (F.col("line_text") != ""))
-        .join(_layouts(lines.where(is_header), table), "file_id", "left")
+        .join(lookup_table(_layouts(lines.where(is_header), table)), "file_id", "left")
         .withColumn("fields", _fields(F.col("line_text")))
         .withColumn("malformed", F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True)))
     )

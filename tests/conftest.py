@@ -12,7 +12,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "orderloom-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.buffer.pageSize": "1m",

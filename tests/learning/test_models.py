@@ -7,10 +7,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.learning import jobs, queries
+from orderloom.learning.categories import predict_categories
+from orderloom.learning.demand import category_demand_forecast
 from orderloom.model import UNKNOWN_CUSTOMER
-from orderloom.models import jobs, queries
-from orderloom.models.categories import predict_categories
-from orderloom.models.demand import category_demand_forecast
 from orderloom.sources import snapshot
 from tests.builders import line, listed, order, product, sales
 

@@ -1,26 +1,7 @@
 import pytest
-from pyspark.sql import functions as F
 
-from orderloom.model import TABLES
 from orderloom.sources.warehouse import Warehouse
-from tests.builders import bag, customer, line, order, product
-
-SOUND_ROWS = {
-    "customers": [customer("C1")],
-    "products": [product("P1"), product("P2")],
-    "orders": [order("O1"), order("O2", time="2025-03-11")],
-    "order_items": [line("O1", item_id="I1"), line("O1", "P2", item_id="I2"), line("O2", item_id="I3")],
-}
-
-
-def contents(shop):
-    return [bag(shop[table]) for table in TABLES]
-
-
-def failing_at_the_lines(shop):
-    """The same tables, but a job dies when it reads the last of them."""
-    dying = F.when(F.col("item_id").isNotNull(), F.raise_error("the job was stopped")).cast("string")
-    return shop.replacing(order_items=shop.order_items.withColumn("item_id", dying))
+from tests.plans.support import SOUND_ROWS
 
 
 @pytest.fixture

@@ -12,7 +12,7 @@ from orderloom.plans.cleaning import clean_export
 from orderloom.plans.publishing import publish_analyses
 from orderloom.sources.csv_files import CsvExport
 from tests.builders import bag, customer, line, listed, order, product
-from tests.plans.conftest import SOUND_ROWS
+from tests.plans.support import SOUND_ROWS
 
 MARCH = Period("monthly", date(2025, 3, 1), date(2025, 3, 31))
 

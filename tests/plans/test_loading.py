@@ -4,7 +4,7 @@ from orderloom.model import ORDER_ITEMS, ORDERS, TABLES
 from orderloom.plans.loading import load_warehouse, load_with_quarantine, refresh_warehouse
 from orderloom.sources.csv_files import CsvExport
 from tests.builders import bag, customer, line, listed, order, product
-from tests.plans.conftest import SOUND_ROWS, contents, failing_at_the_lines
+from tests.plans.support import SOUND_ROWS, contents, failing_at_the_lines
 
 
 def test_a_load_replaces_every_table_even_with_an_empty_one(spark, shop, warehouse, folder):

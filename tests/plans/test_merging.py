@@ -9,7 +9,7 @@ from orderloom.plans.product_history import ProductHistory
 from orderloom.plans.views import PairCountView, RunningRevenueView
 from orderloom.sources.versions import VersionedTable
 from tests.builders import bag, line, listed, order, product
-from tests.plans.conftest import SOUND_ROWS, contents, failing_at_the_lines
+from tests.plans.support import SOUND_ROWS, contents, failing_at_the_lines
 
 
 def test_a_merge_can_be_stopped_restarted_and_repeated(shop, warehouse):

@@ -60,6 +60,13 @@ def test_typed_columns_are_matched_by_name(spark, tmp_path):
     assert listed(read_typed_csv(spark, str(tmp_path), PRODUCTS)) == expected
 
 
+@pytest.mark.parametrize("keep_empty_text, name", [(True, ""), (False, None)])
+def test_empty_text_stays_apart_from_null_only_on_request(spark, shop, folder, keep_empty_text, name):
+    write_csv(shop(products=[product("P1", category=None, name="")]).products, folder)
+    products = read_typed_csv(spark, folder, PRODUCTS, keep_empty_text=keep_empty_text)
+    assert listed(products, "product_name", "category") == [(name, None)]
+
+
 def test_an_empty_file_is_an_empty_typed_table(spark, tmp_path):
     (tmp_path / "a.csv").touch()
     orders = read_typed_csv(spark, str(tmp_path), ORDERS)
