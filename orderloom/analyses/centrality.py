@@ -4,12 +4,15 @@ The links of ordinary baskets are partitioned once and stay in place, so an iter
 basket is never turned into links: it passes on the sum over its members, which is linear in its size.
 """
 
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import or_zero
 from orderloom.model import Shop
 from orderloom.operators.pairs import PairCounts, both_directions
-from orderloom.operators.rows import join_summary, spread, union_all
+from orderloom.operators.rows import join_summary, spread
 from orderloom.sources.scratch import lookup_table, materialize
 
 # A product's links are packed into shards of about this many, so a best-seller's lie in many partitions.
@@ -44,7 +47,10 @@ def _partners_with_wide_baskets(links: DataFrame, wide: DataFrame) -> DataFrame:
 
 
 def _linked_products(links: DataFrame, wide: DataFrame | None, links_per_shard: int) -> DataFrame:
-    """Each product with a partner: its ``partner_count``, the total ``weight`` of its links, and its ``shards``."""
+    """Each product with a partner: its ``partner_count``, its ordinary ``links`` and their ``shards``, its ``weight``.
+
+    The weight is the number of times that it shares a basket with any partner.
+    """
     parts = links.select("product_id", F.col("orders").alias("weight"), F.lit(1).alias("links"))
     if wide is None:
         parts = parts.withColumn("partner_count", F.lit(1))
@@ -52,55 +58,66 @@ def _linked_products(links: DataFrame, wide: DataFrame | None, links_per_shard:
         wide_weights = wide.select("product_id", (F.col("size") - 1).alias("weight"))
         for extra in (wide_weights, _partners_with_wide_baskets(links, wide)):
             parts = parts.unionByName(extra, allowMissingColumns=True)
-    return parts.groupBy("product_id").agg(
-        F.sum("partner_count").alias("partner_count"),
-        F.sum("weight").alias("weight"),
-        F.ceil(F.sum("links") / links_per_shard).alias("shards"),
-    )
+    totals = [F.sum(name).alias(name) for name in ("partner_count", "links", "weight")]
+    return parts.groupBy("product_id").agg(*totals).withColumn("shards", F.ceil(F.col("links") / links_per_shard))
+
 
+class _LinkShards:
+    """The links, cached as one row per product and shard. Use it in a ``with`` block, which frees the cache."""
 
-def _sharded(links: DataFrame, products: DataFrame) -> DataFrame:
-    """One row of ``links`` per product and shard, partitioned by both."""
-    shard = F.pmod(F.xxhash64("partner"), F.col("shards"))
-    numbered = links.join(products.select("product_id", "shards"), "product_id").withColumn("shard", shard)
-    return spread(numbered, *_SHARD).groupBy(_SHARD).agg(F.collect_list(F.struct("partner", "orders")).alias("links"))
+    def __init__(self, links: DataFrame, products: DataFrame, link_count: int):
+        self._link_count = link_count
+        shard = F.pmod(F.xxhash64("partner"), F.col("shards"))
+        numbered = links.join(products.select("product_id", "shards"), "product_id").withColumn("shard", shard)
+        targets = F.collect_list(F.struct("partner", "orders")).alias("targets")
+        self._shards = self._by_shard(numbered).groupBy(_SHARD).agg(targets)
 
+    def __enter__(self) -> Self:
+        # Spark relies on a cached table's partitioning only once the cache is filled.
+        self._shards.persist().count()
+        return self
 
-def _inflows(scores: DataFrame, shards: DataFrame, wide: DataFrame | None) -> DataFrame:
-    """Rows whose ``inflow`` adds up to the score that each product receives from its partners."""
-    shares = scores.select("product_id", "shards", (F.col("score") / F.col("weight")).alias("share"))
-    per_shard = shares.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-    inflows = [
-        shards.join(per_shard.hint("shuffle_hash"), _SHARD)
-        .select("share", F.inline("links"))
-        .select(F.col("partner").alias("product_id"), (F.col("orders") * F.col("share")).alias("inflow"))
-    ]
-    if wide is not None:
-        members = wide.join(shares, "product_id")
-        pooled = members.groupBy("order_id").agg(F.sum("share").alias("pooled"))
-        from_others = (F.col("pooled") - F.col("share")).alias("inflow")
-        inflows.append(join_summary(members, pooled, "order_id").select("product_id", from_others))
-    return union_all(inflows)
+    def __exit__(self, *_) -> None:
+        self._shards.unpersist()
+
+    def inflows(self, shares: DataFrame) -> DataFrame:
+        """One ``inflow`` per link: its source's ``share``, once for each order that the two have in common."""
+        per_shard = shares.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+        return (
+            self._shards.join(self._by_shard(per_shard).hint("shuffle_hash"), _SHARD)
+            .select("share", F.inline("targets"))
+            .select(F.col("partner").alias("product_id"), (F.col("orders") * F.col("share")).alias("inflow"))
+        )
+
+    def _by_shard(self, rows: DataFrame) -> DataFrame:
+        return spread(rows, *_SHARD, output_rows=self._link_count)
+
+
+def _wide_inflows(wide: DataFrame, shares: DataFrame) -> DataFrame:
+    """One ``inflow`` per member of a wide basket: the shares of all the others."""
+    members = wide.join(shares, "product_id")
+    pooled = members.groupBy("order_id").agg(F.sum("share").alias("pooled"))
+    from_others = (F.col("pooled") - F.col("share")).alias("inflow")
+    return join_summary(members, pooled, "order_id").select("product_id", from_others)
 
 
 def _page_rank(counts: PairCounts, iterations: int, damping: float, links_per_shard: int) -> DataFrame:
     links = both_directions(materialize(counts.counted), "product_id", "partner")
     wide = None if counts.wide is None else materialize(counts.wide_with_sizes().where(F.col("size") > 1))
     products = materialize(_linked_products(links, wide, links_per_shard))
-    product_count = max(products.count(), 1)
+    product_count, link_count = products.agg(F.greatest(F.count("*"), F.lit(1)), or_zero(F.sum("links"))).first()
 
     carried = [F.max(name).alias(name) for name in ("partner_count", "weight", "shards")]
     new_score = ((1 - damping) / product_count + damping * F.sum("inflow")).alias("score")
     scores = products.withColumn("score", F.lit(1 / product_count))
-    shards = _sharded(links, products).persist()
-    try:
-        # Spark relies on a cached table's partitioning only once the cache is filled.
-        shards.count()
+    with _LinkShards(links, products, link_count) as shards:
         for _ in range(iterations):
-            received = _inflows(scores, shards, wide).unionByName(products, allowMissingColumns=True)
+            shares = scores.select("product_id", "shards", (F.col("score") / F.col("weight")).alias("share"))
+            inflows = shards.inflows(shares)
+            if wide is not None:
+                inflows = inflows.union(_wide_inflows(wide, shares))
+            received = inflows.unionByName(products, allowMissingColumns=True)
             scores = materialize(received.groupBy("product_id").agg(*carried, new_score))
-    finally:
-        shards.unpersist()
     return scores.select("product_id", "partner_count", "score")
 
 

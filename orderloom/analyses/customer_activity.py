@@ -49,14 +49,20 @@ def order_gaps(shop: Shop, risk_days: int = RISK_GAP_DAYS, exclude_unknown: bool
 
 def category_shift(shop: Shop, exclude_unknown: bool = False) -> DataFrame:
     """The categories of each customer's first and latest line, by order time and item id, and whether they differ."""
-    orders = shop.orders.where(has_customer(exclude_unknown))
-    line = F.struct("order_date", "item_id", "category")
+    line = F.struct("item_id", "category")
+    outer_lines = (
+        shop.order_items.join(shop.products, "product_id")
+        .groupBy("order_id")
+        .agg(F.min(line).alias("first"), F.max(line).alias("last"))
+    )
     unchanged = F.col("first_category").eqNullSafe(F.col("recent_category"))
     return (
-        shop.order_items.join(shop.products, "product_id")
-        .join(orders, "order_id")
+        outer_lines.join(shop.orders.where(has_customer(exclude_unknown)), "order_id")
         .groupBy("customer_id")
-        .agg(F.min(line)["category"].alias("first_category"), F.max(line)["category"].alias("recent_category"))
+        .agg(
+            F.min(F.struct("order_date", "first"))["first"]["category"].alias("first_category"),
+            F.max(F.struct("order_date", "last"))["last"]["category"].alias("recent_category"),
+        )
         .withColumn("category_shift", F.when(unchanged, "No").otherwise("Yes"))
     )
 

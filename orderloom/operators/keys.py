@@ -121,13 +121,12 @@ class KeyCheck:
 
     def violations(self) -> Violations:
         """Count the offending rows. They are read again only if several constraints failed, and so may overlap."""
-        bad_keys = self.failed.get(self.table.key, 0)
         either = sum(self.failed.values())
-        bad_links = either - bad_keys
+        bad_links = either - self._bad_key_rows
         if len(self.failed) > 1:
             counters = F.count_if(_breaks(*self._failed_links)), F.count_if(_breaks(*self.failed))
             bad_links, either = self._flagged(self.rows, *self.failed).agg(*counters).first()
-        return Violations(self.row_count, bad_keys, bad_links, either)
+        return Violations(self.row_count, self._bad_key_rows, bad_links, either)
 
     def screen(self) -> Screening:
         """Decide each row's outcome.
@@ -144,9 +143,14 @@ class KeyCheck:
                 "occurrences": F.col("occurrences") - 1,
             }
         )
-        rejected = distinct.where(~is_loaded).unionByName(repeat_rows(surplus, "occurrences"))
+        copies = repeat_rows(surplus, "occurrences", output_rows=self._bad_key_rows)
+        rejected = distinct.where(~is_loaded).unionByName(copies)
         return Screening(distinct.where(is_loaded).select(columns), rejected.select(*columns, "outcome"))
 
+    @property
+    def _bad_key_rows(self) -> int:
+        return self.failed.get(self.table.key, 0)
+
     @property
     def _failed_links(self) -> list[str]:
         return [column for column in self.failed if column != self.table.key]

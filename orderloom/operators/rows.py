@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MIN_ROWS_PER_TASK = 50_000
 _REPEATS_PER_ROW = 10_000
 
 
@@ -16,12 +17,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all shuffle partitions before a step that multiplies them.
+def spread(rows: DataFrame, *keys: str, output_rows: int | None = None) -> DataFrame:
+    """Deal rows out to the shuffle partitions before a step that multiplies them.
 
-    Adaptive execution sizes tasks by their input, and would leave few small rows with much work in one task.
+    Adaptive execution sizes tasks by their input, and would leave few small rows with much work in one task. If
+    the step's ``output_rows`` are known, only as many partitions are used as they are worth.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if output_rows is not None:
+        partitions = min(partitions, output_rows // _MIN_ROWS_PER_TASK + 1)
+    return rows.repartition(partitions, *keys)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
@@ -34,7 +39,9 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Colu
     return rows.join(summary.hint("rebalance"), on, how)
 
 
-def repeat_rows(rows: DataFrame, times: str, piece_size: int = _REPEATS_PER_ROW) -> DataFrame:
+def repeat_rows(
+    rows: DataFrame, times: str, piece_size: int = _REPEATS_PER_ROW, output_rows: int | None = None
+) -> DataFrame:
     """Undo a ``groupBy().count()``: repeat each row as often as its column ``times`` says, which then numbers them.
 
     Large counts are cut into pieces that are dealt out to tasks before they are expanded.
@@ -43,4 +50,4 @@ def repeat_rows(rows: DataFrame, times: str, piece_size: int = _REPEATS_PER_ROW)
     piece_starts = F.sequence(highest, F.lit(1), F.lit(-piece_size))
     piece_numbers = F.sequence(highest, F.greatest(highest - piece_size + 1, F.lit(1)))
     pieces = rows.where(highest > 0).withColumn(times, F.explode(piece_starts))
-    return spread(pieces, *pieces.columns).withColumn(times, F.explode(piece_numbers))
+    return spread(pieces, *pieces.columns, output_rows=output_rows).withColumn(times, F.explode(piece_numbers))
