@@ -15,7 +15,7 @@ from orderloom.functions.rules import has_named_customer, is_purchase
 from orderloom.model import Shop
 from orderloom.operators.pairs import ordered_pair, tiled_pairs
 from orderloom.operators.rows import join_summary
-from orderloom.sources.scratch import checkpoint, lookup_table, materialize
+from orderloom.sources.scratch import lookup_table, materialize
 
 
 def _purchases(shop: Shop) -> DataFrame:
@@ -47,41 +47,55 @@ def _prefixes(purchases: DataFrame, threshold: Fraction, min_buyers: int) -> Dat
     )
 
 
-def similar_products(shop: Shop, min_similarity: float = 0.3, min_buyers: int = 5) -> DataFrame:
-    """All pairs of products with enough named buyers whose sets of buyers reach a Jaccard similarity."""
-    threshold = Fraction(str(min_similarity))
-    purchases = materialize(_purchases(shop))
-    in_prefix = (
-        purchases.join(lookup_table(_prefixes(purchases, threshold, min_buyers)), "product_id")
-        .where(F.col("breadth") <= F.col("prefix_end"))
-        .select("customer_id", F.struct("prefix_end", "product_id", "buyers", "left_out").alias("product"))
-    )
+def _would_qualify(shared: Column, threshold: Fraction) -> Column:
+    """Whether the products ``low`` and ``high`` would be similar if they shared so many buyers."""
+    either = F.col("low.buyers") + F.col("high.buyers") - shared
+    return shared * threshold.denominator >= either * threshold.numerator
 
-    def would_qualify(shared: Column) -> Column:
-        either = F.col("low.buyers") + F.col("high.buyers") - shared
-        return shared * threshold.denominator >= either * threshold.numerator
 
-    # Of each pair, "low" is the product whose prefix ends first. Any shared buyer not yet seen is one it left out.
-    candidates = checkpoint(
-        tiled_pairs(checkpoint(in_prefix), "customer_id", "product")
-        .where(would_qualify(F.least("low.buyers", "high.buyers")))
+def _candidates(purchases: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that can still qualify, with the buyers ``shared`` within their prefixes.
+
+    ``low`` is the product whose prefix ends first, so any other shared buyer is one that it left out.
+    """
+    return (
+        tiled_pairs(purchases.where("in_prefix"), "customer_id", "product")
+        .where(_would_qualify(F.least("low.buyers", "high.buyers"), threshold))
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))
-        .where(would_qualify(F.col("shared") + F.col("low.left_out")))
+        .where(_would_qualify(F.col("shared") + F.col("low.left_out"), threshold))
     )
-    shared_later = (
+
+
+def _shared_beyond_prefix(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
+    """One row per candidate and buyer whom ``low`` left out and who also bought ``high``."""
+    buyers = purchases.select("product.product_id", "customer_id", "in_prefix")
+    return (
         candidates.withColumn("product_id", F.col("low.product_id"))
-        .join(purchases, "product_id")
-        .where(F.col("breadth") > F.col("low.prefix_end"))
+        .join(buyers.where(~F.col("in_prefix")), "product_id")
         .withColumn("product_id", F.col("high.product_id"))
-        .join(purchases, ["product_id", "customer_id"], "left_semi")
+        .join(buyers, ["product_id", "customer_id"], "left_semi")
         .select("low", "high", F.lit(1).alias("shared"))
     )
+
+
+def similar_products(shop: Shop, min_similarity: float = 0.3, min_buyers: int = 5) -> DataFrame:
+    """All pairs of products with enough named buyers whose sets of buyers reach a Jaccard similarity."""
+    threshold = Fraction(str(min_similarity))
+    bought = materialize(_purchases(shop))
+    purchases = materialize(
+        bought.join(lookup_table(_prefixes(bought, threshold, min_buyers)), "product_id").select(
+            "customer_id",
+            F.struct("prefix_end", "product_id", "buyers", "left_out").alias("product"),
+            (F.col("breadth") <= F.col("prefix_end")).alias("in_prefix"),
+        )
+    )
+    candidates = materialize(_candidates(purchases, threshold))
     similarity = F.col("shared") / (F.col("low.buyers") + F.col("high.buyers") - F.col("shared"))
     return (
-        candidates.unionByName(shared_later)
+        candidates.unionByName(_shared_beyond_prefix(candidates, purchases))
         .groupBy("low", "high")
         .agg(F.sum("shared").alias("shared"))
-        .where(would_qualify(F.col("shared")))
+        .where(_would_qualify(F.col("shared"), threshold))
         .select(*ordered_pair("low.product_id", "high.product_id"), similarity.alias("similarity"))
     )

@@ -32,11 +32,17 @@ DEFAULT_SETTINGS = {
 }
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in a local mode, where all tasks see the same disk."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")
+
+
 def build_session(name: str = "orderloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master, memory and checkpoint folder come from ``spark-submit`` or ``settings``."""
     spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    chosen = spark.conf.getAll
-    for key, value in DEFAULT_SETTINGS.items():
-        if key not in chosen:
-            spark.conf.set(key, value)
+    defaults = dict(DEFAULT_SETTINGS)
+    if runs_on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key in defaults.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, defaults[key])
     return spark

@@ -5,13 +5,13 @@ import tempfile
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.session import runs_on_one_machine
 from orderloom.sources import folders
 from orderloom.sources.tables import store
 
 BROADCAST_BYTES = 32 * 2**20
 
 _ROW_OVERHEAD_BYTES = 64
-_SINGLE_MACHINE_MASTERS = ("local", "local-cluster")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -19,7 +19,7 @@ def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] not in _SINGLE_MACHINE_MASTERS:
+        if not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         folder = tempfile.mkdtemp(prefix="orderloom-")
     if context.getCheckpointDir() is None:
