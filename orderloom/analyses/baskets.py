@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.model import Shop
 from orderloom.operators.components import label_components
+from orderloom.operators.keys import without_orphans
 from orderloom.operators.ordering import top_per_group
 from orderloom.operators.pairs import PAIR, PairCounts, both_directions
 from orderloom.operators.rows import join_summary, union_all
@@ -29,7 +30,7 @@ def with_both_ends(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
 
 def bought_together(shop: Shop, n: int = 50) -> DataFrame:
     """The pairs of listed products that share the most orders, by name. The first has the smaller id."""
-    top = PairCounts.of_lines(shop.order_items.join(shop.products, "product_id", "left_semi")).top(n)
+    top = PairCounts.of_lines(without_orphans(shop.order_items, shop.products, "product_id")).top(n)
     names = shop.products.select("product_id", "product_name")
     for end, name in zip(PAIR, ("product_a", "product_b")):
         top = names.toDF(end, name).join(top, end).orderBy(F.desc("orders"), *PAIR).limit(n)

@@ -54,10 +54,19 @@ def _value_census(rows: DataFrame, columns: list[str], parents: Mapping[str, Dat
     )
 
 
+def _join_missing_links(children: DataFrame, parents: DataFrame, link: str, how: str) -> DataFrame:
+    missing = lookup_table(_value_census(children, [link], {link: parents}).where(~F.col("listed")).select("value"))
+    return children.join(missing, F.col(link).eqNullSafe(F.col("value")), how)
+
+
 def orphans(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
     """The children whose link is null or matches no parent."""
-    missing = lookup_table(_value_census(children, [link], {link: parents}).where(~F.col("listed")).select("value"))
-    return children.join(missing, F.col(link).eqNullSafe(F.col("value")), "left_semi")
+    return _join_missing_links(children, parents, link, "left_semi")
+
+
+def without_orphans(children: DataFrame, parents: DataFrame, link: str) -> DataFrame:
+    """The children that have a parent. Unlike a semi join, this leaves them in place however many parents there are."""
+    return _join_missing_links(children, parents, link, "left_anti")
 
 
 def _fault_size(column: str) -> str:

@@ -2,24 +2,29 @@
 
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame
 
 from orderloom.analyses import totals
 from orderloom.analyses.catalogue import ANALYSES, PARTITION_COLUMNS, STANDARD_ANALYSES
 from orderloom.model import Shop
-from orderloom.operators.concurrency import map_concurrently
+from orderloom.operators.concurrency import map_concurrently, run_concurrently
 from orderloom.sources.tables import literal_table, store, store_partitioned
 
 logger = logging.getLogger(__name__)
 
 
 @contextmanager
-def _cached(*tables: DataFrame) -> Iterator[None]:
-    for table in tables:
-        table.persist()
+def _shared_totals(shop: Shop) -> Iterator[None]:
+    """Cache the revenue per order and per product, from which nine of the standard analyses start.
+
+    Spark substitutes a cache wherever an analysis builds the same plan. Filling both first keeps the analyses
+    from racing to compute them.
+    """
+    tables = [totals.orders_with_lines(shop).persist(), totals.sold_products(shop).persist()]
     try:
+        run_concurrently(shop.orders.sparkSession, *[table.count for table in tables])
         yield
     finally:
         for table in tables:
@@ -27,11 +32,7 @@ def _cached(*tables: DataFrame) -> Iterator[None]:
 
 
 def publish_analyses(shop: Shop, output_folder: str, names: Sequence[str] = tuple(STANDARD_ANALYSES)) -> DataFrame:
-    """Replace one table per analysis, and return each one's ``position``, name and ``row_count``.
-
-    Nine of the standard analyses start from the revenue per order or per product. Both are cached for the length
-    of the job, and Spark substitutes the cache wherever an analysis builds the same plan.
-    """
+    """Replace one table per analysis, and return each one's ``position``, name and ``row_count``."""
     if unknown := [name for name in names if name not in ANALYSES]:
         raise ValueError(f"Unknown analyses {unknown}; choose from {', '.join(ANALYSES)}.")
     spark, names = shop.orders.sparkSession, list(dict.fromkeys(names))
@@ -43,8 +44,7 @@ def publish_analyses(shop: Shop, output_folder: str, names: Sequence[str] = tupl
         logger.info("Published %d rows at %s", row_count, path)
         return row_count
 
-    shared = [totals.orders_with_lines(shop), totals.sold_products(shop)] if len(names) > 1 else []
-    with _cached(*shared):
+    with _shared_totals(shop) if set(names) >= set(STANDARD_ANALYSES) else nullcontext():
         row_counts = map_concurrently(spark, publish, names)
     summary = [(position, *entry) for position, entry in enumerate(zip(names, row_counts), start=1)]
     return literal_table(spark, summary, "position int, analysis string, row_count bigint")

@@ -8,8 +8,11 @@ from pyspark.sql import SparkSession
 
 # These must be known before Spark starts.
 STARTUP_SETTINGS = {
+    # Remove a checkpoint once nothing uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Build expressions without recording each one's line of Python.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Compile generated code once, and reuse it across a job's many queries and a stream's batches.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, TimestampNTZType
 
@@ -49,9 +49,18 @@ def from_text(text: Column, data_type: DataType) -> Column:
     return text
 
 
+def _writer(rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
+    return as_text(rows).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
+
+
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace ``path`` with UTF-8 CSV files. Without rows, there is one file with only the header."""
-    as_text(rows).write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path, mode="overwrite")
+    _writer(rows, rows_per_file).csv(path, mode="overwrite")
+
+
+def append_csv(rows: DataFrame, path: str) -> None:
+    """Add files like those of :func:`write_csv` to a folder."""
+    _writer(rows, ROWS_PER_FILE).csv(path, mode="append")
 
 
 def write_id_list(ids: DataFrame, path: str) -> None:

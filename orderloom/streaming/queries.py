@@ -1,86 +1,56 @@
-"""The streaming jobs, ready to replay a snapshot folder.
-
-A table is cut into files at random, which arrive in several batches and so out of order. Files, checkpoints and
-results go to scratch space.
-"""
-
-import math
+"""The streaming jobs, ready to replay a snapshot folder. Files, checkpoints and results go to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model import ORDER_ITEMS, ORDERS, Table
+from orderloom.model import ORDER_ITEMS, ORDERS
 from orderloom.sources import snapshot
-from orderloom.sources.csv_files import write_csv
-from orderloom.sources.scratch import scratch_folder
 from orderloom.streaming import counters, ingestion, revenue, sessions
-from orderloom.streaming.runner import raw_stream, typed_stream
-
-_BATCHES = 3
-_ROWS_PER_FILE = 50_000
-_MAX_FILES_PER_BATCH = 2_000
-
-
-def _as_deliveries(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The rows with one partition per file, and the number of files in a batch."""
-    files_per_batch = max(1, math.ceil(rows.count() / (_BATCHES * _ROWS_PER_FILE)))
-    files_per_batch = min(files_per_batch, _MAX_FILES_PER_BATCH)
-    return rows.repartition(_BATCHES * files_per_batch), files_per_batch
-
-
-def _replay_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    inbox = f"{scratch_folder(spark, 'inbox')}/{table.name}"
-    rows, files_per_batch = _as_deliveries(snapshot.export(spark, folder)[table])
-    write_csv(rows, inbox)
-    return raw_stream(spark, inbox, table, files_per_batch)
-
-
-def _replay_warehouse(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    inbox = f"{scratch_folder(spark, 'inbox')}/{table.name}"
-    rows, files_per_batch = _as_deliveries(snapshot.warehouse(spark, folder)[table])
-    rows.write.parquet(inbox)
-    return typed_stream(spark, inbox, table, files_per_batch)
+from orderloom.streaming.replay import Replay
 
 
 def stream_clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The export's orders, cleaned and appended as their files arrive."""
-    return ingestion.cleaned_orders(_replay_export(spark, folder, ORDERS), scratch_folder(spark, "stream")).catch_up()
+    replay = Replay(spark, folder)
+    return replay.run(ingestion.cleaned_orders(replay.raw(ORDERS), replay.output_folder))
 
 
 def stream_distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The export's cleaned lines without redelivered copies."""
-    lines = _replay_export(spark, folder, ORDER_ITEMS)
-    return ingestion.distinct_lines(lines, scratch_folder(spark, "stream")).catch_up()
+    replay = Replay(spark, folder)
+    return replay.run(ingestion.distinct_lines(replay.raw(ORDER_ITEMS), replay.output_folder))
 
 
 def stream_item_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of returns, zero quantities and excess discounts per product."""
-    lines = _replay_export(spark, folder, ORDER_ITEMS)
-    return counters.item_anomaly_counters(lines, scratch_folder(spark, "stream")).catch_up()
+    replay = Replay(spark, folder)
+    return replay.run(counters.item_anomaly_counters(replay.raw(ORDER_ITEMS), replay.output_folder))
 
 
 def stream_daily_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Net revenue per region and day from two streams, raw orders and raw lines."""
-    orders, lines = (_replay_export(spark, folder, table) for table in (ORDERS, ORDER_ITEMS))
-    return revenue.daily_region_revenue(orders, lines, scratch_folder(spark, "stream")).catch_up()
+    replay = Replay(spark, folder)
+    return replay.run(revenue.daily_region_revenue(replay.raw(ORDERS), replay.raw(ORDER_ITEMS), replay.output_folder))
 
 
 def stream_category_returns(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's revenue and return rate, kept current as lines arrive."""
-    lines, products = _replay_warehouse(spark, folder, ORDER_ITEMS), snapshot.warehouse(spark, folder).products
-    return revenue.category_returns(lines, products, scratch_folder(spark, "stream")).catch_up()
+    replay, products = Replay(spark, folder), snapshot.warehouse(spark, folder).products
+    return replay.run(revenue.category_returns(replay.typed(ORDER_ITEMS), products, replay.output_folder))
 
 
 def stream_sliding_week_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Orders per region in seven-day windows that slide daily."""
-    orders = _replay_warehouse(spark, folder, ORDERS)
-    return counters.sliding_order_counts(orders, scratch_folder(spark, "stream")).catch_up()
+    replay = Replay(spark, folder)
+    return replay.run(counters.sliding_order_counts(replay.typed(ORDERS), replay.output_folder))
 
 
 def stream_customer_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's mean gap and risk flag, from orders that arrive out of order."""
-    return counters.customer_risk(_replay_warehouse(spark, folder, ORDERS), scratch_folder(spark, "stream")).catch_up()
+    replay = Replay(spark, folder)
+    return replay.run(counters.customer_risk(replay.typed(ORDERS), replay.output_folder))
 
 
 def stream_order_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Named customers' shopping sessions, which late orders can extend and join."""
-    return sessions.order_sessions(_replay_warehouse(spark, folder, ORDERS), scratch_folder(spark, "stream")).catch_up()
+    replay = Replay(spark, folder)
+    return replay.run(sessions.order_sessions(replay.typed(ORDERS), replay.output_folder))
