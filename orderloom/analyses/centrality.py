@@ -1,6 +1,6 @@
 """PageRank in the network in which products are linked by the baskets they share.
 
-The links of ordinary baskets are partitioned once and stay in place, so an iteration moves only scores. A wide
+The links of ordinary baskets are partitioned once and stay in place, so an iteration moves only scores. A giant
 basket is never turned into links: it passes on the sum over its members, which is linear in its size.
 """
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
 from orderloom.model import Shop
+from orderloom.operators.giants import GiantBaskets
 from orderloom.operators.pairs import PairCounts, both_directions
-from orderloom.operators.rows import join_summary, spread
+from orderloom.operators.rows import spread
 from orderloom.sources.scratch import lookup_table, materialize
 
 # A product's links are packed into shards of about this many, so a best-seller's lie in many partitions.
@@ -21,47 +22,32 @@ _LINKS_PER_SHARD = 5_000
 _SHARD = ["product_id", "shard"]
 
 
-def _partners_with_wide_baskets(links: DataFrame, wide: DataFrame) -> DataFrame:
-    """Rows whose ``partner_count`` adds up to each product's number of distinct partners.
+def _linked_products(links: DataFrame, giants: GiantBaskets | None, links_per_shard: int) -> DataFrame:
+    """The products with a partner: their ``partner_count``, ``links``, ``shards``, ``mask`` of giants and ``weight``.
 
-    The members of a product's largest wide basket, its home, are counted by that basket's size. Only partners
-    outside it are listed.
+    The weight is the number of times that a product shares a basket with any partner.
     """
-    largest = F.max(F.struct("size", F.col("order_id").alias("home")))
-    homes = materialize(wide.groupBy("product_id").agg(largest.alias("largest")).select("product_id", "largest.*"))
-    members = wide.select("order_id", F.col("product_id").alias("partner"))
-
-    def not_at_home(partners: DataFrame) -> DataFrame:
-        return partners.join(members.withColumnRenamed("order_id", "home"), ["home", "partner"], "left_anti")
-
-    visits = wide.drop("size").join(homes, "product_id").where(F.col("order_id") != F.col("home"))
-    met_on_visit = not_at_home(visits.select("home", "order_id").distinct().join(members, "order_id"))
-    in_other_wide_baskets = visits.join(met_on_visit, ["home", "order_id"]).select("product_id", "partner")
-    in_ordinary_baskets = not_at_home(links.join(homes, "product_id", "left")).select("product_id", "partner")
+    is_new_partner = F.lit(True)
+    if giants:
+        links, is_new_partner = giants.with_shared(links, "product_id", "partner"), F.col("shared_giants") == 0
+    parts = links.select(
+        "product_id",
+        is_new_partner.cast("long").alias("partner_count"),
+        F.lit(1).alias("links"),
+        F.lit(0).alias("mask"),
+        F.col("orders").alias("weight"),
+    )
+    if giants:
+        weight = sum(member * (size - 1) for member, size in zip(giants.memberships(), giants.sizes.values()))
+        parts = parts.union(giants.with_fellows().select("product_id", "fellows", F.lit(0), "mask", weight))
     return (
-        in_other_wide_baskets.union(in_ordinary_baskets)
-        .distinct()
-        .select("product_id", F.lit(1).alias("partner_count"))
-        .union(homes.select("product_id", F.col("size") - 1))
+        parts.groupBy("product_id")
+        .agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
+        .where(F.col("weight") > 0)
+        .withColumn("shards", F.floor(F.col("links") / links_per_shard) + 1)
     )
 
 
-def _linked_products(links: DataFrame, wide: DataFrame | None, links_per_shard: int) -> DataFrame:
-    """Each product with a partner: its ``partner_count``, its ordinary ``links`` and their ``shards``, its ``weight``.
-
-    The weight is the number of times that it shares a basket with any partner.
-    """
-    parts = links.select("product_id", F.col("orders").alias("weight"), F.lit(1).alias("links"))
-    if wide is None:
-        parts = parts.withColumn("partner_count", F.lit(1))
-    else:
-        wide_weights = wide.select("product_id", (F.col("size") - 1).alias("weight"))
-        for extra in (wide_weights, _partners_with_wide_baskets(links, wide)):
-            parts = parts.unionByName(extra, allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in ("partner_count", "links", "weight")]
-    return parts.groupBy("product_id").agg(*totals).withColumn("shards", F.ceil(F.col("links") / links_per_shard))
-
-
 class _LinkShards:
     """The links, cached as one row per product and shard. Use it in a ``with`` block, which frees the cache."""
 
@@ -93,29 +79,28 @@ class _LinkShards:
         return spread(rows, *_SHARD, output_rows=self._link_count)
 
 
-def _wide_inflows(wide: DataFrame, shares: DataFrame) -> DataFrame:
-    """One ``inflow`` per member of a wide basket: the shares of all the others."""
-    members = wide.join(shares, "product_id")
-    pooled = members.groupBy("order_id").agg(F.sum("share").alias("pooled"))
-    from_others = (F.col("pooled") - F.col("share")).alias("inflow")
-    return join_summary(members, pooled, "order_id").select("product_id", from_others)
+def _inflows_from_giants(giants: GiantBaskets, shares: DataFrame) -> DataFrame:
+    """Each product's ``inflow`` from its giants: the shares of all their other members."""
+    memberships, share = giants.memberships(), F.col("share")
+    pools = shares.agg(*[or_zero(F.sum(member * share)) for member in memberships]).first()
+    inflow = sum(member * (pool - share) for member, pool in zip(memberships, pools))
+    return shares.select("product_id", inflow.alias("inflow"))
 
 
 def _page_rank(counts: PairCounts, iterations: int, damping: float, links_per_shard: int) -> DataFrame:
     links = both_directions(materialize(counts.counted), "product_id", "partner")
-    wide = None if counts.wide is None else materialize(counts.wide_with_sizes().where(F.col("size") > 1))
-    products = materialize(_linked_products(links, wide, links_per_shard))
+    products = materialize(_linked_products(links, counts.giants, links_per_shard))
     product_count, link_count = products.agg(F.greatest(F.count("*"), F.lit(1)), or_zero(F.sum("links"))).first()
 
-    carried = [F.max(name).alias(name) for name in ("partner_count", "weight", "shards")]
+    carried = [F.max(name).alias(name) for name in ("partner_count", "weight", "shards", "mask")]
     new_score = ((1 - damping) / product_count + damping * F.sum("inflow")).alias("score")
     scores = products.withColumn("score", F.lit(1 / product_count))
     with _LinkShards(links, products, link_count) as shards:
         for _ in range(iterations):
-            shares = scores.select("product_id", "shards", (F.col("score") / F.col("weight")).alias("share"))
+            shares = scores.withColumn("share", F.col("score") / F.col("weight"))
             inflows = shards.inflows(shares)
-            if wide is not None:
-                inflows = inflows.union(_wide_inflows(wide, shares))
+            if counts.giants:
+                inflows = inflows.union(_inflows_from_giants(counts.giants, shares))
             received = inflows.unionByName(products, allowMissingColumns=True)
             scores = materialize(received.groupBy("product_id").agg(*carried, new_score))
     return scores.select("product_id", "partner_count", "score")

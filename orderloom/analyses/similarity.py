@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.money import or_zero
 from orderloom.functions.rules import has_named_customer, is_purchase
 from orderloom.model import Shop
-from orderloom.operators.pairs import ordered_pair, tiled_pairs
+from orderloom.operators.pairs import ordered_pair
 from orderloom.operators.rows import join_summary
+from orderloom.operators.tiles import pairs_within
 from orderloom.sources.scratch import lookup_table, materialize
 
 
@@ -59,7 +60,7 @@ def _candidates(purchases: DataFrame, threshold: Fraction) -> DataFrame:
     ``low`` is the product whose prefix ends first, so any other shared buyer is one that it left out.
     """
     return (
-        tiled_pairs(purchases.where("in_prefix"), "customer_id", "product")
+        pairs_within(purchases.where("in_prefix"), "customer_id", "product")
         .where(_would_qualify(F.least("low.buyers", "high.buyers"), threshold))
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from orderloom.analyses.sales import daily_region_totals, with_running_revenue
 from orderloom.model import ORDER_ITEMS, ORDERS, Shop
-from orderloom.operators.concurrency import map_concurrently
-from orderloom.operators.pairs import PAIR, PairCounts, ordered_pair
+from orderloom.operators.concurrency import map_concurrently, run_concurrently
+from orderloom.operators.giants import MAX_GIANTS, GiantBaskets
+from orderloom.operators.pairs import PAIR, PairCounts
 from orderloom.operators.rows import union_all
+from orderloom.operators.tiles import pairs_with
 from orderloom.operators.upserts import UPDATED, is_change
 from orderloom.sources import folders
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import lookup_table, materialize
 from orderloom.sources.tables import store
 from orderloom.sources.versions import Version, VersionedFolder
 from orderloom.sources.warehouse import Warehouse
@@ -39,7 +41,7 @@ def _touched_orders(warehouse: Warehouse, chain: list[Version]) -> DataFrame:
         union_all(warehouse.actions(table, version).where(is_change()) for version in chain[1:])
         for table in (ORDERS, ORDER_ITEMS)
     )
-    resent = materialize(lines.where(F.col("action") == UPDATED).select("item_id"))
+    resent = lookup_table(lines.where(F.col("action") == UPDATED).select("item_id"))
     replaced = warehouse.open(chain[0]).order_items.join(resent, "item_id", "left_semi")
     return union_all(rows.select("order_id") for rows in (orders, lines, replaced)).distinct()
 
@@ -72,7 +74,7 @@ class MaintainedView(VersionedFolder, ABC):
         chain = _merge_chain(warehouse, reflected.number, target) if reflected else None
         with self.new_version(target.number) as version:
             if chain:
-                touched = materialize(_touched_orders(warehouse, chain))
+                touched = lookup_table(_touched_orders(warehouse, chain))
                 before, after = (_only_orders(warehouse.open(end), touched) for end in (chain[0], target))
                 self._update(reflected, before, after, version)
             else:
@@ -121,8 +123,9 @@ class PairCountView(MaintainedView):
     def read(self, version: Version | None = None) -> PairCounts:
         """The counts for that version of the warehouse."""
         folder = (version or self.current()).path
-        wide = self.spark.read.parquet(f"{folder}/wide") if folders.exists(self.spark, f"{folder}/wide") else None
-        return PairCounts(self.spark.read.parquet(f"{folder}/counted"), wide)
+        has_giants = folders.exists(self.spark, f"{folder}/giants")
+        giants = GiantBaskets.of(self.spark.read.parquet(f"{folder}/giants")) if has_giants else None
+        return PairCounts(self.spark.read.parquet(f"{folder}/counted"), giants)
 
     def changes_since(self, old: Version) -> DataFrame:
         """The pairs whose count differs from that in an earlier version, with ``old_count`` and ``new_count``."""
@@ -133,31 +136,38 @@ class PairCountView(MaintainedView):
             return counts.fillna(0).where(F.col("old_count") != F.col("new_count"))
 
         changed = differing(earlier.counted, current.counted)
-        wide = [counts.wide for counts in (earlier, current) if counts.wide is not None]
-        if not wide:
+        giants = [counts.giants.members for counts in (earlier, current) if counts.giants]
+        if not giants:
             return changed
 
-        # In a wide basket, only pairs with a product that came or went can have changed.
-        members = materialize(union_all(wide).groupBy("order_id", "product_id").count())
-        moved = members.where(F.col("count") == 1).select("order_id", F.col("product_id").alias("moved"))
-        affected = members.join(moved, "order_id").where(F.col("product_id") != F.col("moved"))
-        affected_pairs = affected.select(ordered_pair("product_id", "moved"))
-        suspects = materialize(changed.select(PAIR).union(affected_pairs).distinct())
+        # In a giant, only pairs with a product that came or went can have changed.
+        members = materialize(union_all(giants).groupBy("order_id", "product_id").count())
+        affected = pairs_with(members.where(F.col("count") == 1), members, "order_id", "product_id")
+        suspects = materialize(changed.select(PAIR).union(affected).distinct())
         return differing(earlier.of_pairs(suspects), current.of_pairs(suspects))
 
     def _build(self, shop: Shop, version: Version) -> None:
-        self._write(PairCounts.of_lines(shop.order_items), version)
+        counts = PairCounts.of_lines(shop.order_items)
+        self._write(version, counts.counted, counts.giants)
 
     def _update(self, old: Version, before: Shop, after: Shop, version: Version) -> None:
         stored = self.read(old)
-        removed, added = map_concurrently(self.spark, PairCounts.of_lines, (before.order_items, after.order_items))
+        was_giant = F.col("order_id").isin(stored.giant_ids)
+        old_lines, new_lines = map_concurrently(
+            self.spark, lambda shop: materialize(shop.order_items.select("order_id", "product_id")), (before, after)
+        )
+        untouched = stored.giants and GiantBaskets.of(stored.giants.members.subtract(old_lines.where(was_giant)))
+        free_bits = MAX_GIANTS - (len(untouched.sizes) if untouched else 0)
+        removed, added = run_concurrently(
+            self.spark,
+            lambda: PairCounts.of_lines(old_lines.where(~was_giant), max_giants=0),
+            lambda: PairCounts.of_lines(new_lines, max_giants=free_bits),
+        )
         counted = _net(PAIR, [stored.counted, added.counted], removed.counted).where(F.col("orders") > 0)
-        untouched = stored.wide if removed.wide is None else stored.wide.subtract(removed.wide)
-        wide = [members for members in (untouched, added.wide) if members is not None]
-        self._write(PairCounts(counted, union_all(wide) if wide else None), version)
+        self._write(version, counted, untouched, added.giants)
 
     @staticmethod
-    def _write(counts: PairCounts, version: Version) -> None:
-        store(counts.counted, f"{version.path}/counted")
-        if counts.wide is not None:
-            store(counts.wide, f"{version.path}/wide")
+    def _write(version: Version, counted: DataFrame, *giants: GiantBaskets | None) -> None:
+        store(counted, f"{version.path}/counted")
+        if any(giants):
+            store(union_all(baskets.members for baskets in giants if baskets), f"{version.path}/giants")

@@ -1,7 +1,7 @@
 """A small snapshot with every oddity that the tables allow. Its people, addresses and damaged text are made up.
 
 The warehouse has sound primary keys and nothing else: broken links, empty ids, nulls, ties, extreme amounts, a
-customer and a product with a third of the rows, and orders wide enough for the pair counter's second path.
+customer and a product with a third of the rows, and orders so wide that their pairs are not listed.
 """
 
 import random

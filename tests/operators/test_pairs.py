@@ -1,4 +1,4 @@
-"""Pair counts against brute force, with the limit for wide baskets so low that both paths carry weight."""
+"""Pair counts against brute force, with the limit for wide baskets so low that every path carries weight."""
 
 import random
 from collections import Counter
@@ -7,14 +7,15 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.pairs import PairCounts, tiled_pairs
+from orderloom.operators.pairs import PairCounts
+from orderloom.operators.tiles import pairs_with, pairs_within
 from orderloom.sources.tables import literal_table
 from tests.builders import bag, listed
 
 _draw = random.Random(0)
 BASKETS = {
     f"O{n}": [f"P{int(_draw.triangular(0, 60, 0))}" for _ in range(size)]
-    for n, size in enumerate([1, 2, 3, 4, 5] * 12 + [7, 9, 15, 30, 80])
+    for n, size in enumerate([1, 2, 3, 4, 5] * 15 + [7, 9, 15, 30, 80])
 }
 TRUTH = Counter(pair for products in BASKETS.values() for pair in combinations(sorted(set(products)), 2))
 
@@ -36,9 +37,12 @@ def lines(spark):
     return literal_table(spark, rows, "order_id string, product_id string")
 
 
-@pytest.fixture(scope="module", params=[1_000, 5, 0], ids=["none wide", "some wide", "all wide"])
+LIMITS = {"none wide": (1_000, 63), "some giants": (5, 63), "giants and tiles": (3, 2), "nearly all giants": (1, 63)}
+
+
+@pytest.fixture(scope="module", params=LIMITS)
 def counts(request, lines):
-    return PairCounts.of_lines(lines, wide_basket=request.param)
+    return PairCounts.of_lines(lines, *LIMITS[request.param])
 
 
 @pytest.mark.parametrize("min_orders", [1, 3])
@@ -46,8 +50,9 @@ def test_at_least(counts, min_orders):
     assert as_counter(counts.at_least(min_orders)) == {pair: n for pair, n in TRUTH.items() if n >= min_orders}
 
 
-def test_top_breaks_ties_by_id(counts):
-    assert list(as_counter(counts.top(12)).items()) == best_first(TRUTH)[:12]
+@pytest.mark.parametrize("places", [12, 400])
+def test_top_breaks_ties_by_id(counts, places):
+    assert list(as_counter(counts.top(places)).items()) == best_first(TRUTH)[:places]
 
 
 def test_contenders_hold_each_products_best_partners(counts):
@@ -63,11 +68,21 @@ def test_of_pairs_gives_zero_to_strangers(spark, counts):
     assert dict(found) == {pair: TRUTH[pair] for pair in asked}
 
 
-def test_tiles_form_each_pair_once_per_group(lines):
-    assert bag(tiled_pairs(lines.distinct(), "order_id", "product_id", tile_size=4)) == TRUTH
+@pytest.mark.parametrize("tile_size", [1, 4], ids=["many tiles empty", "tiles filled"])
+def test_tiles_form_each_pair_once_per_group(lines, tile_size):
+    assert bag(pairs_within(lines.distinct(), "order_id", "product_id", tile_size)) == TRUTH
+
+
+def test_a_chosen_member_meets_every_tile_of_its_groups(lines):
+    members = lines.distinct()
+    found = pairs_with(members.where("product_id = 'P3'"), members, "order_id", "product_id", tile_size=4)
+    assert bag(found) == {pair: orders for pair, orders in TRUTH.items() if "P3" in pair}
 
 
-def test_an_order_with_five_billion_pairs_is_not_expanded(spark, lines):
-    giant = spark.range(100_000).select(F.lit("giant"), F.concat(F.lit("P"), "id"))
-    expected = [(pair, orders + 1) for pair, orders in best_first(TRUTH)[:5]]
-    assert list(as_counter(PairCounts.of_lines(lines.union(giant)).top(5)).items()) == expected
+def test_two_orders_with_five_billion_pairs_each_are_not_expanded(spark, lines):
+    giants = spark.range(100_000).select(F.explode(F.lit(["giant", "twin"])), F.concat(F.lit("P"), "id"))
+    counts = PairCounts.of_lines(lines.union(giants))
+    assert list(as_counter(counts.top(5)).items()) == [(pair, orders + 2) for pair, orders in best_first(TRUTH)[:5]]
+    assert as_counter(counts.at_least(3)) == {pair: orders + 2 for pair, orders in TRUTH.items()}
+    assert counts.contenders(1).count() < 250_000
+    assert listed(PairCounts.of_lines(giants.toDF(*lines.columns)).top(2)) == [("P0", "P1", 2), ("P0", "P10", 2)]

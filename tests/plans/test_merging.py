@@ -4,6 +4,7 @@ import pytest
 
 from orderloom.analyses.sales import regional_running_revenue
 from orderloom.model import ORDER_ITEMS, ORDERS
+from orderloom.operators.pairs import WIDE_BASKET
 from orderloom.plans.merging import merge_export, upsert, with_waiting_rows
 from orderloom.plans.product_history import ProductHistory
 from orderloom.plans.views import PairCountView, RunningRevenueView
@@ -82,3 +83,19 @@ def test_views_follow_several_merges_and_then_a_full_load(spark, shop, warehouse
     warehouse.replace(shop(**SOUND_ROWS))
     revenue.refresh(warehouse)
     assert sorted(listed(revenue.read(), "running_total")) == [(200,), (300,)]
+
+
+def test_pair_counts_follow_orders_that_become_or_stop_being_giants(spark, shop, warehouse, folder):
+    def filled(order_id, lines, other_product):
+        return [line(order_id, "P1" if n else other_product, item_id=f"{order_id} {n}") for n in range(lines)]
+
+    lines = filled("O1", WIDE_BASKET, "P2") + filled("O2", WIDE_BASKET + 1, "P3") + filled("O3", WIDE_BASKET + 1, "P3")
+    orders, products = [order(f"O{n}") for n in (1, 2, 3)], [product(f"P{n}") for n in (1, 2, 3, 4)]
+    warehouse.replace(shop(orders=orders, products=products, order_items=lines))
+    pairs = PairCountView(spark, f"{folder}/pairs")
+    first = pairs.refresh(warehouse)
+    merge_export(warehouse, shop(order_items=[line("O1", "P4", item_id="O2 0")]))
+    pairs.refresh(warehouse)
+
+    assert sorted(pairs.read().giant_ids) == ["O1", "O3"]
+    assert sorted(listed(pairs.changes_since(first))) == [("P1", "P3", 2, 1), ("P1", "P4", 0, 1), ("P2", "P4", 0, 1)]
