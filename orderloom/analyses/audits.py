@@ -8,7 +8,6 @@ from orderloom.functions.rules import has_named_customer, is_dated, is_purchase,
 from orderloom.model import Shop
 from orderloom.operators.medians import exact_medians
 from orderloom.operators.ordering import with_previous
-from orderloom.operators.rows import join_summary
 from orderloom.sources.scratch import lookup_table, materialize
 
 
@@ -24,7 +23,7 @@ def returns_matched_to_purchases(shop: Shop) -> DataFrame:
     owner = ["customer_id", "product_id"]
     returns = materialize(lines.where(is_return()))
     purchases = lines.where(is_purchase() & is_dated() & has_named_customer())
-    timeline = join_summary(purchases, returns.select(owner).distinct(), owner, "left_semi").unionByName(returns)
+    timeline = purchases.join(lookup_table(returns.select(owner).distinct()), owner, "left_semi").unionByName(returns)
 
     purchase = F.when(is_purchase(), F.struct(F.struct(owner).alias("owner"), "item_id", "order_date"))
     matched = with_previous(timeline, [*owner, "order_date", is_return(), "item_id"], purchase)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import day_of
 from orderloom.functions.rules import has_named_customer, is_dated, is_purchase
 from orderloom.model import Shop
-from orderloom.operators.rows import join_summary, spread, union_all
+from orderloom.operators.rows import spread, union_all
 from orderloom.sources.scratch import checkpoint, lookup_table
 
 
@@ -48,7 +48,7 @@ def category_sequences(shop: Shop, min_share: float = 0.05, max_length: int = 4)
     days = checkpoint(_purchase_days(shop))
     min_customers = math.ceil(days.select("customer_id").distinct().count() * Fraction(str(min_share)))
     is_frequent = F.col("count") >= min_customers
-    common = join_summary(days, days.groupBy("category").count().where(is_frequent), "category", "left_semi")
+    common = days.join(lookup_table(days.groupBy("category").count().where(is_frequent)), "category", "left_semi")
     histories = checkpoint(
         spread(common, "customer_id")
         .groupBy("customer_id")

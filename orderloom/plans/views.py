@@ -156,7 +156,9 @@ class PairCountView(MaintainedView):
         old_lines, new_lines = map_concurrently(
             self.spark, lambda shop: materialize(shop.order_items.select("order_id", "product_id")), (before, after)
         )
-        untouched = stored.giants and GiantBaskets.of(stored.giants.members.subtract(old_lines.where(was_giant)))
+        untouched = None
+        if stored.giants:
+            untouched = GiantBaskets.of(stored.giants.members.subtract(old_lines.where(was_giant)))
         free_bits = MAX_GIANTS - (len(untouched.sizes) if untouched else 0)
         removed, added = run_concurrently(
             self.spark,

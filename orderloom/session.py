@@ -12,6 +12,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Build expressions without recording each one's line of Python.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs wait for counters that arrive as events, so a burst of finishing tasks must not crowd those out.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Compile generated code once, and reuse it across a job's many queries and a stream's batches.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
