@@ -18,8 +18,10 @@ def _purchase_days(shop: Shop) -> DataFrame:
     return (
         shop.order_items.where(is_purchase())
         .join(shop.products.where(F.col("category").isNotNull()), "product_id")
+        .groupBy("order_id")
+        .agg(F.collect_set("category").alias("categories"))
         .join(shop.orders.where(is_dated() & has_named_customer()), "order_id")
-        .select("customer_id", "category", day_of("order_date").alias("day"))
+        .select("customer_id", F.explode("categories").alias("category"), day_of("order_date").alias("day"))
         .distinct()
         .groupBy("customer_id", "category")
         .agg(F.sort_array(F.collect_list("day")).alias("days"))

@@ -39,7 +39,7 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a statement over customers, products, orders and order_items."""
-    rows = Warehouse(spark, args.warehouse).sql(args.statement, dict(args.bind))
+    rows = _shop(spark, args).sql(args.statement, dict(args.bind))
     show(store(rows, f"{args.output}/result") if args.output else rows, args.rows)
 
 

@@ -1,6 +1,6 @@
 """Which customers will place no order in the coming days: the predictive form of the At Risk flag."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from orderloom.functions.dates import day_of
 from orderloom.functions.rules import has_named_customer, is_dated
 from orderloom.learning.classifier import log_scale, train_classifier, with_probability
 from orderloom.model import Shop
+from orderloom.sources.scratch import materialize
 
+# A customer who places no order in this many days has churned.
 HORIZON_DAYS = 90
 
 
@@ -29,27 +31,31 @@ def _history_features(age: Column) -> dict[str, Column]:
     return {name: log_scale(value) for name, value in measures.items()}
 
 
-def _customers_as_of(shop: Shop, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each named customer with an order before the cutoff: whether they then ``churned``, and their features."""
-    days_before = F.datediff(F.lit(cutoff), day_of("order_date"))
+def order_history(shop: Shop) -> DataFrame:
+    """Named customers' dated orders with their revenue, computed once for both training and scoring."""
+    orders = all_orders(shop).where(is_dated() & has_named_customer())
+    return materialize(orders.select("customer_id", day_of("order_date").alias("day"), "revenue"))
+
+
+def customers_as_of(orders: DataFrame, customers: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Each customer in the :func:`order_history` before the cutoff: whether they then ``churned``, and features."""
+    days_before = F.datediff(F.lit(cutoff), "day")
     features = _history_features(F.when(days_before > 0, days_before))
     return (
-        all_orders(shop)
-        .where(is_dated() & has_named_customer() & (days_before > -horizon_days))
+        orders.where(days_before > -horizon_days)
         .groupBy("customer_id")
         .agg(F.bool_and(days_before > 0).alias("churned"), *[value.alias(name) for name, value in features.items()])
         .where(F.col("orders") > 0)
-        .join(shop.customers.select("customer_id", F.upper("customer_type").alias("tier")), "customer_id", "left")
+        .join(customers.select("customer_id", F.upper("customer_type").alias("tier")), "customer_id", "left")
     )
 
 
-def train_churn_model(shop: Shop, cutoff: date, model_path: str, horizon_days: int = HORIZON_DAYS) -> None:
-    """Learn from the last full horizon before the cutoff, whose outcomes are all known by then."""
-    examples = _customers_as_of(shop, cutoff - timedelta(days=horizon_days), horizon_days)
+def train_churn_model(examples: DataFrame, model_path: str) -> None:
+    """Learn from :func:`customers_as_of` a day whose horizon has passed."""
     train_classifier(examples, "churned", examples.drop("customer_id", "churned").columns, model_path)
 
 
-def score_churn(shop: Shop, cutoff: date, model_path: str, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each customer's ``churn_probability`` at the cutoff, beside whether the warehouse shows that they churned."""
-    scored = with_probability(_customers_as_of(shop, cutoff, horizon_days), model_path, "churn_probability")
+def score_churn(customers: DataFrame, model_path: str) -> DataFrame:
+    """Each customer's ``churn_probability``, beside whether the warehouse shows that they churned."""
+    scored = with_probability(customers, model_path, "churn_probability")
     return scored.select("customer_id", "churned", "churn_probability")

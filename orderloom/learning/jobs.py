@@ -1,6 +1,7 @@
 """One job per model: train it, store it under ``<folder>/model``, and score from what was stored."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,10 +9,14 @@ from orderloom.learning import cancellation, churn, recommendations, segments
 from orderloom.model import Shop
 
 
-def predict_churn(shop: Shop, folder: str, cutoff: date) -> DataFrame:
-    """Each customer's probability of placing no order in the 90 days from the cutoff."""
-    churn.train_churn_model(shop, cutoff, f"{folder}/model")
-    return churn.score_churn(shop, cutoff, f"{folder}/model")
+def predict_churn(shop: Shop, folder: str, cutoff: date, horizon_days: int = churn.HORIZON_DAYS) -> DataFrame:
+    """Each customer's probability of placing no order within the horizon that starts at the cutoff.
+
+    The model learns from the last full horizon before the cutoff, whose outcomes are all known by then.
+    """
+    as_of = partial(churn.customers_as_of, churn.order_history(shop), shop.customers, horizon_days=horizon_days)
+    churn.train_churn_model(as_of(cutoff - timedelta(days=horizon_days)), f"{folder}/model")
+    return churn.score_churn(as_of(cutoff), f"{folder}/model")
 
 
 def predict_cancellations(shop: Shop, folder: str, cutoff: date) -> DataFrame:

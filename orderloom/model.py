@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
 
@@ -103,6 +103,15 @@ class Shop:
         """The same shop with some tables swapped, such as a filtered ``orders``."""
         return Shop(lambda table: frames[table.name] if table.name in frames else self[table])
 
+    def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
+        """Run SQL over the session's views ``customers``, ``products``, ``orders`` and ``order_items``, made anew.
+
+        Parameters are bound to ``:name`` markers and never pasted into the statement.
+        """
+        for table in TABLES:
+            self[table].createOrReplaceTempView(table.name)
+        return self.orders.sparkSession.sql(statement, args=dict(parameters or {}))
+
     @property
     def customers(self) -> DataFrame:
         return self[CUSTOMERS]

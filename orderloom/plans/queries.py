@@ -101,7 +101,7 @@ def warehouse_sql(
     parameters: Mapping[str, object] = DELIVERED_SINCE_2024,
 ) -> DataFrame:
     """Run a statement with bound parameters on the stored warehouse; by default, units by customer type."""
-    return _filled_warehouse(spark, folder).sql(statement, parameters)
+    return snapshot.warehouse(spark, folder).sql(statement, parameters)
 
 
 def _upsert(spark: SparkSession, folder: str, table: Table) -> DataFrame:

@@ -6,12 +6,12 @@ A merge partitions each table by the ``action`` it took, so its changes can be r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from orderloom.model import GENERATIONS, TABLES, TEXT, Shop, Table
+from orderloom.model import GENERATIONS, TEXT, Shop, Table
 from orderloom.operators.concurrency import map_concurrently
 from orderloom.sources import folders
 from orderloom.sources.tables import read_table, store
@@ -66,15 +66,5 @@ class Warehouse(VersionedFolder):
 
         return self.build_version(write_table)
 
-    def sql(self, statement: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run SQL over the views ``customers``, ``products``, ``orders`` and ``order_items``.
-
-        Parameters are bound to ``:name`` markers and never pasted into the statement.
-        """
-        shop = self.open()
-        for table in TABLES:
-            shop[table].createOrReplaceTempView(table.name)
-        return self.spark.sql(statement, args=dict(parameters or {}))
-
     def _read_with(self, label: str, table: Table, path: str) -> DataFrame:
         return read_table(self.spark, path, StructType([*table.schema, StructField(label, TEXT)]))

@@ -48,7 +48,7 @@ def test_sql_parameters_are_bound_and_not_pasted(spark, shop, folder):
     name = "x' OR '1'='1"
     warehouse = Warehouse(spark, folder)
     warehouse.replace(shop(customers=[customer("C1"), customer("C2", name=name)]))
-    found = warehouse.sql("SELECT customer_id FROM customers WHERE customer_name = :name", {"name": name})
+    found = warehouse.open().sql("SELECT customer_id FROM customers WHERE customer_name = :name", {"name": name})
     assert listed(found) == [("C2",)]
 
 
