@@ -21,8 +21,10 @@ class Inbox:
 
     def raw(self, table, *rows):
         (self.root / table.name).mkdir(exist_ok=True)
-        with (self.root / table.name / f"{next(self.numbers)}.csv").open("w", newline="") as file:
+        upload = self.root / "upload"
+        with upload.open("w", newline="") as file:
             csv.writer(file).writerows([table.columns, *rows])
+        upload.rename(self.root / table.name / f"{next(self.numbers)}.csv")
         return raw_stream(self.spark, str(self.root / table.name), table)
 
     def typed(self, table, *rows):
@@ -41,6 +43,21 @@ def test_cleaned_orders_are_appended_exactly_once(inbox, folder):
     assert bag(table, "order_id", "customer_id") == {("O1", UNKNOWN_CUSTOMER): 1, ("O2", "C1"): 2}
 
 
+def test_a_running_job_picks_up_new_files(inbox, folder):
+    job = ingestion.cleaned_orders(inbox.raw(ORDERS, order("O1")), folder)
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert listed(job.read(), "order_id") == [("O1",)]
+        inbox.raw(ORDERS, order("O2"))
+        # The first wait may end with a look at the folder that began before the file was there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert sorted(listed(job.read(), "order_id")) == [("O1",), ("O2",)]
+    finally:
+        query.stop()
+
+
 def test_copies_are_recognised_after_a_restart(inbox, folder):
     def deliver(*quantities):
         rows = [line("O1", None, units, item_id="I1") for units in quantities]
