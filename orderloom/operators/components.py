@@ -39,12 +39,12 @@ def _only_stars(edges: DataFrame) -> bool:
     return degrees.where((F.col("downward") > 0) & (F.col("edges") > 1)).isEmpty()
 
 
-def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each node its ``component``, named after the smallest member, and the ``component_size``.
+def smallest_reachable(links: DataFrame, key: str) -> DataFrame:
+    """Each linked node, as ``key``, with the smallest node that it reaches as ``component``.
 
-    ``nodes`` has one column of distinct ids, and ``links`` two columns of such ids in any order.
+    ``links`` has two columns of ids in any order. The smallest node of a component gets no row itself.
     """
-    (key,), (one, other) = nodes.columns, links.columns
+    one, other = links.columns
     edges = materialize(
         links.where(F.col(one) != F.col(other))
         .select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
@@ -52,8 +52,16 @@ def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
     while not _only_stars(edges):
         edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+    return edges.select(F.col("high").alias(key), F.col("low").alias("component"))
 
-    leaves = edges.select(F.col("high").alias(key), F.col("low").alias("component"))
+
+def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each node its ``component``, named after the smallest member, and the ``component_size``.
+
+    ``nodes`` has one column of distinct ids, and ``links`` two columns of such ids in any order.
+    """
+    (key,) = nodes.columns
+    leaves = smallest_reachable(links, key)
     sizes = leaves.groupBy("component").agg((F.count("*") + 1).alias("component_size"))
     labelled = nodes.join(leaves, key, "left").withColumn("component", F.coalesce("component", key))
     return join_summary(labelled, sizes, "component", "left").select(

@@ -26,16 +26,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create or replace a small text file."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create or replace a small file."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create or replace a small text file."""
+    write_bytes(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     file_system, location = _locate(spark, path)
