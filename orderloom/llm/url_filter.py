@@ -7,11 +7,13 @@ exactly which names are rules. A second cascade, over the rules alone, says whic
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascade
-from orderloom.llm.documents import bind, lower_ascii
+from orderloom.llm.documents import lower_ascii
 from orderloom.llm.kernels import column_function
 from orderloom.operators.concurrency import run_concurrently
 
@@ -20,8 +22,10 @@ ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
-def _url_part(group: int) -> Column:
-    return F.regexp_extract(F.make_valid_utf8(F.coalesce("url", F.lit(""))), _HOST_AND_PATH, group)
+def _with_host_and_path(pages: DataFrame) -> DataFrame:
+    url = F.make_valid_utf8(F.coalesce("url", F.lit("")))
+    host, path = (F.regexp_extract(url, _HOST_AND_PATH, group) for group in (1, 2))
+    return pages.withColumns({"host": lower_ascii(host), "path": path})
 
 
 def _checked_rules(rules: DataFrame) -> DataFrame:
@@ -37,16 +41,13 @@ def _checked_rules(rules: DataFrame) -> DataFrame:
 
 def _possible_rule_names(rules: DataFrame) -> Column:
     """A URL's host suffixes followed by its path prefixes, but only in lengths that some rule has."""
-    shape = F.struct(F.size(F.split("host", r"\.")).alias("labels"), F.length("path").alias("characters"))
-    shapes = rules.agg(F.collect_set(shape)).first()[0]
+    shapes = rules.agg(F.collect_set(F.array(F.size(F.split("host", r"\.")), F.length("path")))).first()[0]
 
-    def name(parts: Column, lengths: Column) -> Column:
-        suffix = F.call_function("substring_index", parts[0], F.lit("."), -lengths[0])
-        return F.concat(suffix, F.left(parts[1], lengths[1]))
+    def name(shape: Column) -> Column:
+        labels, characters = shape[0], shape[1]
+        return F.concat(F.call_function("substring_index", "host", F.lit("."), -labels), F.left("path", characters))
 
-    lengths = F.from_json(F.lit(str([list(shape) for shape in shapes])), "array<array<int>>")
-    host_and_path = F.array(lower_ascii(_url_part(1)), _url_part(2))
-    return bind(host_and_path, lambda parts: F.transform(lengths, lambda pair: name(parts, pair)))
+    return F.transform(F.from_json(F.lit(json.dumps(shapes)), "array<array<int>>"), name)
 
 
 def judge_urls(
@@ -62,7 +63,7 @@ def judge_urls(
     The host follows the first ``://`` and has A to Z lower-cased. A URL that is null or lacks ``://`` has an empty
     host and path. Every row is returned and judged on its own, however long or often repeated; pages never move.
     """
-    rules = _checked_rules(rules)
+    pages, rules = _with_host_and_path(pages), _checked_rules(rules)
     names = _possible_rule_names(rules)
     cascades = run_concurrently(
         pages.sparkSession,
@@ -79,7 +80,7 @@ def judge_urls(
     # The result columns hold the steps towards them, so that no other name can clash with a column of the pages.
     rule = F.col("rule")
     return (
-        pages.withColumns({"host": lower_ascii(_url_part(1)), "path": _url_part(2), "rule": rules_among(names)})
+        pages.withColumn("rule", rules_among(names))
         .withColumn("rule", F.array_max(F.transform(rule, precedence))["name"])
         .withColumn("verdict", blocking_among(F.when(rule.isNotNull(), F.array(rule))))
         .withColumn("verdict", F.when(rule.isNull(), default).when(F.size("verdict") > 0, BLOCK).otherwise(ALLOW))
