@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Exactly the given columns of a Parquet table, however it is partitioned. No file is opened to plan this."""
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    return spark.read.schema(schema).parquet(path).select(quoted)
 
 
 def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
