@@ -100,9 +100,15 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, search: ContainmentSe
     item_shingles = items.select("item_key", "item_id", spelled_out.alias("shingles")).select(
         "item_key", "item_id", F.size("shingles").alias("item_size"), F.posexplode("shingles").alias("nth", "shingle")
     )
-    suspects = docs.select(*document_key(), "text").join(lookup_table(_candidates(docs, items, search)), DOCUMENT_KEY)
+    suspects = with_findings(
+        docs.select("doc_id", "text"),
+        _candidates(docs, items, search),
+        lambda finding: {"candidates": finding["candidates"]},
+        rare=True,
+    ).where(F.col("candidates").isNotNull())
     return (
-        suspects.select(*DOCUMENT_KEY, "candidates", F.explode(spelled_out).alias("shingle"))
+        suspects.select(*document_key(), "candidates", "text")
+        .select(*DOCUMENT_KEY, "candidates", F.explode(spelled_out).alias("shingle"))
         .join(lookup_table(item_shingles), "shingle")
         .where(F.array_contains("candidates", F.col("item_key")))
         .groupBy(*DOCUMENT_KEY, "item_key", "item_id", "item_size")
