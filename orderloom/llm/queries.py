@@ -22,6 +22,7 @@ from orderloom.llm.near_dedup import Similarity, group_near_duplicates
 from orderloom.llm.pivot_index import build_index, quantize
 from orderloom.llm.substring_dedup import dedup_substrings
 from orderloom.llm.token_counts import count_tokens
+from orderloom.llm.toxicity import score_toxicity, train_toxicity_classifier
 from orderloom.llm.url_filter import ALLOW, BLOCK, judge_urls
 from orderloom.llm.vocabulary import load_vocabulary
 from orderloom.sources.tables import literal_table
@@ -107,6 +108,16 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, from a model that never saw the labels of the fifth of them marked ``held_out``."""
+    docs, held_out = _table(spark, folder, "documents"), _in_fold(0, folds=5)
+    classifier = train_toxicity_classifier(docs, _table(spark, folder, "labels").where(~held_out))
+    score = F.col("toxicity")
+    return score_toxicity(docs, classifier).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.5).cast("int").alias("predicted")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every document holds benchmark items, and which."""
     flagged = flag_contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -14,11 +14,14 @@ MAX_LABELS = 1000
 _DRAWS = 2**40
 
 
-def bounded_sample(rows: DataFrame, max_rows: int, columns: Sequence[Column | str] = ("*",)) -> pa.Table:
+def bounded_sample(
+    rows: DataFrame, max_rows: int, columns: Sequence[Column | str] = ("*",), cost: Column | None = None
+) -> pa.Table:
     """Collect ``columns`` of at most ``max_rows`` rows, with an equal quota for every non-null ``label``.
 
     Rows are drawn by a hash of their ``id``, one per id and label, and come in a shuffled order that does not depend
-    on partitioning. Only a little more than the quota is shuffled, however large a label is.
+    on partitioning. Only a little more than the quota is shuffled, however large a label is. A row with a ``cost``
+    above 1 counts as that many rows, and is passed over if it would fill more than a tenth of the quota.
     """
     labelled = rows.where(F.col("label").isNotNull() & F.col("id").isNotNull())
     sizes = labelled.groupBy("label").agg(F.approx_count_distinct("id")).take(MAX_LABELS + 1)
@@ -28,11 +31,18 @@ def bounded_sample(rows: DataFrame, max_rows: int, columns: Sequence[Column | st
     shares = F.create_map(*[F.lit(part) for label, size in sizes for part in (label, (1.5 * quota + 30) / size)])
 
     draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(_DRAWS))
-    drawn = labelled.where(draw < shares[F.col("label")] * _DRAWS if sizes else F.lit(False))
-    distinct = drawn.groupBy("label", draw.alias("draw")).agg(F.min(F.struct(*columns)).alias("row"))
-    nth = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    sample = distinct.withColumn("nth", nth).where(F.col("nth") <= quota).select("draw", "label", "row").toArrow()
-    return pa.Table.from_struct_array(sample.sort_by([("draw", "ascending"), ("label", "ascending")])["row"].combine_chunks())
+    cost = F.lit(1) if cost is None else F.greatest(cost, F.lit(1))
+    sample = (
+        labelled.where(draw < shares[F.col("label")] * _DRAWS if sizes else F.lit(False))
+        .where(cost <= max(quota / 10, 1))
+        .groupBy("label", draw.alias("draw"))
+        .agg(F.min(F.struct(*columns)).alias("row"), F.max(cost).alias("cost"))
+        .withColumn("used", F.sum("cost").over(Window.partitionBy("label").orderBy("draw")))
+        .where(F.col("used") <= quota)
+        .toArrow()
+        .sort_by([("draw", "ascending"), ("label", "ascending")])
+    )
+    return pa.Table.from_struct_array(sample["row"].combine_chunks())
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
