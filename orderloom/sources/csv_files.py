@@ -1,9 +1,4 @@
-"""Headered CSV files, written and read without altering a value.
-
-Quoted fields may hold line breaks, so a reader cannot start in the middle of a file and Spark gives each file to
-one task. :func:`write_csv` therefore bounds the size of its files. For huge files from a source that never puts a
-line break into a field, read with ``multiline=False``, and Spark splits them.
-"""
+"""Headered CSV files, written and read without losing a row or altering a value."""
 
 from __future__ import annotations
 
@@ -11,24 +6,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegerType, StructField, TimestampNTZType
 
 from orderloom.functions.dates import parse_date, parse_timestamp
 from orderloom.functions.numerals import to_decimal, to_integer
 from orderloom.model import TABLES, Shop, Table
 from orderloom.operators.concurrency import map_concurrently
 from orderloom.sources import folders
+from orderloom.sources.csv_records import CsvRecords, failure, sound_or_fail
 
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
 
-# With enforceSchema off, a file whose header differs from the schema fails instead of being read by position.
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+UNREADABLE_CELL = "unreadable_cell"
 
 _WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Spark tells "" from an empty cell only if some other text stands for null. This is a Unicode noncharacter.
-_NEVER_A_VALUE = "\uffff"
-
 
 def as_text(rows: DataFrame) -> DataFrame:
     """Every column as it is written: times as ``yyyy-MM-dd HH:mm:ss``, with a fraction only if they have one."""
@@ -68,28 +60,30 @@ def write_id_list(ids: DataFrame, path: str) -> None:
     ids.fillna("").write.mode("overwrite").text(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
-    """Read a table as text, keeping padding and words such as ``NA``. Only empty cells become null."""
-    return spark.read.options(**READ_OPTIONS).csv(path, table.text_schema, multiLine=multiline)
+def read_raw_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a table as text, keeping padding and words such as ``NA``. Only empty cells become null.
+
+    Every file must have exactly the table's columns, in any order. Another header, broken quoting or a wrong number of
+    fields stops the job that reads the result, with the name of the file and the line.
+    """
+    return sound_or_fail(CsvRecords(table).read(spark, path)).select(table.columns)
 
 
-def read_typed_csv(
-    spark: SparkSession, path: str, table: Table, multiline: bool = True, keep_empty_text: bool = False
-) -> DataFrame:
-    """Read a table into its declared types, matching columns by header name.
+def read_typed_csv(spark: SparkSession, path: str, table: Table, keep_empty_text: bool = False) -> DataFrame:
+    """Read a table into its declared types, matching each file's columns by its own header.
 
-    The files may order their columns freely, but must agree with each other. Absent columns are null, and an
-    empty file is an empty table. Empty text, which is written as two quotes, becomes null unless it is kept.
+    Absent columns other than the key are null, and an empty file is an empty table. Empty text, which is written as two
+    quotes, becomes null unless it is kept. A cell that its type cannot hold stops the job, as do the faults that
+    :func:`read_raw_csv` stops at.
     """
-    null_text = _NEVER_A_VALUE if keep_empty_text else ""
-    cells = spark.read.options(**READ_OPTIONS).csv(path, multiLine=multiline, nullValue=null_text)
-    if cells.columns and table.key not in cells.columns:
-        raise ValueError(f"The header at {path} lacks the key column {table.key}: {cells.columns}")
 
-    def cell(name: str) -> Column:
-        return F.col(name) if name in cells.columns else F.lit(None).cast("string")
+    def typed(field: StructField) -> Column:
+        cell = F.col(field.name)
+        unreadable = failure(F.lit(f"{UNREADABLE_CELL} in {field.name}"), cell)
+        return F.coalesce(from_text(cell, field.dataType), F.when(cell != "", unreadable)).alias(field.name)
 
-    return cells.select([from_text(cell(field.name), field.dataType).alias(field.name) for field in table.schema])
+    records = CsvRecords(table, absent_is_null=True, keep_empty_text=keep_empty_text).read(spark, path)
+    return sound_or_fail(records).select([typed(field) for field in table.schema])
 
 
 @dataclass(frozen=True)
@@ -102,7 +96,6 @@ class CsvExport:
 
     spark: SparkSession
     folder: str
-    multiline: bool = True
 
     def path(self, table: Table) -> str:
         """The folder or file pattern that holds a table."""
@@ -111,11 +104,11 @@ class CsvExport:
 
     def read_raw(self) -> Shop:
         """The tables as text, for cleaning."""
-        return Shop(lambda table: read_raw_csv(self.spark, self.path(table), table, self.multiline))
+        return Shop(lambda table: read_raw_csv(self.spark, self.path(table), table))
 
     def read_typed(self, keep_empty_text: bool = False) -> Shop:
         """Tables that are already clean, in their declared types."""
-        return Shop(lambda table: read_typed_csv(self.spark, self.path(table), table, self.multiline, keep_empty_text))
+        return Shop(lambda table: read_typed_csv(self.spark, self.path(table), table, keep_empty_text))
 
     def write(self, shop: Shop, rows_per_file: int = ROWS_PER_FILE) -> None:
         """Replace each table's folder."""

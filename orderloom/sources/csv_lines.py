@@ -10,32 +10,15 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import empty_to_null
 from orderloom.model import Table
 from orderloom.sources.csv_files import from_text
+from orderloom.sources.csv_records import column_places, split_fields, unquoted
 from orderloom.sources.scratch import lookup_table
 
-# An RFC 4180 field. Possessive quantifiers keep long lines from exhausting the stack.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-
-
-def _fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if its quoting is broken."""
-    terminated = F.concat(line, F.lit(","))
-    is_well_formed = terminated.rlike(rf"\A(?:(?:{_FIELD}),)++\z")
-    return F.when(is_well_formed, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
-
-
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
 
 def _layouts(headers: DataFrame, table: Table) -> DataFrame:
-    """Per file, its number of fields and each known column's place, counted from the end so the last repeat wins."""
+    """Per file with a readable header, its number of fields and each known column's place."""
     header = empty_to_null(F.regexp_replace("line_text", "\\A\ufeff", ""))
-    names = headers.select("file_id", F.reverse(F.transform(_fields(header), _unquoted)).alias("names"))
-    places = [F.nullifzero(-F.array_position("names", name).cast("int")).alias(name) for name in table.columns]
-    return names.where(F.col("names").isNotNull()).select(
-        "file_id", F.size("names").alias("width"), F.struct(*places).alias("place")
-    )
+    names = headers.select("file_id", F.transform(split_fields(header), unquoted).alias("names")).dropna()
+    return names.select("file_id", F.size("names").alias("width"), column_places(F.col("names"), table).alias("place"))
 
 
 def parse_csv_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -50,12 +33,12 @@ def parse_csv_lines(lines: DataFrame, table: Table) -> DataFrame:
     records = (
         lines.where(~is_header & (F.col("line_text") != ""))
         .join(lookup_table(_layouts(lines.where(is_header), table)), "file_id", "left")
-        .withColumn("fields", _fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumn("malformed", F.coalesce(F.array_size("fields") != F.col("width"), F.lit(True)))
     )
 
     def cell(name: str) -> Column:
-        return F.when(~F.col("malformed"), empty_to_null(_unquoted(F.try_element_at("fields", F.col("place")[name]))))
+        return F.when(~F.col("malformed"), empty_to_null(unquoted(F.try_element_at("fields", F.col("place")[name]))))
 
     typed = [from_text(F.col(field.name), field.dataType).alias(field.name) for field in table.schema]
     return records.withColumns({name: cell(name) for name in table.columns}).select(

@@ -8,6 +8,7 @@ from orderloom.model import ORDERS, PRODUCTS, TABLES
 from orderloom.sources.csv_files import CsvExport, read_raw_csv, read_typed_csv, write_csv
 from orderloom.sources.csv_lines import parse_csv_lines
 from orderloom.sources.tables import literal_table
+from orderloom.streaming.runner import appending, raw_stream
 from tests.builders import bag, customer, line, listed, order, product
 
 HEADER = ",".join(PRODUCTS.columns)
@@ -38,26 +39,81 @@ def test_an_empty_table_replaces_earlier_files_with_a_header(raw, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == [f"{HEADER}\n"]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_loose_files_with_either_line_end_form_one_table(spark, tmp_path, multiline):
+@pytest.fixture(params=["batch", "stream"])
+def read_products(request, spark, tmp_path):
+    """Reads one hand-written file of raw products, in a batch job or in a stream."""
+
+    def read(content):
+        inbox = tmp_path / "inbox"
+        inbox.mkdir()
+        (inbox / "delivery.csv").write_bytes(content if isinstance(content, bytes) else content.encode())
+        if request.param == "batch":
+            return bag(read_raw_csv(spark, str(inbox), PRODUCTS))
+        return bag(appending(raw_stream(spark, str(inbox), PRODUCTS), str(tmp_path / "stream")).catch_up())
+
+    return read
+
+
+def test_loose_files_with_either_line_end_form_one_table(spark, tmp_path):
     (tmp_path / "products.csv").write_bytes(f"\ufeff{HEADER}\r\nP1,,,,1\r\n".encode())
     (tmp_path / "products_late.csv").write_bytes(f"{HEADER}\nP2,,,,2".encode())
-    products = CsvExport(spark, str(tmp_path), multiline).read_raw().products
+    products = CsvExport(spark, str(tmp_path)).read_raw().products
     assert sorted(listed(products, "product_id", "cost_price")) == [("P1", "1"), ("P2", "2")]
 
 
-def test_a_wrong_header_fails_instead_of_shifting_columns(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("product_name,id,category,subcategory,cost_price\nLamp,P1,,,\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_raw_csv(spark, str(tmp_path), PRODUCTS).collect()
-    with pytest.raises(ValueError, match="lacks the key column product_id"):
-        read_typed_csv(spark, str(tmp_path), PRODUCTS)
-
-
-def test_typed_columns_are_matched_by_name(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("cost_price,note,product_id\n1.005,x,P1\ncheap,y,P2\n")
-    expected = [("P1", None, None, None, Decimal("1.01")), ("P2", None, None, None, None)]
-    assert listed(read_typed_csv(spark, str(tmp_path), PRODUCTS)) == expected
+@pytest.mark.parametrize("header_end", ["\n", "\r\n"])
+def test_line_ends_may_be_mixed_and_quoted_ones_stay(read_products, header_end):
+    content = f'\ufeff{HEADER}{header_end}P1,"a\r\nb",,,1\r\nP2,"c\n\n""d""\r","e\nf",,2\n\r\n\nP3,,,,"3\r"\r\nP4,,,,4'
+    assert sorted(read_products(content).elements()) == [
+        ("P1", "a\r\nb", None, None, "1"),
+        ("P2", 'c\n\n"d"\r', "e\nf", None, "2"),
+        ("P3", None, None, None, "3\r"),
+        ("P4", None, None, None, "4"),
+    ]
+
+
+# Made-up damage: an open quote, a field too many, a field too few, and text after a closing quote.
+@pytest.mark.parametrize("record", ['P9,"open,,,1', "P9,,,,12,50", "P9,,,1", 'P9,"a"b,,,1'])
+def test_a_malformed_record_stops_the_job_with_its_place(read_products, record):
+    sound = [f"P{n},,,,1" for n in range(1_000)]
+    with pytest.raises(Exception, match=f"delivery.csv:10: malformed: {record}"):
+        read_products("\n".join([HEADER, *sound[:8], record, *sound[8:]]))
+
+
+def test_text_in_another_encoding_stops_the_job(read_products):
+    with pytest.raises(Exception, match="delivery.csv(:2: malformed| is not UTF-8)"):
+        read_products(f"{HEADER}\nP1,Café,,,1\n".encode("latin-1"))
+
+
+@pytest.mark.parametrize(
+    "header, complaint",
+    [
+        (HEADER.replace("cost_price", "price"), "unknown name price"),
+        (HEADER.replace(",category", ""), "no column category"),
+        (f"{HEADER},category", "repeated name category"),
+    ],
+)
+def test_a_wrong_header_stops_the_job_by_name(read_products, header, complaint):
+    with pytest.raises(Exception, match=f"delivery.csv:1: bad_header: {complaint}"):
+        read_products(f"{header}\n")
+
+
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    names = ["plain", "two\nlines", '"\n"', "long\r\n" * 3_000, "P0,looks,like,a,record\n" * 3]
+    rows = [(f"P{n}", names[n % 5] if n < 100 else "plain", None, None, str(n)) for n in range(3_000)]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([PRODUCTS.columns, *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 8_000)
+    assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 40
+    assert bag(read_raw_csv(session, str(tmp_path), PRODUCTS)) == Counter(rows)
+
+
+def test_typed_columns_are_matched_by_each_files_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("cost_price,product_id\n1.005,P1\n")
+    (tmp_path / "b.csv").write_text('"product_id",category,cost_price\nP2,Books,\n')
+    expected = [("P1", None, None, None, Decimal("1.01")), ("P2", None, "Books", None, None)]
+    assert sorted(listed(read_typed_csv(spark, str(tmp_path), PRODUCTS))) == expected
 
 
 @pytest.mark.parametrize("keep_empty_text, name", [(True, ""), (False, None)])
