@@ -3,33 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import Table
-
 INSERTED = "inserted"
 UPDATED = "updated"
+DELETED = "deleted"
 UNCHANGED = "unchanged"
 KEPT = "kept"
 
 
 def is_change() -> Column:
     """Whether a row's ``action`` altered the table."""
-    return F.col("action").isin(INSERTED, UPDATED)
+    return F.col("action").isin(INSERTED, UPDATED, DELETED)
 
 
-def with_action(offered: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
+def with_action(offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Add each offered row's ``action``: ``inserted``, ``updated`` or ``unchanged``. Keys must be sound.
 
-    The stored table is first narrowed to the offered keys, so a small delivery never shuffles it.
+    An updated row also gets the stored one as ``before``. The stored table is first narrowed to the offered keys, so a
+    small delivery never shuffles it.
     """
-    row = F.struct(table.columns)
-    known = stored.join(offered, table.key, "left_semi").select(table.key, row.alias("stored"))
-    action = F.when(F.col("stored").isNull(), INSERTED).when(F.col("stored") == row, UNCHANGED).otherwise(UPDATED)
-    return offered.join(known, table.key, "left").select(*table.columns, action.alias("action"))
-
-
-def merged_rows(offered: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    """The table after the upsert: the offered rows with their ``action``, and all others as ``kept``."""
-    # Spark adds this filter to a semi join by itself. Stating it for the anti join too lets both share one shuffle.
-    stored = stored.where(F.col(table.key).isNotNull())
-    kept = stored.join(offered, table.key, "left_anti").select(*table.columns, F.lit(KEPT).alias("action"))
-    return kept.unionByName(with_action(offered, stored, table))
+    row, old = F.struct(stored.columns), F.col("stored")
+    known = stored.join(offered, keys, "left_semi").select(*keys, row.alias("stored"))
+    action = F.when(old.isNull(), INSERTED).when(old == row, UNCHANGED).otherwise(UPDATED)
+    return offered.join(known, keys, "left").select(
+        *stored.columns, action.alias("action"), F.when(old != row, old).alias("before")
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +17,7 @@ from orderloom.operators.rows import union_all
 from orderloom.sources.csv_files import CsvExport
 from orderloom.sources.tables import literal_table, store
 from orderloom.sources.versions import Version
-from orderloom.sources.warehouse import Warehouse, quarantine_path, table_path
+from orderloom.sources.warehouse import Warehouse, quarantine_path
 
 logger = logging.getLogger(__name__)
 
@@ -60,20 +61,27 @@ class Refresh:
         return not self.failed_constraints
 
 
+class _Refused(Exception):
+    """Leaves a new version unpublished."""
+
+
 def refresh_warehouse(warehouse: Warehouse, offered: Shop) -> Refresh:
-    """Replace all four tables if no offered row breaks a primary or foreign key, and otherwise none."""
-    spark = warehouse.spark
-    checks = map_concurrently(spark, lambda table: KeyCheck.run(offered[table], table, offered.parents(table)), TABLES)
-    violations = map_concurrently(spark, KeyCheck.violations, checks)
-    failed = {f"{check.table.name}.{column}": rows for check in checks for column, rows in check.failed.items()}
-
-    before = after = stored_row_counts(warehouse)
-    if failed:
-        logger.warning("The refresh of %s was refused. Rows per failed constraint: %s", warehouse.root, failed)
-    else:
-        warehouse.replace(offered)
-        after = stored_row_counts(warehouse)
+    """Replace all four tables if no offered row breaks a primary or foreign key, and otherwise none.
 
+    The offered rows are computed once, into a version that is checked before it is published.
+    """
+    spark, before = warehouse.spark, stored_row_counts(warehouse)
+    with suppress(_Refused), warehouse.new_version() as version:
+        warehouse.write(version, offered)
+        new = warehouse.open(version)
+        checks = map_concurrently(spark, lambda table: KeyCheck.run(new[table], table, new.parents(table)), TABLES)
+        violations = map_concurrently(spark, KeyCheck.violations, checks)
+        failed = {f"{check.table.name}.{column}": rows for check in checks for column, rows in check.failed.items()}
+        if failed:
+            logger.warning("The refresh of %s was refused. Rows per failed constraint: %s", warehouse.root, failed)
+            raise _Refused
+
+    after = before if failed else stored_row_counts(warehouse)
     summary = [
         (table.name, before[table.name], *astuple(counts), not failed, after[table.name])
         for table, counts in zip(TABLES, violations)
@@ -82,7 +90,10 @@ def refresh_warehouse(warehouse: Warehouse, offered: Shop) -> Refresh:
 
 
 def load_warehouse(spark: SparkSession, cleaned_folder: str, warehouse_folder: str) -> Refresh:
-    """Refresh a warehouse from cleaned CSV tables, as :func:`refresh_warehouse` does."""
+    """Refresh a warehouse from cleaned CSV tables, as :func:`refresh_warehouse` does.
+
+    A file that cannot be stored faithfully stops the load with its name, and leaves the warehouse as it was.
+    """
     return refresh_warehouse(Warehouse(spark, warehouse_folder), CsvExport(spark, cleaned_folder).read_typed())
 
 
@@ -96,7 +107,7 @@ def load_with_quarantine(warehouse: Warehouse, offered: Shop) -> DataFrame:
         screening = KeyCheck.run(offered[table], table, warehouse.open(version).parents(table)).screen()
         run_concurrently(
             warehouse.spark,
-            lambda: store(screening.accepted, table_path(version, table)),
+            lambda: warehouse.table(table).write(version, screening.accepted),
             lambda: store(screening.rejected, quarantine_path(version, table)),
         )
 

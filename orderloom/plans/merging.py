@@ -1,55 +1,63 @@
 """Merging an export into stored data. Rows are inserted or replaced whole, and nothing is deleted.
 
-Every merge writes a new version and publishes it last. After a stop, run it again: the old version is intact, and
-merging the same rows twice changes no value.
+Every merge writes only the rows it was offered, as a new version, and publishes it last. After a stop, run it again:
+the old version is intact, and merging the same rows twice changes no value.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.model import Shop, Table
+from orderloom.model import ORDER_ITEMS, ORDERS, Shop, Table
 from orderloom.operators.concurrency import run_concurrently
 from orderloom.operators.keys import MISSING_PARENT, KeyCheck, orphans
-from orderloom.operators.upserts import INSERTED, UNCHANGED, UPDATED, merged_rows
+from orderloom.operators.rows import join_summary, union_all
+from orderloom.operators.upserts import INSERTED, KEPT, UNCHANGED, UPDATED, with_action
 from orderloom.plans.loading import count_each, per_table
-from orderloom.sources import folders
+from orderloom.sources.layers import VersionedTable
 from orderloom.sources.tables import store
-from orderloom.sources.versions import Version, VersionedTable
-from orderloom.sources.warehouse import Warehouse, quarantine_path, table_path
+from orderloom.sources.versions import Version
+from orderloom.sources.warehouse import Warehouse, quarantine_path
 
 REJECTED = "rejected"
 
 
-def merge_export(warehouse: Warehouse, offered: Shop) -> DataFrame:
-    """Merge four cleaned tables into the warehouse, checking each one's links against its merged parents.
-
-    Returns per table how many rows were ``inserted``, ``updated``, ``unchanged`` and ``rejected``, and its
-    ``rows_after``, all taken from what was stored.
-    """
+def store_merge(warehouse: Warehouse, offered: Shop, source: str = "") -> Version:
+    """Merge four cleaned tables into the warehouse, checking each one's links against its merged parents."""
     base = warehouse.current()
 
     def merge_table(version: Version, table: Table) -> None:
         screening = KeyCheck.run(offered[table], table, warehouse.open(version).parents(table)).screen()
-        merged = merged_rows(screening.accepted, warehouse.open(base)[table], table)
+        changes = with_action(screening.accepted, warehouse.open(base)[table], [table.key])
         run_concurrently(
             warehouse.spark,
-            lambda: store(merged, table_path(version, table), partition_by="action"),
+            lambda: warehouse.table(table).write_changes(version, base, changes),
             lambda: store(screening.rejected, quarantine_path(version, table)),
         )
 
-    published = warehouse.build_version(merge_table, base)
+    return warehouse.build_version(merge_table, merged_from=base.name, source=source)
+
+
+def merge_export(warehouse: Warehouse, offered: Shop) -> DataFrame:
+    """Merge as :func:`store_merge` does, and count the outcome in what was stored.
+
+    Returns per table how many rows were ``inserted``, ``updated``, ``unchanged`` and ``rejected``, and ``rows_after``.
+    """
+    published = store_merge(warehouse, offered)
 
     def count_actions(table: Table) -> DataFrame:
-        stored = warehouse.actions(table, published).select("action")
+        accepted = warehouse.table(table).changes(published).select("action")
         rejected = warehouse.quarantine(table, published).select(F.lit(REJECTED))
-        return stored.union(rejected).agg(
-            *count_each("action", (INSERTED, UPDATED, UNCHANGED, REJECTED)),
-            F.count_if(F.col("action") != REJECTED).alias("rows_after"),
-        )
+        stored = warehouse.open(published)[table].select(F.lit("rows_after"))
+        counters = count_each("action", (INSERTED, UPDATED, UNCHANGED, REJECTED, "rows_after"))
+        return accepted.union(rejected).union(stored).agg(*counters)
 
     return per_table(count_actions)
 
 
+def _waiting(warehouse: Warehouse, table: Table, version: Version) -> DataFrame:
+    return warehouse.quarantine(table, version).where(F.col("outcome") == MISSING_PARENT).drop("outcome")
+
+
 def with_waiting_rows(warehouse: Warehouse, offered: Shop) -> Shop:
     """The offered tables plus the quarantined rows that only lacked a parent, which may be arriving now.
 
@@ -58,14 +66,44 @@ def with_waiting_rows(warehouse: Warehouse, offered: Shop) -> Shop:
     version = warehouse.current()
 
     def open_table(table: Table) -> DataFrame:
-        if not table.parents or not folders.exists(warehouse.spark, quarantine_path(version, table)):
+        if not table.parents:
             return offered[table]
-        waiting = warehouse.quarantine(table, version).where(F.col("outcome") == MISSING_PARENT).drop("outcome")
-        return offered[table].unionByName(orphans(waiting, offered[table], table.key))
+        return offered[table].unionByName(orphans(_waiting(warehouse, table, version), offered[table], table.key))
 
     return Shop(open_table)
 
 
+def retry_quarantined_rows(warehouse: Warehouse, offered: Shop) -> DataFrame:
+    """Merge an export together with the waiting rows, and return what became of each of those.
+
+    Its ``outcome`` is ``superseded`` by a row of the export, ``recovered``, or still ``waiting`` for the first column
+    named as ``missing_link``. ``stored`` says whether the table now holds its ``row_key``.
+    """
+    base = warehouse.current()
+    merged = warehouse.open(store_merge(warehouse, with_waiting_rows(warehouse, offered)))
+
+    def follow(table: Table) -> DataFrame:
+        held = _waiting(warehouse, table, base)
+        lookups = [(offered[table], table.key, "resent"), (merged[table], table.key, "stored")]
+        lookups += [(merged[parent], parent.key, parent.name) for parent in table.parents]
+        rows = held
+        for others, column, found in lookups:
+            present = others.join(held, column, "left_semi").select(column, F.lit(True).alias(found)).distinct()
+            rows = join_summary(rows, present, column, "left")
+
+        missing_link = F.coalesce(*[F.when(F.col(parent.name).isNull(), parent.key) for parent in table.parents])
+        outcome = F.when(F.col("resent"), "superseded").when(missing_link.isNull(), "recovered").otherwise("waiting")
+        return rows.select(
+            F.lit(table.name).alias("table_name"),
+            F.col(table.key).alias("row_key"),
+            outcome.alias("outcome"),
+            F.when(F.col("resent").isNull(), missing_link).alias("missing_link"),
+            F.col("stored").isNotNull().alias("stored"),
+        )
+
+    return union_all(follow(table) for table in (ORDERS, ORDER_ITEMS))
+
+
 def admit(offered: DataFrame, table: Table, quarantine_folder: str) -> DataFrame:
     """The offered rows with a sound key, each once. The others replace ``<quarantine_folder>/<table>``."""
     screening = KeyCheck.run(offered, table, parents={}).screen()
@@ -79,5 +117,5 @@ def upsert(target: VersionedTable, table: Table, offered: DataFrame, quarantine_
     Returns the merged table with each row's ``action``: ``inserted``, ``updated``, ``unchanged``, or ``kept`` if
     no row was accepted for it.
     """
-    accepted = admit(offered, table, quarantine_folder)
-    return target.replace(merged_rows(accepted, target.read(), table), partition_by="action")
+    actions = target.upsert(admit(offered, table, quarantine_folder)).select(table.key, "action")
+    return target.read().join(actions, table.key, "left").fillna({"action": KEPT})

@@ -9,8 +9,8 @@ from pyspark.sql.types import DateType, IntegerType, StructType
 from orderloom.model import PRODUCTS, schema_of
 from orderloom.operators.upserts import is_change, with_action
 from orderloom.plans.merging import admit
+from orderloom.sources.layers import VersionedTable
 from orderloom.sources.scratch import materialize
-from orderloom.sources.versions import VersionedTable
 
 _KEY, *_ATTRIBUTES = PRODUCTS.schema
 _SCHEMA = StructType(
@@ -27,7 +27,7 @@ class ProductHistory(VersionedTable):
     """One row per product and ``version``. Each product has exactly one current row, whose ``valid_to`` is null."""
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, _SCHEMA)
+        super().__init__(spark, root, _SCHEMA, [PRODUCTS.key, "version"])
 
     def start(self, products: DataFrame) -> DataFrame:
         """Store each product as its version 1, valid since an unknown day."""
@@ -38,13 +38,12 @@ class ProductHistory(VersionedTable):
 
         Rows with a null or contested key go to the folder ``quarantine``. Returns the whole history.
         """
-        versions, key = self.read(), PRODUCTS.key
-        current = versions.where(F.col("valid_to").isNull())
+        current, key = self.read().where(F.col("valid_to").isNull()), PRODUCTS.key
         accepted = admit(offered, PRODUCTS, f"{self.root}/quarantine")
-        changes = materialize(with_action(accepted, current, PRODUCTS).where(is_change()))
+        changes = materialize(with_action(accepted, current.select(PRODUCTS.columns), [key]).where(is_change()))
 
-        ends = changes.select(key, F.lit(effective).alias("ends"))
-        closed = versions.join(ends, key, "left").withColumn("valid_to", F.coalesce("valid_to", "ends")).drop("ends")
+        closed = current.join(changes, key, "left_semi").withColumn("valid_to", F.lit(effective))
         next_version = F.coalesce("version", F.lit(0)) + 1
-        opened = changes.join(current.select(key, "version"), key, "left").withColumn("version", next_version)
-        return self.replace(closed.unionByName(_current_from(opened, effective)))
+        opened = changes.join(closed.select(key, "version"), key, "left").withColumn("version", next_version)
+        self.upsert(materialize(closed.unionByName(_current_from(opened, effective))))
+        return self.read()

@@ -7,20 +7,23 @@ and runs the job on them. Everything is written to scratch space.
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.analyses.periods import Period
 from orderloom.cleaning.cleaners import clean_tables
-from orderloom.model import CUSTOMERS, ORDERS, Shop, Table
+from orderloom.functions.money import or_zero
+from orderloom.model import CUSTOMERS, ORDERS, PRODUCTS, Shop, Table
 from orderloom.operators.concurrency import run_concurrently
-from orderloom.plans import cleaning, end_to_end, loading, merging, publishing
+from orderloom.plans import cleaning, deliveries, end_to_end, erasure, loading, merging, publishing
 from orderloom.plans.product_history import ProductHistory
+from orderloom.plans.restatements import Restatements
 from orderloom.plans.views import MaintainedView, PairCountView, RunningRevenueView
 from orderloom.sources import snapshot
-from orderloom.sources.csv_files import ROWS_PER_FILE, CsvExport
+from orderloom.sources.csv_files import CsvExport
+from orderloom.sources.layers import VersionedTable
 from orderloom.sources.scratch import scratch_folder
-from orderloom.sources.versions import Version, VersionedTable
+from orderloom.sources.versions import Version
 from orderloom.sources.warehouse import Warehouse
 
 NOVEMBER_2025 = Period("monthly", date(2025, 11, 1), date(2025, 11, 30))
@@ -36,14 +39,12 @@ UNITS_BY_CUSTOMER_TYPE = """
 """
 DELIVERED_SINCE_2024 = {"status": "DELIVERED", "since": date(2024, 1, 1)}
 
-_ROWS_PER_SMALL_FILE = 100_000
+_EXPORTS = ("raw", "raw2")
 
 
 def _as_csv(spark: SparkSession, shop: Shop) -> CsvExport:
-    """Deliver the tables as CSV files. Tables with few partitions are cut small, so that all cores can read them."""
-    fills_the_cluster = shop.order_items.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     export = CsvExport(spark, scratch_folder(spark, "export"))
-    export.write(shop, ROWS_PER_FILE if fills_the_cluster else _ROWS_PER_SMALL_FILE)
+    export.write(shop)
     return export
 
 
@@ -53,8 +54,8 @@ def _filled_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def _cleaned_export(spark: SparkSession, folder: str) -> Shop:
-    return clean_tables(snapshot.export(spark, folder))
+def _cleaned_export(spark: SparkSession, folder: str, name: str = _EXPORTS[0]) -> Shop:
+    return clean_tables(snapshot.export(spark, folder, name))
 
 
 def clean_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +70,27 @@ def load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return summary.drop("rows_before", "violating_rows").withColumnRenamed("rows_after", "rows_stored")
 
 
+def load_csv_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the snapshot's product files, each whole or not at all, and return what became of each."""
+    lines = snapshot.product_csv_lines(spark, folder)
+    inbox, output = f"{scratch_folder(spark, 'inbox')}/files", scratch_folder(spark, "output")
+    in_order = lines.repartition("file_id").sortWithinPartitions("file_id", "line_no")
+    in_order.select("file_id", "line_text").write.partitionBy("file_id").text(inbox)
+    files = deliveries.load_deliveries(spark, inbox, output, PRODUCTS)
+
+    stored = spark.read.parquet(f"{output}/{PRODUCTS.name}").groupBy("file")
+    file_id = F.regexp_extract("file", r"/file_id=(-?\d+)/[^/]*$", 1).cast("long")
+    staged_as = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
+    line_numbers = lines.select("file_id", F.col("line_no").alias("bad_line_no"), staged_as.alias("line_no"))
+    return (
+        files.join(stored.agg(F.count("*").alias("rows"), F.sum("cost_price").alias("cost")), "file", "left")
+        .withColumn("file_id", file_id)
+        .join(line_numbers, ["file_id", "line_no"], "left")
+        .withColumns({"rows_stored": or_zero("rows"), "cost_total": or_zero("cost")})
+        .select("file_id", "outcome", "bad_line_no", "rows_stored", "cost_total")
+    )
+
+
 def refresh_warehouse_guarded(spark: SparkSession, folder: str) -> DataFrame:
     """Offer the cleaned export as a full replacement of the warehouse; any broken key refuses it."""
     summary = loading.refresh_warehouse(_filled_warehouse(spark, folder), _cleaned_export(spark, folder)).summary
@@ -132,6 +154,25 @@ def merge_export(spark: SparkSession, folder: str) -> DataFrame:
     return merging.merge_export(_filled_warehouse(spark, folder), _cleaned_export(spark, folder))
 
 
+def retry_quarantined_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge both exports, and return what the second did for each row of the first that lacked a parent."""
+    warehouse = _filled_warehouse(spark, folder)
+    first, second = (_cleaned_export(spark, folder, name) for name in _EXPORTS)
+    merging.store_merge(warehouse, first)
+    return merging.retry_quarantined_rows(warehouse, second)
+
+
+def revenue_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge both exports in turn, and explain how each changed every month's revenue."""
+    log = Restatements(_filled_warehouse(spark, folder))
+    return log.merge_in_turn((name, _cleaned_export(spark, folder, name)) for name in _EXPORTS)
+
+
+def erase_inactive_customers(spark: SparkSession, folder: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
+    """Erase the customers who have been inactive since before the cutoff, and return what became of each customer."""
+    return erasure.erase_inactive_customers(_filled_warehouse(spark, folder), cutoff).summary
+
+
 def _follow_merge(spark: SparkSession, folder: str, view: MaintainedView) -> Version:
     """Build a view, merge the export and update the view. Returns its version from before the merge."""
     warehouse = _filled_warehouse(spark, folder)
@@ -139,7 +180,7 @@ def _follow_merge(spark: SparkSession, folder: str, view: MaintainedView) -> Ver
     before, _ = run_concurrently(
         spark,
         lambda: view.refresh(warehouse, start),
-        lambda: merging.merge_export(warehouse, _cleaned_export(spark, folder)),
+        lambda: merging.store_merge(warehouse, _cleaned_export(spark, folder)),
     )
     view.refresh(warehouse)
     return before

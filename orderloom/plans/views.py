@@ -8,51 +8,28 @@ is applied twice, whenever a refresh is stopped or repeated.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from orderloom.analyses.sales import daily_region_totals, with_running_revenue
-from orderloom.model import ORDER_ITEMS, ORDERS, Shop
-from orderloom.operators.concurrency import map_concurrently, run_concurrently
-from orderloom.operators.giants import MAX_GIANTS, GiantBaskets
-from orderloom.operators.pairs import PAIR, PairCounts
+from orderloom.functions.money import or_zero
+from orderloom.model import ORDER_ITEMS, ORDERS, TEXT, Shop, Table, schema_of
+from orderloom.operators.concurrency import map_concurrently
+from orderloom.operators.pairs import PAIR, count_all_pairs
 from orderloom.operators.rows import union_all
-from orderloom.operators.tiles import pairs_with
-from orderloom.operators.upserts import UPDATED, is_change
+from orderloom.operators.upserts import DELETED, INSERTED, UPDATED
+from orderloom.plans.changes import merges_between, touched_orders
 from orderloom.sources import folders
-from orderloom.sources.scratch import lookup_table, materialize
+from orderloom.sources.layers import LayeredTable
+from orderloom.sources.scratch import lookup_table
 from orderloom.sources.tables import store
 from orderloom.sources.versions import Version, VersionedFolder
 from orderloom.sources.warehouse import Warehouse
 
 
-def _merge_chain(warehouse: Warehouse, start: int, end: Version) -> list[Version] | None:
-    """The versions from a number up to a later one, oldest first, if nothing but merges led from one to the other."""
-    chain = [end]
-    while chain[0] and chain[0].number > start:
-        chain.insert(0, warehouse.merged_from(chain[0]))
-    return chain if chain[0] else None
-
-
-def _touched_orders(warehouse: Warehouse, chain: list[Version]) -> DataFrame:
-    """The orders that a chain of merges changed, or that gained, lost or changed a line."""
-    orders, lines = (
-        union_all(warehouse.actions(table, version).where(is_change()) for version in chain[1:])
-        for table in (ORDERS, ORDER_ITEMS)
-    )
-    resent = lookup_table(lines.where(F.col("action") == UPDATED).select("item_id"))
-    replaced = warehouse.open(chain[0]).order_items.join(resent, "item_id", "left_semi")
-    return union_all(rows.select("order_id") for rows in (orders, lines, replaced)).distinct()
-
-
-def _only_orders(shop: Shop, order_ids: DataFrame) -> Shop:
-    return shop.replacing(
-        orders=shop.orders.join(order_ids, "order_id", "left_semi"),
-        order_items=shop.order_items.join(order_ids, "order_id", "left_semi"),
-    )
-
-
 def _net(keys: list[str], added: list[DataFrame], removed: DataFrame) -> DataFrame:
     """Per key, the other columns summed over ``added``, less their values in ``removed``."""
     measures = [name for name in removed.columns if name not in keys]
@@ -61,7 +38,9 @@ def _net(keys: list[str], added: list[DataFrame], removed: DataFrame) -> DataFra
 
 
 class MaintainedView(VersionedFolder, ABC):
-    """A stored result that follows one warehouse."""
+    """A stored result that follows the ``tables`` of one warehouse."""
+
+    tables: tuple[Table, ...]
 
     def refresh(self, warehouse: Warehouse, target: Version | None = None) -> Version:
         """Catch up with a version of the warehouse, by default the current one. After a full load, start anew."""
@@ -71,12 +50,10 @@ class MaintainedView(VersionedFolder, ABC):
         if reflected and reflected.number > target.number:
             raise ValueError(f"{self.root} is at version {reflected.number}, ahead of {target.path}.")
 
-        chain = _merge_chain(warehouse, reflected.number, target) if reflected else None
+        merges = merges_between(warehouse, reflected.number, target) if reflected else None
         with self.new_version(target.number) as version:
-            if chain:
-                touched = lookup_table(_touched_orders(warehouse, chain))
-                before, after = (_only_orders(warehouse.open(end), touched) for end in (chain[0], target))
-                self._update(reflected, before, after, version)
+            if merges:
+                self._update(reflected, *touched_orders(warehouse, merges, self.tables), version)
             else:
                 self._build(warehouse.open(target), version)
         return version
@@ -93,6 +70,8 @@ class MaintainedView(VersionedFolder, ABC):
 class RunningRevenueView(MaintainedView):
     """Daily and running net revenue per region, with the exact sums that later updates add to."""
 
+    tables = (ORDERS, ORDER_ITEMS)
+
     _KEYS = ["region_code", "order_date"]
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -118,58 +97,38 @@ class RunningRevenueView(MaintainedView):
 
 
 class PairCountView(MaintainedView):
-    """The number of orders that each pair of products shares, stored in the two parts of :class:`PairCounts`."""
-
-    def read(self, version: Version | None = None) -> PairCounts:
-        """The counts for that version of the warehouse."""
-        folder = (version or self.current()).path
-        has_giants = folders.exists(self.spark, f"{folder}/giants")
-        giants = GiantBaskets.of(self.spark.read.parquet(f"{folder}/giants")) if has_giants else None
-        return PairCounts(self.spark.read.parquet(f"{folder}/counted"), giants)
+    """The number of ``orders`` that each pair of products shares. An update writes only the pairs that it changes."""
 
-    def changes_since(self, old: Version) -> DataFrame:
-        """The pairs whose count differs from that in an earlier version, with ``old_count`` and ``new_count``."""
-        earlier, current = self.read(old), self.read()
+    tables = (ORDER_ITEMS,)
 
-        def differing(old_counts: DataFrame, new_counts: DataFrame) -> DataFrame:
-            counts = old_counts.toDF(*PAIR, "old_count").join(new_counts.toDF(*PAIR, "new_count"), PAIR, "full")
-            return counts.fillna(0).where(F.col("old_count") != F.col("new_count"))
+    @property
+    def _table(self) -> LayeredTable:
+        return LayeredTable(self, "pairs", schema_of(**dict.fromkeys(PAIR, TEXT), orders=LongType()), PAIR)
 
-        changed = differing(earlier.counted, current.counted)
-        giants = [counts.giants.members for counts in (earlier, current) if counts.giants]
-        if not giants:
-            return changed
+    def read(self, version: Version | None = None) -> DataFrame:
+        """Every pair that shares an order in that version of the warehouse, with its count."""
+        return self._table.read(version or self.current())
 
-        # In a giant, only pairs with a product that came or went can have changed.
-        members = materialize(union_all(giants).groupBy("order_id", "product_id").count())
-        affected = pairs_with(members.where(F.col("count") == 1), members, "order_id", "product_id")
-        suspects = materialize(changed.select(PAIR).union(affected).distinct())
-        return differing(earlier.of_pairs(suspects), current.of_pairs(suspects))
+    def changes_since(self, old: Version) -> DataFrame:
+        """The pairs whose count differs from that in an earlier version, with ``old_count`` and ``new_count``.
+
+        They come from the stored changes. Whole tables are compared only if the view was rebuilt in between.
+        """
+        later = list(takewhile(lambda version: version != old, self.newest_first()))
+        if later and all(folders.exists(self.spark, self._table.changes_path(version)) for version in later):
+            ends = F.min_by("before.orders", "layer").alias("old_count"), F.max_by("orders", "layer").alias("new_count")
+            counts = self._table.changes(*later).groupBy(PAIR).agg(*ends)
+        else:
+            counts = self.read(old).toDF(*PAIR, "old_count").join(self.read().toDF(*PAIR, "new_count"), PAIR, "full")
+        return counts.fillna(0).where(F.col("old_count") != F.col("new_count"))
 
     def _build(self, shop: Shop, version: Version) -> None:
-        counts = PairCounts.of_lines(shop.order_items)
-        self._write(version, counts.counted, counts.giants)
+        self._table.write(version, count_all_pairs(shop.order_items))
 
     def _update(self, old: Version, before: Shop, after: Shop, version: Version) -> None:
-        stored = self.read(old)
-        was_giant = F.col("order_id").isin(stored.giant_ids)
-        old_lines, new_lines = map_concurrently(
-            self.spark, lambda shop: materialize(shop.order_items.select("order_id", "product_id")), (before, after)
-        )
-        untouched = None
-        if stored.giants:
-            untouched = GiantBaskets.of(stored.giants.members.subtract(old_lines.where(was_giant)))
-        free_bits = MAX_GIANTS - (len(untouched.sizes) if untouched else 0)
-        removed, added = run_concurrently(
-            self.spark,
-            lambda: PairCounts.of_lines(old_lines.where(~was_giant), max_giants=0),
-            lambda: PairCounts.of_lines(new_lines, max_giants=free_bits),
-        )
-        counted = _net(PAIR, [stored.counted, added.counted], removed.counted).where(F.col("orders") > 0)
-        self._write(version, counted, untouched, added.giants)
-
-    @staticmethod
-    def _write(version: Version, counted: DataFrame, *giants: GiantBaskets | None) -> None:
-        store(counted, f"{version.path}/counted")
-        if any(giants):
-            store(union_all(baskets.members for baskets in giants if baskets), f"{version.path}/giants")
+        removed, added = map_concurrently(self.spark, count_all_pairs, (before.order_items, after.order_items))
+        shifts = lookup_table(_net(PAIR, [added], removed).toDF(*PAIR, "shift").where(F.col("shift") != 0))
+        known = self.read(old).join(shifts, PAIR, "left_semi").select(*PAIR, F.struct("*").alias("before"))
+        action = F.when(F.col("before").isNull(), INSERTED).when(F.col("orders") == 0, DELETED).otherwise(UPDATED)
+        counts = shifts.join(known, PAIR, "left").withColumn("orders", or_zero("before.orders") + F.col("shift"))
+        self._table.write_changes(version, old, counts.withColumn("action", action))

@@ -53,6 +53,13 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Callers pass only paths that they have made themselves in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+    file_system.cancelDeleteOnExit(location)
+
+
 def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that goes away when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

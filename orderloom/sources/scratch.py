@@ -1,8 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder, where data survives the loss of any executor."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.session import runs_on_one_machine
@@ -13,6 +14,8 @@ BROADCAST_BYTES = 32 * 2**20
 
 _ROW_OVERHEAD_BYTES = 64
 
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only on a single machine does a temporary one stand in for it."""
@@ -43,7 +46,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a table tells the optimizer its true size and lets readers skip columns.
     """
-    return store(rows, f"{scratch_folder(rows.sparkSession, 'table')}/rows")
+    folder = scratch_folder(rows.sparkSession, "table")
+    table = store(rows, f"{folder}/rows")
+    _table_folders[table] = folder
+    return table
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next step of an iteration, then free the last one's table, which nothing may read again."""
+    successor = materialize(rows)
+    if folder := _table_folders.pop(table, None):
+        folders.remove(rows.sparkSession, folder)
+    return successor
+
+
+def unpacked_bytes(*columns: str) -> Column:
+    """About the memory that these columns of a row take in a broadcast."""
+    return F.octet_length(F.struct(*columns).cast("string")) + _ROW_OVERHEAD_BYTES
 
 
 def lookup_table(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -52,6 +71,5 @@ def lookup_table(rows: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Dat
     The measure is their unpacked size. A larger table is joined in whatever way Spark chooses.
     """
     size = Observation()
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    table = materialize(rows.observe(size, F.sum(row_bytes).alias("bytes")))
+    table = materialize(rows.observe(size, F.sum(unpacked_bytes("*")).alias("bytes")))
     return F.broadcast(table) if (size.get["bytes"] or 0) <= broadcast_bytes else table

@@ -1,4 +1,4 @@
-"""A snapshot: one folder of Parquet tables that holds a warehouse (``wh_*``) and its next export (``raw_*``)."""
+"""A snapshot: a folder of Parquet tables with a warehouse (``wh_*``) and two exports (``raw_*``, ``raw2_*``)."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,9 +10,14 @@ def warehouse(spark: SparkSession, folder: str) -> Shop:
     return Shop(lambda table: spark.read.schema(table.schema).parquet(f"{folder}/wh_{table.name}.parquet"))
 
 
-def export(spark: SparkSession, folder: str) -> Shop:
-    """The snapshot's raw tables: all text, with nothing enforced."""
-    return Shop(lambda table: spark.read.schema(table.text_schema).parquet(f"{folder}/raw_{table.name}.parquet"))
+def export(spark: SparkSession, folder: str, name: str = "raw") -> Shop:
+    """One of the snapshot's exports, by default the first: all text, with nothing enforced."""
+    return Shop(lambda table: spark.read.schema(table.text_schema).parquet(f"{folder}/{name}_{table.name}.parquet"))
+
+
+def order_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of when each order was received."""
+    return spark.read.schema("order_id string, arrived_at timestamp_ntz").parquet(f"{folder}/order_arrivals.parquet")
 
 
 def product_csv_lines(spark: SparkSession, folder: str) -> DataFrame:

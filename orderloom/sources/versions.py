@@ -1,4 +1,4 @@
-"""All-or-nothing replacement of stored data, without renames or deletes.
+"""All-or-nothing replacement of stored data, without renames.
 
 Each write goes to a folder of its own, and an empty marker file publishes it afterwards. Readers follow only
 markers, so they never see the work of a job that stopped midway, and a running query keeps the version it
@@ -13,11 +13,9 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 from orderloom.sources import folders
-from orderloom.sources.tables import read_table, store
 
 
 @dataclass(frozen=True, order=True)
@@ -35,14 +33,32 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._own_paths: set[str] = set()
+
+    def named(self, name: str) -> Version:
+        """The version of that name, whether or not it is published."""
+        return Version(int(name.partition("-")[0]), name, f"{self.root}/versions/{name}")
+
+    def marker(self, version: Version) -> str:
+        """The file that publishes a version. Markers lie in a tree of folders with at most a hundred entries each."""
+        name = version.name
+        return f"{self.root}/published/{name[:2]}/{name[2:4]}/{name[4:6]}/{name}"
+
+    def newest_first(self) -> Iterator[Version]:
+        """The published versions. Only as many folders are listed as the caller needs."""
+        return self._published_in(f"{self.root}/published")
 
     def history(self) -> list[Version]:
         """The published versions, oldest first."""
-        return sorted(self._version(name) for name in folders.names_in(self.spark, f"{self.root}/published"))
+        return sorted(self.newest_first())
+
+    def written(self) -> list[Version]:
+        """All versions that have files, including those of jobs that were killed before publishing."""
+        return sorted(map(self.named, folders.names_in(self.spark, f"{self.root}/versions")))
 
     def latest(self) -> Version | None:
         """The newest published version, if there is one."""
-        return max(self.history(), default=None)
+        return next(self.newest_first(), None)
 
     def current(self) -> Version:
         """The newest published version, which must exist."""
@@ -53,32 +69,31 @@ class VersionedFolder:
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
-        """Give the block an unused folder, and publish it if the block ends without an error."""
+        """Give the block an unused folder. It is published if the block ends without an error, and else removed."""
         latest = self.latest()
         if number is None:
             number = latest.number + 1 if latest else 1
-        version = self._version(f"{number:08d}-{uuid4().hex[:8]}")
-        yield version
-        if self.latest() != latest:
-            raise RuntimeError(f"Another job wrote to {self.root} meanwhile, so {version.name} was not published.")
-        folders.write_note(self.spark, f"{self.root}/published/{version.name}")
-
-    def _version(self, name: str) -> Version:
-        return Version(int(name.partition("-")[0]), name, f"{self.root}/versions/{name}")
-
-
-class VersionedTable(VersionedFolder):
-    """One Parquet table with a fixed schema that is replaced as a whole."""
-
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
-        super().__init__(spark, root)
-        self.schema = schema
-
-    def read(self) -> DataFrame:
-        """The rows of the current version."""
-        return read_table(self.spark, self.current().path, self.schema)
-
-    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store the rows, which may derive from the current version, and return them as stored."""
-        with self.new_version() as version:
-            return store(rows, version.path, partition_by)
+        version = self.named(f"{number:08d}-{uuid4().hex[:8]}")
+        try:
+            yield version
+            if self.latest() != latest:
+                raise RuntimeError(f"Another job wrote to {self.root} meanwhile, so {version.name} was not published.")
+        except Exception:
+            folders.remove(self.spark, version.path)
+            raise
+        folders.write_note(self.spark, self.marker(version))
+        self._own_paths |= {version.path, self.marker(version)}
+
+    def remove_if_own(self, path: str) -> bool:
+        """Remove a marker or a part of a version, but only if this very object published it. Returns whether it did."""
+        is_own = any(path == own or path.startswith(f"{own}/") for own in self._own_paths)
+        if is_own:
+            folders.remove(self.spark, path)
+        return is_own
+
+    def _published_in(self, folder: str) -> Iterator[Version]:
+        for name in sorted(folders.names_in(self.spark, folder), reverse=True):
+            if name.isdigit():
+                yield from self._published_in(f"{folder}/{name}")
+            else:
+                yield self.named(name)

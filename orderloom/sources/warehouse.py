@@ -1,7 +1,7 @@
-"""The stored warehouse: four typed Parquet tables that are always replaced together.
+"""The stored warehouse: four typed Parquet tables that always change together.
 
-A version's folder holds the tables and, under ``quarantine``, the rows that were turned away when it was made.
-A merge partitions each table by the ``action`` it took, so its changes can be read without the other rows.
+A version's folder holds the tables, or after a merge only their changes, and under ``quarantine`` the rows that were
+turned away when it was made.
 """
 
 from __future__ import annotations
@@ -9,20 +9,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from orderloom.model import GENERATIONS, TEXT, Shop, Table
+from orderloom.model import GENERATIONS, ORDERS, TABLES, TEXT, Shop, Table
 from orderloom.operators.concurrency import map_concurrently
 from orderloom.sources import folders
-from orderloom.sources.tables import read_table, store
+from orderloom.sources.layers import LayeredTable
+from orderloom.sources.tables import literal_table, read_table
 from orderloom.sources.versions import Version, VersionedFolder
 
 
-def table_path(version: Version, table: Table) -> str:
-    """Where a version keeps a table."""
-    return f"{version.path}/{table.name}"
-
-
 def quarantine_path(version: Version, table: Table) -> str:
     """Where a version keeps a table's rejected rows."""
     return f"{version.path}/quarantine/{table.name}"
@@ -31,40 +27,48 @@ def quarantine_path(version: Version, table: Table) -> str:
 class Warehouse(VersionedFolder):
     """The shop's tables in a folder. Methods that take a version default to the current one."""
 
+    def table(self, table: Table) -> LayeredTable:
+        """How a table is stored. Orders and lines are sorted by order id, so that a few orders are quickly found."""
+        order = [ORDERS.key] if ORDERS.key in table.columns else []
+        return LayeredTable(self, table.name, table.schema, [table.key], order)
+
     def open(self, version: Version | None = None) -> Shop:
         """The four tables with their declared schemas."""
         version = version or self.current()
-        return Shop(lambda table: read_table(self.spark, table_path(version, table), table.schema))
+        return Shop(lambda table: self.table(table).read(version))
 
     def quarantine(self, table: Table, version: Version | None = None) -> DataFrame:
         """The rows that a quarantining load or a merge rejected, with their ``outcome``."""
-        return self._read_with("outcome", table, quarantine_path(version or self.current(), table))
+        path = quarantine_path(version or self.current(), table)
+        schema = StructType(list(table.schema)).add("outcome", TEXT)
+        if not folders.exists(self.spark, path):
+            return literal_table(self.spark, [], schema)
+        return read_table(self.spark, path, schema)
 
-    def actions(self, table: Table, version: Version | None = None) -> DataFrame:
-        """A table's rows with the ``action`` that a merge took on each; null after a full load."""
-        return self._read_with("action", table, table_path(version or self.current(), table))
+    def note(self, version: Version, name: str) -> str | None:
+        """A note that was given to :meth:`build_version`."""
+        return folders.read_note(self.spark, f"{version.path}/{name}")
 
     def merged_from(self, version: Version) -> Version | None:
-        """The version that a merge turned into this one. None after a full load, or if it is no longer kept."""
-        name = folders.read_note(self.spark, f"{version.path}/merged_from")
-        return next((earlier for earlier in self.history() if earlier.name == name), None)
+        """The version that a merge turned into this one. None after a full load, or if it is no longer published."""
+        name = self.note(version, "merged_from")
+        return self.named(name) if name and folders.exists(self.spark, self.marker(self.named(name))) else None
 
-    def build_version(self, write_table: Callable[[Version, Table], object], base: Version | None = None) -> Version:
-        """Have each table written, parents first, then publish all four at once. A merge names its ``base``."""
+    def build_version(self, write_table: Callable[[Version, Table], object], **notes: str) -> Version:
+        """Have each table written, parents first, then publish all four at once."""
         with self.new_version() as version:
             for tables in GENERATIONS:
                 map_concurrently(self.spark, lambda table: write_table(version, table), tables)
-            if base:
-                folders.write_note(self.spark, f"{version.path}/merged_from", base.name)
+            for name, text in notes.items():
+                folders.write_note(self.spark, f"{version.path}/{name}", text)
         return version
 
+    def write(self, version: Version, shop: Shop) -> None:
+        """Write whole copies of all tables for a version that is not published yet."""
+        map_concurrently(self.spark, lambda table: self.table(table).write(version, shop[table]), TABLES)
+
     def replace(self, shop: Shop) -> Version:
         """Store the tables as a new version. Their keys are taken on trust; the load jobs check them first."""
-
-        def write_table(version: Version, table: Table) -> None:
-            store(shop[table].select(table.columns), table_path(version, table))
-
-        return self.build_version(write_table)
-
-    def _read_with(self, label: str, table: Table, path: str) -> DataFrame:
-        return read_table(self.spark, path, StructType([*table.schema, StructField(label, TEXT)]))
+        with self.new_version() as version:
+            self.write(version, shop)
+        return version

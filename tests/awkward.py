@@ -28,6 +28,12 @@ CSV_FILES = [
     ["product_id,product_name,product_name", 'P4,first,"last, really"', 'P5,a"b,c', 'P6,"open,c', ",,"],
     ['"product_id,category', "P7,Books"],
     ["product_id"],
+    ["product_name,product_id,cost_price", '"three', "", 'lines",P8,1.5', "", "x,P9,"],
+    ["product_id,cost_price\r", "P10,1\r", "P8,cheap\r"],
+    ["product_id,product_id", "P9,P11", "P9,P12"],
+    ["category,product_id", "Books,P13", "Books,P12"],
+    ["product_id,category", "P14,", '"",Books'],
+    ["", "P15"],
 ]
 
 
@@ -96,10 +102,15 @@ def write_awkward_snapshot(folder, seed=1):
         records = [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
 
-    draw = random.Random(seed)
+    draw, later_draw = random.Random(seed), random.Random(seed + 1)
     for table, rows in zip(TABLES, _warehouse(draw)):
         write(f"wh_{table.name}", typed_rows(table, rows), to_arrow_schema(table.schema))
         write(f"raw_{table.name}", _export(draw, table, rows), to_arrow_schema(table.text_schema))
+        write(f"raw2_{table.name}", _export(later_draw, table, rows), to_arrow_schema(table.text_schema))
+
+    stamps = [None, *(datetime(2024, 1, 1) + timedelta(days=30 * n) for n in range(20))]
+    arrivals = [(later_draw.choice([None, "O1", f"O{n // 3}"]), later_draw.choice(stamps)) for n in range(1_900)]
+    write("order_arrivals", arrivals, pa.schema({"order_id": pa.string(), "arrived_at": pa.timestamp("us")}))
 
     lines = [(file, number, text) for file, texts in enumerate(CSV_FILES) for number, text in enumerate(texts, 1)]
     schema = pa.schema({"file_id": pa.int64(), "line_no": pa.int32(), "line_text": pa.string()})

@@ -1,5 +1,8 @@
 """What the tests of the warehouse jobs share."""
 
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import functions as F
 
 from orderloom.model import TABLES
@@ -21,3 +24,16 @@ def failing_at_the_lines(shop):
     """The same tables, but a job dies when it reads the last of them."""
     dying = F.when(F.col("item_id").isNotNull(), F.raise_error("the job was stopped")).cast("string")
     return shop.replacing(order_items=shop.order_items.withColumn("item_id", dying))
+
+
+@contextmanager
+def rows_scanned(spark):
+    """Gives a list that afterwards holds the number of rows that each of the block's stages read from files."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "measured")
+    yield counts
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    for job in tracker.getJobIdsForGroup(group):
+        counts += [metrics.lastStageAttempt(stage).inputRecords() for stage in tracker.getJobInfo(job).stageIds]

@@ -1,6 +1,7 @@
 import pytest
 
 from orderloom.model import ORDER_ITEMS, ORDERS, TABLES
+from orderloom.plans.deliveries import load_deliveries
 from orderloom.plans.loading import load_warehouse, load_with_quarantine, refresh_warehouse
 from orderloom.sources.csv_files import CsvExport
 from tests.builders import bag, customer, line, listed, order, product
@@ -25,6 +26,52 @@ def test_one_orphan_refuses_the_load_and_is_named(shop, warehouse):
     assert warehouse.history() == [before]
 
 
+@pytest.mark.parametrize(
+    "name, content, complaint",
+    [
+        ("order_items", "item_id,order_id,product_id,price\nI9,O1,P1,5\n", "1: bad_header: unknown name price"),
+        ("orders", "order_id,customer_id,order_date\nO9,C1,2025-01-01T10:00:00\n", "2: unreadable_cell in order_date"),
+        ("products", 'product_id,product_name\nP8,"open\nP9,Lamp\n', "2: malformed"),
+    ],
+)
+def test_a_faulty_file_is_refused_by_name(spark, shop, warehouse, tmp_path, name, content, complaint):
+    before = warehouse.written()
+    CsvExport(spark, str(tmp_path / "cleaned")).write(shop(**SOUND_ROWS))
+    (tmp_path / "cleaned" / name / "foreign.csv").write_text(content)
+    with pytest.raises(Exception, match=f"foreign.csv:{complaint}"):
+        load_warehouse(spark, str(tmp_path / "cleaned"), warehouse.root)
+    assert warehouse.written() == before
+
+
+def test_deliveries_are_loaded_whole_or_reported_and_a_rerun_replaces_both(spark, tmp_path):
+    # The damage in these files is made up.
+    files = {
+        "good": 'status,order_id\n"two\nlines",O1\n',
+        "empty": "order_id\n",
+        "header": "order_id,state\nO1,x\n",
+        "fields": 'order_id,order_date,status\nO1,soon,"a\nb"\nO2\n',
+        "cell": "order_date,order_id\n2025-02-30,O1\n",
+        "key": "order_id\nO3\nO4\n",
+        "same_key": "order_id\nO4\n",
+    }
+    inbox, output = tmp_path / "inbox", tmp_path / "output"
+    inbox.mkdir()
+    for name, content in files.items():
+        (inbox / name).write_text(content)
+    for _ in range(2):
+        assert load_deliveries(spark, str(inbox), str(output), ORDERS).count() == len(files)
+
+    assert listed(spark.read.parquet(str(output / "orders")), "order_id", "status") == [("O1", "two\nlines")]
+    report = listed(spark.read.parquet(str(output / "rejected_orders")))
+    assert {file.rpartition("/")[2]: rest for file, *rest in report} == {
+        "header": ["bad_header", 1, "unknown name state"],
+        "fields": ["malformed", 4, "O2"],
+        "cell": ["unreadable_cell", 2, "2025-02-30,O1"],
+        "key": ["bad_key", 3, "O4"],
+        "same_key": ["bad_key", 2, "O4"],
+    }
+
+
 def test_a_stop_after_the_parents_leaves_all_old_tables(shop, warehouse):
     offered = shop(customers=[customer("C9")], order_items=[line("O9")])
     with pytest.raises(Exception, match="the job was stopped"):

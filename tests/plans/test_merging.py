@@ -1,16 +1,21 @@
+from collections import Counter
 from datetime import date
+from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from orderloom.analyses.sales import regional_running_revenue
 from orderloom.model import ORDER_ITEMS, ORDERS
 from orderloom.operators.pairs import WIDE_BASKET
-from orderloom.plans.merging import merge_export, upsert, with_waiting_rows
+from orderloom.plans.changes import touched_orders
+from orderloom.plans.merging import merge_export, retry_quarantined_rows, store_merge, upsert
 from orderloom.plans.product_history import ProductHistory
 from orderloom.plans.views import PairCountView, RunningRevenueView
-from orderloom.sources.versions import VersionedTable
+from orderloom.sources.layers import VersionedTable
+from orderloom.synthetic.generators import synthetic_shop
 from tests.builders import bag, line, listed, order, product
-from tests.plans.support import SOUND_ROWS, contents, failing_at_the_lines
+from tests.plans.support import SOUND_ROWS, contents, failing_at_the_lines, rows_scanned
 
 
 def test_a_merge_can_be_stopped_restarted_and_repeated(shop, warehouse):
@@ -30,15 +35,37 @@ def test_a_merge_can_be_stopped_restarted_and_repeated(shop, warehouse):
 
 def test_lines_that_came_before_their_order_can_wait_for_it(shop, warehouse):
     early = [line("O3", item_id="early"), line("O3", item_id="corrected"), line("O4", item_id="still waiting")]
-    merge_export(warehouse, with_waiting_rows(warehouse, shop(order_items=early)))
+    store_merge(warehouse, shop(order_items=early))
     later = shop(orders=[order("O3")], order_items=[line("O3", quantity=7, item_id="corrected")])
-    merge_export(warehouse, with_waiting_rows(warehouse, later))
+    assert sorted(listed(retry_quarantined_rows(warehouse, later))) == [
+        ("order_items", "corrected", "superseded", None, True),
+        ("order_items", "early", "recovered", None, True),
+        ("order_items", "still waiting", "waiting", "order_id", False),
+    ]
+    retry_quarantined_rows(warehouse, later)
 
     arrived = warehouse.open().order_items.where("order_id = 'O3'")
     assert dict(listed(arrived, "item_id", "quantity")) == {"early": 1, "corrected": 7}
     assert listed(warehouse.quarantine(ORDER_ITEMS), "item_id") == [("still waiting",)]
 
 
+def test_one_changed_line_costs_a_small_share_of_the_warehouse(spark, shop, warehouse, folder):
+    def size(version):
+        return sum(file.stat().st_size for file in Path(version.path).rglob("*.parquet"))
+
+    loaded = warehouse.replace(synthetic_shop(spark, 1_000, 1_000, 300_000, 1, date(2026, 1, 1)))
+    pairs, lines = PairCountView(spark, f"{folder}/pairs"), warehouse.open().order_items
+    built, changed = pairs.refresh(warehouse), lines.first()
+    merged = store_merge(warehouse, shop(order_items=[line(changed.order_id, "P00000001", item_id=changed.item_id)]))
+    assert size(merged) < size(loaded) / 100
+
+    with rows_scanned(spark) as scanned:
+        before, after = touched_orders(warehouse, [merged])
+        assert bag(before.order_items) - bag(after.order_items) == {tuple(changed): 1}
+    assert 0 < sum(scanned) < lines.count() / 10
+    assert size(pairs.refresh(warehouse)) < size(built) / 100
+
+
 def test_an_upsert_stores_a_moved_order_once_and_quarantines_conflicts(spark, shop, folder):
     target = VersionedTable(spark, f"{folder}/orders", ORDERS.schema)
     target.replace(shop(orders=[order("O1"), order("O2")]).orders)
@@ -85,17 +112,24 @@ def test_views_follow_several_merges_and_then_a_full_load(spark, shop, warehouse
     assert sorted(listed(revenue.read(), "running_total")) == [(200,), (300,)]
 
 
-def test_pair_counts_follow_orders_that_become_or_stop_being_giants(spark, shop, warehouse, folder):
-    def filled(order_id, lines, other_product):
-        return [line(order_id, "P1" if n else other_product, item_id=f"{order_id} {n}") for n in range(lines)]
+def test_every_pair_is_stored_however_wide_its_orders(spark, shop, warehouse, folder):
+    def fresh_count():
+        baskets = warehouse.open().order_items.toPandas().groupby("order_id").product_id.agg(set)
+        return Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+
+    def as_counter(rows):
+        return Counter({(one, other): orders for one, other, orders in listed(rows)})
 
-    lines = filled("O1", WIDE_BASKET, "P2") + filled("O2", WIDE_BASKET + 1, "P3") + filled("O3", WIDE_BASKET + 1, "P3")
-    orders, products = [order(f"O{n}") for n in (1, 2, 3)], [product(f"P{n}") for n in (1, 2, 3, 4)]
-    warehouse.replace(shop(orders=orders, products=products, order_items=lines))
-    pairs = PairCountView(spark, f"{folder}/pairs")
+    widths = {f"O{n}": WIDE_BASKET + (n > 0) for n in range(66)}
+    lines = [line(key, f"P{n % 3}" if n else key, item_id=f"{key} {n}") for key in widths for n in range(widths[key])]
+    warehouse.replace(shop(orders=list(map(order, widths)), products=[product("P4")], order_items=lines))
+    pairs, old = PairCountView(spark, f"{folder}/pairs"), fresh_count()
     first = pairs.refresh(warehouse)
-    merge_export(warehouse, shop(order_items=[line("O1", "P4", item_id="O2 0")]))
-    pairs.refresh(warehouse)
+    assert as_counter(spark.read.parquet(f"{first.path}/pairs")) == old
 
-    assert sorted(pairs.read().giant_ids) == ["O1", "O3"]
-    assert sorted(listed(pairs.changes_since(first))) == [("P1", "P3", 2, 1), ("P1", "P4", 0, 1), ("P2", "P4", 0, 1)]
+    store_merge(warehouse, shop(order_items=[line("O0", "P4", item_id="O1 0")]))
+    pairs.refresh(warehouse)
+    new = fresh_count()
+    assert dict(as_counter(pairs.read())) == dict(new)
+    changed = {(*pair, old[pair], new[pair]) for pair in old + new if old[pair] != new[pair]}
+    assert set(listed(pairs.changes_since(first))) == changed and ("O1", "P0", 1, 0) in changed

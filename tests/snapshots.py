@@ -13,7 +13,8 @@ from orderloom.plans import queries as plan_queries
 from orderloom.streaming import queries as streaming_queries
 from orderloom.synthetic import queries as synthetic_queries
 
-SNAPSHOT_TABLES = [f"{form}_{table.name}" for form in ("wh", "raw") for table in TABLES] + ["product_csv_lines"]
+SNAPSHOT_TABLES = [f"{form}_{table.name}" for form in ("wh", "raw", "raw2") for table in TABLES]
+SNAPSHOT_TABLES += ["product_csv_lines", "order_arrivals"]
 
 QUERIES_WITH_SQL = {
     name: query

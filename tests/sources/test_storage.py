@@ -3,9 +3,11 @@ from types import SimpleNamespace
 import pytest
 
 from orderloom.model import ORDERS
-from orderloom.sources.scratch import lookup_table, materialize, scratch_folder
+from orderloom.sources import folders, layers
+from orderloom.sources.layers import VersionedTable
+from orderloom.sources.scratch import lookup_table, materialize, scratch_folder, supersede
 from orderloom.sources.tables import store_partitioned
-from orderloom.sources.versions import VersionedTable
+from orderloom.sources.versions import VersionedFolder
 from orderloom.sources.warehouse import Warehouse
 from tests.builders import customer, listed, order
 
@@ -35,6 +37,38 @@ def test_an_overtaken_writer_publishes_nothing(spark, shop, folder):
     assert listed(table.read(), "order_id") == [("faster",)]
 
 
+def test_the_latest_version_is_found_without_listing_all(spark, folder, monkeypatch):
+    versions, listed_names = VersionedFolder(spark, folder), []
+    for number in range(0, 1_000, 25):
+        with versions.new_version(number):
+            pass
+    names_in = folders.names_in
+    monkeypatch.setattr(folders, "names_in", lambda *place: listed_names.extend(names := names_in(*place)) or names)
+    assert versions.latest().number == 975 and sum("-" in name for name in listed_names) == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
+def test_changes_are_layered_until_a_new_copy_is_due(scattered, shop, folder, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    monkeypatch.setattr(layers, "BROADCAST_BYTES", broadcast_bytes)
+    table, expected = VersionedTable(scattered, folder, ORDERS.schema), {f"O{n}": "PLACED" for n in range(40)}
+    table.replace(shop(orders=[order(key, status=status) for key, status in expected.items()]).orders)
+    versions_read = []
+    for status in ("SHIPPED", "DELIVERED", "RETURNED", "CANCELLED"):
+        table.upsert(shop(orders=[order("O1", status=status), order("new", status=status)]).orders)
+        expected |= {"O1": status, "new": status}
+        assert sorted(listed(table.read(), "order_id", "status")) == sorted(expected.items())
+        versions_read.append(len({file.split("/versions/")[1][:8] for file in table.read().inputFiles()}))
+    assert versions_read == [2, 3, 1, 2]
+
+
+def test_a_superseded_scratch_table_is_freed(spark):
+    first = materialize(spark.range(3))
+    files = first.inputFiles()
+    assert supersede(first, first.where("id > 0")).count() == 2
+    assert not any(folders.exists(spark, file) for file in files)
+
+
 def test_a_partitioned_table_keeps_nulls_and_is_replaced_whole(shop, tmp_path):
     store_partitioned(shop(orders=[order("O1", region="WEST")]).orders, str(tmp_path), "region_code")
     rows = shop(orders=[order("O2", region="007"), order("O3", region=None)]).orders

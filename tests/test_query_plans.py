@@ -9,7 +9,7 @@ from orderloom.analyses import customer_value, periods, products, sales
 from orderloom.analyses.catalogue import STANDARD_ANALYSES
 from orderloom.cleaning.cleaners import clean_tables
 from orderloom.model import ORDER_ITEMS, ORDERS, PRODUCTS
-from orderloom.operators.upserts import merged_rows
+from orderloom.operators.upserts import with_action
 from orderloom.sources import snapshot
 from orderloom.sources.catalog import copy_to_catalog
 from tests.builders import listed
@@ -59,10 +59,8 @@ def test_top_lists_are_cut_before_the_shuffle(warehouse, plan):
 
 
 def test_a_large_merge_shuffles_the_stored_table_once(scattered, warehouse, data_root, plan):
-    merged = merged_rows(warehouse.orders, snapshot.warehouse(scattered, f"{data_root}/sf0.01").orders, ORDERS)
-    merged.collect()
-    reused = re.findall(r"ReusedExchange \[.*\nOutput \[(\d+)\]", plan(merged))
-    assert str(len(ORDERS.columns)) in reused
+    stored = snapshot.warehouse(scattered, f"{data_root}/sf0.01").orders
+    assert plan(with_action(warehouse.orders, stored, [ORDERS.key])).count("sf0.01/wh_orders") == 1
 
 
 def test_bucketed_orders_and_lines_meet_without_a_shuffle(warehouse, plan):
