@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from orderloom.sources.tables import literal_table
 from orderloom.sources.versions import VersionedFolder
 
 DELETED = "_deleted"
+PART = "_part"
 
 _BATCHES_PER_COPY = 16
 
@@ -20,7 +22,8 @@ _BATCHES_PER_COPY = 16
 class KeyedTable(VersionedFolder):
     """Each batch writes only its changed rows, and readers take each key's latest.
 
-    Every few batches a whole copy is written instead, which bounds what a reader has to combine.
+    A table that keeps growing numbers its rows' ``PART``. Parts can be read alone, and one that has been changed by
+    several batches is written as a whole copy again. So a batch costs as much as the parts that it touches.
     """
 
     def __init__(
@@ -38,10 +41,16 @@ class KeyedTable(VersionedFolder):
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._combined(self._live_folders()).select(self.schema.names)
+        return self.read_parts().drop(PART)
+
+    def read_parts(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """The current rows of some parts, by default all, each with its ``PART``."""
+        live = self._live_folders()
+        chosen = live if parts is None else [f"part={part}" for part in parts]
+        return self._combined(live, chosen).select(*self.schema.names, PART)
 
     def apply(self, batch: DataFrame, batch_id: int, to_changes: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what a batch changes, exactly once. Changes have unique keys, and may be flagged ``DELETED``."""
+        """Store what a batch changes, exactly once. Changes have unique keys per part, and may be ``DELETED``."""
         latest = self.latest()
         if latest and batch_id <= latest.number:
             # The batch is being replayed after a stop. It must still run, for Spark to save its state.
@@ -49,25 +58,35 @@ class KeyedTable(VersionedFolder):
             return
 
         changes = to_changes(batch).withColumn("_batch", F.lit(batch_id).cast("long"))
+        if PART in changes.columns:
+            changes = changes.hint("rebalance", PART)
+        else:
+            changes = changes.withColumn(PART, F.lit(0).cast("long"))
         live = self._live_folders()
         with self.new_version(batch_id) as version:
-            changes.write.parquet(f"{version.path}/changes")
-            if len(live) >= self.batches_per_copy:
-                self._combined([*live, f"{version.path}/changes"]).write.parquet(f"{version.path}/copy")
-
-    def _live_folders(self) -> list[str]:
-        """The latest whole copy, if any, and the changes since."""
-        live = []
-        for version in reversed(self.history()):
-            if folders.exists(self.spark, f"{version.path}/copy"):
-                return [*live, f"{version.path}/copy"]
-            live.append(f"{version.path}/changes")
-        return live
-
-    def _combined(self, live: list[str]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("_batch", "long").add(DELETED, "boolean")
-        if not live:
+            for part, folder in self._write(changes, f"{version.name}/changes").items():
+                live.setdefault(part, []).append(folder)
+            if crowded := [part for part, layers in live.items() if len(layers) > self.batches_per_copy]:
+                copies = self._write(self._combined(live, crowded).hint("rebalance", PART), f"{version.name}/copy")
+                live |= {part: [copies[part]] if part in copies else [] for part in crowded}
+            folders.write_note(self.spark, f"{version.path}/live.json", json.dumps(live))
+
+    def _write(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write a subfolder per part, and return each part's."""
+        path = f"{self.root}/versions/{folder}"
+        rows.withColumn("part", F.col(PART)).write.parquet(path, partitionBy="part")
+        return {name: f"{folder}/{name}" for name in folders.names_in(self.spark, path) if name.startswith("part=")}
+
+    def _live_folders(self) -> dict[str, list[str]]:
+        """Per part, its latest whole copy, if any, and its changes since."""
+        latest = self.latest()
+        return json.loads(folders.read_note(self.spark, f"{latest.path}/live.json")) if latest else {}
+
+    def _combined(self, live: dict[str, list[str]], parts: Iterable[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(PART, "long").add("_batch", "long").add(DELETED, "boolean")
+        paths = [f"{self.root}/versions/{folder}" for part in parts for folder in live.get(part, [])]
+        if not paths:
             return literal_table(self.spark, [], schema)
-        age = F.row_number().over(Window.partitionBy(self.keys).orderBy(F.desc("_batch")))
-        newest = self.spark.read.schema(schema).parquet(*live).withColumn("_age", age).where(F.col("_age") == 1)
+        age = F.row_number().over(Window.partitionBy(PART, *self.keys).orderBy(F.desc("_batch")))
+        newest = self.spark.read.schema(schema).parquet(*paths).withColumn("_age", age).where(F.col("_age") == 1)
         return newest.where(~F.col(DELETED).eqNullSafe(True)).drop("_age")

@@ -2,18 +2,26 @@
 
 Spark's session windows need a watermark to emit anything but their whole state. Here the stored sessions are the
 state: each batch merges its orders into them, and deletes those that a late order has joined to another.
+
+A session is stored under every week in which an order could join it, which for nearly all is one. A batch therefore
+reads and rewrites only the weeks of its own orders, however long the history has grown.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.functions.dates import microseconds
 from orderloom.functions.rules import has_named_customer, is_dated
-from orderloom.streaming.keyed_table import DELETED, KeyedTable
+from orderloom.streaming.keyed_table import DELETED, PART, KeyedTable
 from orderloom.streaming.runner import StreamJob, folding
 
 _COLUMNS = "customer_id string, session_start timestamp_ntz, session_end timestamp_ntz, order_count bigint"
+_WEEK_MICROSECONDS = 7 * 86_400_000_000
+
+
+def _week(timestamp: str, shift: int = 0) -> Column:
+    return F.floor((microseconds(F.col(timestamp)) + shift) / _WEEK_MICROSECONDS)
 
 
 def session_changes(orders: DataFrame, sessions: DataFrame, gap_minutes: int) -> DataFrame:
@@ -28,7 +36,7 @@ def session_changes(orders: DataFrame, sessions: DataFrame, gap_minutes: int) ->
         F.max("order_date").alias("session_end"),
         F.count("*").alias("order_count"),
     )
-    known = sessions.join(orders, "customer_id", "left_semi")
+    known = sessions.join(orders, "customer_id", "left_semi").distinct()
     is_known = F.col("slot").isNull()
 
     timeline = Window.partitionBy("customer_id").orderBy("session_start", "slot")
@@ -49,12 +57,30 @@ def session_changes(orders: DataFrame, sessions: DataFrame, gap_minutes: int) ->
     return (
         merged.where(~F.col("untouched"))
         .withColumn("session_start", F.explode(F.array_union("old_starts", F.array("start"))))
-        .select(*sessions.columns, (F.col("session_start") != F.col("start")).alias(DELETED))
+        .withColumn(PART, F.explode(F.sequence(_week("start", -gap), _week("session_end", gap))))
+        .select(*sessions.columns, PART, (F.col("session_start") != F.col("start")).alias(DELETED))
     )
 
 
+class SessionTable(KeyedTable):
+    """The stored sessions, in one part per week."""
+
+    def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
+        super().__init__(spark, folder, StructType.fromDDL(_COLUMNS), ["customer_id", "session_start"])
+        self.gap_minutes = gap_minutes
+
+    def read(self) -> DataFrame:
+        """Each session once, from the week in which it starts."""
+        return self.read_parts().where(F.col(PART) == _week("session_start")).drop(PART)
+
+    def changes_by(self, orders: DataFrame) -> DataFrame:
+        """The :func:`session_changes` for new orders. The calendar bounds the list of their weeks."""
+        weeks = [week for (week,) in orders.select(_week("order_date")).distinct().collect()]
+        return session_changes(orders, self.read_parts(weeks).drop(PART), self.gap_minutes)
+
+
 def order_sessions(orders: DataFrame, folder: str, gap_minutes: int = 30) -> StreamJob:
     """Keep each named customer's sessions: runs of orders that are at most ``gap_minutes`` apart."""
-    table = KeyedTable(orders.sparkSession, folder, StructType.fromDDL(_COLUMNS), ["customer_id", "session_start"])
+    table = SessionTable(orders.sparkSession, folder, gap_minutes)
     relevant = orders.where(is_dated() & has_named_customer()).select("customer_id", "order_date")
-    return folding(relevant, table, lambda batch: session_changes(batch, table.read(), gap_minutes))
+    return folding(relevant, table, table.changes_by)

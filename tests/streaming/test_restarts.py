@@ -1,7 +1,7 @@
 """Each job is made anew for every delivery, so it has only its folder to resume from. Damaged text is made up."""
 
 import csv
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
@@ -11,6 +11,7 @@ from orderloom.streaming import counters, ingestion, revenue, sessions
 from orderloom.streaming.keyed_table import KeyedTable
 from orderloom.streaming.runner import raw_stream, typed_stream
 from tests.builders import bag, line, listed, order, product, typed_shop
+from tests.plans.support import rows_scanned
 
 
 class Inbox:
@@ -128,3 +129,21 @@ def test_a_late_order_joins_two_sessions_and_leaves_neither_behind(inbox, folder
 
     assert deliver("01:10", "00:10") == [(at("00:10"), at("00:10"), 1), (at("01:10"), at("01:10"), 1)]
     assert deliver("00:40", "00:05", "01:40:01") == [(at("00:05"), at("01:10"), 4), (at("01:40:01"), at("01:40:01"), 1)]
+
+
+def test_a_batch_of_sessions_reads_no_more_as_the_history_grows(spark, shop, folder):
+    table, rows_read = sessions.SessionTable(spark, folder), []
+    for number in range(40):
+        days = [date(2025, 1, 1) + timedelta(days=3 * number - lateness) for lateness in (0, 2, 9)]
+        batch = shop(orders=[order("O1", f"C{customer}", day) for customer in range(10) for day in days]).orders
+        with rows_scanned(spark) as scanned:
+            table.apply(batch, number, table.changes_by)
+        rows_read.append(sum(scanned))
+    assert 0 < max(rows_read[25:]) <= max(rows_read[5:15])
+    assert table.read().groupBy().sum("order_count").first()[0] == 40 * 30
+
+
+def test_sessions_are_joined_across_the_weeks_they_are_stored_under(inbox, folder):
+    for time in ("2025-01-01 23:40", "2025-01-02 00:35", "2025-01-02 00:05", "2025-01-02 01:05", "2025-01-01 23:10"):
+        table = sessions.order_sessions(inbox.typed(ORDERS, order("O1", time=time)), folder).catch_up()
+    assert listed(table) == [("C1", datetime(2025, 1, 1, 23, 10), datetime(2025, 1, 2, 1, 5), 5)]
