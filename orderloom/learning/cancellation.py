@@ -13,9 +13,9 @@ from orderloom.model import Shop
 from orderloom.operators.rows import join_summary
 from orderloom.sources.scratch import materialize
 
-_FEATURES = ("region_code", "tier", "hour", "basket_size", "value", "cancelled_before", "kept_before")
+_FEATURES = ("region_code", "tier", "hour", "basket_size", "lines", "value", "cancelled_before", "kept_before")
 
-# Baskets with at least this many lines are one size class.
+# Baskets with at least this many lines are one size class. The feature ``lines`` still tells them apart.
 _BULK_LINES = 8
 
 
@@ -44,6 +44,7 @@ def order_features(shop: Shop, cutoff: date) -> DataFrame:
         F.when(is_anonymous(), "anonymous").otherwise(F.upper("customer_type")).alias("tier"),
         F.hour("order_date").cast("string").alias("hour"),
         F.least(or_zero("lines"), F.lit(_BULK_LINES)).cast("string").alias("basket_size"),
+        log_scale(F.col("lines")).alias("lines"),
         log_scale(F.col("revenue")).alias("value"),
         *[log_scale(F.col(name) - own.cast("int")).alias(name) for name, own in outcomes.items()],
     )

@@ -1,8 +1,9 @@
 """Which new products to recommend to each customer.
 
-The model is two tables: each product's closest companions in past baskets, and all products by popularity. A
-customer's candidates are the companions of what they bought and the most popular products they have not, so the
-work grows with purchases and never with customers times products.
+The model is two ranked tables: all companions of each product in past baskets, and all products by popularity. A
+product scores its share of all customers plus its highest affinity to anything that the customer bought. Since one
+list decides each score, a customer's best n lie within the first n entries of some list that they do not own. Only
+that much of each list is read, so the result is exact while the work never grows with customers times products.
 """
 
 from datetime import date
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import moment
 from orderloom.functions.rules import has_named_customer, is_purchase
 from orderloom.model import Shop
-from orderloom.operators.concurrency import run_concurrently
-from orderloom.operators.ordering import top_per_group, with_position
+from orderloom.operators.ordering import top_per_group, with_dense_rank, with_position
 from orderloom.operators.pairs import PairCounts, both_directions
 from orderloom.operators.rows import join_summary, union_all
 from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import store
 
-_COMPANIONS_PER_PRODUCT = 10
+# A list of companions is read in sections that double in length, so that a long one costs only who needs it.
+_FIRST_SECTION = 16
 
 # Imaginary baskets without the companion, which damp the evidence of rarely sold products.
 _DAMPING_BASKETS = 10
@@ -33,13 +34,22 @@ def purchases_before(shop: Shop, cutoff: date) -> DataFrame:
     return materialize(lines.select("customer_id", "order_id", "product_id"))
 
 
-def _companions(purchases: DataFrame) -> DataFrame:
-    """Each product's most frequent companions, with the chance of meeting them again as ``affinity``."""
-    repeated = both_directions(PairCounts.of_lines(purchases).at_least(2), "product_id", "companion")
-    closest = top_per_group(repeated, "product_id", [F.desc("orders"), "companion"], _COMPANIONS_PER_PRODUCT)
+def _companions(purchases: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Each product's companions, by popularity ``rank``, with their ``score`` and their ``place`` in its list.
+
+    The affinity estimates the chance of meeting a companion again, so a single shared basket gives none.
+    """
     affinity = (F.col("orders") - 1) / (F.col("count") + _DAMPING_BASKETS)
-    return closest.join(purchases.groupBy("product_id").count(), "product_id").select(
-        "product_id", "companion", affinity.alias("affinity")
+    repeated = both_directions(PairCounts.of_lines(purchases).at_least(2), "bought", "product_id")
+    scored = (
+        join_summary(repeated, purchases.groupBy(F.col("product_id").alias("bought")).count(), "bought")
+        .join(popularity, "product_id")
+        .select(F.col("bought").alias("product_id"), "rank", (affinity + F.col("share")).alias("score"))
+        .withColumn("merit", F.struct("score", -F.col("rank")))
+        .withColumnRenamed("rank", "companion")
+    )
+    return with_dense_rank(scored, "product_id", "merit", "companion").select(
+        "product_id", F.col("rank").alias("place"), F.col("companion").alias("rank"), "score"
     )
 
 
@@ -53,10 +63,23 @@ def _popularity(purchases: DataFrame) -> DataFrame:
 
 def train_recommender(purchases: DataFrame, model_path: str) -> None:
     """Learn from purchases, and replace the model at ``model_path``."""
-    run_concurrently(
-        purchases.sparkSession,
-        lambda: store(_companions(purchases), f"{model_path}/companions"),
-        lambda: store(_popularity(purchases), f"{model_path}/popularity"),
+    popularity = store(_popularity(purchases), f"{model_path}/popularity")
+    store(_companions(purchases, popularity), f"{model_path}/companions")
+
+
+def _section(place: Column) -> Column:
+    return F.length(F.bin(F.floor(place / _FIRST_SECTION)))
+
+
+def _related(owned: DataFrame, companions: DataFrame, n: int) -> DataFrame:
+    """From each owned product's list, so many entries that ``n`` remain even if all owned products are among them."""
+    lengths = companions.groupBy("product_id").agg(F.count("*").alias("length"))
+    return (
+        join_summary(owned, lengths, "product_id")
+        .select("customer_id", "product_id", F.least(F.col("count") + n, "length").alias("depth"))
+        .withColumn("section", F.explode(F.sequence(F.lit(1), _section(F.col("depth")))))
+        .join(companions.withColumn("section", _section(F.col("place"))), ["product_id", "section"])
+        .where(F.col("place") <= F.col("depth"))
     )
 
 
@@ -66,31 +89,30 @@ def _popular_ranks(owned: DataFrame, n: int) -> DataFrame:
     Each of those lies among the first ``n`` ranks, or at most ``n`` behind an owned product. Owned products
     further down than the customer's number of products plus ``n`` cannot be that one.
     """
-    counts = owned.groupBy("customer_id").count()
-    blocking = join_summary(owned, counts, "customer_id").where(F.col("rank") < F.col("count") + n)
-    starts = blocking.select("customer_id", "rank").union(counts.select("customer_id", F.lit(0)))
+    blocking = owned.where(F.col("rank") < F.col("count") + n)
+    starts = blocking.select("customer_id", "rank").union(owned.select("customer_id", F.lit(0)).distinct())
     return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)))
 
 
 def recommend(purchases: DataFrame, model_path: str, n: int = 10) -> DataFrame:
-    """For each customer with a purchase, the ``n`` best products that they have not bought."""
+    """For each customer with a purchase, the ``n`` best products that they have not bought; ties by popularity."""
     read = purchases.sparkSession.read
     companions, popularity = read.parquet(f"{model_path}/companions"), read.parquet(f"{model_path}/popularity")
-    owned = materialize(purchases.select("customer_id", "product_id").distinct().join(popularity, "product_id"))
+    bought = purchases.select("customer_id", "product_id").distinct()
+    counted = join_summary(bought, bought.groupBy("customer_id").count(), "customer_id")
+    owned = materialize(counted.join(popularity, "product_id"))
 
-    def candidates(rows: DataFrame, product: str, affinity: Column, is_owned: bool = False) -> DataFrame:
-        labels = F.col(product).alias("product_id"), affinity.alias("affinity"), F.lit(is_owned).alias("owned")
-        return rows.select("customer_id", *labels)
+    def candidates(rows: DataFrame, score: Column, is_owned: bool = False) -> DataFrame:
+        return rows.select("customer_id", "rank", score.alias("score"), F.lit(is_owned).alias("owned"))
 
-    related = candidates(owned.join(companions, "product_id"), "companion", F.col("affinity"))
-    popular = candidates(_popular_ranks(owned, n).join(popularity, "rank"), "product_id", F.lit(0.0))
+    related = candidates(_related(owned, companions, n), F.col("score"))
     scored = (
-        union_all([related, popular, candidates(owned, "product_id", F.lit(0.0), is_owned=True)])
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"), F.bool_or("owned").alias("owned"))
+        union_all([related, candidates(_popular_ranks(owned, n), F.lit(0.0)), candidates(owned, F.lit(0.0), True)])
+        .groupBy("customer_id", "rank")
+        .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where(~F.col("owned"))
-        .join(popularity, "product_id")
-        .withColumn("score", F.col("affinity") + F.col("share"))
+        .join(popularity, "rank")
+        .withColumn("score", F.greatest("score", "share"))
     )
-    best = top_per_group(scored, "customer_id", [F.desc("score"), "product_id"], n)
+    best = top_per_group(scored, "customer_id", [F.desc("score"), "rank"], n)
     return best.select("customer_id", "position", "product_id", "score")

@@ -1,6 +1,9 @@
 """Held-out accuracy on the snapshots, and that nothing from the cutoff on reaches a prediction."""
 
+import random
+from collections import Counter
 from datetime import date
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -105,6 +108,29 @@ def test_recommendations_beat_the_best_sellers(spark, data_root):
     assert len(recommended & later) > len(baseline & later)
 
 
+def test_recommendations_equal_the_uncut_model_and_ignore_later_purchases(shop, folder):
+    draw, catalogue = random.Random(0), [f"P{n:02d}" for n in range(70)]
+    baskets = [(f"C{draw.randrange(40)}", draw.sample(catalogue, draw.choice([1, 2, 3, 25]))) for _ in range(150)]
+    owned = {name: {key for buyer, keys in baskets if buyer == name for key in keys} for name, _ in baskets}
+    buyers = Counter(key for keys in owned.values() for key in keys)
+    sold = Counter(key for _, keys in baskets for key in keys)
+    together = Counter(pair for _, keys in baskets for pair in permutations(keys, 2))
+
+    def best(keys):
+        def score(new):
+            return max(max(together[key, new] - 1, 0) / (sold[key] + 10) for key in keys) + buyers[new] / len(owned)
+
+        return sorted((-score(new), -buyers[new], new) for new in buyers.keys() - keys)[:10]
+
+    expected = {(name, n, key, -score) for name in owned for n, (score, _, key) in enumerate(best(owned[name]), 1)}
+    dated = [(*basket, "2025-03-31 23:59:59") for basket in baskets] + [("C1", ["P00", "unseen"], "2025-04-01")] * 50
+    tables = shop(
+        orders=[order(f"O{n}", name, time) for n, (name, _, time) in enumerate(dated)],
+        order_items=[line(f"O{n}", key) for n, (_, keys, _) in enumerate(dated) for key in keys],
+    )
+    assert set(listed(jobs.recommend_products(tables, folder, date(2025, 4, 1)))) == expected
+
+
 def test_customers_get_every_new_product_if_there_are_fewer_than_ten(shop, folder):
     catalogue = [f"P{n:02d}" for n in range(40)]
     tables = shop(
