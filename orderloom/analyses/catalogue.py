@@ -69,7 +69,6 @@ ANALYSES = STANDARD_ANALYSES | _by_name(
     audits.price_outlier_lines,
     audits.double_submitted_orders,
     health.rule_violations,
-    health.order_arrival_delays,
     baskets.also_bought,
     baskets.basket_rules,
     baskets.approx_frequent_pairs,

@@ -8,7 +8,6 @@ from orderloom.functions.money import line_revenue, percent
 from orderloom.functions.rules import is_dated, is_purchase
 from orderloom.functions.text import is_email
 from orderloom.model import CUSTOMER_TYPES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, REGIONS, STATUSES, Shop, Table
-from orderloom.operators.ordering import with_running_maximum
 from orderloom.operators.rows import union_all
 
 
@@ -67,20 +66,25 @@ def rule_violations(shop: Shop) -> DataFrame:
     )
 
 
-def order_arrival_delays(shop: Shop) -> DataFrame:
-    """How many dated orders arrived how many ``days_late``, and the share that had arrived by then.
+def order_arrival_delays(orders: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """How many dated orders arrived how many ``days_late``, and the share of those that had arrived by then.
 
-    This tells how long to wait before a period's report is final. Order ids rise with arrival, so an order is as
-    late as its day lies behind the latest day among the orders before it. The last window sees one row per delay.
+    This tells how long to wait before a period's report is final. ``arrivals`` logs each ``order_id`` whenever it
+    ``arrived_at`` the shop, and an order's first entry on or after its own day counts. Orders with only earlier entries
+    are counted apart as ``dated_ahead``, and those with none as ``not_logged``, so a mistyped date affects no other
+    order. The last window sees one row per delay.
     """
-    dated = shop.orders.where(is_dated()).select("order_id", day_of("order_date").alias("day"))
-    by_delay = Window.orderBy("days_late")
-    all_delays = by_delay.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    arrived = percent(F.sum("order_count").over(by_delay), F.sum("order_count").over(all_delays))
+    dated = orders.where(is_dated()).select("order_id", day_of("order_date").alias("day"))
+    logged = arrivals.groupBy("order_id").agg(F.collect_set(day_of("arrived_at")).alias("days"))
+    days_late = F.datediff(F.array_min(F.filter("days", lambda day: day >= F.col("day"))), "day")
+    arrival = F.when(F.col("days_late") >= 0, "arrived").when(F.size("days") > 0, "dated_ahead").otherwise("not_logged")
+    by_delay = Window.partitionBy("arrival").orderBy("days_late")
+    arrived = percent(F.sum("order_count").over(by_delay), F.sum("order_count").over(Window.partitionBy("arrival")))
     return (
-        with_running_maximum(dated, ["order_id"], "day")
-        .groupBy(F.datediff("running_maximum", "day").alias("days_late"))
+        dated.join(logged, "order_id", "left")
+        .withColumn("days_late", days_late)
+        .groupBy(arrival.alias("arrival"), "days_late")
         .agg(F.count("*").alias("order_count"))
-        .withColumn("arrived_percent", arrived)
-        .orderBy("days_late")
+        .withColumn("arrived_percent", F.when(F.col("days_late") >= 0, arrived))
+        .orderBy("arrival", "days_late")
     )

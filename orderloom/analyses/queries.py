@@ -22,7 +22,7 @@ from orderloom.analyses import (
 )
 from orderloom.analyses.periods import Period
 from orderloom.sources.scratch import scratch_folder
-from orderloom.sources.snapshot import warehouse
+from orderloom.sources.snapshot import order_arrivals, warehouse
 from orderloom.sources.tables import store, store_partitioned
 
 MARCH_2025 = Period("monthly", date(2025, 3, 1), date(2025, 3, 31))
@@ -217,7 +217,7 @@ def rule_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_arrival_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after their date orders arrive."""
-    return health.order_arrival_delays(warehouse(spark, folder))
+    return health.order_arrival_delays(warehouse(spark, folder).orders, order_arrivals(spark, folder))
 
 
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:

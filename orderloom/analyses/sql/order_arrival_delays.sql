@@ -1,9 +1,14 @@
 WITH delays AS (
-    SELECT (max(order_date::DATE) OVER (ORDER BY order_id) - order_date::DATE)::INTEGER AS days_late
-    FROM wh_orders
+    SELECT min(arrived_at::DATE - order_date::DATE) FILTER (arrived_at::DATE >= order_date::DATE)::INTEGER AS days_late,
+           CASE WHEN days_late >= 0 THEN 'arrived' WHEN count(arrived_at) > 0 THEN 'dated_ahead' ELSE 'not_logged' END
+               AS arrival
+    FROM wh_orders LEFT JOIN order_arrivals USING (order_id)
     WHERE order_date IS NOT NULL
+    GROUP BY order_id
 )
-SELECT days_late, count(*) AS order_count,
-       round(10000 * sum(count(*)) OVER (ORDER BY days_late) / sum(count(*)) OVER ()) / 100 AS arrived_percent
+SELECT arrival, days_late, count(*) AS order_count,
+       if(arrival = 'arrived',
+          round(10000 * sum(count(days_late)) OVER (ORDER BY days_late) / sum(count(days_late)) OVER ()) / 100,
+          NULL) AS arrived_percent
 FROM delays
-GROUP BY days_late
+GROUP BY arrival, days_late

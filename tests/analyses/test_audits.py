@@ -2,6 +2,9 @@ from datetime import datetime, timedelta
 
 from orderloom.analyses import audits, health
 from orderloom.model import UNKNOWN_CUSTOMER
+from orderloom.plans.merging import store_merge
+from orderloom.sources.tables import literal_table
+from orderloom.sources.warehouse import Warehouse
 from tests.builders import customer, line, listed, order, product
 
 
@@ -49,7 +52,18 @@ def test_rule_violations_count_rows_and_their_share(shop):
     }
 
 
-def test_an_order_is_as_late_as_it_lies_behind_earlier_arrivals(shop):
-    days = ["2025-01-01", "2025-01-08", "2025-01-05", None, "2025-01-08"]
-    delays = health.order_arrival_delays(shop(orders=[order(f"O{n}", time=day) for n, day in enumerate(days)]))
-    assert listed(delays) == [(0, 3, 75), (3, 1, 100)]
+def test_a_future_date_changes_only_its_own_orders_delay_also_after_a_merge(spark, shop, folder):
+    warehouse, noon = Warehouse(spark, folder), datetime(2025, 3, 10, 12)
+    orders = [order(f"O{n}") for n in range(5)] + [order("undated", time=None)]
+    warehouse.replace(shop(customers=[customer("C1")], orders=orders))
+    delays = [("O0", 0), ("O1", 0), ("O1", 400), ("O2", 0), ("O3", -20), ("O3", 3), ("undated", 0), (None, 0)]
+    log = [(key, noon + timedelta(days)) for key, days in delays] + [("O4", None)]
+    arrivals = literal_table(spark, log, "order_id string, arrived_at timestamp_ntz")
+
+    def measured():
+        return listed(health.order_arrival_delays(warehouse.open().orders, arrivals))
+
+    late, not_logged = ("arrived", 3, 1, 100), ("not_logged", None, 1, None)
+    assert measured() == [("arrived", 0, 3, 75), late, not_logged]
+    store_merge(warehouse, shop(orders=[order("O0", time="2052-03-10")]))
+    assert measured() == [("arrived", 0, 2, 66.67), late, ("dated_ahead", None, 1, None), not_logged]
