@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from orderloom.model import Shop
 from orderloom.operators.components import label_components
-from orderloom.operators.keys import without_orphans
 from orderloom.operators.ordering import top_per_group
-from orderloom.operators.pairs import PAIR, PairCounts, both_directions
+from orderloom.operators.pairs import PAIR, PairCounts, both_directions, top_pairs
 from orderloom.operators.rows import join_summary, union_all
-from orderloom.sources.scratch import lookup_table, materialize
+from orderloom.sources.scratch import lookup_table, materialize, supersede
 
 
 def basket_counts(shop: Shop) -> DataFrame:
@@ -30,7 +29,7 @@ def with_both_ends(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
 
 def bought_together(shop: Shop, n: int = 50) -> DataFrame:
     """The pairs of listed products that share the most orders, by name. The first has the smaller id."""
-    top = PairCounts.of_lines(without_orphans(shop.order_items, shop.products, "product_id")).top(n)
+    top = top_pairs(shop.order_items, shop.products, n)
     names = shop.products.select("product_id", "product_name")
     for end, name in zip(PAIR, ("product_a", "product_b")):
         top = names.toDF(end, name).join(top, end).orderBy(F.desc("orders"), *PAIR).limit(n)
@@ -103,11 +102,11 @@ def frequent_product_sets(shop: Shop, min_orders: int = 10) -> DataFrame:
         return longer.join(occurrences.select("order_id", "last"), ["order_id", "last"], "left_semi")
 
     levels = [pairs.select(F.array(PAIR).alias("product_ids"), F.col("orders").alias("count"))]
-    occurrences = materialize(extended(members.withColumn("product_ids", F.array("last"))))
+    frequent = occurrences = materialize(extended(members.withColumn("product_ids", F.array("last"))))
     while not levels[-1].isEmpty():
-        occurrences = materialize(extended(occurrences))
+        occurrences = supersede(occurrences, extended(frequent))
         levels.append(lookup_table(occurrences.groupBy("product_ids").count().where(F.col("count") >= min_orders)))
-        occurrences = occurrences.join(levels[-1], "product_ids", "left_semi")
+        frequent = occurrences.join(levels[-1], "product_ids", "left_semi")
     return union_all(levels).select(
         F.sort_array("product_ids").alias("product_ids"),
         F.size("product_ids").alias("set_size"),

@@ -14,7 +14,7 @@ from orderloom.model import Shop
 from orderloom.operators.giants import GiantBaskets
 from orderloom.operators.pairs import PairCounts, both_directions
 from orderloom.operators.rows import spread
-from orderloom.sources.scratch import lookup_table, materialize
+from orderloom.sources.scratch import lookup_table, materialize, supersede
 
 # A product's links are packed into shards of about this many, so a best-seller's lie in many partitions.
 _LINKS_PER_SHARD = 5_000
@@ -102,7 +102,7 @@ def _page_rank(counts: PairCounts, iterations: int, damping: float, links_per_sh
             if counts.giants:
                 inflows = inflows.union(_inflows_from_giants(counts.giants, shares))
             received = inflows.unionByName(products, allowMissingColumns=True)
-            scores = materialize(received.groupBy("product_id").agg(*carried, new_score))
+            scores = supersede(scores, received.groupBy("product_id").agg(*carried, new_score))
     return scores.select("product_id", "partner_count", "score")
 
 

@@ -1,8 +1,9 @@
 """Products bought by largely the same customers: an exact Jaccard join with prefix filtering.
 
-The filters follow Bayardo et al., "Scaling Up All Pairs Similarity Search" (2007). Buyers are ordered by how many
-products they bought. Two similar products must share a buyer early in that order, so resellers who buy
-everything come last and are only looked up, not paired on.
+The filters follow Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). Buyers are ordered by
+how many products they bought. Two similar products must share a buyer early in that order, and for the smaller of them
+earlier still. So a buyer pairs only the products in whose short prefix they are with those in whose long prefix they
+are. Resellers who buy everything come last, and pair nothing unless they alone suffice to make products similar.
 """
 
 from fractions import Fraction
@@ -15,7 +16,7 @@ from orderloom.functions.rules import has_named_customer, is_purchase
 from orderloom.model import Shop
 from orderloom.operators.pairs import ordered_pair
 from orderloom.operators.rows import join_summary
-from orderloom.operators.tiles import pairs_within
+from orderloom.operators.tiles import pairs_with
 from orderloom.sources.scratch import lookup_table, materialize
 
 
@@ -31,10 +32,16 @@ def _purchases(shop: Shop) -> DataFrame:
 
 
 def _prefixes(purchases: DataFrame, threshold: Fraction, min_buyers: int) -> DataFrame:
-    """Per product, the breadth at which its prefix ends, and how many of its ``buyers`` are ``left_out``.
+    """Two rows per product: the breadth at which each prefix ends, and how many of its ``buyers`` are ``left_out``.
 
-    Fewer buyers are left out than any similar product must share.
+    The long prefix leaves out fewer than any similar product must share, and the one that ``is_short`` fewer than a
+    similar product must share if it is no smaller.
     """
+
+    def leaves_out_less_than(share: Fraction) -> Column:
+        return F.col("left_out") * share.denominator < F.col("buyers") * share.numerator
+
+    shared_by_equals = 2 * threshold / (1 + threshold)
     per_product = Window.partitionBy("product_id")
     broader = per_product.orderBy(F.desc("breadth")).rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -42,8 +49,9 @@ def _prefixes(purchases: DataFrame, threshold: Fraction, min_buyers: int) -> Dat
         .count()
         .withColumns({"buyers": F.sum("count").over(per_product), "left_out": or_zero(F.sum("count").over(broader))})
         .where(F.col("buyers") >= min_buyers)
-        .where(F.col("left_out") * threshold.denominator < F.col("buyers") * threshold.numerator)
-        .groupBy("product_id", "buyers")
+        .withColumn("is_short", F.explode(F.lit([True, False])))
+        .where(leaves_out_less_than(threshold) | F.col("is_short") & leaves_out_less_than(shared_by_equals))
+        .groupBy("product_id", "buyers", "is_short")
         .agg(F.min("breadth").alias("prefix_end"), F.max("left_out").alias("left_out"))
     )
 
@@ -59,8 +67,12 @@ def _candidates(purchases: DataFrame, threshold: Fraction) -> DataFrame:
 
     ``low`` is the product whose prefix ends first, so any other shared buyer is one that it left out.
     """
+    prefixes = purchases.where(F.col("breadth") <= F.col("product.prefix_end"))
+    short, long = prefixes.where("product.is_short"), prefixes.where("NOT product.is_short")
+    low_is_smaller = F.struct("low.buyers", "low.product_id") < F.struct("high.buyers", "high.product_id")
     return (
-        pairs_within(purchases.where("in_prefix"), "customer_id", "product")
+        pairs_with(short, long, "customer_id", "product")
+        .where((F.col("low.is_short") == low_is_smaller) & (F.col("low.product_id") != F.col("high.product_id")))
         .where(_would_qualify(F.least("low.buyers", "high.buyers"), threshold))
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))
@@ -70,10 +82,11 @@ def _candidates(purchases: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _shared_beyond_prefix(candidates: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per candidate and buyer whom ``low`` left out and who also bought ``high``."""
-    buyers = purchases.select("product.product_id", "customer_id", "in_prefix")
+    buyers = purchases.where("product.is_short").select("product.*", "customer_id", "breadth")
     return (
         candidates.withColumn("product_id", F.col("low.product_id"))
-        .join(buyers.where(~F.col("in_prefix")), "product_id")
+        .join(buyers.where(F.col("breadth") > F.col("prefix_end")), "product_id")
+        .where(F.col("breadth") > F.col("low.prefix_end"))
         .withColumn("product_id", F.col("high.product_id"))
         .join(buyers, ["product_id", "customer_id"], "left_semi")
         .select("low", "high", F.lit(1).alias("shared"))
@@ -87,8 +100,8 @@ def similar_products(shop: Shop, min_similarity: float = 0.3, min_buyers: int =
     purchases = materialize(
         bought.join(lookup_table(_prefixes(bought, threshold, min_buyers)), "product_id").select(
             "customer_id",
-            F.struct("prefix_end", "product_id", "buyers", "left_out").alias("product"),
-            (F.col("breadth") <= F.col("prefix_end")).alias("in_prefix"),
+            "breadth",
+            F.struct("prefix_end", "product_id", "buyers", "left_out", "is_short").alias("product"),
         )
     )
     candidates = materialize(_candidates(purchases, threshold))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.rows import join_summary
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, supersede
 
 
 def _both_directions(edges: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def smallest_reachable(links: DataFrame, key: str) -> DataFrame:
         .distinct()
     )
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges).distinct()).distinct())
+        edges = supersede(edges, _small_star(_large_star(edges).distinct()).distinct())
     return edges.select(F.col("high").alias(key), F.col("low").alias("component"))
 
 

@@ -4,7 +4,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from orderloom.analyses import baskets
+from orderloom.analyses import baskets, similarity
 from orderloom.analyses.centrality import product_centrality
 from orderloom.analyses.similarity import similar_products
 from orderloom.operators.pairs import WIDE_BASKET
@@ -73,3 +73,15 @@ def test_centrality_matches_brute_force(shop, extra, iterations):
     result = listed(product_centrality(shop(order_items=lines_of(contents)), iterations, links_per_shard=3))
     assert {key: count for key, count, _ in result} == partners
     assert {key: score for key, _, score in result} == pytest.approx(scores, rel=1e-12)
+
+
+def test_two_resellers_add_no_pairs_to_the_search_for_similar_products(shop, monkeypatch):
+    pairs_with, formed = similarity.pairs_with, []
+    monkeypatch.setattr(similarity, "pairs_with", lambda *sides: formed.append(pairs_with(*sides)) or formed[-1])
+    buyers = {f"P{n:03d}": ["R1", "R2", f"A{n}", f"B{n}", f"C{n // 2}"] for n in range(200)}
+    tables = shop(
+        orders=[order(name, name) for name in {name for names in buyers.values() for name in names}],
+        order_items=[line(name, key) for key, names in buyers.items() for name in names],
+    )
+    assert sorted(listed(similar_products(tables))) == [(f"P{n:03d}", f"P{n + 1:03d}", 3 / 7) for n in range(0, 200, 2)]
+    assert formed[0].count() <= 4 * len(buyers)
