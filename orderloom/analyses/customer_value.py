@@ -106,17 +106,12 @@ def revenue_concentration(shop: Shop, exclude_unknown: bool = False) -> DataFram
 
     The share ends at 100, and passes it on the way if some customers returned more than they bought.
     """
-    order = [F.desc("amount"), "customer_id"]
     customers = customer_revenue(shop, exclude_unknown).withColumnRenamed("revenue", "amount")
-    return (
-        with_running_total(customers, order, "amount")
-        .orderBy(*order)
-        .select(
-            "customer_id",
-            money("amount").alias("revenue"),
-            money("running_total").alias("cumulative_revenue"),
-            percent(F.col("running_total"), F.col("grand_total")).alias("cumulative_percent"),
-        )
+    return with_running_total(customers, [F.desc("amount"), "customer_id"], "amount").select(
+        "customer_id",
+        money("amount").alias("revenue"),
+        money("running_total").alias("cumulative_revenue"),
+        percent(F.col("running_total"), F.col("grand_total")).alias("cumulative_percent"),
     )
 
 

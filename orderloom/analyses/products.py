@@ -30,12 +30,8 @@ def category_return_rate(shop: Shop) -> DataFrame:
 def product_rank_in_category(shop: Shop) -> DataFrame:
     """Every sold product's dense rank by unrounded net revenue within its category."""
     products = sold_products(shop).select("product_id", "product_name", "category", "revenue")
-    return (
-        with_dense_rank(products, group="category", measure="revenue", key="product_id")
-        .orderBy("category", "rank", "product_id")
-        .select(
-            "category", "product_name", money("revenue").alias("total_revenue"), F.col("rank").alias("rank_in_category")
-        )
+    return with_dense_rank(products, group="category", measure="revenue", key="product_id").select(
+        "category", "product_name", money("revenue").alias("total_revenue"), F.col("rank").alias("rank_in_category")
     )
 
 

@@ -62,23 +62,16 @@ def tile(position: Column, row_count: Column, tiles: int) -> Column:
 
 
 def with_running_total(rows: DataFrame, order: Order, amount: str) -> DataFrame:
-    """Add the ``running_total`` of a column through each row, and its ``grand_total``."""
+    """Add the ``running_total`` of a column through each row, and its ``grand_total``. Rows come in the order."""
     totalled = _with_carry(
         _sliced(rows, order),
         _carried=or_zero(F.sum(F.sum(amount)).over(_earlier_slices())),
         grand_total=F.sum(F.sum(amount)).over(_all_slices()),
-    )
+    ).repartitionByRange("_slice")
     running_total = F.col("_carried") + or_zero(F.sum(amount).over(_within_slice()))
     return totalled.withColumn("running_total", running_total).drop("_slice", "_step", "_carried")
 
 
-def with_running_maximum(rows: DataFrame, order: Order, value: str) -> DataFrame:
-    """Add the ``running_maximum`` of a column through each row."""
-    carried = _with_carry(_sliced(rows, order), _carried=F.max(F.max(value)).over(_earlier_slices()))
-    running_maximum = F.greatest("_carried", F.max(value).over(_within_slice()))
-    return carried.withColumn("running_maximum", running_maximum).drop("_slice", "_step", "_carried")
-
-
 def with_previous(rows: DataFrame, order: Order, value: Column) -> DataFrame:
     """Add ``previous``: the last non-null value among all earlier rows. This serves as ``LAG`` and as-of join."""
     last_in_slice = F.max_by(value, F.when(value.isNotNull(), F.col("_step")))
@@ -90,7 +83,8 @@ def with_previous(rows: DataFrame, order: Order, value: Column) -> DataFrame:
 def with_dense_rank(rows: DataFrame, group: str, measure: str, key: str) -> DataFrame:
     """Add each row's dense ``rank`` by descending measure within its group, however large a group is.
 
-    Null is a group of its own. The measure must not be null.
+    Null is a group of its own. The measure must not be null. Rows come sorted by group, rank and key. Only the first
+    group of a slice can have earlier ranks to carry, so again one row per slice is broadcast.
     """
     sliced = _sliced(rows, [group, F.desc(measure), key])
     parts = sliced.groupBy(F.col("_slice").alias("_part"), F.col(group).alias("_group")).agg(
@@ -102,10 +96,13 @@ def with_dense_rank(rows: DataFrame, group: str, measure: str, key: str) -> Data
         "_part", "_group", (F.sum("new_values").over(parts_so_far) - F.col("values")).alias("_carried")
     )
     rank_in_part = F.dense_rank().over(Window.partitionBy("_slice", group).orderBy(F.desc(measure)))
+    in_part = (F.col("_slice") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group"))
     return (
-        sliced.withColumn("rank", rank_in_part)
-        .join(carry, (F.col("_slice") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group")))
-        .select(*rows.columns, (F.col("rank") + F.col("_carried")).alias("rank"))
+        sliced.join(F.broadcast(carry.where(F.col("_carried") > 0)), in_part, "left")
+        .repartitionByRange("_slice")
+        .withColumn("rank", rank_in_part + or_zero("_carried"))
+        .sortWithinPartitions("_step")
+        .select(*rows.columns, "rank")
     )
 
 

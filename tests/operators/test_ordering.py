@@ -38,11 +38,6 @@ def test_running_total_adds_ties_one_at_a_time(table, order):
     assert set(result) == {(key, total, totals[-1]) for key, total in zip(KEYS, totals)}
 
 
-def test_running_maximum(table, order):
-    result = listed(ordering.with_running_maximum(table, order, "key"), "key", "running_maximum")
-    assert dict(result) == dict(zip(KEYS, accumulate(KEYS, max)))
-
-
 def test_previous_value_is_carried_over_slices_without_one(table, order):
     marked = [KEYS[3], KEYS[4], KEYS[290]]
     expected = accumulate(KEYS, lambda last, key: key if key in marked else last, initial=-1)
