@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import argparse
 import logging
+import sys
 from collections.abc import Sequence
 
+from pyspark.errors import SparkRuntimeException
+
 from orderloom.analyses.periods import Period
 from orderloom.cli import exports, insights, streams
 from orderloom.cli.parsing import Commands
@@ -28,4 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    args.job(build_session(), args)
+    try:
+        args.job(build_session(), args)
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        sys.exit(error.getMessageParameters()["errorMessage"])

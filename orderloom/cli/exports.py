@@ -2,7 +2,7 @@
 
 import sys
 from argparse import Namespace
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import SparkSession
 
@@ -10,20 +10,25 @@ from orderloom.cleaning import quality
 from orderloom.cleaning.cleaners import clean_tables
 from orderloom.cleaning.drift import export_drift
 from orderloom.cli.parsing import Commands, add_day, add_period, show
-from orderloom.model import Shop
+from orderloom.model import TABLES, Shop
 from orderloom.plans.cleaning import clean_export
+from orderloom.plans.deliveries import load_deliveries
 from orderloom.plans.end_to_end import export_to_report
+from orderloom.plans.erasure import erase_inactive_customers
 from orderloom.plans.loading import load_with_quarantine, refresh_warehouse
-from orderloom.plans.merging import merge_export, with_waiting_rows
+from orderloom.plans.merging import merge_export, retry_quarantined_rows
 from orderloom.plans.product_history import ProductHistory
+from orderloom.plans.restatements import Restatements
 from orderloom.sources.csv_files import CsvExport
+from orderloom.sources.scratch import materialize
+from orderloom.sources.tables import store
 from orderloom.sources.warehouse import Warehouse
 from orderloom.synthetic.defects import inject_defects
 from orderloom.synthetic.generators import synthetic_shop
 
 
 def _export(spark: SparkSession, args: Namespace) -> CsvExport:
-    return CsvExport(spark, args.export, multiline=not args.single_line)
+    return CsvExport(spark, args.export)
 
 
 def _cleaned(spark: SparkSession, args: Namespace) -> Shop:
@@ -41,18 +46,19 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 
 
 def check(spark: SparkSession, args: Namespace) -> None:
-    """Show a raw export's column profile and defects, without writing anything."""
+    """Show a raw export's column profile and defects: how many there are, and the first of them."""
     raw = _export(spark, args).read_raw()
     reports = {
-        "Columns": quality.column_profile(raw),
-        "Defects": quality.quality_report(raw),
-        "Null and repeated keys": quality.primary_key_violations(raw),
-        "Broken links": quality.foreign_key_violations(raw),
-        f"Orders after {args.as_of}": quality.future_orders(raw.orders, datetime.combine(args.as_of, time.max)),
+        "columns": quality.column_profile(raw),
+        "defects": quality.quality_report(raw),
+        "null_and_repeated_keys": quality.primary_key_violations(raw),
+        "broken_links": quality.foreign_key_violations(raw),
+        "future_orders": quality.future_orders(raw.orders, datetime.combine(args.as_of, time.max)),
     }
-    for title, rows in reports.items():
-        print(title)
-        show(rows)
+    for name, rows in reports.items():
+        whole = store(rows, f"{args.output}/{name}") if args.output else materialize(rows)
+        print(f"{name}: {whole.count()} rows")
+        show(whole)
 
 
 def drift(spark: SparkSession, args: Namespace) -> None:
@@ -77,10 +83,43 @@ def load(spark: SparkSession, args: Namespace) -> None:
         sys.exit(f"Nothing was loaded. Rows per failed constraint: {refresh.failed_constraints}")
 
 
+def load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load other people's CSV files into one table, refusing each file that cannot be stored faithfully."""
+    table = next(table for table in TABLES if table.name == args.table)
+    show(load_deliveries(spark, args.deliveries, args.output, table).groupBy("outcome").count())
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Clean a raw export and merge it into the warehouse."""
-    warehouse, offered = Warehouse(spark, args.warehouse), _cleaned(spark, args)
-    show(merge_export(warehouse, with_waiting_rows(warehouse, offered) if args.retry_orphans else offered))
+    show(merge_export(Warehouse(spark, args.warehouse), _cleaned(spark, args)))
+
+
+def retry(spark: SparkSession, args: Namespace) -> None:
+    """Merge a raw export together with the quarantined rows whose missing parents it may bring."""
+    held = retry_quarantined_rows(Warehouse(spark, args.warehouse), _cleaned(spark, args))
+    show(held.groupBy("table_name", "outcome", "missing_link").count())
+
+
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Merge raw exports in turn, and log how each changes every month's revenue."""
+    exports = [CsvExport(spark, folder) for folder in args.exports]
+    offers = ((export.fingerprint(), clean_tables(export.read_raw())) for export in exports)
+    log = Restatements(Warehouse(spark, args.warehouse)).merge_in_turn(offers)
+    show(log.orderBy("merge_no", "month"), log.count())
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the customers who registered and last ordered before a day, and list the earlier copies to remove."""
+    erasure = erase_inactive_customers(Warehouse(spark, args.warehouse), args.cutoff)
+    show(erasure.summary.groupBy("action").count())
+    if erasure.earlier_copies:
+        sys.exit("\n".join(["The erasure is complete only once you remove these, in order:", *erasure.earlier_copies]))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Write the warehouse as whole tables again, so that it needs no earlier version."""
+    warehouse = Warehouse(spark, args.warehouse)
+    print(warehouse.replace(warehouse.open()).path)
 
 
 def track_products(spark: SparkSession, args: Namespace) -> None:
@@ -105,15 +144,23 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("--dirty", action="store_true", help="damage exact shares of the rows")
     add_day(parser, "--as-of", "day that the history leads up to")
 
-    add_day(commands.add(check, "export"), "--as-of", "last day that an order can have")
+    parser = commands.add(check, "export")
+    add_day(parser, "--as-of", "last day that an order can have")
+    parser.add_argument("--output", help="folder to store the whole lists in")
+
     commands.add(drift, "export", "warehouse")
     commands.add(clean, "export", "output")
 
     parser = commands.add(load, "export", "warehouse")
     parser.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of refusing the load")
 
-    parser = commands.add(merge, "export", "warehouse")
-    parser.add_argument("--retry-orphans", action="store_true", help="also offer quarantined rows that lacked a parent")
+    commands.add(load_files, "deliveries", "output").add_argument("table", choices=[table.name for table in TABLES])
+
+    commands.add(merge, "export", "warehouse")
+    commands.add(retry, "export", "warehouse")
+    commands.add(restate, "warehouse").add_argument("exports", nargs="*", help="folders of raw exports, oldest first")
+    commands.add(erase, "warehouse").add_argument("cutoff", type=date.fromisoformat, help="the day, as yyyy-MM-dd")
+    commands.add(compact, "warehouse")
 
     add_day(commands.add(track_products, "export", "warehouse", "output"), "--effective", "first day of the changes")
     add_period(commands.add(run, "export", "warehouse", "output"))

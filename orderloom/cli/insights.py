@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analyses import estimates, periods
+from orderloom.analyses import estimates, health, periods
 from orderloom.analyses.catalogue import ANALYSES, STANDARD_ANALYSES
 from orderloom.cli.parsing import Commands, add_day, add_period, show
 from orderloom.learning import jobs
@@ -13,6 +13,7 @@ from orderloom.learning.demand import category_demand_forecast
 from orderloom.model import Shop
 from orderloom.plans.publishing import publish_analyses
 from orderloom.plans.views import PairCountView, RunningRevenueView
+from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.tables import store
 from orderloom.sources.warehouse import Warehouse
 
@@ -32,9 +33,14 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Show a period's key figures and its three best products."""
-    shop = _shop(spark, args)
-    show(periods.period_report(shop, args.period))
-    show(periods.period_top_products(shop, args.period))
+    folder = args.output or scratch_folder(spark, "report")
+    show(periods.store_period_report(_shop(spark, args), args.period, folder))
+    show(spark.read.parquet(f"{folder}/top_products"))
+
+
+def arrival_delays(spark: SparkSession, args: Namespace) -> None:
+    """Store how many days after their date orders arrive."""
+    _deliver(health.order_arrival_delays(_shop(spark, args).orders, spark.read.parquet(args.arrivals)), args, "delays")
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
@@ -93,7 +99,10 @@ def add_commands(commands: Commands) -> None:
     commands.add(publish, "warehouse", "output").add_argument(
         "--only", nargs="+", choices=ANALYSES, default=list(STANDARD_ANALYSES), metavar="NAME", help="%(choices)s"
     )
-    add_period(commands.add(report, "warehouse"))
+    parser = commands.add(report, "warehouse")
+    add_period(parser)
+    parser.add_argument("--output", help="folder to store both results in")
+    commands.add(arrival_delays, "warehouse", "arrivals", "output")
 
     parser = commands.add(sql, "warehouse")
     parser.add_argument("statement", help="Spark SQL, with :name markers for parameters")

@@ -12,6 +12,8 @@ Job = Callable[[SparkSession, Namespace], None]
 
 _FOLDERS = {
     "export": "folder with the four tables as CSV",
+    "deliveries": "folder with CSV files of one table",
+    "arrivals": "Parquet log of each order_id and when it arrived_at the shop",
     "warehouse": "folder of the stored warehouse",
     "inbox": "folder in whose subfolders orders and order_items the files arrive",
     "output": "folder that the job's results go to",
@@ -30,10 +32,6 @@ class Commands:
         parser.set_defaults(job=job)
         for folder in folders:
             parser.add_argument(folder, help=_FOLDERS[folder])
-        if "export" in folders:
-            parser.add_argument(
-                "--single-line", action="store_true", help="no field holds a line break, so large files may be split"
-            )
         return parser
 
     def group(self, name: str, purpose: str) -> "Commands":

@@ -2,6 +2,7 @@ import pytest
 
 from orderloom.analyses.catalogue import STANDARD_ANALYSES
 from orderloom.cli import main
+from orderloom.model import TABLES
 
 
 def run(*arguments):
@@ -33,15 +34,30 @@ def test_sql_binds_parameters_and_stores_its_result(spark, root):
     assert spark.read.parquet(str(root / "result")).count() == 40
 
 
-def test_a_refused_load_exits_with_the_failed_constraints(root):
-    with pytest.raises(SystemExit, match="'orders.customer_id': 40"):
-        run("load", root / "export", root / "warehouse", "--single-line")
+def test_a_refused_load_exits_with_the_failed_constraints(root, tmp_path):
+    for table in TABLES:
+        (tmp_path / f"{table.name}.csv").write_text(f"{table.key}\n")
+    (tmp_path / "orders.csv").write_text("order_id,customer_id\nO1,stranger\n")
+    with pytest.raises(SystemExit, match="'orders.customer_id': 1"):
+        run("load", tmp_path, root / "warehouse")
+
+
+def test_loading_files_that_were_not_cleaned_exits_with_the_first_unreadable_cell(root):
+    with pytest.raises(SystemExit, match=r"\.csv:\d+: unreadable_cell in order_date"):
+        run("load", root / "export", root / "warehouse")
+
+
+def test_a_check_counts_and_stores_whole_lists(spark, root, folder, capsys):
+    run("check", root / "export", "--as-of", "2000-01-01", "--output", folder)
+    assert "future_orders: 800 rows" in capsys.readouterr().out
+    assert spark.read.parquet(f"{folder}/future_orders").count() == 800
 
 
 @pytest.mark.parametrize(
     "command, shown",
     [
         ("check {root}/export", "missing_customer_id"),
+        ("load-files {root}/export/products {output} products", "|loaded"),
         ("drift {root}/export {root}/warehouse", "drift_percent"),
         ("track-products {root}/export {root}/warehouse {output}", "|500 "),
         ("publish {root}/warehouse {output} --only order_line_fact", "order_line_fact"),
