@@ -41,7 +41,8 @@ class BloomFilter:
         return cls(seed, probes, np.zeros(math.ceil(members * probes / math.log(2) / 64), np.int64))
 
     def _positions(self, keys: pa.Array) -> np.ndarray:
-        hashes = np.array([xxhash.xxh3_64_intdigest(key, self.seed) for key in keys.cast(pa.binary()).to_pylist()], "u8")
+        contents = keys.cast(pa.binary()).to_pylist()
+        hashes = np.array([xxhash.xxh3_64_intdigest(content, self.seed) for content in contents], np.uint64)
         probes = arrays.mix(hashes[:, None] + np.arange(self.probes, dtype=np.uint64) * arrays.GOLDEN_GAMMA)
         return (probes % np.uint64(64 * len(self.words))).astype(np.int64)
 

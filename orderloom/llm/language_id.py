@@ -105,8 +105,9 @@ class LanguageNetwork:
 def _drawn_windows(settings: NetworkSettings) -> Column:
     """Windows from anywhere in a text. Some run past its end, as the last window of a text does."""
     content = F.col("text").cast("binary")
-    starts = [F.pmod(F.xxhash64("id", F.lit(nth)), F.length(content)) + 1 for nth in range(settings.windows_per_document)]
-    return F.array(*[F.substring(content, start.cast("int"), settings.window) for start in starts])
+    draws = [F.xxhash64("id", F.lit(nth)) for nth in range(settings.windows_per_document)]
+    starts = [F.pmod(draw, F.length(content)).cast("int") + 1 for draw in draws]
+    return F.array(*[F.substring(content, start, settings.window) for start in starts])
 
 
 def train_language_network(labelled: DataFrame, settings: NetworkSettings = NetworkSettings()) -> LanguageNetwork:

@@ -34,7 +34,8 @@ def sketch(elements: np.ndarray, offsets: np.ndarray, registers: int) -> np.ndar
         points = reached + (spacings.cumsum(axis=0) if len(draws) > 1 else spacings)
         np.minimum.at(minima.ravel(), (owners * registers + random[:, 1::2] % registers).ravel(), points.ravel())
         going_on = np.flatnonzero(points[-1] < minima.max(axis=1)[owners])
-        elements, owners, reached, drawn = elements[going_on], owners[going_on], points[-1][going_on], drawn + len(draws)
+        elements, owners, reached = elements[going_on], owners[going_on], points[-1][going_on]
+        drawn += len(draws)
     return np.clip(np.floor(1 - np.log(minima) / np.log(_BASE)), 0, _TOP_LEVEL).astype("<u2")
 
 
@@ -43,13 +44,16 @@ def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.maximum(one, other)
 
 
-def estimate_jaccard(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
+def estimate_jaccard(
+    left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray
+) -> np.ndarray:
     """The maximum-likelihood similarity of each left sketch with each right one, given the sizes of their sets.
 
     This joint estimate uses how many registers are higher and lower, not only how many are equal. The likelihood is
     concave, so its peak is found by bisection on the sign of its slope.
     """
-    higher, lower = ((one > other).sum(axis=2, dtype=np.int16) for one, other in ((left[:, None], right), (right, left[:, None])))
+    higher = (left[:, None] > right).sum(axis=2, dtype=np.int16)
+    lower = (left[:, None] < right).sum(axis=2, dtype=np.int16)
     equal = left.shape[1] - higher - lower
     left_share = left_sizes[:, None] / (left_sizes[:, None] + right_sizes)
     shares, counts = np.stack([left_share, 1 - left_share]), np.stack([higher, lower])

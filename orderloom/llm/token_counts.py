@@ -69,9 +69,12 @@ class TokenCounter:
         text_starts = np.searchsorted(entries, offsets[:-1] << _STATE_BITS | START)
         return pa.array(compose_maps(successors, emitted)[text_starts], pa.int64())
 
+    def _symbol_for(self, special: re.Match) -> str:
+        return self._special_symbols[special[0]]
+
     def _chunks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """One row of symbols per chunk, and each text's first row. At least one ``END`` fills up a text's last chunk."""
-        marked = [self._special_pattern.sub(lambda found: self._special_symbols[found[0]], t) for t in texts.to_pylist()]
+        """One row of symbols per chunk, and each text's first row. Every text is filled up with ``END``."""
+        marked = [self._special_pattern.sub(self._symbol_for, text) for text in texts.to_pylist()]
         counts = [len(text) // self._chunk_size + 1 for text in marked]
         joined = "".join(text.ljust(count * self._chunk_size, chr(END)) for text, count in zip(marked, counts))
         symbols = np.array([joined]).view(np.uint32)[: len(joined)]

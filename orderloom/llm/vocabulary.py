@@ -57,7 +57,7 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
 
     ids, byte_of = spec["model"]["vocab"], _byte_spellings()
     special_ids = {added["content"]: added["id"] for added in spec["added_tokens"]}
-    content = {token: bytes(map(byte_of.get, spelling)) for spelling, token in ids.items() if spelling not in special_ids}
+    content = {ids[spelling]: bytes(map(byte_of.get, spelling)) for spelling in ids.keys() - special_ids.keys()}
     content |= {token: special.encode() for special, token in special_ids.items()}
     pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in spec["model"]["merges"]]
     return Vocabulary(

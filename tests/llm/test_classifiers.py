@@ -27,8 +27,8 @@ def labelled(spark, rows):
 
 
 def insulting(seed, words, insults):
-    draw = random.Random(seed)
-    return " ".join(draw.choice(insults) if nth % 20 == 7 else word for nth, word in enumerate(prose(seed, words).split()))
+    draw, polite = random.Random(seed), prose(seed, words).split()
+    return " ".join(draw.choice(insults) if nth % 20 == 7 else word for nth, word in enumerate(polite))
 
 
 @pytest.fixture(scope="module")

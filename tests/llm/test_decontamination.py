@@ -13,7 +13,7 @@ def benchmark(spark, rows):
 
 def brute_force(text, items, threshold):
     held, *wanted = [shingle_set(re.findall(r"[^\W_]+", some.lower())) for some in (text, *items)]
-    shares = {number: share for number, item in enumerate(wanted) if (share := len(item & held) / len(item)) >= threshold}
+    shares = {n: share for n, item in enumerate(wanted) if (share := len(item & held) / len(item)) >= threshold}
     return bool(shares), sorted(shares), max(shares.values(), default=0)
 
 
@@ -36,7 +36,8 @@ def test_odd_documents_and_items(spark):
     clean = [*enumerate(ODD_TEXTS), (10, "not so short"), (11, "clean")]
     dirty = [(11, item, [1, 2]), (11, item, [1, 2]), (None, item, [1, 2]), (12, nameless, []), (13, "So short.", [5])]
     docs = documents(spark, clean + [row[:2] for row in dirty])
-    flagged = [(row.doc_id, row.text, row.item_ids) for row in collected(flag_contaminated(docs, items)) if row.contaminated]
+    result = collected(flag_contaminated(docs, items))
+    flagged = [(row.doc_id, row.text, row.item_ids) for row in result if row.contaminated]
     assert sorted(flagged, key=str) == sorted(dirty, key=str)
     assert sorted((row.doc_id, row.text) for row in collected(decontaminate(docs, items))) == clean
 

@@ -33,7 +33,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, libr
     assert all(row.n_chars == len(row.text) for row in docs.collect())
 
     tokens = encode(spark, docs, folder).collect()
-    expected = {4: prose(4, 30), 5: prose(5, 30), 6: with_notice[2][1], 7: original, 10: long, None: "no id", 11: "twice"}
+    expected = {4: prose(4, 30), 5: prose(5, 30), 6: with_notice[2][1]}
+    expected |= {7: original, 10: long, None: "no id", 11: "twice"}
     assert {row.doc_id: library.decode(row.token_ids) for row in tokens} == expected
     assert len(tokens) == 8 and all(row.round_trip and row.n_tokens == len(row.token_ids) for row in tokens)
 

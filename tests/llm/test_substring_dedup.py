@@ -28,7 +28,8 @@ def test_chunks_cover_a_text_in_whole_characters_whatever_its_neighbours():
 
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(3, 2000)
-    before, after = ({chunk["digest"] for chunk in chunks} for chunks in chunks_of(text, f"{text[:5000]}+{text[5000:]}"))
+    longer = f"{text[:5000]}+{text[5000:]}"
+    before, after = ({chunk["digest"] for chunk in chunks} for chunks in chunks_of(text, longer))
     assert len(before) > 200 and 1 <= len(before - after) <= 4
 
 
