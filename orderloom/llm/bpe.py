@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -156,7 +157,8 @@ class Decoder:
     def __call__(self, id_lists: pa.Array) -> pa.Array:
         ids, offsets = arrays.list_values(id_lists)
         ids, nothing = ids.fill_null(-1).to_numpy(), len(self._contents) - 1
-        data, token_offsets = arrays.utf8_bytes(self._contents.take(np.where((ids < 0) | (ids > nothing), nothing, ids)))
+        tokens = self._contents.take(np.where((ids < 0) | (ids > nothing), nothing, ids))
+        data, token_offsets = arrays.utf8_bytes(tokens)
         contents = arrays.as_binaries(data, token_offsets[offsets]).to_pylist()
         return pa.array([content.decode(errors="replace") for content in contents], pa.string())
 
@@ -178,3 +180,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     decoded = column_function(rows.sparkSession, Decoder(vocabulary), "string")
     return rows.withColumn("decoded", decoded(F.col("token_ids")))
+
+
+def _there_and_back(encoder: Encoder, decoder: Decoder, packed: bool, texts: pa.Array) -> pa.Array:
+    id_lists = encoder(texts)
+    decoded = decoder(id_lists)
+    if packed:
+        ids, offsets = arrays.list_values(id_lists)
+        id_lists = arrays.as_binaries(ids.to_numpy().astype("<u4"), 4 * offsets)
+    return arrays.as_structs(token_ids=id_lists, decoded=decoded)
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, but in one Python worker per task instead of two.
+
+    If ``packed``, a text's ``token_ids`` are one byte string of little-endian 32-bit words, as in a training shard.
+    """
+    kernel = partial(_there_and_back, Encoder(vocabulary), Decoder(vocabulary), packed)
+    result_type = f"token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    both = column_function(docs.sparkSession, kernel, result_type, _BLOCK_BYTES)(text_or_empty())
+    fields = {name: F.col("decoded")[name] for name in ("token_ids", "decoded")}
+    return docs.withColumn("decoded", both).withColumns(fields)

@@ -59,8 +59,9 @@ def column_function(
     ship_library(spark)
     shared = spark.sparkContext.broadcast(kernel)
 
-    def apply_kernel(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(block) for block in blocks(values, block_size)])
+    def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            yield from map(shared.value, blocks(values, block_size))
 
     # Kernels are deterministic, but Spark would then feel free to run one again for each use of its result.
     return F.arrow_udf(apply_kernel, result_type).asNondeterministic()

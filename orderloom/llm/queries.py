@@ -6,16 +6,12 @@ Long outputs are reported as digests, which makes two runs cheap to compare.
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import arrays, bpe
+from orderloom.llm import bpe
 from orderloom.llm.decontamination import flag_contaminated
 from orderloom.llm.documents import text_or_empty
-from orderloom.llm.kernels import column_function
 from orderloom.llm.language_id import identify_language, train_language_network
 from orderloom.llm.line_dedup import dedup_lines
 from orderloom.llm.near_dedup import Similarity, group_near_duplicates
@@ -47,12 +43,6 @@ def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _id_digests(id_lists: pa.Array) -> pa.Array:
-    ids, offsets = arrays.list_values(id_lists)
-    packed = arrays.as_binaries(ids.to_numpy().astype("<u4"), 4 * offsets).to_pylist()
-    return pa.array([hashlib.sha256(content).hexdigest() for content in packed], pa.string())
-
-
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the long passages that an earlier one has, and how many bytes it shares and loses."""
     deduplicated = dedup_substrings(_table(spark, folder, "documents"))
@@ -91,11 +81,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's token count, and the digests of its ids, as little-endian 32-bit words, and of their text."""
-    vocabulary = load_vocabulary()
-    return bpe.decode(bpe.encode(_table(spark, folder, "documents"), vocabulary), vocabulary).select(
+    return bpe.encode_and_decode(_table(spark, folder, "documents"), load_vocabulary(), packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        column_function(spark, _id_digests, "string")(F.col("token_ids")).alias("ids_sha256"),
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

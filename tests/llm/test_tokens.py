@@ -72,8 +72,8 @@ def test_composed_maps_sum_the_tokens_along_each_path():
 def test_odd_rows_are_encoded_decoded_and_counted(spark, vocabulary, library):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (9, "twice"), (9, "twice"), (10, prose(1, 400_000))]
     encoded = bpe.encode(count_tokens(documents(spark, rows), vocabulary), vocabulary)
-    result = collected(bpe.decode(encoded, vocabulary))
-    assert len(result) == len(rows)
+    result = collected(bpe.decode(encoded, vocabulary)) + collected(bpe.encode_and_decode(encoded, vocabulary))
+    assert len(result) == 2 * len(rows)
     for row in result:
         ids = library.encode(row.text or "", add_special_tokens=False).ids
         assert (row.token_ids, row.n_tokens, row.decoded) == (ids, len(ids), row.text or "")
