@@ -13,6 +13,7 @@ from orderloom.learning.demand import category_demand_forecast
 from orderloom.model import Shop
 from orderloom.plans.publishing import publish_analyses
 from orderloom.plans.views import PairCountView, RunningRevenueView
+from orderloom.sources.catalog import copy_to_catalog
 from orderloom.sources.scratch import scratch_folder
 from orderloom.sources.tables import store
 from orderloom.sources.warehouse import Warehouse
@@ -56,6 +57,12 @@ def refresh_views(spark: SparkSession, args: Namespace) -> None:
         print(f"{name}: {view(spark, f'{args.output}/{name}').refresh(warehouse).path}")
 
 
+def catalog(spark: SparkSession, args: Namespace) -> None:
+    """Copy the warehouse into a database of Spark's catalog, with orders and lines bucketed by order id."""
+    copy_to_catalog(_shop(spark, args), args.database, args.buckets)
+    show(spark.sql("SHOW TABLES IN IDENTIFIER(:database)", {"database": args.database}))
+
+
 def estimate(spark: SparkSession, args: Namespace) -> None:
     """Store daily customer sketches and value cut-offs, and the estimates that follow from them."""
     shop = _shop(spark, args)
@@ -113,6 +120,10 @@ def add_commands(commands: Commands) -> None:
     commands.add(refresh_views, "warehouse", "output")
     commands.add(estimate, "warehouse", "output")
 
+    parser = commands.add(catalog, "warehouse")
+    parser.add_argument("database", help="an existing database")
+    parser.add_argument("--buckets", type=int, default=64, help="about one per 500 MB of order lines (default: 64)")
+
     models = commands.group("learn", "Train a model and store its predictions.")
     for job in (churn, cancellations, recommendations, demand):
         add_day(models.add(job, "warehouse", "output"), "--cutoff", "learn only from the days before this one")

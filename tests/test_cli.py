@@ -1,3 +1,5 @@
+import shutil
+
 import pytest
 
 from orderloom.analyses.catalogue import STANDARD_ANALYSES
@@ -62,6 +64,7 @@ def test_a_check_counts_and_stores_whole_lists(spark, root, folder, capsys):
         ("track-products {root}/export {root}/warehouse {output}", "|500 "),
         ("publish {root}/warehouse {output} --only order_line_fact", "order_line_fact"),
         ("refresh-views {root}/warehouse {output}", "pair_counts"),
+        ("catalog {root}/warehouse default --buckets 2", "|order_items"),
         ("estimate {root}/warehouse {output}", "approx_customers"),
         ("learn demand {root}/warehouse {output} --cutoff 2025-12-01", "forecast_units"),
         ("stream item-anomalies {root}/export {output}", "negative_quantities"),
@@ -72,6 +75,16 @@ def test_commands_show_their_result(root, folder, capsys, command, shown):
     assert shown in capsys.readouterr().out
 
 
+def test_a_warehouse_is_restated_retried_compacted_and_erased(root, tmp_path, capsys):
+    warehouse = shutil.copytree(root / "warehouse", tmp_path / "warehouse")
+    run("restate", warehouse, root / "export")
+    assert "|revenue_after" in capsys.readouterr().out
+    run("retry", root / "export", warehouse)
+    run("compact", warehouse)
+    with pytest.raises(SystemExit, match="(?s)complete only once you remove.*00000004-.{8}/customers"):
+        run("erase", warehouse, "2025-06-01")
+
+
 def test_a_bad_period_is_a_usage_error(capsys):
     with pytest.raises(SystemExit, match="2"):
         run("report", "anywhere", "monthly", "2025-03-02", "2025-03-01")
