@@ -4,7 +4,8 @@ import pytest
 
 from orderloom.model import ORDER_ITEMS, ORDERS
 from orderloom.operators.keys import KeyCheck, Violations
-from orderloom.operators.upserts import merged_rows
+from orderloom.plans.merging import upsert
+from orderloom.sources.layers import VersionedTable
 from tests.builders import bag, line, listed, order, product, typed_shop
 
 
@@ -48,9 +49,10 @@ def test_each_row_gets_the_first_outcome_that_applies(check):
     }
 
 
-def test_an_upsert_replaces_whole_rows_and_takes_nulls_as_equal(shop):
-    stored = shop(orders=[order("O1"), order("O2", region=None), order("O3")]).orders
+def test_an_upsert_replaces_whole_rows_and_takes_nulls_as_equal(spark, shop, folder):
+    stored = VersionedTable(spark, folder, ORDERS.schema)
+    stored.replace(shop(orders=[order("O1"), order("O2", region=None), order("O3")]).orders)
     offered = shop(orders=[order("O1", region=None), order("O2", region=None), order("O4")]).orders
-    assert bag(merged_rows(offered, stored, ORDERS), "order_id", "region_code", "action") == Counter(
+    assert bag(upsert(stored, ORDERS, offered, folder), "order_id", "region_code", "action") == Counter(
         [("O1", None, "updated"), ("O2", None, "unchanged"), ("O3", "NORTH", "kept"), ("O4", "NORTH", "inserted")]
     )
