@@ -1,7 +1,7 @@
 """From raw documents to training tokens: filter by language, deduplicate, decontaminate and encode.
 
 Each stage takes the documents that the one before it kept. Its result is stored as Parquet in the session's shared
-checkpoint folder, so no stage is computed twice and the loss of an executor costs only the tasks it was running.
+checkpoint folder until the next one's is, so the loss of an executor costs only the tasks it was running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from orderloom.llm.language_id import keep_languages, train_language_network
 from orderloom.llm.line_dedup import dedup_lines
 from orderloom.llm.near_dedup import drop_near_duplicates
 from orderloom.llm.vocabulary import load_vocabulary
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import supersede
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,12 +29,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines, and bring ``n_chars`` up to date where a text changed.
 
-    Every row stays, even one whose text is null or becomes empty.
+    A document of which this leaves only white space goes. Every other row stays, even if its text is null or empty.
     """
     shortened = dedup_lines(docs.select("doc_id", "text", F.struct("*").alias("document")))
     n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
     document = F.col("document").withField("text", F.col("text")).withField("n_chars", n_chars)
-    return shortened.select(document.alias("document")).select("document.*")
+    has_content = (F.col("n_dropped") == 0) | F.col("text").rlike(r"\S")
+    return shortened.where(has_content).select(document.alias("document")).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,5 +74,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs

@@ -18,7 +18,7 @@ def write_snapshot(spark, folder, texts):
 def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, library):
     original, long = prose(1, 200), prose(2, 100_000)
     without_language = [(1, None), (2, ""), (3, "1 + 1")]
-    with_notice = [(doc_id, f"{prose(doc_id, 30)}\n{NOTICE}") for doc_id in (4, 5, 6)]
+    with_notice = [(doc_id, f"{prose(doc_id, 30)}\n{NOTICE}") for doc_id in (4, 5, 6)] + [(0, NOTICE)]
     others = [(7, original), (8, edited(original, 0, 1)), (9, f"{prose(9, 99)} {ITEM}"), (10, long)]
     write_snapshot(spark, folder, [*without_language, *with_notice, *others, (None, "no id"), *[(11, "twice")] * 2])
 
@@ -29,7 +29,7 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, folder, libr
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         assert docs.schema == before.schema
         gone.append({row.doc_id for row in before.collect()} - {row.doc_id for row in collected(docs)})
-    assert gone == [{1, 2, 3}, set(), {8}, {9}]
+    assert gone == [{1, 2, 3}, {0}, {8}, {9}]
     assert all(row.n_chars == len(row.text) for row in docs.collect())
 
     tokens = encode(spark, docs, folder).collect()
