@@ -46,7 +46,8 @@ def _in_fold(fold: int, folds: int) -> Column:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the long passages that an earlier one has, and how many bytes it shares and loses."""
     deduplicated = dedup_substrings(_table(spark, folder, "documents"))
-    return deduplicated.select("doc_id", "shared_bytes", "removed_bytes", "removed_spans", "text")
+    shares_passage = (F.col("shared_bytes") > 0).alias("shares_passage")
+    return deduplicated.select("doc_id", shares_passage, "shared_bytes", "removed_bytes", "removed_spans", "text")
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
