@@ -24,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not runs_on_one_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="orderloom-")
+        folder = folders.make_temporary(spark, tempfile.gettempdir(), "orderloom")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
