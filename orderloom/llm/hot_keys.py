@@ -14,11 +14,13 @@ def join_by_counted_key(rows: DataFrame, summary: DataFrame, keys: list[str]) ->
     """Inner-join stored rows to a summary with one narrow row per key, whose ``occurrences`` counts that key's rows.
 
     A key is hot if it holds more than one ``MAX_HOT_KEYS``-th of all occurrences, so there are fewer hot keys than
-    that. They are broadcast and their rows stay in place. Only the other rows are shuffled, and those spread evenly.
+    that. They are broadcast and their rows stay in place. The rest of the summary grows with the data and is never
+    broadcast; its rows are shuffled, and spread evenly.
     """
-    summary = materialize(summary)
+    summary, key_hash = materialize(summary), f"xxhash64({', '.join(keys)})"
     total = summary.agg(F.sum("occurrences")).first()[0] or 0
-    is_hot = F.col("occurrences") > max(total / MAX_HOT_KEYS, _MIN_HOT_ROWS)
-    hot = F.broadcast(summary.where(is_hot))
-    others = rows.join(hot, keys, "left_anti").join(summary.where(~is_hot), keys)
-    return rows.join(hot, keys).unionByName(others)
+    hot = summary.where(F.col("occurrences") > max(total / MAX_HOT_KEYS, _MIN_HOT_ROWS)).selectExpr(key_hash).collect()
+    hot_hashes = ", ".join(f"{value}L" for (value,) in hot)
+    is_hot = F.expr(f"{key_hash} IN ({hot_hashes})") if hot else F.lit(False)
+    in_place = rows.where(is_hot).join(F.broadcast(summary.where(is_hot)), keys)
+    return in_place.unionByName(rows.where(~is_hot).join(summary.where(~is_hot).hint("merge"), keys))

@@ -81,7 +81,7 @@ def _run_tiles(placed: DataFrame, payloads: DataFrame, compare: Comparison, amon
     connect = column_function(placed.sparkSession, partial(_connect_tiles, compare, among_hosts), result)
     member, tile = F.struct(*DOCUMENT_KEY, "share", "is_guest", "payload"), ["group", "blocks", "tile"]
     return (
-        spread(placed.join(payloads, DOCUMENT_KEY), *tile)
+        spread(placed.join(payloads.hint("merge"), DOCUMENT_KEY), *tile)
         .groupBy(tile)
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .select("group", "blocks", F.inline(connect(F.col("members"))))
