@@ -118,8 +118,7 @@ def erase(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write the warehouse as whole tables again, so that it needs no earlier version."""
-    warehouse = Warehouse(spark, args.warehouse)
-    print(warehouse.replace(warehouse.open()).path)
+    print(Warehouse(spark, args.warehouse).compact().path)
 
 
 def track_products(spark: SparkSession, args: Namespace) -> None:

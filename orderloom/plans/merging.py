@@ -13,6 +13,7 @@ from orderloom.operators.keys import MISSING_PARENT, KeyCheck, orphans
 from orderloom.operators.rows import join_summary, union_all
 from orderloom.operators.upserts import INSERTED, KEPT, UNCHANGED, UPDATED, with_action
 from orderloom.plans.loading import count_each, per_table
+from orderloom.sources import folders
 from orderloom.sources.layers import VersionedTable
 from orderloom.sources.tables import store
 from orderloom.sources.versions import Version
@@ -20,18 +21,33 @@ from orderloom.sources.warehouse import Warehouse, quarantine_path
 
 REJECTED = "rejected"
 
+# The outcome of a row that an earlier load or merge quarantined for a missing parent.
+STILL_WAITING = "still_waiting"
+
+
+def _waiting(warehouse: Warehouse, table: Table, version: Version) -> DataFrame:
+    is_waiting = F.col("outcome").isin(MISSING_PARENT, STILL_WAITING)
+    return warehouse.quarantine(table, version).where(is_waiting).drop("outcome")
+
 
 def store_merge(warehouse: Warehouse, offered: Shop, source: str = "") -> Version:
-    """Merge four cleaned tables into the warehouse, checking each one's links against its merged parents."""
+    """Merge four cleaned tables into the warehouse, checking each one's links against its merged parents.
+
+    Rows that were waiting for a parent stay in the quarantine, unless their key is offered again.
+    """
     base = warehouse.current()
 
     def merge_table(version: Version, table: Table) -> None:
         screening = KeyCheck.run(offered[table], table, warehouse.open(version).parents(table)).screen()
         changes = with_action(screening.accepted, warehouse.open(base)[table], [table.key])
+        held = screening.rejected
+        if table.parents and folders.exists(warehouse.spark, quarantine_path(base, table)):
+            waiting = orphans(_waiting(warehouse, table, base), offered[table], table.key)
+            held = held.unionByName(waiting.withColumn("outcome", F.lit(STILL_WAITING)))
         run_concurrently(
             warehouse.spark,
             lambda: warehouse.table(table).write_changes(version, base, changes),
-            lambda: store(screening.rejected, quarantine_path(version, table)),
+            lambda: store(held, quarantine_path(version, table)),
         )
 
     return warehouse.build_version(merge_table, merged_from=base.name, source=source)
@@ -54,10 +70,6 @@ def merge_export(warehouse: Warehouse, offered: Shop) -> DataFrame:
     return per_table(count_actions)
 
 
-def _waiting(warehouse: Warehouse, table: Table, version: Version) -> DataFrame:
-    return warehouse.quarantine(table, version).where(F.col("outcome") == MISSING_PARENT).drop("outcome")
-
-
 def with_waiting_rows(warehouse: Warehouse, offered: Shop) -> Shop:
     """The offered tables plus the quarantined rows that only lacked a parent, which may be arriving now.
 

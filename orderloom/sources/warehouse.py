@@ -15,7 +15,7 @@ from orderloom.model import GENERATIONS, ORDERS, TABLES, TEXT, Shop, Table
 from orderloom.operators.concurrency import map_concurrently
 from orderloom.sources import folders
 from orderloom.sources.layers import LayeredTable
-from orderloom.sources.tables import literal_table, read_table
+from orderloom.sources.tables import literal_table, read_table, store
 from orderloom.sources.versions import Version, VersionedFolder
 
 
@@ -72,3 +72,13 @@ class Warehouse(VersionedFolder):
         with self.new_version() as version:
             self.write(version, shop)
         return version
+
+    def compact(self) -> Version:
+        """Publish the same tables and quarantine as a version that uses no earlier one's files."""
+        base = self.current()
+
+        def copy_table(version: Version, table: Table) -> None:
+            self.table(table).write(version, self.open(base)[table])
+            store(self.quarantine(table, base), quarantine_path(version, table))
+
+        return self.build_version(copy_table)

@@ -36,6 +36,8 @@ def test_a_merge_can_be_stopped_restarted_and_repeated(shop, warehouse):
 def test_lines_that_came_before_their_order_can_wait_for_it(shop, warehouse):
     early = [line("O3", item_id="early"), line("O3", item_id="corrected"), line("O4", item_id="still waiting")]
     store_merge(warehouse, shop(order_items=early))
+    store_merge(warehouse, shop(products=[product("P3")]))
+    warehouse.compact()
     later = shop(orders=[order("O3")], order_items=[line("O3", quantity=7, item_id="corrected")])
     assert sorted(listed(retry_quarantined_rows(warehouse, later))) == [
         ("order_items", "corrected", "superseded", None, True),
