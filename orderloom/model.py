@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, DecimalType, IntegerType, StringType, StructField, StructType, TimestampNTZType
@@ -82,10 +83,11 @@ GENERATIONS = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ORDER_ITEMS,))
 
 
 class Shop:
-    """The four tables as DataFrames, raw or typed. Each is opened when it is first used."""
+    """The four tables as DataFrames, raw or typed. Each is opened once, when any thread first uses it."""
 
     def __init__(self, open_table: Callable[[Table], DataFrame]):
         self._open_table = cache(open_table)
+        self._opening = {table: Lock() for table in TABLES}
 
     @classmethod
     def of(cls, **frames: DataFrame) -> Shop:
@@ -93,7 +95,8 @@ class Shop:
         return cls(lambda table: frames[table.name])
 
     def __getitem__(self, table: Table) -> DataFrame:
-        return self._open_table(table)
+        with self._opening[table]:
+            return self._open_table(table)
 
     def parents(self, table: Table) -> dict[Table, DataFrame]:
         """The tables that a table links to."""
