@@ -84,16 +84,18 @@ def _candidates(docs: DataFrame, items: DataFrame, search: ContainmentSearch) ->
     )
     deepest = index.agg(F.max("share")).first()[0] or 0.0
     signature = F.slice("hashes", 1, F.ceil(F.col("upper_size") * deepest).cast("int"))
+    # If the size could be null, Spark would test for that at the scan, and shingle every text a second time to do so.
+    upper_size = F.coalesce(_partition_bounds(size)[1], F.lit(0))
     minima = (
         docs.select(*document_key(), search.sorted_hashes().alias("hashes"))
-        .withColumn("upper_size", _partition_bounds(size)[1])
+        .withColumn("upper_size", upper_size)
         .select(*DOCUMENT_KEY, "upper_size", F.posexplode(signature).alias("depth", "minimum"))
     )
     meetings = minima.join(index, "minimum").where(F.col("depth") < F.col("upper_size") * F.col("share"))
     return meetings.groupBy(DOCUMENT_KEY).agg(F.collect_set("item_key").alias("candidates"))
 
 
-def contained_items(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()) -> DataFrame:
+def contained_items(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
     """One row per document and item in it: ``doc_id``, ``text_hash``, ``item_id`` and the exact ``containment``."""
     items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key")).distinct()
     spelled_out = search.shingles(lambda words: F.array_join(words, " "))
