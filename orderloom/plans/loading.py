@@ -15,6 +15,7 @@ from orderloom.operators.concurrency import map_concurrently, run_concurrently
 from orderloom.operators.keys import LOADED, OUTCOMES, KeyCheck
 from orderloom.operators.rows import union_all
 from orderloom.sources.csv_files import CsvExport
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import literal_table, store
 from orderloom.sources.versions import Version
 from orderloom.sources.warehouse import Warehouse, quarantine_path
@@ -104,7 +105,7 @@ def load_with_quarantine(warehouse: Warehouse, offered: Shop) -> DataFrame:
     """
 
     def load_table(version: Version, table: Table) -> None:
-        screening = KeyCheck.run(offered[table], table, warehouse.open(version).parents(table)).screen()
+        screening = KeyCheck.run(materialize(offered[table]), table, warehouse.open(version).parents(table)).screen()
         run_concurrently(
             warehouse.spark,
             lambda: warehouse.table(table).write(version, screening.accepted),

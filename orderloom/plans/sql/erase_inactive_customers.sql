@@ -13,6 +13,7 @@ WITH accounts AS (
 )
 SELECT customer_id, action, orders_before,
        CASE WHEN action = 'erased' THEN 0
-            WHEN customer_id = 'UNKNOWN_CUSTOMER' THEN orders_before + sum(if(action = 'erased', orders_before, 0)) OVER ()
+            WHEN customer_id = 'UNKNOWN_CUSTOMER'
+                THEN orders_before + sum(if(action = 'erased', orders_before, 0)) OVER ()
             ELSE orders_before END::BIGINT AS orders_after
 FROM judged

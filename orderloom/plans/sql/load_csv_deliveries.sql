@@ -5,7 +5,8 @@ WITH lines AS (
 ), records AS (
     SELECT file_id, start, start = min(start) OVER (PARTITION BY file_id) AS is_header,
            string_agg(line_text, chr(10) ORDER BY line_no) AS content
-    FROM (SELECT *, max(if(starts_record, line_no, NULL)) OVER (PARTITION BY file_id ORDER BY line_no) AS start FROM lines)
+    FROM (SELECT *, max(if(starts_record, line_no, NULL)) OVER (PARTITION BY file_id ORDER BY line_no) AS start
+          FROM lines)
     GROUP BY file_id, start
 ), split AS (
     SELECT file_id, start, is_header,
@@ -13,7 +14,8 @@ WITH lines AS (
                if(field[1] = '"', replace(field[2:-3], '""', '"'), field[:-2])
                FOR field IN regexp_extract_all(record, '("([^"]|"")*"|[^",]*),')
            ] END AS fields
-    FROM (SELECT *, regexp_replace(content, if(is_header, '^\x{FEFF}|\r$', '\r$'), '', 'g') || ',' AS record FROM records)
+    FROM (SELECT *, regexp_replace(content, if(is_header, '^\x{FEFF}|\r$', '\r$'), '', 'g') || ',' AS record
+          FROM records)
     WHERE is_header OR record <> ','
 ), cells AS (
     SELECT file_id, body.start, body.is_header,

@@ -14,6 +14,7 @@ from orderloom.model import TABLES, Shop, Table
 from orderloom.operators.concurrency import map_concurrently
 from orderloom.sources import folders
 from orderloom.sources.csv_records import CsvRecords, failure, sound_or_fail
+from orderloom.sources.scratch import materialize
 
 ROWS_PER_FILE = 500_000
 
@@ -64,17 +65,17 @@ def read_raw_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a table as text, keeping padding and words such as ``NA``. Only empty cells become null.
 
     Every file must have exactly the table's columns, in any order. Another header, broken quoting or a wrong number of
-    fields stops the job that reads the result, with the name of the file and the line.
+    fields is an error that names the file and the line. The files are parsed once, into a scratch table.
     """
-    return sound_or_fail(CsvRecords(table).read(spark, path)).select(table.columns)
+    return materialize(sound_or_fail(CsvRecords(table).read(spark, path)).select(table.columns))
 
 
 def read_typed_csv(spark: SparkSession, path: str, table: Table, keep_empty_text: bool = False) -> DataFrame:
     """Read a table into its declared types, matching each file's columns by its own header.
 
     Absent columns other than the key are null, and an empty file is an empty table. Empty text, which is written as two
-    quotes, becomes null unless it is kept. A cell that its type cannot hold stops the job, as do the faults that
-    :func:`read_raw_csv` stops at.
+    quotes, becomes null unless it is kept. A cell that its type cannot hold stops the job that computes the result, as
+    do the faults that :func:`read_raw_csv` refuses.
     """
 
     def typed(field: StructField) -> Column:

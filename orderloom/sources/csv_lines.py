@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import empty_to_null
 from orderloom.model import Table
 from orderloom.sources.csv_files import from_text
-from orderloom.sources.csv_records import column_places, split_fields, unquoted
+from orderloom.sources.csv_records import column_places, header_names, split_fields, unquoted
 from orderloom.sources.scratch import lookup_table
 
 
 def _layouts(headers: DataFrame, table: Table) -> DataFrame:
     """Per file with a readable header, its number of fields and each known column's place."""
     header = empty_to_null(F.regexp_replace("line_text", "\\A\ufeff", ""))
-    names = headers.select("file_id", F.transform(split_fields(header), unquoted).alias("names")).dropna()
-    return names.select("file_id", F.size("names").alias("width"), column_places(F.col("names"), table).alias("place"))
+    names = headers.withColumn("header", split_fields(header)).select("file_id", header_names("header").alias("names"))
+    return names.dropna().select("file_id", F.size("names").alias("width"), column_places(table).alias("place"))
 
 
 def parse_csv_lines(lines: DataFrame, table: Table) -> DataFrame:
@@ -38,7 +38,7 @@ def parse_csv_lines(lines: DataFrame, table: Table) -> DataFrame:
     )
 
     def cell(name: str) -> Column:
-        return F.when(~F.col("malformed"), empty_to_null(unquoted(F.try_element_at("fields", F.col("place")[name]))))
+        return F.when(~F.col("malformed"), empty_to_null(F.expr(unquoted(f"try_element_at(fields, place.{name})"))))
 
     typed = [from_text(F.col(field.name), field.dataType).alias(field.name) for field in table.schema]
     return records.withColumns({name: cell(name) for name in table.columns}).select(

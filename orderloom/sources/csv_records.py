@@ -1,8 +1,9 @@
 """Strict reading of headered CSV files that others wrote.
 
 Spark's CSV reader repairs broken records silently, applies one header to all files, and cannot split a file whose
-fields may hold line breaks. Here a file is split anywhere between lines. A line with an odd number of quotes opens or
-closes a quoted field, so counting those per block tells every block whether it starts inside one.
+fields may hold line breaks. Here a small file is parsed whole, in one pass. A large one is split anywhere between
+lines: a line with an odd number of quotes opens or closes a quoted field, so counting those per block tells every block
+whether it starts inside one. Both ways give the same rows.
 
 All readers return one row per record, header included: ``file``, ``line_no``, the table's columns as text, the
 record's ``fault``, if any, and as ``detail`` the record itself or what is wrong with the header.
@@ -22,14 +23,14 @@ from orderloom.sources.scratch import lookup_table, materialize
 BAD_HEADER = "bad_header"
 MALFORMED = "malformed"
 
+SMALL_FILE_BYTES = 32 * 2**20
+
 # A quote that is still open after so many lines counts as never closed.
 MAX_RECORD_LINES = 100_000
 
-# A field and a record by RFC 4180. Possessive quantifiers keep long ones from exhausting the stack.
+# A field, and a record after any byte order mark, by RFC 4180. Possessive quantifiers spare the stack.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-_RECORD = r'(?!\z)((?:[^"\n]++|"[^"]*+(?:"|\z))*+)\n?'
-
-_BYTE_ORDER_MARK = "\ufeff"
+_RECORD = r'(?:\A\xEF\xBB\xBF)?+(?!\z)((?:[^"\n]++|"[^"]*+(?:"|\z))*+)\n?'
 
 
 def split_fields(record: Column) -> Column:
@@ -42,16 +43,20 @@ def split_fields(record: Column) -> Column:
     )
 
 
-def unquoted(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unquoted(field: str) -> str:
+    """SQL for the text that a field stands for. As one string it is far quicker to build than as column calls."""
+    return f"""if(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
 
+def header_names(header: str) -> Column:
+    """The names in a column of header fields."""
+    return F.expr(f"transform({header}, field -> {unquoted('field')})")
 
-def column_places(names: Column, table: Table) -> Column:
-    """Each column's place among a header's names, counted from the end so that the last repeat wins; else null."""
-    places = (F.nullifzero(-F.array_position(F.reverse(names), name).cast("int")) for name in table.columns)
-    return F.struct(*[place.alias(name) for place, name in zip(places, table.columns)])
+
+def column_places(table: Table) -> Column:
+    """Each column's place in ``names``, counted from the end so that the last repeat wins; null if it is absent."""
+    places = (f"nullifzero(-int(array_position(reverse(names), '{name}'))) AS {name}" for name in table.columns)
+    return F.expr(f"struct({', '.join(places)})")
 
 
 def _split(records: DataFrame, *kept: Column | str) -> DataFrame:
@@ -63,13 +68,31 @@ def _split(records: DataFrame, *kept: Column | str) -> DataFrame:
         F.when(has_return, "\r").otherwise("").alias("ending"),
         F.when(has_return, F.left(text, F.length(text) - 1)).otherwise(text).alias("text"),
     )
-    return ended.withColumn("fields", split_fields(text)).withColumn("text", F.when(F.col("fields").isNull(), text))
+    # Exploding one element keeps Spark from splitting the record again in every later filter.
+    split = ended.withColumn("fields", F.explode(F.array(split_fields(text))))
+    return split.withColumn("text", F.when(F.col("fields").isNull(), text))
 
 
 def _record_text() -> Column:
     return F.coalesce("text", F.array_join("fields", ","))
 
 
+def _records_by_line(content: Column) -> Column:
+    """For each line of a file, the record that starts there, or null if it continues one.
+
+    The bytes are matched as Latin-1, which passes them all through, so that bad UTF-8 is left to its own record.
+    """
+
+    def spanned_lines(record: Column) -> Column:
+        breaks = F.when(record.contains("\n"), F.regexp_count(record, F.lit("\n"))).otherwise(0)
+        text = F.when(breaks < MAX_RECORD_LINES, record).otherwise(F.substring_index(record, "\n", 1))
+        return F.concat(F.array(F.encode(text, "ISO-8859-1").cast("string")), F.array_repeat(F.lit(None), breaks))
+
+    records = F.regexp_extract_all(F.decode(content.cast("binary"), "ISO-8859-1"), F.lit(_RECORD))
+    is_plain = F.is_valid_utf8(content) & content.rlike(r'\A\w[^"]*+\z')
+    return F.when(is_plain, F.split(content, "\n")).otherwise(F.flatten(F.transform(records, spanned_lines)))
+
+
 def _join_spanning_records(lines: DataFrame) -> DataFrame:
     """Put the lines of each record that spans several together again, under the number of its first."""
     earlier = Window.partitionBy("file", "block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
@@ -102,9 +125,22 @@ class CsvRecords:
     keep_empty_text: bool = False
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The records of all files under a path, which are parsed once, by as many tasks as their size is worth."""
+        """The records of all files under a path. Small files are parsed each time that the result is computed."""
+        is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
+        records = self._of_whole_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small))
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+        if not lines.isEmpty():
+            records = records.union(self._of_lines(lines).select(records.columns))
+        return self._cells(records)
+
+    def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+        """The records of the files that arrive in a folder, each of which is parsed whole."""
+        files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
+        return self._cells(self._of_whole_files(files))
+
+    def _of_lines(self, file_lines: DataFrame) -> DataFrame:
         text, odd_lines = F.col("text"), Observation()
-        numbered = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
+        numbered = file_lines.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
@@ -121,22 +157,19 @@ class CsvRecords:
         if odd_lines.get["count"]:
             joined = materialize(_join_spanning_records(lines.where("has_spanning")))
             lines = joined.union(lines.where(~F.col("has_spanning")).select(joined.columns))
-        return self._cells(lines)
+        return lines
 
-    def of_contents(self, files: DataFrame) -> DataFrame:
-        """The records of files given whole, as ``file`` and ``content``. This needs no shuffle, so it suits streams."""
-        content = F.col("content")
-        records = F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD))
-        not_utf8 = F.raise_error(F.concat("file", F.lit(" is not UTF-8")))
+    def _of_whole_files(self, files: DataFrame) -> DataFrame:
         header = split_fields(F.regexp_replace(F.get("records", 0), r"\r\z", ""))
         numbered = (
-            files.select("file", F.when(F.is_valid_utf8(content), records).otherwise(not_utf8).alias("records"))
-            .withColumn("names", F.transform(header, unquoted))
+            files.select(F.col("_metadata.file_path").alias("file"), _records_by_line(F.col("value")).alias("records"))
+            .withColumn("header", header)
+            .withColumn("names", header_names("header"))
             .withColumn("layout", self._layout())
             .select("file", "layout", F.posexplode_outer("records").alias("position", "text"))
-            .dropna(subset="text")
+            .where(F.col("text").isNotNull())
         )
-        return self._cells(_split(numbered, "file", "layout", (F.col("position") + 1).alias("line_no")))
+        return _split(numbered, "file", "layout", (F.col("position") + 1).cast("long").alias("line_no"))
 
     def _blocks(self, lines: DataFrame) -> DataFrame:
         """What each block must know about its file's header and earlier blocks."""
@@ -155,9 +188,10 @@ class CsvRecords:
             .withColumns(
                 {
                     "shift": or_zero(F.sum("lines").over(earlier)) - F.col("first") + 1,
-                    "names": F.transform(F.first("header").over(in_file), unquoted),
+                    "header": F.first("header").over(in_file),
                 }
             )
+            .withColumn("names", header_names("header"))
             .select(
                 "file",
                 "block",
@@ -171,7 +205,7 @@ class CsvRecords:
 
     def _layout(self) -> Column:
         """From a header's ``names``: their number, each column's place, and what is wrong with them, if anything."""
-        names, known = F.col("names"), F.lit(self.table.columns)
+        names, known = F.col("names"), F.split(F.lit(",".join(self.table.columns)), ",")
         complaints = {
             "unknown name ": F.array_except(names, known),
             "no column ": F.array_except(F.lit([self.table.key]) if self.absent_is_null else known, names),
@@ -182,22 +216,22 @@ class CsvRecords:
             F.when(names.isNull(), "unreadable"),
             *[F.concat(F.lit(words), F.get(culprits, 0)) for words, culprits in complaints.items()],
         )
-        places = column_places(names, self.table)
+        places = column_places(self.table)
         return F.struct(F.array_size(names).alias("width"), places.alias("place"), complaint.alias("complaint"))
 
     def _cells(self, records: DataFrame) -> DataFrame:
         fields, complaint = F.col("fields"), F.col("layout.complaint")
         fits = F.array_size(fields).eqNullSafe(F.col("layout.width"))
-        null_fields = [""] if self.keep_empty_text else ["", '""']
         found = records.where((F.col("line_no") == 1) | ~fields.eqNullSafe(F.lit([""]))).select(
             "file",
             "line_no",
-            *[F.try_element_at(fields, F.col(f"layout.place.{name}")).alias(name) for name in self.table.columns],
+            *[F.expr(f"try_element_at(fields, layout.place.{name}) AS {name}") for name in self.table.columns],
             F.when(complaint.isNotNull(), BAD_HEADER).when(~fits, MALFORMED).alias("fault"),
             F.coalesce(complaint, _record_text()).alias("detail"),
         )
-        cells = {name: F.when(~F.col(name).isin(null_fields), unquoted(F.col(name))) for name in self.table.columns}
-        return found.withColumns(cells)
+        nulls = "''" if self.keep_empty_text else """'', '""'"""
+        cells = [f"if({name} IN ({nulls}), NULL, {unquoted(name)}) AS {name}" for name in self.table.columns]
+        return found.selectExpr("file", "line_no", *cells, "fault", "detail")
 
 
 def failure(fault: Column, detail: Column) -> Column:

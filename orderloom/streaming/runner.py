@@ -6,7 +6,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.model import Table
@@ -20,12 +19,10 @@ FILES_PER_BATCH = 1_000
 def raw_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The rows of the headered CSV files that arrive in a folder, as text. Each file is parsed in a task's memory.
 
-    A wrong header or a malformed record stops the stream, naming the file and the number of the record, before any row
-    of its batch is stored. Correct the file in place and start the stream again.
+    A wrong header or a malformed record stops the stream, naming the file and line, before any row of its batch is
+    stored. Correct the file in place and start the stream again.
     """
-    files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
-    contents = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
-    return sound_or_fail(CsvRecords(table).of_contents(contents)).select(table.columns)
+    return sound_or_fail(CsvRecords(table).read_stream(spark, folder, files_per_batch)).select(table.columns)
 
 
 def typed_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.model import ORDERS, PRODUCTS, TABLES
+from orderloom.sources import csv_records
 from orderloom.sources.csv_files import CsvExport, read_raw_csv, read_typed_csv, write_csv
 from orderloom.sources.csv_lines import parse_csv_lines
 from orderloom.sources.tables import literal_table
@@ -39,15 +40,17 @@ def test_an_empty_table_replaces_earlier_files_with_a_header(raw, tmp_path):
     assert [path.read_text() for path in tmp_path.glob("*.csv")] == [f"{HEADER}\n"]
 
 
-@pytest.fixture(params=["batch", "stream"])
-def read_products(request, spark, tmp_path):
-    """Reads one hand-written file of raw products, in a batch job or in a stream."""
+@pytest.fixture(params=["whole", "split", "stream"])
+def read_products(request, spark, tmp_path, monkeypatch):
+    """Reads one hand-written file of raw products: as a small file, as a large one, or in a stream."""
+    if request.param == "split":
+        monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 0)
 
     def read(content):
         inbox = tmp_path / "inbox"
         inbox.mkdir()
         (inbox / "delivery.csv").write_bytes(content if isinstance(content, bytes) else content.encode())
-        if request.param == "batch":
+        if request.param != "stream":
             return bag(read_raw_csv(spark, str(inbox), PRODUCTS))
         return bag(appending(raw_stream(spark, str(inbox), PRODUCTS), str(tmp_path / "stream")).catch_up())
 
@@ -98,7 +101,9 @@ def test_a_wrong_header_stops_the_job_by_name(read_products, header, complaint):
         read_products(f"{header}\n")
 
 
-def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 8_000)
+    (tmp_path / "small.csv").write_text(f"{HEADER}\nsmall,,,,")
     names = ["plain", "two\nlines", '"\n"', "long\r\n" * 3_000, "P0,looks,like,a,record\n" * 3]
     rows = [(f"P{n}", names[n % 5] if n < 100 else "plain", None, None, str(n)) for n in range(3_000)]
     with (tmp_path / "a.csv").open("w", newline="") as file:
@@ -106,7 +111,7 @@ def test_one_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 8_000)
     assert session.read.text(str(tmp_path)).rdd.getNumPartitions() > 40
-    assert bag(read_raw_csv(session, str(tmp_path), PRODUCTS)) == Counter(rows)
+    assert bag(read_raw_csv(session, str(tmp_path), PRODUCTS)) == Counter([*rows, ("small", *[None] * 4)])
 
 
 def test_typed_columns_are_matched_by_each_files_own_header(spark, tmp_path):
