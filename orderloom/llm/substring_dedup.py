@@ -61,7 +61,8 @@ def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
 class Chunker:
     """Cuts at the smallest hash of every ``window`` bytes, unless another such minimum lies under ``min_bytes`` back.
 
-    Chunks average about two thirds of the window. Text with a shorter period than ``min_bytes`` stays one chunk.
+    Chunks average about two thirds of the window. Text with a shorter period than ``min_bytes``, such as one word over
+    and over, is cut into equal chunks of whole periods, so that runs of different lengths still match.
     """
 
     window: int = 64
@@ -87,7 +88,7 @@ class Chunker:
         edge = self.window - 1
         highest_minimum = _sliding(np.maximum, _sliding(np.minimum, hashes, self.window), self.window)
         minima = np.flatnonzero(hashes[edge : edge + len(highest_minimum)] == highest_minimum) + edge
-        minima = minima[np.diff(minima, prepend=0) >= self.min_bytes]
+        minima = minima[self._are_apart(np.diff(minima, prepend=0), hashes[minima])]
 
         gaps_before = np.searchsorted(offsets + gap * np.arange(len(offsets)), minima, "right")
         cuts = np.maximum(minima - gap * gaps_before, offsets[gaps_before - 1])
@@ -96,6 +97,13 @@ class Chunker:
             cuts -= inside_character
         return cuts
 
+    def _are_apart(self, distances: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """Which minima are cuts: those far enough from the one before, and every so many of a run of equal ones."""
+        is_far, places = distances >= self.min_bytes, np.arange(len(hashes))
+        repeats = ~is_far & (hashes == np.roll(hashes, 1))
+        periods = places - np.maximum.accumulate(np.where(repeats, 0, places))
+        return is_far | (repeats & (periods % (self.min_bytes // np.maximum(distances, 1) + 1) == 0))
+
 
 def content_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
     """One row per chunk: ``doc_id``, ``text_hash``, ``start``, ``size`` and ``digest``."""

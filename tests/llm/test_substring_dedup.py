@@ -50,6 +50,15 @@ def test_passages_of_51_words_stay_only_where_they_come_first(scattered):
         assert (copy.text.encode(), copy.removed_bytes) == (content[:start] + content[end:], end - start)
 
 
+def test_runs_of_one_word_match_whatever_their_lengths(spark):
+    runs = ["the " * 300, "the " * 70, "thou " * 60, "thou " * 2000, "alone " * 500]
+    texts = [f"{prose(seed, 30)} {run}{prose(-seed - 1.5, 30)}" for seed, run in enumerate(runs)]
+    result = sorted(collected(dedup_substrings(documents(spark, enumerate(texts)))), key=lambda row: row.doc_id)
+    assert [row.shared_bytes > 0 for row in result] == [True, True, True, True, False]
+    assert [row.text == text for row, text in zip(result, texts)] == [True, False, True, False, True]
+    assert result[3].text.count("thou ") < 30
+
+
 def test_copies_lose_everything_however_many_long_or_respaced(scattered):
     short, long = prose(4, 100), prose(5, 150_000)
     respaced = short.replace(" ", " \n").replace("k", "K")
