@@ -32,6 +32,9 @@ MAX_RECORD_LINES = 100_000
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _RECORD = r'(?:\A\xEF\xBB\xBF)?+(?!\z)((?:[^"\n]++|"[^"]*+(?:"|\z))*+)\n?'
 
+# A file without a byte order mark whose quotes all close on their own line, so that its lines are its records.
+_ONE_RECORD_PER_LINE = r'\A(?=[\w"])(?:[^"]++|"[^"\n]*+")*+\z'
+
 
 def split_fields(record: Column) -> Column:
     """A record's fields with their quotes still on; null if its quoting is broken or it is not UTF-8."""
@@ -89,7 +92,7 @@ def _records_by_line(content: Column) -> Column:
         return F.concat(F.array(F.encode(text, "ISO-8859-1").cast("string")), F.array_repeat(F.lit(None), breaks))
 
     records = F.regexp_extract_all(F.decode(content.cast("binary"), "ISO-8859-1"), F.lit(_RECORD))
-    is_plain = F.is_valid_utf8(content) & content.rlike(r'\A\w[^"]*+\z')
+    is_plain = F.is_valid_utf8(content) & content.rlike(_ONE_RECORD_PER_LINE)
     return F.when(is_plain, F.split(content, "\n")).otherwise(F.flatten(F.transform(records, spanned_lines)))
 
 

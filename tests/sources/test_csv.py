@@ -75,6 +75,12 @@ def test_line_ends_may_be_mixed_and_quoted_ones_stay(read_products, header_end):
     ]
 
 
+def test_quotes_that_close_on_their_own_line(read_products):
+    header = ",".join(f'"{name}"' for name in PRODUCTS.columns)
+    content = f'{header}\r\n"P1","a,""b""",,"",1\r\n\nP2,"é\r",,,"2"\n'
+    assert read_products(content) == Counter([("P1", 'a,"b"', None, None, "1"), ("P2", "é\r", None, None, "2")])
+
+
 # Made-up damage: an open quote, a field too many, a field too few, and text after a closing quote.
 @pytest.mark.parametrize("record", ['P9,"open,,,1', "P9,,,,12,50", "P9,,,1", 'P9,"a"b,,,1'])
 def test_a_malformed_record_stops_the_job_with_its_place(read_products, record):
