@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.cleaning import quality
 from orderloom.cleaning.cleaners import CLEANERS
 from orderloom.model import TABLES, Table
-from orderloom.operators.concurrency import run_concurrently
+from orderloom.operators.concurrency import map_concurrently, run_concurrently
 from orderloom.sources.csv_files import CsvExport, write_csv, write_id_list
 from orderloom.sources.tables import literal_table
 
@@ -36,9 +36,11 @@ def clean_export(export: CsvExport, output_folder: str) -> DataFrame:
     """Clean an export, replace the outputs of any earlier run, and return the quality report.
 
     The output folder gets ``cleaned/<table>`` with every row of the export, and under ``reports`` the ids with
-    ``invalid_emails``, the ``orphan_order_items`` and the ``quality`` counters.
+    ``invalid_emails``, the ``orphan_order_items`` and the ``quality`` counters. All files are parsed before anything
+    is replaced, so a faulty one cannot leave a mix of two exports behind.
     """
     spark, raw = export.spark, export.read_raw()
+    map_concurrently(spark, lambda table: raw[table], TABLES)
     reports = f"{output_folder}/reports"
 
     def clean(table: Table) -> dict[str, int]:
