@@ -1,6 +1,6 @@
 """Joining rows back to a summary of their key, when one key may hold a large share of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources.scratch import materialize
@@ -8,6 +8,15 @@ from orderloom.sources.scratch import materialize
 MAX_HOT_KEYS = 20_000
 
 _MIN_HOT_ROWS = 100
+_SAMPLED_SHARE = 0.03
+
+
+def seems_hot(rows: DataFrame, key: str) -> Column:
+    """Whether a stored row's key, a long, is hot in a sample. This may choose a row's route, but never its result."""
+    sample = rows.select(key).sample(_SAMPLED_SHARE, seed=0)
+    least = max(sample.count() / MAX_HOT_KEYS, _MIN_HOT_ROWS * _SAMPLED_SHARE)
+    hot = ", ".join(f"{value}L" for value, _ in sample.groupBy(key).count().where(F.col("count") > least).collect())
+    return F.expr(f"{key} IN ({hot})") if hot else F.lit(False)
 
 
 def join_by_counted_key(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:

@@ -1,14 +1,17 @@
 """Removing passages that repeat across documents, by content-defined chunking.
 
-A gear rolling hash (Xia et al., "FastCDC", 2016) runs over each text, which is cut wherever that hash is the
-smallest in some window. A cut depends only on the bytes around it, so a passage falls into the same chunks wherever
-it stands, and an insertion changes only the chunks next to it. Unlike a bit mask, the window also guarantees a cut
-every so many bytes. Chunks are then deduplicated by digest, and adjacent repeated chunks form a passage.
+A gear rolling hash (Xia et al., "FastCDC", 2016) runs over each text, which is cut after every word at whose end that
+hash is the smallest in some window of words. A cut depends only on the words around it, so the middle of a passage
+falls into the same chunks wherever it stands, however short its words are.
+
+Chunks are matched by digest. Each run of shared chunks is a seed, which is extended as far as a passage can reach into
+the chunks around it. There, every stretch of the least length that counts is compared with those of other documents.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,16 +21,23 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import arrays
 from orderloom.llm.documents import DOCUMENT_KEY, bind, document_key, text_or_empty, with_findings
-from orderloom.llm.hot_keys import join_by_counted_key
+from orderloom.llm.hot_keys import join_by_counted_key, seems_hot
 from orderloom.llm.kernels import column_function
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, supersede
 
-# With 16-bit entries, the gear hash depends on the last 16 bytes.
+# With 16-bit entries, the gear hash depends on the last 16 bytes, and so on at most 8 earlier words.
 _GEAR_BYTES = 16
+_GEAR_WORDS = _GEAR_BYTES // 2
 _GEAR = arrays.mix(np.arange(256, dtype=np.uint64)).astype(np.uint16)
 
 _FOLDED_BYTES = np.frombuffer(re.sub(rb"\s", b" ", bytes(range(256)).lower()), np.uint8)
 
+# The code points of scripts without spaces: Thai, Lao, Tibetan and Myanmar; Khmer; kana; Han.
+_UNSPACED = np.ravel([(0x0E00, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000)])
+
+_CHUNK = "start: int, size: int, digest: long, word: int, words: int, reach_start: int, reach_end: int"
+_STRETCH = "start: int, end: int, chunk: int, digest: long, wording: long"
+
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
     """The value of ``hash = (hash << 1) + gear[byte]`` after each byte, computed by doubling its reach."""
@@ -38,116 +48,216 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def _folded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows with A to Z lower-cased and each run of white space as one space, and where each byte came from."""
-    folded = _FOLDED_BYTES.take(data)
-    is_space, stays = folded == ord(" "), np.ones(len(data) + 1, bool)
-    stays[1:-1] = ~(is_space[1:] & is_space[:-1])
-    stays[offsets] = True
-    origins = np.flatnonzero(stays)
-    return folded[stays[:-1]], np.searchsorted(origins, offsets), origins
-
-
-def _sliding(extreme: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
-    """The minimum or maximum of every full window."""
+def _sliding(combine: Callable[[np.ndarray, np.ndarray], np.ndarray], values: np.ndarray, window: int) -> np.ndarray:
+    """One value for every full window, combined from two parts of it that may overlap."""
     reach = 1
     while reach < window:
         step = min(reach, window - reach)
-        values, reach = extreme(values[:-step], values[step:]), reach + step
+        values, reach = combine(values[:-step], values[step:]), reach + step
     return values
 
 
+def _word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of folded texts start and end. In scripts without spaces, each character is a word."""
+    is_space, breaks = data == ord(" "), np.zeros(len(data) + 1, bool)
+    wide = np.flatnonzero(data >> 4 == 0b1110)
+    high, middle, low = (data[wide + place].astype(np.int32) for place in range(3))
+    code_points = (high & 0x0F) << 12 | (middle & 0x3F) << 6 | low & 0x3F
+    unspaced = wide[np.searchsorted(_UNSPACED, code_points, "right") % 2 == 1]
+    breaks[1:-1] = is_space[1:] | is_space[:-1]
+    breaks[offsets] = breaks[unspaced] = breaks[unspaced + 3] = True
+    return np.flatnonzero(breaks[:-1] & ~is_space), np.flatnonzero(breaks[1:] & ~is_space) + 1
+
+
+class _Words:
+    """The words of texts, ignoring ASCII case and spacing. A text's first and last word reach to its very ends."""
+
+    def __init__(self, texts: pa.Array):
+        original, text_offsets = arrays.utf8_bytes(texts)
+        data = _FOLDED_BYTES.take(original)
+        starts, ends = _word_bounds(data, text_offsets)
+        self.offsets = np.searchsorted(starts, text_offsets)
+        self.rows = arrays.row_numbers(self.offsets)
+        is_first, is_last = np.diff(self.rows, prepend=-1) > 0, np.diff(self.rows, append=len(texts)) > 0
+        self.starts = np.where(is_first, 0, starts - text_offsets[self.rows]).astype(np.int32)
+        self.ends = (np.where(is_last, text_offsets[self.rows + 1], ends) - text_offsets[self.rows]).astype(np.int32)
+        self.next_starts = np.where(is_last, self.ends, np.roll(self.starts, -1))
+
+        letters, letter_offsets = data[data != ord(" ")], arrays.offsets_of(ends - starts)
+        self.hashes = arrays.row_hashes(letters, letter_offsets)
+        # A wide gap before each text keeps its gear hashes independent of its neighbours in the block.
+        gaps = np.where(is_first, _GEAR_BYTES, 1)
+        spaced = np.insert(letters, np.repeat(letter_offsets[:-1], gaps), ord(" "))
+        self.gears = gear_hashes(spaced)[np.cumsum(ends - starts + gaps) - 1]
+
+
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts at the smallest hash of every ``window`` bytes, unless another such minimum lies under ``min_bytes`` back.
+    """Cuts after the word with the smallest hash of every ``window`` words, and after all that tie with it.
 
-    Chunks average about two thirds of the window. Text with a shorter period than ``min_bytes``, such as one word over
-    and over, is cut into equal chunks of whole periods, so that runs of different lengths still match.
+    Chunks average half the window. Between the minima of its first and last window, a passage of ``min_words`` is cut
+    alike in all surroundings. So all but its first ``lead`` and last ``tail`` words lie in chunks that every copy has.
     """
 
-    window: int = 64
-    min_bytes: int = 12
+    window: int = 16
+    min_words: int = 51
+
+    def __post_init__(self) -> None:
+        if self.window < 1 or self.seed_words < 1:
+            raise ValueError(f"Expected a positive window, and room for two and {_GEAR_WORDS} more words: {self}")
+
+    @property
+    def lead(self) -> int:
+        return _GEAR_WORDS + self.window
+
+    @property
+    def tail(self) -> int:
+        return self.window - 1
+
+    @property
+    def seed_words(self) -> int:
+        return self.min_words - self.lead - self.tail
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        """Each text's chunks, as their ``start`` and ``size`` in UTF-8 bytes and their ``digest``."""
-        original, original_offsets = arrays.utf8_bytes(texts)
-        data, offsets, origins = _folded(original, original_offsets)
-        bounds = np.union1d(offsets, self._cuts(data, offsets))
-        chunk_offsets, edges = np.searchsorted(bounds, offsets), origins[bounds]
+        """Each text's chunks: ``start`` and ``size`` in UTF-8 bytes, ``digest``, first ``word`` and count of ``words``.
+
+        ``reach_start`` and ``reach_end`` are the chunk's byte offsets once extended by ``lead`` and ``tail`` words.
+        """
+        words = _Words(texts)
+        bounds, digests = self._chunks(words)
+        first, last, rows = bounds[:-1], bounds[1:] - 1, words.rows[bounds[:-1]]
         chunks = arrays.as_structs(
-            start=(edges[:-1] - original_offsets[arrays.row_numbers(chunk_offsets)]).astype(np.int32),
-            size=np.diff(edges).astype(np.int32),
-            digest=arrays.row_hashes(data, bounds).view(np.int64),
+            start=words.starts[first],
+            size=words.next_starts[last] - words.starts[first],
+            digest=digests,
+            word=(first - words.offsets[rows]).astype(np.int32),
+            words=np.diff(bounds).astype(np.int32),
+            reach_start=words.starts[np.maximum(first - self.lead, words.offsets[rows])],
+            reach_end=words.ends[np.minimum(last + self.tail, words.offsets[rows + 1] - 1)],
+        )
+        return arrays.as_lists(chunks, np.searchsorted(bounds, words.offsets))
+
+    def stretches(self, texts: pa.Array) -> pa.Array:
+        """Every ``min_words`` consecutive words of each text: ``start`` and ``end`` in bytes, and a hash, ``wording``.
+
+        ``chunk`` and ``digest`` are the start and digest of the chunk after the lead, which equal stretches share.
+        """
+        words = _Words(texts)
+        bounds, digests = self._chunks(words)
+        counts = np.maximum(np.diff(words.offsets) - self.min_words + 1, 0)
+        first = arrays.ranges(words.offsets[:-1], counts)
+        chunks = arrays.row_numbers(bounds)[first + self.lead]
+        wordings = _sliding(lambda left, right: arrays.mix(arrays.mix(left) + right), words.hashes, self.min_words)
+        stretches = arrays.as_structs(
+            start=words.starts[first],
+            end=words.ends[first + self.min_words - 1],
+            chunk=words.starts[bounds[chunks]],
+            digest=digests[chunks],
+            wording=wordings[first].view(np.int64),
         )
-        return arrays.as_lists(chunks, chunk_offsets)
+        return arrays.as_lists(stretches, arrays.offsets_of(counts))
 
-    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        # Gaps around the texts keep each one's cuts independent of its neighbours in the block.
-        gap = self.window + self.min_bytes + _GEAR_BYTES
-        hashes = gear_hashes(np.insert(data, np.repeat(offsets, gap), 0))
-        edge = self.window - 1
+    def _chunks(self, words: _Words) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks' offsets into the words, and their digests."""
+        # Zeros around the texts leave the choice to the windows that lie within one text.
+        places = np.arange(len(words.rows)) + self.window * (words.rows + 1)
+        hashes = np.insert(words.gears, np.repeat(words.offsets, self.window), 0)
         highest_minimum = _sliding(np.maximum, _sliding(np.minimum, hashes, self.window), self.window)
-        minima = np.flatnonzero(hashes[edge : edge + len(highest_minimum)] == highest_minimum) + edge
-        minima = minima[self._are_apart(np.diff(minima, prepend=0), hashes[minima])]
-
-        gaps_before = np.searchsorted(offsets + gap * np.arange(len(offsets)), minima, "right")
-        cuts = np.maximum(minima - gap * gaps_before, offsets[gaps_before - 1])
-        cuts = cuts[cuts < len(data)]
-        while (inside_character := data[cuts] >> 6 == 0b10).any():
-            cuts -= inside_character
-        return cuts
-
-    def _are_apart(self, distances: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Which minima are cuts: those far enough from the one before, and every so many of a run of equal ones."""
-        is_far, places = distances >= self.min_bytes, np.arange(len(hashes))
-        repeats = ~is_far & (hashes == np.roll(hashes, 1))
-        periods = places - np.maximum.accumulate(np.where(repeats, 0, places))
-        return is_far | (repeats & (periods % (self.min_bytes // np.maximum(distances, 1) + 1) == 0))
+        cuts = np.flatnonzero(words.gears == highest_minimum[places - self.window + 1]) + 1
+        bounds = np.union1d(words.offsets, cuts)
+        in_chunk = arrays.ranges(np.zeros(len(bounds) - 1, np.int64), np.diff(bounds)).view(np.uint64)
+        return bounds, arrays.row_sums(arrays.mix(words.hashes + in_chunk), bounds).view(np.int64)
 
 
 def content_chunks(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
-    """One row per chunk: ``doc_id``, ``text_hash``, ``start``, ``size`` and ``digest``."""
-    chunks = column_function(docs.sparkSession, chunker, "array<struct<start: int, size: int, digest: long>>")
+    """One row per chunk: ``doc_id``, ``text_hash`` and the chunker's fields."""
+    chunks = column_function(docs.sparkSession, chunker, f"array<struct<{_CHUNK}>>")
     chunked = docs.select(*document_key(), chunks(text_or_empty()).alias("chunks"))
     return chunked.select(*DOCUMENT_KEY, F.inline("chunks"))
 
 
-def _shared_chunks(docs: DataFrame, chunker: Chunker) -> DataFrame:
-    """The chunks found in several documents, with whether each ``is_copy`` of one in a document with a smaller id."""
-    chunks = materialize(content_chunks(docs.where(F.col("doc_id").isNotNull()), chunker))
-    shared = (
-        chunks.groupBy("digest")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("occurrences"))
+def _shared(rows: DataFrame, *further_keys: str) -> DataFrame:
+    """The stored rows whose ``digest`` and further keys are in several documents, with the ``first`` of those.
+
+    Most rows are shuffled just once, by digest. Those of a very common digest would pile up, and meet a summary.
+    """
+    keys, is_hot = ["digest", *further_keys], seems_hot(rows, "digest")
+    first, last, alike = F.min("doc_id"), F.max("doc_id"), Window.partitionBy(*keys)
+    common, others = rows.where(is_hot), rows.where(~is_hot).repartition("digest")
+    summary = common.groupBy(keys).agg(first.alias("first"), last.alias("last"), F.count("*").alias("occurrences"))
+    return (
+        others.withColumns({"first": first.over(alike), "last": last.over(alike)})
+        .unionByName(join_by_counted_key(common, summary, keys).drop("occurrences"))
         .where(F.col("first") < F.col("last"))
-        .drop("last")
     )
-    return join_by_counted_key(chunks, shared, ["digest"]).select(
-        *DOCUMENT_KEY,
-        "start",
-        (F.col("start") + F.col("size")).alias("end"),
-        (F.col("doc_id") > F.col("first")).alias("is_copy"),
+
+
+def _seeds(docs: DataFrame, chunker: Chunker) -> DataFrame:
+    """Per document, the extended runs of shared chunks, as ``seeds``. Every repeated stretch lies within one."""
+    chunks = materialize(content_chunks(docs, chunker).drop("start", "size"))
+    in_order = Window.partitionBy(*DOCUMENT_KEY).orderBy("word")
+    starts_run = F.lag(F.col("word") + F.col("words")).over(in_order) < F.col("word")
+    seeds = (
+        _shared(chunks)
+        .withColumn("run", F.count_if(starts_run).over(in_order))
+        .groupBy(*DOCUMENT_KEY, "run")
+        .agg(
+            F.struct(F.min("reach_start").alias("start"), F.max("reach_end").alias("end")).alias("seed"),
+            (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("words"),
+        )
+        .where(F.col("words") >= chunker.seed_words)
+    )
+    return supersede(chunks, seeds.groupBy(DOCUMENT_KEY).agg(F.collect_list("seed").alias("seeds")))
+
+
+def _stretches(docs: DataFrame, chunker: Chunker) -> DataFrame:
+    """One row per stretch within a seed, with offsets into its document."""
+
+    def excerpts(finding: Column) -> dict[str, Column]:
+        def excerpt(content: Column, seed: Column) -> Column:
+            text = F.substring(content, seed["start"] + 1, seed["end"] - seed["start"])
+            return F.struct(seed["start"].alias("shift"), text.alias("excerpt"))
+
+        def of_content(content: Column) -> Column:
+            return F.transform(finding["seeds"], lambda seed: excerpt(content, seed))
+
+        return {"excerpts": F.when(finding.isNotNull(), bind(text_or_empty().cast("binary"), of_content))}
+
+    stretches = column_function(docs.sparkSession, chunker.stretches, f"array<struct<{_STRETCH}>>")
+    return (
+        with_findings(docs, _seeds(docs, chunker), excerpts, rare=True)
+        .select(*document_key(), "excerpts")
+        .select(*DOCUMENT_KEY, F.inline("excerpts"))
+        .select(*DOCUMENT_KEY, "shift", stretches(F.col("excerpt")).alias("stretches"))
+        .select(*DOCUMENT_KEY, "shift", F.inline("stretches"))
+        .withColumns({name: F.col(name) + F.col("shift") for name in ("start", "end", "chunk")})
+        .drop("shift")
     )
 
 
-def _passages(chunks: DataFrame, min_bytes: int) -> DataFrame:
-    """Per document, the ``shared_bytes`` in long runs of shared chunks and the ``spans`` of long runs of copies."""
-    kinds = F.when(F.col("is_copy"), F.array(F.lit("shared"), F.lit("copied"))).otherwise(F.array(F.lit("shared")))
+def _passages(docs: DataFrame, chunker: Chunker) -> DataFrame:
+    """Per document, the ``shared_bytes`` in stretches that others have and the ``spans`` of those that are copies."""
+    stretches = materialize(_stretches(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), chunker))
+    is_copy, extent = F.col("doc_id") > F.col("first"), [F.min("start").alias("start"), F.max("end").alias("end")]
+    kinds = F.when(is_copy, F.array(F.lit("shared"), F.lit("copied"))).otherwise(F.array(F.lit("shared")))
     in_order = Window.partitionBy(*DOCUMENT_KEY, "kind").orderBy("start")
-    starts_run = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
+    starts_run = F.lag("end").over(in_order) < F.col("start")
+    # The stretches around one chunk overlap and are in the same task, so they travel on as one row.
     runs = (
-        chunks.distinct()
-        .repartition(*DOCUMENT_KEY)
+        _shared(stretches, "wording")
         .withColumn("kind", F.explode(kinds))
+        .groupBy(*DOCUMENT_KEY, "kind", "chunk")
+        .agg(*extent)
         .withColumn("run", F.count_if(starts_run).over(in_order))
         .groupBy(*DOCUMENT_KEY, "kind", "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .where(F.col("end") - F.col("start") >= min_bytes)
+        .agg(*extent)
     )
     copied = F.col("kind") == "copied"
-    return runs.groupBy(DOCUMENT_KEY).agg(
+    passages = runs.groupBy(DOCUMENT_KEY).agg(
         F.sum(F.when(~copied, F.col("end") - F.col("start"))).alias("shared_bytes"),
         F.sort_array(F.collect_list(F.when(copied, F.struct("start", "end")))).alias("spans"),
     )
+    return supersede(stretches, passages)
 
 
 def _without(content: Column, spans: Column) -> Column:
@@ -157,13 +267,14 @@ def _without(content: Column, spans: Column) -> Column:
     return F.array_join(kept, "")
 
 
-def dedup_substrings(docs: DataFrame, min_bytes: int = 160, chunker: Chunker = Chunker()) -> DataFrame:
-    """Remove from ``text`` each run of at least ``min_bytes`` whose chunks all occur in documents with smaller ids.
+def dedup_substrings(docs: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
+    """Remove from ``text`` each passage of at least the chunker's ``min_words`` that a document with a smaller id has.
 
     Adds ``removed_spans`` (start and end, as UTF-8 offsets into the original text), their total ``removed_bytes``,
     and ``shared_bytes``, which also counts the passages that stay because this document has them first. A passage
-    is found up to the partial chunks at its ends, so the default finds those of about 50 words or more. ASCII case
-    and spacing are ignored, no character is ever split, and repetition within a single document is left alone.
+    is found from its first word to its last, and shorter repeats stay. Words lie between ASCII white space, except that
+    in Chinese, Japanese, Thai and similar scripts each character is one. ASCII case and spacing are ignored, and
+    repetition within a single document is left alone.
 
     Every row is returned. Null and empty texts, and rows without an id, stay as they are. Rows that share an id count
     as one document. Texts of any length are chunked whole.
@@ -180,4 +291,4 @@ def dedup_substrings(docs: DataFrame, min_bytes: int = 160, chunker: Chunker = C
             "removed_spans": spans,
         }
 
-    return with_findings(docs, _passages(_shared_chunks(docs, chunker), min_bytes), results)
+    return with_findings(docs, _passages(docs, chunker), results, rare=True)

@@ -1,8 +1,13 @@
+import random
+import re
+from collections import defaultdict
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 
 from orderloom.llm.substring_dedup import Chunker, dedup_substrings, gear_hashes
-from tests.llm.corpus import ODD_TEXTS, collected, documents, prose
+from tests.llm.corpus import ODD_TEXTS, collected, documents, edited, prose
 
 
 def chunks_of(*texts):
@@ -50,6 +55,50 @@ def test_passages_of_51_words_stay_only_where_they_come_first(scattered):
         assert (copy.text.encode(), copy.removed_bytes) == (content[:start] + content[end:], end - start)
 
 
+def test_short_worded_passages_go_whole_from_51_words_and_stay_at_50(scattered):
+    draw = random.Random(0)
+
+    def short_words(count, longest):
+        return " ".join("".join(draw.choices(ascii_lowercase, k=draw.randint(1, longest))) for _ in range(count))
+
+    texts, expected = [], []
+    for words, longest in [(51, 1), (51, 3), (51, 7), (50, 12)] * 1000:
+        passage = short_words(words, longest)
+        for is_copy in (0, 1):
+            before, after = f"{short_words(30, 5)} {is_copy} ", f" {is_copy} {short_words(30, 5)}"
+            texts.append(before + passage + after)
+            expected.append((before + after if is_copy and words > 50 else texts[-1], len(passage) * (words > 50)))
+    result = collected(dedup_substrings(documents(scattered, enumerate(texts))))
+    assert len(result) == len(texts)
+    assert sum((row.text, row.shared_bytes) != expected[row.doc_id] for row in result) == 0
+
+
+def test_overlapping_excerpts_equal_brute_force(scattered):
+    draw, source = random.Random(1), prose(8, 4000).split()
+    starts = [draw.sample(range(3900), 3) for _ in range(80)]
+    pieces = [[word for start in some for word in source[start : start + draw.randint(20, 200)]] for some in starts]
+    texts = [edited(" ".join(words), seed, 2) for seed, words in enumerate(pieces)]
+    places, shared, copied = defaultdict(list), defaultdict(set), defaultdict(set)
+    for doc_id, text in enumerate(texts):
+        words = list(re.finditer(rb"\S+", text.encode()))
+        for first, last in zip(words, words[50:]):
+            places[first.string[first.start() : last.end()]].append((doc_id, range(first.start(), last.end())))
+    for found in places.values():
+        for doc_id, span in found:
+            shared[doc_id].update(span if found[0][0] < found[-1][0] else ())
+            copied[doc_id].update(span if found[0][0] < doc_id else ())
+    for row in collected(dedup_substrings(documents(scattered, enumerate(texts)))):
+        removed = [place for span in row.removed_spans for place in range(*span)]
+        assert (row.shared_bytes, removed) == (len(shared[row.doc_id]), sorted(copied[row.doc_id]))
+
+
+def test_characters_count_as_words_in_scripts_without_spaces(spark):
+    passage = "".join(random.Random(2).choices("日本語のテキストไทย", k=51))
+    texts = [f"甲{passage}乙", f"丙{passage}丁", f"戊{passage[1:]}己"]
+    result = {row.doc_id: row.text for row in collected(dedup_substrings(documents(spark, enumerate(texts))))}
+    assert result == {0: texts[0], 1: "丙丁", 2: texts[2]}
+
+
 def test_runs_of_one_word_match_whatever_their_lengths(spark):
     runs = ["the " * 300, "the " * 70, "thou " * 60, "thou " * 2000, "alone " * 500]
     texts = [f"{prose(seed, 30)} {run}{prose(-seed - 1.5, 30)}" for seed, run in enumerate(runs)]
