@@ -10,24 +10,31 @@ smallest hashes of a set's shingles.
 - A document of at most u shingles that shares o of them has that hash among its k smallest, except with a chance
   of at most (1 - k/u)^o. Each pair of partitions is searched to the depth k at which this is small enough.
 
-Pairs whose signatures meet are then verified on the shingles' words. Everything runs as built-in Spark functions.
+Pairs whose signatures meet are then verified on the shingles' words. An item with fewer words than a shingle needs no
+signature, and is looked up among all of a document's word runs of its length. Everything runs as built-in Spark
+functions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.documents import DOCUMENT_KEY, bind, document_key, keep_where, text_or_empty, with_findings
+from orderloom.operators.rows import union_all
 from orderloom.sources.scratch import lookup_table
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _PARTITION_RATIO = 1.2
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0)
+
+
 @dataclass(frozen=True)
 class ContainmentSearch:
     """What counts as a match, and the chance of missing one that only just reaches ``min_containment``."""
@@ -48,7 +55,11 @@ class ContainmentSearch:
             shingles = F.transform(starts, lambda start: encode(F.slice(words, start, self.shingle_words)))
             return F.when(F.size(words) > 0, F.array_distinct(shingles)).otherwise(F.array())
 
-        return bind(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_WORD), 0), of_words)
+        return bind(_words(), of_words)
+
+    def spelled_out(self) -> Column:
+        """A text's distinct shingles, each as its words between single spaces."""
+        return self.shingles(lambda words: F.array_join(words, " "))
 
     def sorted_hashes(self) -> Column:
         """The hashes of a text's shingles, smallest first, so that every signature is a prefix."""
@@ -95,10 +106,9 @@ def _candidates(docs: DataFrame, items: DataFrame, search: ContainmentSearch) ->
     return meetings.groupBy(DOCUMENT_KEY).agg(F.collect_set("item_key").alias("candidates"))
 
 
-def contained_items(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
-    """One row per document and item in it: ``doc_id``, ``text_hash``, ``item_id`` and the exact ``containment``."""
-    items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key")).distinct()
-    spelled_out = search.shingles(lambda words: F.array_join(words, " "))
+def _long_matches(docs: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """The matches of items that fill at least one shingle."""
+    spelled_out = search.spelled_out()
     item_shingles = items.select("item_key", "item_id", spelled_out.alias("shingles")).select(
         "item_key", "item_id", F.size("shingles").alias("item_size"), F.posexplode("shingles").alias("nth", "shingle")
     )
@@ -120,6 +130,30 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, search: ContainmentSe
     )
 
 
+def _short_matches(docs: DataFrame, items: DataFrame, search: ContainmentSearch, lengths: list[int]) -> DataFrame:
+    """The matches of items that have one of these lengths in words, all less than a shingle's."""
+    phrases = lookup_table(items.select("item_key", "item_id", F.array_join(_words(), " ").alias("phrase")))
+    runs = F.concat(*[replace(search, shingle_words=length).spelled_out() for length in lengths])
+    return (
+        docs.select(*document_key(), "text")
+        .select(*DOCUMENT_KEY, F.explode(runs).alias("phrase"))
+        .join(phrases, "phrase")
+        .distinct()
+        .select(*DOCUMENT_KEY, "item_id", F.lit(1.0).alias("containment"))
+    )
+
+
+def contained_items(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """One row per document and item in it: ``doc_id``, ``text_hash``, ``item_id`` and the exact ``containment``."""
+    items = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("item_key")).distinct()
+    length = F.size(_words())
+    is_short = length.between(1, search.shingle_words - 1)
+    matches = [_long_matches(docs, items.where(~is_short), search)]
+    if lengths := benchmark.where(is_short).agg(F.collect_set(length)).first()[0]:
+        matches.append(_short_matches(docs, items.where(is_short), search, lengths))
+    return union_all(matches)
+
+
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
@@ -127,8 +161,8 @@ def flag_contaminated(
 
     ``benchmark`` has ``item_id`` and ``text``. Words are lower-cased runs of letters and digits, so case, spacing and
     punctuation hide nothing. Containment is the share of an item's distinct shingles that a document has, anywhere in
-    a text of any length. A text with fewer words than a shingle is one shingle, so an item that short matches only a
-    document of just those words.
+    a text of any length. An item with fewer words than a shingle matches, with a containment of 1, wherever all its
+    words stand in a row. So an item that is a common word flags every document with that word.
 
     Every row is returned, and judged by its text alone, even if its id is null or repeated. Texts that are null or
     have no words match nothing. Repeated items count once, and an item without an id flags documents without being

@@ -15,6 +15,12 @@ WITH split AS (
     WHERE NOT is_item
     GROUP BY id, item_id, item_size
     HAVING share >= 0.8
+    UNION ALL
+    SELECT document.id, item.id, 1
+    FROM split AS document
+    JOIN split AS item ON contains(' ' || array_to_string(document.words, ' ') || ' ',
+                                   ' ' || array_to_string(item.words, ' ') || ' ')
+    WHERE NOT document.is_item AND item.is_item AND len(item.words) BETWEEN 1 AND 4
 )
 SELECT doc_id, count(share) > 0 AS contaminated, coalesce(max(share), 0) AS containment,
        coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids

@@ -33,8 +33,9 @@ def test_matches_equal_brute_force_for_all_sizes(scattered, threshold):
 def test_odd_documents_and_items(spark):
     item, nameless = prose(2, 20), prose(3, 20)
     items = benchmark(spark, [(1, item), (1, item), (2, item), (None, nameless), (3, None), (4, "?!"), (5, "so short")])
-    clean = [*enumerate(ODD_TEXTS), (10, "not so short"), (11, "clean")]
+    clean = [*enumerate(ODD_TEXTS), (10, "not so very short"), (11, "clean")]
     dirty = [(11, item, [1, 2]), (11, item, [1, 2]), (None, item, [1, 2]), (12, nameless, []), (13, "So short.", [5])]
+    dirty.append((14, "not so short", [5]))
     docs = documents(spark, clean + [row[:2] for row in dirty])
     result = collected(flag_contaminated(docs, items))
     flagged = [(row.doc_id, row.text, row.item_ids) for row in result if row.contaminated]
@@ -42,6 +43,17 @@ def test_odd_documents_and_items(spark):
     assert sorted((row.doc_id, row.text) for row in collected(decontaminate(docs, items))) == clean
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(scattered):
+    items = ["zero", "one two", "three four five", "six seven eight nine", "a b c d e"]
+    places = [("", prose(4, 9)), (prose(5, 2000), prose(6, 30)), (prose(7, 9), "")]
+    cases = [(f"{before} {item.upper()}, {after}", [n]) for n, item in enumerate(items) for before, after in places]
+    cases += [(" ".join(items * 2), [0, 1, 2, 3, 4]), ("zeros two one three four six seven eight", [])]
+    docs = documents(scattered, enumerate(text for text, _ in cases))
+    result = collected(flag_contaminated(docs, benchmark(scattered, enumerate(items))))
+    found = {row.doc_id: (row.item_ids, row.containment) for row in result}
+    assert found == {doc_id: (ids, 1 if ids else 0) for doc_id, (_, ids) in enumerate(cases)}
+
+
 def test_empty_tables(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     assert decontaminate(documents(spark, [(1, "a")]), benchmark(spark, [])).count() == 1
