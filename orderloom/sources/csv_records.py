@@ -127,8 +127,8 @@ class CsvRecords:
     last_repeat_wins: bool = False
     keep_empty_text: bool = False
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The records of all files under a path. Small files are parsed each time that the result is computed."""
+    def read(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
+        """The records of all files under the paths. Small files are parsed each time that the result is computed."""
         is_small = F.col("_metadata.file_size") <= SMALL_FILE_BYTES
         records = self._of_whole_files(spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(is_small))
         lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
@@ -136,11 +136,6 @@ class CsvRecords:
             records = records.union(self._of_lines(lines).select(records.columns))
         return self._cells(records)
 
-    def read_stream(self, spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-        """The records of the files that arrive in a folder, each of which is parsed whole."""
-        files = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder, wholetext=True)
-        return self._cells(self._of_whole_files(files))
-
     def _of_lines(self, file_lines: DataFrame) -> DataFrame:
         text, odd_lines = F.col("text"), Observation()
         numbered = file_lines.select(

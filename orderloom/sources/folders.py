@@ -53,6 +53,19 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def make(spark: SparkSession, folder: str) -> None:
+    """Make a folder, unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file to a free path on the same file system."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not move {path} to {new_path}.")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Callers pass only paths that they have made themselves in this run."""
     file_system, location = _locate(spark, path)

@@ -1,6 +1,9 @@
 """Scratch space in the cluster's shared checkpoint folder, where data survives the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,7 @@ BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -47,11 +51,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, a table tells the optimizer its true size and lets readers skip columns.
     """
     folder = scratch_folder(rows.sparkSession, "table")
+    _short_lived.get([]).append(folder)
     table = store(rows, f"{folder}/rows")
     _table_folders[table] = folder
     return table
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Free the tables that this thread materializes within the block once it ends."""
+    token = _short_lived.set(made := [])
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            folders.remove(spark, folder)
+
+
 def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
     """Materialize the next step of an iteration, then free the last one's table, which nothing may read again."""
     successor = materialize(rows)

@@ -7,9 +7,10 @@ from orderloom.cleaning.quality import item_anomalies
 from orderloom.functions import rules
 from orderloom.functions.dates import day_of
 from orderloom.functions.text import empty_to_null
-from orderloom.streaming.runner import StreamJob, upserting
+from orderloom.streaming.runner import StreamJob, reads_inboxes, upserting
 
 
+@reads_inboxes
 def item_anomaly_counters(raw_items: DataFrame, folder: str) -> StreamJob:
     """Per product, count raw lines and their returns, zero quantities and excess discounts."""
     counters = raw_items.groupBy(empty_to_null(F.col("product_id")).alias("product_id")).agg(

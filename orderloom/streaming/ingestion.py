@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 
 from orderloom.cleaning.cleaners import clean_order_items, clean_orders
 from orderloom.streaming.combiners import distinct_rows
-from orderloom.streaming.runner import StreamJob, appending
+from orderloom.streaming.runner import StreamJob, appending, reads_inboxes
 
 
+@reads_inboxes
 def cleaned_orders(raw_orders: DataFrame, folder: str) -> StreamJob:
     """Append every arriving order, cleaned, to a table. Repeats stay, and no state is kept."""
     return appending(clean_orders(raw_orders), folder)
 
 
+@reads_inboxes
 def distinct_lines(raw_items: DataFrame, folder: str) -> StreamJob:
     """Append each distinct cleaned line when it is first seen, however much later its copies come."""
     return appending(distinct_rows(clean_order_items(raw_items)), folder)

@@ -13,7 +13,7 @@ from orderloom.functions.money import line_revenue, money, net_revenue
 from orderloom.functions.rules import purchased_units, return_rate, returned_units
 from orderloom.streaming.combiners import combine_in_tasks, distinct_rows
 from orderloom.streaming.keyed_table import KeyedTable
-from orderloom.streaming.runner import StreamJob, folding
+from orderloom.streaming.runner import StreamJob, folding, reads_inboxes
 
 
 def _accumulating(
@@ -62,6 +62,7 @@ def category_returns(lines: DataFrame, products: DataFrame, folder: str) -> Stre
     return replace(job, read=lambda: job.read().withColumns(shown).drop("amount"))
 
 
+@reads_inboxes
 def daily_region_revenue(raw_orders: DataFrame, raw_items: DataFrame, folder: str) -> StreamJob:
     """Match raw orders and lines, whichever comes first, and keep lines and net revenue per region and day.
 

@@ -2,27 +2,32 @@
 
 from __future__ import annotations
 
+import inspect
+import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from functools import wraps
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.model import Table
-from orderloom.sources.csv_records import CsvRecords, sound_or_fail
 from orderloom.sources.tables import read_table
+from orderloom.streaming.inbox import CsvInbox
 from orderloom.streaming.keyed_table import KeyedTable
 
 FILES_PER_BATCH = 1_000
 
 
-def raw_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The rows of the headered CSV files that arrive in a folder, as text. Each file is parsed in a task's memory.
+def raw_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> CsvInbox:
+    """The headered CSV files that arrive in a folder, for a job to read as rows of text. Large files are split.
 
     A wrong header or a malformed record stops the stream, naming the file and line, before any row of its batch is
     stored. Correct the file in place and start the stream again.
     """
-    return sound_or_fail(CsvRecords(table).read_stream(spark, folder, files_per_batch)).select(table.columns)
+    return CsvInbox(spark, folder, table, files_per_batch)
 
 
 def typed_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -30,23 +35,82 @@ def typed_stream(spark: SparkSession, folder: str, table: Table, files_per_batch
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+class _ChainedQuery(StreamingQuery):
+    """The last of some running streams, together with those that feed it. Once one ends, waiting ends them all."""
+
+    def __init__(self, queries: list[StreamingQuery]):
+        super().__init__(queries[-1]._jsq)
+        self._queries = queries
+
+    @property
+    def isActive(self) -> bool:
+        return all(query.isActive for query in self._queries)
+
+    def exception(self) -> StreamingQueryException | None:
+        return next(filter(None, (query.exception() for query in self._queries)), None)
+
+    def processAllAvailable(self) -> None:
+        for query in self._queries:
+            query.processAllAvailable()
+
+    def stop(self) -> None:
+        for query in self._queries:
+            query.stop()
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        began = time.monotonic()
+        while self.isActive:
+            if timeout is not None and time.monotonic() - began >= timeout:
+                return False
+            time.sleep(0.2)
+        self.stop()
+        for query in self._queries:
+            query.awaitTermination()
+        return True
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream bound to a stored table. A job made again for the same folder resumes where the last one stopped."""
 
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    parsers: tuple[DataStreamWriter, ...] = ()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped."""
-        return self.writer.trigger(processingTime=interval).start()
+        queries = []
+        with ExitStack() as on_failure:
+            for writer in (*self.parsers, self.writer):
+                queries.append(writer.trigger(processingTime=interval).start())
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return _ChainedQuery(queries) if self.parsers else queries[0]
 
     def catch_up(self) -> DataFrame:
         """Process all files that have arrived, batch by batch, and return the stored table."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        for writer in (*self.parsers, self.writer):
+            writer.trigger(availableNow=True).start().awaitTermination()
         return self.read()
 
 
+def reads_inboxes(make_job: Callable[..., StreamJob]) -> Callable[..., StreamJob]:
+    """Let a job take a :func:`raw_stream` for any of its streams. The files are parsed into the job's ``folder``."""
+
+    @wraps(make_job)
+    def with_parsers(*args, **kwargs) -> StreamJob:
+        arguments, parsers = inspect.signature(make_job).bind(*args, **kwargs).arguments, []
+        for name, value in arguments.items():
+            if isinstance(value, CsvInbox):
+                parser, arguments[name] = value.open(arguments["folder"])
+                parsers.append(parser)
+        job = make_job(**arguments)
+        return replace(job, parsers=(*parsers, *job.parsers))
+
+    return with_parsers
+
+
+@reads_inboxes
 def appending(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream's rows to the Parquet table ``<folder>/table``."""
     path = f"{folder}/table"

@@ -7,6 +7,7 @@ from itertools import count
 import pytest
 
 from orderloom.model import ORDER_ITEMS, ORDERS, UNKNOWN_CUSTOMER
+from orderloom.sources import csv_records, folders
 from orderloom.streaming import counters, ingestion, revenue, sessions
 from orderloom.streaming.keyed_table import KeyedTable
 from orderloom.streaming.runner import raw_stream, typed_stream
@@ -44,6 +45,38 @@ def test_cleaned_orders_are_appended_exactly_once(inbox, folder):
     assert bag(table, "order_id", "customer_id") == {("O1", UNKNOWN_CUSTOMER): 1, ("O2", "C1"): 2}
 
 
+def test_a_large_file_is_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "SMALL_FILE_BYTES", 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    ids = [f"O{number}" for number in range(1000)]
+    orders = Inbox(session, tmp_path).raw(ORDERS, *map(order, ids))
+    (tmp_path / "orders" / "0.csv").rename(tmp_path / "orders" / "odd [name] {1} 5%.csv")
+    table = ingestion.cleaned_orders(orders, str(tmp_path / "job")).catch_up()
+    assert bag(table, "order_id") == {(order_id,): 1 for order_id in ids}
+    assert len(table.inputFiles()) > 1
+
+
+def test_a_file_that_was_parsed_but_not_acknowledged_is_not_added_again(inbox, folder, monkeypatch):
+    def move_and_die(spark, path, new_path, move=folders.move):
+        move(spark, path, new_path)
+        if path.endswith(".parquet"):
+            raise RuntimeError("the job was stopped")
+
+    inbox.raw(ORDERS, order("O1"))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="the job was stopped"):
+        patch.setattr(folders, "move", move_and_die)
+        ingestion.cleaned_orders(inbox.raw(ORDERS, order("O2")), folder).start().awaitTermination(60)
+    table = ingestion.cleaned_orders(inbox.raw(ORDERS, order("O3")), folder).catch_up()
+    assert sorted(listed(table, "order_id")) == [("O1",), ("O2",), ("O3",)]
+
+
+def test_a_checkpoint_without_its_parsed_files_is_refused(inbox, tmp_path):
+    (tmp_path / "checkpoint").mkdir()
+    with pytest.raises(ValueError, match="new folder"):
+        ingestion.cleaned_orders(inbox.raw(ORDERS, order("O1")), str(tmp_path))
+
+
 def test_a_running_job_picks_up_new_files(inbox, folder):
     job = ingestion.cleaned_orders(inbox.raw(ORDERS, order("O1")), folder)
     query = job.start("100 milliseconds")
