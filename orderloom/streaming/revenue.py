@@ -5,15 +5,19 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import StructType
 
 from orderloom.cleaning.cleaners import clean_order_items, clean_orders
 from orderloom.functions.dates import day_of
-from orderloom.functions.money import line_revenue, money, net_revenue
+from orderloom.functions.money import money, net_revenue
 from orderloom.functions.rules import purchased_units, return_rate, returned_units
-from orderloom.streaming.combiners import combine_in_tasks, distinct_rows
+from orderloom.operators.key_filter import KeyFilter
+from orderloom.sources import folders
+from orderloom.sources.scratch import materialize
+from orderloom.sources.versions import VersionedFolder
 from orderloom.streaming.keyed_table import KeyedTable
 from orderloom.streaming.runner import StreamJob, folding, reads_inboxes
+from orderloom.streaming.seen_rows import SeenRows
 
 
 def _accumulating(
@@ -66,16 +70,31 @@ def category_returns(lines: DataFrame, products: DataFrame, folder: str) -> Stre
 def daily_region_revenue(raw_orders: DataFrame, raw_items: DataFrame, folder: str) -> StreamJob:
     """Match raw orders and lines, whichever comes first, and keep lines and net revenue per region and day.
 
-    Identical lines count once, and an order once per day and region, so a re-sent status adds nothing. Lines wait
-    for their order as partial sums, which keeps the join's state small even for a huge order.
+    Identical lines count once, and an order once per day and region, so a re-sent status adds nothing. No row is too
+    late, so all must be remembered. They are kept in tables, which a batch scans for the rows of its own orders.
     """
-    entries = clean_orders(raw_orders).select("order_id", day_of("order_date").alias("order_date"), "region_code")
-    lines = distinct_rows(clean_order_items(raw_items).dropna(subset="order_id")).withColumns(
-        {"line_count": F.lit(1).cast("long"), "amount": line_revenue().cast(DecimalType(38, 6))}
-    )
-    matches = combine_in_tasks(lines, ["order_id"], ["line_count", "amount"]).join(
-        distinct_rows(entries.dropna(subset=["order_id", "order_date"])), "order_id"
-    )
+    spark = raw_orders.sparkSession
+    if folders.exists(spark, f"{folder}/checkpoint/state"):
+        raise ValueError(f"{folder} keeps its earlier rows in state stores, which are not read. Use a new folder.")
+    days = clean_orders(raw_orders).select("order_id", day_of("order_date").alias("order_date"), "region_code")
+    items = clean_order_items(raw_items)
+    seen_entries = SeenRows(spark, f"{folder}/seen/orders", days.schema, days.columns)
+    seen_lines = SeenRows(spark, f"{folder}/seen/order_items", items.schema, items.columns)
+
+    def new_matches(batch: DataFrame) -> DataFrame:
+        # Counting on from the stored totals gives a batch that is replayed after a stop the same number again.
+        totals = VersionedFolder(spark, folder).latest()
+        number = totals.number + 1 if totals else 0
+        rows = materialize(batch).dropna(subset="order_id")
+        nearby = KeyFilter(rows.select("order_id"), rows.count())
+        entries = seen_entries.add(rows.dropna(subset="order_date").select(days.columns), number, nearby)
+        lines = seen_lines.add(rows.where("is_line").select(items.columns), number, nearby)
+        sums = lines.groupBy("order_id", F.col("is_new").alias("lines_are_new")).agg(
+            F.count("*").alias("line_count"), net_revenue().alias("amount")
+        )
+        return sums.join(entries, "order_id").where("is_new OR lines_are_new")
+
+    arrivals = items.withColumn("is_line", F.lit(True)).unionByName(days, allowMissingColumns=True)
     columns = "region_code string, order_date date, line_count bigint, amount decimal(38, 6)"
-    job = _accumulating(matches, lambda batch: batch, columns, ["region_code", "order_date"], folder)
+    job = _accumulating(arrivals, new_matches, columns, ["region_code", "order_date"], folder)
     return replace(job, read=lambda: job.read().withColumn("revenue", money("amount")).drop("amount"))

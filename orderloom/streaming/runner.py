@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.model import Table
+from orderloom.sources.scratch import short_lived_tables
 from orderloom.sources.tables import read_table
 from orderloom.streaming.inbox import CsvInbox
 from orderloom.streaming.keyed_table import KeyedTable
@@ -122,12 +123,13 @@ def folding(
     rows: DataFrame, table: KeyedTable, to_changes: Callable[[DataFrame], DataFrame], mode: str = "append"
 ) -> StreamJob:
     """Turn each batch of a stream into changes of a keyed table, whose folder also holds the checkpoint."""
-    writer = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{table.root}/checkpoint")
-        .foreachBatch(lambda batch, batch_id: table.apply(batch, batch_id, to_changes))
-    )
-    return StreamJob(writer, table.read)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables(table.spark):
+            table.apply(batch, batch_id, to_changes)
+
+    writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{table.root}/checkpoint")
+    return StreamJob(writer.foreachBatch(fold), table.read)
 
 
 def upserting(aggregate: DataFrame, keys: list[str], folder: str) -> StreamJob:
