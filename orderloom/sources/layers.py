@@ -17,6 +17,7 @@ from pyspark.sql.types import IntegerType, StructType
 
 from orderloom.functions.money import or_zero
 from orderloom.model import TEXT, schema_of
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.upserts import INSERTED, UPDATED, with_action
 from orderloom.sources import folders
 from orderloom.sources.scratch import BROADCAST_BYTES, unpacked_bytes
@@ -49,7 +50,7 @@ class LayeredTable:
     order: Sequence[str] = ()
 
     def read(self, version: Version) -> DataFrame:
-        """The rows as of a version. The replaced keys are broadcast if they were measured to be small."""
+        """The rows as of a version. If the replaced keys are too many to broadcast, only their rows are shuffled."""
         layers = self._layers(version)
         copy = read_table(self.folder.spark, self.copy_path(self.folder.named(layers.copy)), self.schema)
         if not layers.changes:
@@ -58,10 +59,14 @@ class LayeredTable:
         written = changes.where(F.col("action").isin(INSERTED, UPDATED)).select(*self.schema.names, "layer")
         rows = copy.withColumn("layer", F.lit(0)).union(written)
         if layers.replaced_rows:
-            replacing = changes.where(F.col("before").isNotNull()).select(F.struct(*self.keys, "layer").alias("new"))
+            replaced = changes.where(F.col("before").isNotNull())
+            replacing = replaced.select(F.struct(*self.keys, "layer").alias("new"))
             is_replaced = [F.col(key) == F.col(f"new.{key}") for key in self.keys] + [F.expr("layer < new.layer")]
-            is_small = layers.replaced_key_bytes <= BROADCAST_BYTES
-            rows = rows.join(F.broadcast(replacing) if is_small else replacing, is_replaced, "left_anti")
+            if layers.replaced_key_bytes <= BROADCAST_BYTES:
+                rows = rows.join(F.broadcast(replacing), is_replaced, "left_anti")
+            else:
+                stale = KeyFilter(replaced.select(self.keys), layers.replaced_rows)
+                rows = stale.others(rows).union(stale.candidates(rows).join(replacing, is_replaced, "left_anti"))
         return rows.drop("layer")
 
     def changes(self, *versions: Version) -> DataFrame:
@@ -106,7 +111,7 @@ class LayeredTable:
     def _store(self, rows: DataFrame, path: str, *counters: Column) -> dict[str, int]:
         observation = Observation()
         ordered = rows.sortWithinPartitions(*self.order) if self.order else rows
-        ordered.observe(observation, *counters).write.parquet(path)
+        ordered.observe(observation, *counters).write.parquet(path, compression="zstd")
         return observation.get
 
     def _layers(self, version: Version) -> _Layers:
