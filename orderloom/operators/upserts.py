@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.key_filter import KeyFilter
+
 INSERTED = "inserted"
 UPDATED = "updated"
 DELETED = "deleted"
@@ -18,12 +20,14 @@ def is_change() -> Column:
 def with_action(offered: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Add each offered row's ``action``: ``inserted``, ``updated`` or ``unchanged``. Keys must be sound.
 
-    An updated row also gets the stored one as ``before``. The stored table is first narrowed to the offered keys, so a
-    small delivery never shuffles it.
+    An updated row also gets the stored one as ``before``. Both tables are first narrowed to the keys that they may
+    share, so new rows and untouched ones are not shuffled.
     """
     row, old = F.struct(stored.columns), F.col("stored")
-    known = stored.join(offered, keys, "left_semi").select(*keys, row.alias("stored"))
+    shared = KeyFilter.of(offered.select(keys)).narrowed_to(stored.select(keys))
+    known = shared.candidates(stored).select(*keys, row.alias("stored"))
+    compared = shared.candidates(offered).join(known, keys, "left")
     action = F.when(old.isNull(), INSERTED).when(old == row, UNCHANGED).otherwise(UPDATED)
-    return offered.join(known, keys, "left").select(
+    return compared.unionByName(shared.others(offered), allowMissingColumns=True).select(
         *stored.columns, action.alias("action"), F.when(old != row, old).alias("before")
     )

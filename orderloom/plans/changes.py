@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model import ORDER_ITEMS, ORDERS, Shop, Table
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.rows import union_all
 from orderloom.operators.upserts import is_change
-from orderloom.sources.scratch import lookup_table, materialize
+from orderloom.sources.scratch import materialize
 from orderloom.sources.versions import Version
 from orderloom.sources.warehouse import Warehouse
 
@@ -38,19 +39,26 @@ def touched_orders(
 ) -> tuple[Shop, Shop]:
     """Before and after successive merges, all rows of the orders for which they changed a row of these tables.
 
-    Only the state afterwards is looked up. The earlier one follows from it and from the rows that were replaced.
+    Only the earlier state is looked up. The later one follows from it and the changes, so new rows stay where they are.
     """
     changes = {table: warehouse.table(table).changes(*merges).where(is_change()) for table in tables}
     named = F.explode(F.array("order_id", "before.order_id")).alias("order_id")
-    order_ids = lookup_table(union_all(rows.select(named) for rows in changes.values()).dropna().distinct())
-    merged, is_near = warehouse.open(merges[-1]), _may_be_among(order_ids)
-    after = Shop(lambda table: materialize(merged[table].where(is_near).join(order_ids, "order_id", "left_semi")))
+    touched = KeyFilter.of(union_all(rows.select(named) for rows in changes.values()).dropna().distinct())
+    base, is_near = warehouse.open(warehouse.merged_from(merges[0])), _may_be_among(touched.keys)
 
-    def before(table: Table) -> DataFrame:
-        first = changes[table]
+    def look_up(table: Table) -> DataFrame:
+        rows = base[table].where(is_near)
+        known = touched.narrowed_to(rows.select("order_id").distinct())
+        return materialize(known.candidates(rows).join(known.keys, "order_id", "left_semi").select(table.columns))
+
+    before = Shop(look_up)
+
+    def after(table: Table) -> DataFrame:
+        written = changes[table]
+        replaced = written.where(F.col("before").isNotNull())
         if len(merges) > 1:
-            first = first.groupBy(table.key).agg(F.min_by("before", "layer").alias("before"))
-        replaced = first.where(F.col("before").isNotNull()).select("before.*")
-        return after[table].join(first, table.key, "left_anti").unionByName(replaced)
+            last = F.max_by(F.struct(table.columns), "layer").alias("last")
+            written = written.groupBy(table.key).agg(last).select("last.*")
+        return written.select(table.columns).unionByName(before[table].join(replaced, table.key, "left_anti"))
 
-    return Shop(before), after
+    return before, Shop(after)

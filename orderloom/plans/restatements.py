@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_label
 from orderloom.functions.money import line_revenue, money, net_revenue, or_zero
-from orderloom.model import Shop
+from orderloom.model import ORDER_ITEMS, Shop
+from orderloom.operators.upserts import INSERTED, UPDATED
 from orderloom.plans.changes import touched_orders
 from orderloom.plans.merging import store_merge
 from orderloom.sources import folders
@@ -25,12 +26,17 @@ _EXACT = "decimal(38, 6)"
 _COLUMNS = "merge_no int, month string, lines bigint, " + ", ".join(f"{name} {_EXACT}" for name in _AMOUNTS)
 
 
-def _monthly_totals(shop: Shop) -> DataFrame:
+def _order_months(shop: Shop) -> DataFrame:
+    return shop.orders.select("order_id", month_label("order_date").alias("month"))
+
+
+def _monthly_totals(shop: Shop, name: str) -> DataFrame:
     per_order = shop.order_items.groupBy("order_id").agg(F.count("*").alias("lines"), net_revenue().alias("revenue"))
     return (
-        shop.orders.join(per_order, "order_id")
-        .groupBy(month_label("order_date").alias("month"))
-        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias("revenue_before"))
+        _order_months(shop)
+        .join(per_order, "order_id")
+        .groupBy("month")
+        .agg(F.sum("lines").alias("lines"), F.sum("revenue").alias(name))
     )
 
 
@@ -38,23 +44,33 @@ def _movements(before: Shop, after: Shop) -> DataFrame:
     """What each line adds to the month that it is in now, and takes from another that it has left."""
 
     def placed(shop: Shop, name: str) -> DataFrame:
-        place = F.struct(month_label("order_date").alias("month"), line_revenue().alias("revenue"))
-        return shop.order_items.join(shop.orders, "order_id").select("item_id", place.alias(name))
+        place = F.struct("month", line_revenue().alias("revenue"))
+        return shop.order_items.join(_order_months(shop), "order_id").select("item_id", place.alias(name))
 
     old, new = F.col("old"), F.col("new")
     stayed = old.isNotNull() & new.isNotNull() & old["month"].eqNullSafe(new["month"])
     lines = placed(before, "old").join(placed(after, "new"), "item_id", "full")
-    arrivals = lines.where(new.isNotNull()).select(
-        "new.month",
-        (~stayed).cast("long").alias("lines"),
+    arrives = F.col("arrives")
+    sides = lines.withColumn("arrives", F.explode(F.lit([True, False])))
+    return sides.where(F.when(arrives, new.isNotNull()).otherwise(old.isNotNull() & ~stayed)).select(
+        F.when(arrives, new["month"]).otherwise(old["month"]).alias("month"),
+        F.when(stayed, 0).when(arrives, 1).otherwise(-1).alias("lines"),
         F.when(old.isNull(), new["revenue"]).alias("added"),
-        F.when(old.isNotNull() & ~stayed, new["revenue"]).alias("moved_in"),
+        F.when(arrives & old.isNotNull() & ~stayed, new["revenue"]).alias("moved_in"),
+        F.when(~arrives, old["revenue"]).alias("moved_out"),
         F.when(stayed, new["revenue"] - old["revenue"]).alias("corrected"),
     )
-    departures = lines.where(old.isNotNull() & ~stayed).select(
-        "old.month", F.lit(-1).alias("lines"), old["revenue"].alias("moved_out")
-    )
-    return arrivals.unionByName(departures, allowMissingColumns=True)
+
+
+def _causes(warehouse: Warehouse, merge: Version) -> DataFrame:
+    """What a merge did to the months. Inserted lines have no past to follow, so they are only summed."""
+    before, after = touched_orders(warehouse, [merge])
+    changes = warehouse.table(ORDER_ITEMS).changes(merge)
+    inserted = changes.where(F.col("action") == INSERTED)
+    updated = changes.where(F.col("action") == UPDATED).select(ORDER_ITEMS.columns)
+    followed = before.order_items.join(updated, "item_id", "left_anti").unionByName(updated)
+    added = _monthly_totals(after.replacing(order_items=inserted), "added")
+    return _movements(before, after.replacing(order_items=followed)).unionByName(added, allowMissingColumns=True)
 
 
 class Restatements(VersionedFolder):
@@ -96,10 +112,10 @@ class Restatements(VersionedFolder):
         if entries and entries[-1].number == base.number:
             totals = self._stored(entries[-1:]).selectExpr("month", "lines", "revenue_after AS revenue_before")
         else:
-            totals = _monthly_totals(self.warehouse.open(base))
+            totals = _monthly_totals(self.warehouse.open(base), "revenue_before")
         months = (
             totals.where(F.col("lines") > 0)
-            .unionByName(_movements(*touched_orders(self.warehouse, [merge])), allowMissingColumns=True)
+            .unionByName(_causes(self.warehouse, merge), allowMissingColumns=True)
             .groupBy("month")
             .agg(*[or_zero(F.sum(name)).alias(name) for name in ("lines", "revenue_before", *_CAUSES)])
             .withColumn("revenue_after", F.expr("revenue_before + added + moved_in - moved_out + corrected"))

@@ -27,8 +27,7 @@ def failing_at_the_lines(shop):
 
 
 @contextmanager
-def rows_scanned(spark):
-    """Gives a list that afterwards holds the number of rows that each of the block's stages read from files."""
+def _measured(spark, metric):
     context, group, counts = spark.sparkContext, uuid4().hex, []
     context.setJobGroup(group, "measured")
     yield counts
@@ -36,4 +35,21 @@ def rows_scanned(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     for job in tracker.getJobIdsForGroup(group):
-        counts += [metrics.lastStageAttempt(stage).inputRecords() for stage in tracker.getJobInfo(job).stageIds]
+        # In a long session Spark forgets skipped stages at once. They did no work.
+        stages = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        counts += [getattr(metrics.lastStageAttempt(stage), metric)() for stage in stages]
+
+
+def rows_scanned(spark):
+    """Gives a list that afterwards holds the number of rows that each of the block's stages read from files."""
+    return _measured(spark, "inputRecords")
+
+
+def rows_shuffled(spark):
+    """Like :func:`rows_scanned`, for the rows that each stage sent into a shuffle."""
+    return _measured(spark, "shuffleWriteRecords")
+
+
+def rows_written(spark):
+    """Like :func:`rows_scanned`, for the rows that each stage wrote to files."""
+    return _measured(spark, "outputRecords")
