@@ -6,9 +6,10 @@ list decides each score, a customer's best n lie within the first n entries of s
 that much of each list is read, so the result is exact while the work never grows with customers times products.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import moment
@@ -16,12 +17,21 @@ from orderloom.functions.rules import has_named_customer, is_purchase
 from orderloom.model import Shop
 from orderloom.operators.ordering import top_per_group, with_dense_rank, with_position
 from orderloom.operators.pairs import PairCounts, both_directions
-from orderloom.operators.rows import join_summary, union_all
-from orderloom.sources.scratch import materialize
+from orderloom.operators.rows import in_bounded_tasks, join_summary
+from orderloom.sources.scratch import lookup_table, materialize
 from orderloom.sources.tables import store
 
-# A list of companions is read in sections that double in length, so that a long one costs only who needs it.
-_FIRST_SECTION = 16
+# A list is packed into sections of so many entries, so that a long one costs only who needs it.
+_SECTION = 256
+
+# The candidates of a customer with more purchases are spread over all tasks.
+_HEAVY_BUYER = 2_000
+
+# Roughly how many different candidates a purchase brings. This only sizes the tasks.
+_CANDIDATES_PER_PURCHASE = 5
+
+# A product heads its own list with this score, which outdoes any other and so marks it as owned.
+_OWNED = math.inf
 
 # Imaginary baskets without the companion, which damp the evidence of rarely sold products.
 _DAMPING_BASKETS = 10
@@ -67,52 +77,62 @@ def train_recommender(purchases: DataFrame, model_path: str) -> None:
     store(_companions(purchases, popularity), f"{model_path}/companions")
 
 
-def _section(place: Column) -> Column:
-    return F.length(F.bin(F.floor(place / _FIRST_SECTION)))
+def _sections(companions: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Every list as arrays of ``ranks`` and ``scores`` per ``section``. The one by popularity has a null ``list``."""
+    entries = (
+        companions.select(F.col("product_id").alias("list"), "place", "rank", "score")
+        .union(popularity.dropna(subset="product_id").select("product_id", F.lit(0), "rank", F.lit(_OWNED)))
+        .union(popularity.select(F.lit(None), F.col("rank") - 1, "rank", "share"))
+    )
+    return (
+        entries.groupBy("list", F.floor(F.col("place") / _SECTION).alias("section"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "rank", "score"))).alias("entries"))
+        .select("list", "section", F.col("entries.rank").alias("ranks"), F.col("entries.score").alias("scores"))
+    )
 
 
-def _related(owned: DataFrame, companions: DataFrame, n: int) -> DataFrame:
-    """From each owned product's list, so many entries that ``n`` remain even if all owned products are among them."""
-    lengths = companions.groupBy("product_id").agg(F.count("*").alias("length"))
+def _list_heads(readers: DataFrame, sections: DataFrame, long_lists: DataFrame, n: int) -> DataFrame:
+    """From each reader's list, so many entries that ``n`` remain even if all ``count`` owned ones are among them."""
+    last_place, bought = F.col("count") + n, F.col("product_id")
+    last_section = F.least(F.floor(last_place / _SECTION), F.coalesce("last_section", F.lit(0)))
+    length = F.least(last_place + 1 - F.col("section") * _SECTION, F.lit(_SECTION)).cast("int")
     return (
-        join_summary(owned, lengths, "product_id")
-        .select("customer_id", "product_id", F.least(F.col("count") + n, "length").alias("depth"))
-        .withColumn("section", F.explode(F.sequence(F.lit(1), _section(F.col("depth")))))
-        .join(companions.withColumn("section", _section(F.col("place"))), ["product_id", "section"])
-        .where(F.col("place") <= F.col("depth"))
+        readers.join(long_lists, bought.eqNullSafe(F.col("list")), "left")
+        .select("customer_id", "product_id", "count", F.explode(F.sequence(F.lit(0), last_section)).alias("wanted"))
+        .join(sections, bought.eqNullSafe(F.col("list")) & (F.col("wanted") == F.col("section")))
+        .select("customer_id", *[F.slice(name, 1, length).alias(name) for name in ("ranks", "scores")])
     )
 
 
-def _popular_ranks(owned: DataFrame, n: int) -> DataFrame:
-    """Ranks that include each customer's ``n`` most popular products that they do not own.
-
-    Each of those lies among the first ``n`` ranks, or at most ``n`` behind an owned product. Owned products
-    further down than the customer's number of products plus ``n`` cannot be that one.
-    """
-    blocking = owned.where(F.col("rank") < F.col("count") + n)
-    starts = blocking.select("customer_id", "rank").union(owned.select("customer_id", F.lit(0)).distinct())
-    return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + n)))
+def _best_unowned(heads: DataFrame, n: int) -> DataFrame:
+    scored = (
+        heads.select("customer_id", F.inline(F.arrays_zip("ranks", "scores")).alias("rank", "score"))
+        .groupBy("customer_id", "rank")
+        .agg(F.max("score").alias("score"))
+    )
+    return top_per_group(scored.where(F.col("score") < _OWNED), "customer_id", [F.desc("score"), "rank"], n)
 
 
 def recommend(purchases: DataFrame, model_path: str, n: int = 10) -> DataFrame:
-    """For each customer with a purchase, the ``n`` best products that they have not bought; ties by popularity."""
+    """For each customer with a purchase, the ``n`` best products that they have not bought; ties by popularity.
+
+    Lists travel packed to an ordinary customer's task, and only the winners leave it.
+    """
     read = purchases.sparkSession.read
     companions, popularity = read.parquet(f"{model_path}/companions"), read.parquet(f"{model_path}/popularity")
-    bought = purchases.select("customer_id", "product_id").distinct()
-    counted = join_summary(bought, bought.groupBy("customer_id").count(), "customer_id")
-    owned = materialize(counted.join(popularity, "product_id"))
-
-    def candidates(rows: DataFrame, score: Column, is_owned: bool = False) -> DataFrame:
-        return rows.select("customer_id", "rank", score.alias("score"), F.lit(is_owned).alias("owned"))
-
-    related = candidates(_related(owned, companions, n), F.col("score"))
-    scored = (
-        union_all([related, candidates(_popular_ranks(owned, n), F.lit(0.0)), candidates(owned, F.lit(0.0), True)])
-        .groupBy("customer_id", "rank")
-        .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
-        .where(~F.col("owned"))
-        .join(popularity, "rank")
-        .withColumn("score", F.greatest("score", "share"))
+    sections = materialize(_sections(companions, popularity))
+    long_lists = lookup_table(sections.where("section > 0").groupBy("list").agg(F.max("section").alias("last_section")))
+
+    bought = purchases.select("customer_id", "product_id").dropna()
+    heavy = lookup_table(bought.groupBy("customer_id").count().where(F.col("count") > _HEAVY_BUYER))
+    heavy_readers = bought.join(heavy, "customer_id").distinct().unionByName(heavy, allowMissingColumns=True)
+    readers = (
+        bought.join(heavy, "customer_id", "left_anti")
+        .groupBy("customer_id")
+        .agg(F.collect_set("product_id").alias("owned"))
+        .selectExpr("customer_id", "size(owned) AS count", "explode(array_append(owned, NULL)) AS product_id")
     )
-    best = top_per_group(scored, "customer_id", [F.desc("score"), "rank"], n)
-    return best.select("customer_id", "position", "product_id", "score")
+    heads, heavy_heads = (_list_heads(rows, sections, long_lists, n) for rows in (readers, heavy_readers))
+    gathered = in_bounded_tasks(heads, "customer_id", work_rows=_CANDIDATES_PER_PURCHASE * bought.count())
+    best = _best_unowned(gathered, n).union(_best_unowned(heavy_heads, n))
+    return best.join(popularity, "rank").select("customer_id", "position", "product_id", "score")

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
+
 _MIN_ROWS_PER_TASK = 50_000
 _REPEATS_PER_ROW = 10_000
 
@@ -29,6 +31,15 @@ def spread(rows: DataFrame, *keys: str, output_rows: int | None = None) -> DataF
     return rows.repartition(partitions, *keys)
 
 
+def in_bounded_tasks(rows: DataFrame, *keys: str, work_rows: int) -> DataFrame:
+    """Deal rows out by keys that are not hot, for a step that holds ``work_rows`` in memory in all.
+
+    The number of tasks grows with the work, so the memory of one does not, whatever the session's shuffle partitions.
+    """
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, work_rows // _MIN_ROWS_PER_TASK)
+    return rows.repartition(max(cores, work_rows // ROWS_PER_TASK + 1), *keys)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
     """Join rows whose key may be hot to a table that was just aggregated by that key.
 
