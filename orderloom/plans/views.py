@@ -18,13 +18,13 @@ from orderloom.analyses.sales import daily_region_totals, with_running_revenue
 from orderloom.functions.money import or_zero
 from orderloom.model import ORDER_ITEMS, ORDERS, TEXT, Shop, Table, schema_of
 from orderloom.operators.concurrency import map_concurrently
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.pairs import PAIR, count_all_pairs
 from orderloom.operators.rows import union_all
 from orderloom.operators.upserts import DELETED, INSERTED, UPDATED
 from orderloom.plans.changes import merges_between, touched_orders
 from orderloom.sources import folders
 from orderloom.sources.layers import LayeredTable
-from orderloom.sources.scratch import lookup_table
 from orderloom.sources.tables import store
 from orderloom.sources.versions import Version, VersionedFolder
 from orderloom.sources.warehouse import Warehouse
@@ -116,8 +116,11 @@ class PairCountView(MaintainedView):
         """
         later = list(takewhile(lambda version: version != old, self.newest_first()))
         if later and all(folders.exists(self.spark, self._table.changes_path(version)) for version in later):
-            ends = F.min_by("before.orders", "layer").alias("old_count"), F.max_by("orders", "layer").alias("new_count")
-            counts = self._table.changes(*later).groupBy(PAIR).agg(*ends)
+            steps = self._table.changes(*later)
+            counts = steps.select(*PAIR, F.col("before.orders").alias("old_count"), F.col("orders").alias("new_count"))
+            if len(later) > 1:
+                ends = F.min_by("before.orders", "layer"), F.max_by("orders", "layer")
+                counts = steps.groupBy(PAIR).agg(*ends).toDF(*counts.columns)
         else:
             counts = self.read(old).toDF(*PAIR, "old_count").join(self.read().toDF(*PAIR, "new_count"), PAIR, "full")
         return counts.fillna(0).where(F.col("old_count") != F.col("new_count"))
@@ -126,9 +129,22 @@ class PairCountView(MaintainedView):
         self._table.write(version, count_all_pairs(shop.order_items))
 
     def _update(self, old: Version, before: Shop, after: Shop, version: Version) -> None:
+        """One grouping nets the touched orders' pairs and finds them among the stored pairs of their products."""
         removed, added = map_concurrently(self.spark, count_all_pairs, (before.order_items, after.order_items))
-        shifts = lookup_table(_net(PAIR, [added], removed).toDF(*PAIR, "shift").where(F.col("shift") != 0))
-        known = self.read(old).join(shifts, PAIR, "left_semi").select(*PAIR, F.struct("*").alias("before"))
-        action = F.when(F.col("before").isNull(), INSERTED).when(F.col("orders") == 0, DELETED).otherwise(UPDATED)
-        counts = shifts.join(known, PAIR, "left").withColumn("orders", or_zero("before.orders") + F.col("shift"))
+        products = KeyFilter.of(before.order_items.unionByName(after.order_items).select("product_id").distinct())
+        known = self.read(old).withColumnRenamed("orders", "stored")
+        for end in PAIR:
+            known = KeyFilter(products.keys.toDF(end), products.count).candidates(known)
+
+        stored = F.col("stored")
+        counts = (
+            added.union(removed.withColumn("orders", -F.col("orders")))
+            .unionByName(known, allowMissingColumns=True)
+            .groupBy(PAIR)
+            .agg(F.sum("orders").alias("shift"), F.max(stored).alias("stored"))
+            .where(F.col("shift") != 0)
+            .withColumn("orders", or_zero(stored) + F.col("shift"))
+            .withColumn("before", F.when(stored.isNotNull(), F.struct(*PAIR, stored.alias("orders"))))
+        )
+        action = F.when(stored.isNull(), INSERTED).when(F.col("orders") == 0, DELETED).otherwise(UPDATED)
         self._table.write_changes(version, old, counts.withColumn("action", action))
