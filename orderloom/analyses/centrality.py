@@ -1,29 +1,31 @@
 """PageRank in the network in which products are linked by the baskets they share.
 
-The links of ordinary baskets are partitioned once and stay in place, so an iteration moves only scores. A giant
-basket is never turned into links: it passes on the sum over its members, which is linear in its size.
+The links of ordinary baskets are cut into a grid once and stay in place, so an iteration moves only a few numbers per
+product. A giant basket is never turned into links: it passes on the sum over its members, which is linear in its size.
 """
 
+import math
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
 from orderloom.model import Shop
 from orderloom.operators.giants import GiantBaskets
+from orderloom.operators.ordering import with_position
 from orderloom.operators.pairs import PairCounts, both_directions
-from orderloom.operators.rows import spread
 from orderloom.sources.scratch import lookup_table, materialize, supersede
 
-# A product's links are packed into shards of about this many, so a best-seller's lie in many partitions.
+# Fewer links than this are not worth a shard of their own.
 _LINKS_PER_SHARD = 5_000
 
-_SHARD = ["product_id", "shard"]
+# A task holds the scores of at most so many products, and sums for as many.
+_PRODUCTS_PER_SLICE = 2_000_000
 
 
-def _linked_products(links: DataFrame, giants: GiantBaskets | None, links_per_shard: int) -> DataFrame:
-    """The products with a partner: their ``partner_count``, ``links``, ``shards``, ``mask`` of giants and ``weight``.
+def _weighed_products(numbers: DataFrame, links: DataFrame, giants: GiantBaskets | None) -> DataFrame:
+    """Every numbered product with its ``partner_count``, ``links``, ``mask`` of giants and ``weight``.
 
     The weight is the number of times that a product shares a basket with any partner.
     """
@@ -40,23 +42,25 @@ def _linked_products(links: DataFrame, giants: GiantBaskets | None, links_per_sh
     if giants:
         weight = sum(member * (size - 1) for member, size in zip(giants.memberships(), giants.sizes.values()))
         parts = parts.union(giants.with_fellows().select("product_id", "fellows", F.lit(0), "mask", weight))
-    return (
-        parts.groupBy("product_id")
-        .agg(*[F.sum(name).alias(name) for name in parts.columns[1:]])
-        .where(F.col("weight") > 0)
-        .withColumn("shards", F.floor(F.col("links") / links_per_shard) + 1)
-    )
+    parts = parts.unionByName(numbers.toDF("product_id"), allowMissingColumns=True)
+    return parts.groupBy("product_id").agg(*[or_zero(F.sum(name)).alias(name) for name in parts.columns[1:]])
 
 
 class _LinkShards:
-    """The links, cached as one row per product and shard. Use it in a ``with`` block, which frees the cache."""
+    """The links, cached in shards. Use it in a ``with`` block, which frees the cache.
+
+    Products are numbered from 0 and dealt into slices in turn. A shard has the links from one slice of sources to one
+    of targets, so a score goes to one row of that grid and an inflow comes from one column, even for a best-seller.
+    """
 
-    def __init__(self, links: DataFrame, products: DataFrame, link_count: int):
-        self._link_count = link_count
-        shard = F.pmod(F.xxhash64("partner"), F.col("shards"))
-        numbered = links.join(products.select("product_id", "shards"), "product_id").withColumn("shard", shard)
-        targets = F.collect_list(F.struct("partner", "orders")).alias("targets")
-        self._shards = self._by_shard(numbered).groupBy(_SHARD).agg(targets)
+    def __init__(self, links: DataFrame, product_count: int, useful_shards: int):
+        shards = min(links.sparkSession.sparkContext.defaultParallelism, useful_shards)
+        fewest_slices = product_count // _PRODUCTS_PER_SLICE + 1
+        self._sources = max(math.isqrt(shards), fewest_slices)
+        self._targets = max(shards // self._sources, fewest_slices)
+        shard = self._shard(F.col("product_id") % self._sources, F.col("partner") % self._targets)
+        place = F.expr(f"int(product_id DIV {self._sources})").alias("place")
+        self._shards = self._by_shard(links.select(shard, place, "partner", "orders"))
 
     def __enter__(self) -> Self:
         # Spark relies on a cached table's partitioning only once the cache is filled.
@@ -67,16 +71,22 @@ class _LinkShards:
         self._shards.unpersist()
 
     def inflows(self, shares: DataFrame) -> DataFrame:
-        """One ``inflow`` per link: its source's ``share``, once for each order that the two have in common."""
-        per_shard = shares.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        return (
-            self._shards.join(self._by_shard(per_shard).hint("shuffle_hash"), _SHARD)
-            .select("share", F.inline("targets"))
-            .select(F.col("partner").alias("product_id"), (F.col("orders") * F.col("share")).alias("inflow"))
+        """From the ``share`` of every product, one ``inflow`` per link: its source's, once for each common order."""
+        vectors = (
+            shares.groupBy((F.col("product_id") % self._sources).alias("source"))
+            .agg(F.sort_array(F.collect_list(F.struct("product_id", "share")))["share"].alias("shares"))
+            .withColumn("target", F.explode(F.sequence(F.lit(0), F.lit(self._targets - 1))))
+            .select(self._shard(F.col("source"), F.col("target")), "shares")
         )
+        return self._shards.join(self._by_shard(vectors).hint("shuffle_hash"), "shard").select(
+            F.col("partner").alias("product_id"), (F.col("orders") * F.get("shares", "place")).alias("inflow")
+        )
+
+    def _shard(self, source: Column, target: Column) -> Column:
+        return (source * self._targets + target).cast("int").alias("shard")
 
     def _by_shard(self, rows: DataFrame) -> DataFrame:
-        return spread(rows, *_SHARD, output_rows=self._link_count)
+        return rows.repartitionById(self._sources * self._targets, "shard")
 
 
 def _inflows_from_giants(giants: GiantBaskets, shares: DataFrame) -> DataFrame:
@@ -87,23 +97,26 @@ def _inflows_from_giants(giants: GiantBaskets, shares: DataFrame) -> DataFrame:
     return shares.select("product_id", inflow.alias("inflow"))
 
 
-def _page_rank(counts: PairCounts, iterations: int, damping: float, links_per_shard: int) -> DataFrame:
+def _page_rank(
+    numbers: DataFrame, counts: PairCounts, iterations: int, damping: float, links_per_shard: int
+) -> DataFrame:
     links = both_directions(materialize(counts.counted), "product_id", "partner")
-    products = materialize(_linked_products(links, counts.giants, links_per_shard))
-    product_count, link_count = products.agg(F.greatest(F.count("*"), F.lit(1)), or_zero(F.sum("links"))).first()
+    products, has_partner = materialize(_weighed_products(numbers, links, counts.giants)), F.col("weight") > 0
+    sold, linked, link_count = products.agg(F.count("*"), F.count_if(has_partner), or_zero(F.sum("links"))).first()
+    product_count = max(linked, 1)
 
-    carried = [F.max(name).alias(name) for name in ("partner_count", "weight", "shards", "mask")]
+    carried = [F.max(name).alias(name) for name in ("partner_count", "weight", "mask")]
     new_score = ((1 - damping) / product_count + damping * F.sum("inflow")).alias("score")
     scores = products.withColumn("score", F.lit(1 / product_count))
-    with _LinkShards(links, products, link_count) as shards:
+    with _LinkShards(links, sold, link_count // links_per_shard + 1) as shards:
         for _ in range(iterations):
-            shares = scores.withColumn("share", F.col("score") / F.col("weight"))
+            shares = scores.withColumn("share", F.try_divide("score", "weight"))
             inflows = shards.inflows(shares)
             if counts.giants:
                 inflows = inflows.union(_inflows_from_giants(counts.giants, shares))
             received = inflows.unionByName(products, allowMissingColumns=True)
             scores = supersede(scores, received.groupBy("product_id").agg(*carried, new_score))
-    return scores.select("product_id", "partner_count", "score")
+    return scores.where(has_partner).select("product_id", "partner_count", "score")
 
 
 def product_centrality(
@@ -111,10 +124,11 @@ def product_centrality(
 ) -> DataFrame:
     """The weighted PageRank ``score`` and ``partner_count`` of the products that share a basket with another.
 
-    Products go by numbers meanwhile, since every iteration hashes both ends of every link.
+    Products go by consecutive numbers meanwhile, so that a link finds its source's score by position.
     """
-    sold = shop.order_items.select("product_id").distinct()
-    numbers = lookup_table(sold.withColumn("number", F.monotonically_increasing_id()))
+    sold = with_position(shop.order_items.select("product_id").distinct(), ["product_id"])
+    numbers = lookup_table(sold.select("product_id", (F.col("position") - 1).alias("number")))
     lines = shop.order_items.join(numbers, "product_id").select("order_id", F.col("number").alias("product_id"))
-    scores = _page_rank(PairCounts.of_lines(lines), iterations, damping, links_per_shard)
+    counts = PairCounts.of_lines(materialize(lines))
+    scores = _page_rank(numbers.select("number"), counts, iterations, damping, links_per_shard)
     return scores.withColumnRenamed("product_id", "number").join(numbers, "number").select(scores.columns)

@@ -8,7 +8,8 @@ from orderloom.analyses import baskets, similarity
 from orderloom.analyses.centrality import product_centrality
 from orderloom.analyses.similarity import similar_products
 from orderloom.operators.pairs import WIDE_BASKET
-from tests.builders import line, listed, order, product
+from tests.builders import line, listed, order, product, typed_shop
+from tests.plans.support import rows_shuffled
 
 
 def lines_of(contents):
@@ -75,6 +76,17 @@ def test_centrality_matches_brute_force(shop, extra, iterations):
     assert {key: score for key, _, score in result} == pytest.approx(scores, rel=1e-12)
 
 
+def test_an_iteration_moves_a_few_rows_per_product_however_many_partitions_there_are(spark):
+    session, draw, moved = spark.newSession(), random.Random(0), []
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    contents = [[f"P{key}" for key in draw.sample(range(2_000), 500)] for _ in range(8)]
+    for iterations in (1, 2):
+        with rows_shuffled(session) as shuffled:
+            product_centrality(typed_shop(session, order_items=lines_of(contents)), iterations)
+        moved.append(sum(shuffled))
+    assert moved[1] - moved[0] < 2_000 * (spark.sparkContext.defaultParallelism**0.5 + 3)
+
+
 def test_two_resellers_add_no_pairs_to_the_search_for_similar_products(shop, monkeypatch):
     pairs_with, formed = similarity.pairs_with, []
     monkeypatch.setattr(similarity, "pairs_with", lambda *sides: formed.append(pairs_with(*sides)) or formed[-1])
