@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from orderloom.model import ORDER_ITEMS, ORDERS, Shop, Table
 from orderloom.operators.concurrency import run_concurrently
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.keys import MISSING_PARENT, KeyCheck, orphans
 from orderloom.operators.rows import join_summary, union_all
 from orderloom.operators.upserts import INSERTED, KEPT, UNCHANGED, UPDATED, with_action
 from orderloom.plans.loading import count_each, per_table
 from orderloom.sources import folders
 from orderloom.sources.layers import VersionedTable
+from orderloom.sources.scratch import materialize
 from orderloom.sources.tables import store
 from orderloom.sources.versions import Version
 from orderloom.sources.warehouse import Warehouse, quarantine_path
@@ -30,6 +32,15 @@ def _waiting(warehouse: Warehouse, table: Table, version: Version) -> DataFrame:
     return warehouse.quarantine(table, version).where(is_waiting).drop("outcome")
 
 
+def _near(held: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """A column of a large table, without most of the values that no held row has."""
+    return KeyFilter(held.select(column), held.count()).candidates(others.select(column))
+
+
+def _not_resent(held: DataFrame, offered: DataFrame, key: str) -> DataFrame:
+    return orphans(held, _near(held, offered, key), key)
+
+
 def store_merge(warehouse: Warehouse, offered: Shop, source: str = "") -> Version:
     """Merge four cleaned tables into the warehouse, checking each one's links against its merged parents.
 
@@ -42,7 +53,7 @@ def store_merge(warehouse: Warehouse, offered: Shop, source: str = "") -> Versio
         changes = with_action(screening.accepted, warehouse.open(base)[table], [table.key])
         held = screening.rejected
         if table.parents and folders.exists(warehouse.spark, quarantine_path(base, table)):
-            waiting = orphans(_waiting(warehouse, table, base), offered[table], table.key)
+            waiting = _not_resent(_waiting(warehouse, table, base), offered[table], table.key)
             held = held.unionByName(waiting.withColumn("outcome", F.lit(STILL_WAITING)))
         run_concurrently(
             warehouse.spark,
@@ -80,7 +91,7 @@ def with_waiting_rows(warehouse: Warehouse, offered: Shop) -> Shop:
     def open_table(table: Table) -> DataFrame:
         if not table.parents:
             return offered[table]
-        return offered[table].unionByName(orphans(_waiting(warehouse, table, version), offered[table], table.key))
+        return offered[table].unionByName(_not_resent(_waiting(warehouse, table, version), offered[table], table.key))
 
     return Shop(open_table)
 
@@ -100,7 +111,7 @@ def retry_quarantined_rows(warehouse: Warehouse, offered: Shop) -> DataFrame:
         lookups += [(merged[parent], parent.key, parent.name) for parent in table.parents]
         rows = held
         for others, column, found in lookups:
-            present = others.join(held, column, "left_semi").select(column, F.lit(True).alias(found)).distinct()
+            present = _near(held, others, column).distinct().withColumn(found, F.lit(True))
             rows = join_summary(rows, present, column, "left")
 
         missing_link = F.coalesce(*[F.when(F.col(parent.name).isNull(), parent.key) for parent in table.parents])
@@ -119,8 +130,10 @@ def retry_quarantined_rows(warehouse: Warehouse, offered: Shop) -> DataFrame:
 def admit(offered: DataFrame, table: Table, quarantine_folder: str) -> DataFrame:
     """The offered rows with a sound key, each once. The others replace ``<quarantine_folder>/<table>``."""
     screening = KeyCheck.run(offered, table, parents={}).screen()
+    # The offered rows may come from the very quarantine that is about to be replaced.
+    accepted = materialize(screening.accepted)
     store(screening.rejected, f"{quarantine_folder}/{table.name}")
-    return screening.accepted
+    return accepted
 
 
 def upsert(target: VersionedTable, table: Table, offered: DataFrame, quarantine_folder: str) -> DataFrame:
