@@ -62,6 +62,16 @@ def test_contenders_hold_each_products_best_partners(counts):
         assert best_first(found)[:3] == best_first(expected)[:3]
 
 
+@pytest.mark.parametrize("limits", ["none wide", "giants and tiles"])
+def test_more_pairs_take_more_tasks_and_not_larger_ones(lines, monkeypatch, limits):
+    for module in ("rows", "pairs"):
+        monkeypatch.setattr(f"orderloom.operators.{module}.ROWS_PER_TASK", 200)
+    hot = [(f"H{n}", key) for n in range(300) for key in ("hot", "hotter")]
+    counted = PairCounts.of_lines(lines.union(literal_table(lines.sparkSession, hot, lines.schema)), *LIMITS[limits])
+    assert as_counter(counted.at_least(1)) == TRUTH + Counter({("hot", "hotter"): 300})
+    assert max(bag(counted.counted.select(F.spark_partition_id())).values()) <= 200
+
+
 def test_of_pairs_gives_zero_to_strangers(spark, counts):
     asked = [*list(TRUTH)[::40], ("P0", "unsold")]
     found = as_counter(counts.of_pairs(literal_table(spark, asked, "product_id_a string, product_id_b string")))
