@@ -10,6 +10,12 @@ from orderloom.functions.dates import day_of, month_label, month_of
 from orderloom.functions.money import growth_percent, line_revenue, money, net_revenue, or_zero, percent
 from orderloom.functions.rules import has_customer, is_anonymous, is_cancelled, is_purchase, is_return
 from orderloom.model import Shop
+from orderloom.operators.rows import in_bounded_tasks
+from orderloom.sources.scratch import materialize
+
+# What leaving out each of the cube's dimensions adds to a row's level.
+_CUBE_BITS = {"month": 4, "region_code": 2, "category": 1}
+_CUBE_LEVELS = list(range(2 ** len(_CUBE_BITS)))
 
 
 def revenue_by_category(shop: Shop) -> DataFrame:
@@ -98,31 +104,43 @@ def year_over_year_revenue(shop: Shop, align: Literal["rows", "calendar"] = "row
     )
 
 
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """Each row once per ``level`` of the cube, with null for the dimensions that it leaves out."""
+    kept = {name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name)) for name, bit in _CUBE_BITS.items()}
+    return rows.withColumn("level", F.explode(F.lit(_CUBE_LEVELS))).withColumns(kept)
+
+
 def revenue_cube(shop: Shop) -> DataFrame:
     """Net revenue, orders and customers by every subset of month, region and category, without cancelled orders.
 
-    ``level`` adds 4 if month is left out, 2 for region and 1 for category. The cube is built in steps, by order,
-    by customer and by cell, so that each distinct count becomes a plain count of the step before.
+    ``level`` adds 4 if month is left out, 2 for region and 1 for category. Revenue and orders are rolled up from the
+    finest cells. A customer's cells are gathered in one task before they are repeated per level, so no repeat moves.
     """
-    per_order = (
+    is_first = F.row_number().over(Window.partitionBy("order_id").orderBy("category")) == 1
+    sales = materialize(
         shop.order_items.join(shop.products, "product_id")
-        .select("order_id", "category", line_revenue().alias("revenue"))
-        .groupingSets([("order_id", "category"), ("order_id",)], "order_id", "category")
-        .agg(F.sum("revenue").alias("revenue"), F.grouping("category").alias("all_categories"))
+        .groupBy("order_id", "category")
+        .agg(F.sum(line_revenue()).alias("revenue"))
+        .withColumn("is_first", is_first)
+        .join(shop.orders.where(~is_cancelled()).withColumn("month", month_of("order_date")), "order_id")
+        .select("customer_id", *_CUBE_BITS, "revenue", "is_first")
     )
-    orders = shop.orders.where(~is_cancelled()).withColumn("month", month_of("order_date"))
-    fixed = ("customer_id", "category", "all_categories")
-    subsets = [("month", "region_code"), ("month",), ("region_code",), ()]
-    level = F.grouping("month") * 4 + F.grouping("region_code") * 2 + F.col("all_categories")
+    cells = sales.groupBy(*_CUBE_BITS).agg(
+        F.sum("revenue").alias("revenue"), F.count("*").alias("orders"), F.count_if("is_first").alias("first_orders")
+    )
+    visits = sales.where(has_customer()).select("customer_id", *_CUBE_BITS).distinct()
+    gathered = in_bounded_tasks(visits, "customer_id", work_rows=sales.count() * len(_CUBE_LEVELS))
+    customers = _at_every_level(gathered).distinct().groupBy("level", *_CUBE_BITS).count()
+
+    by_category = F.col("level").bitwiseAND(_CUBE_BITS["category"]) == 0
     return (
-        per_order.join(orders, "order_id")
-        .groupingSets([fixed + subset for subset in subsets], *fixed, "month", "region_code")
-        .agg(level.alias("level"), F.sum("revenue").alias("revenue"), F.count("*").alias("orders"))
-        .groupBy("level", "month", "region_code", "category")
+        _at_every_level(cells)
+        .unionByName(customers, allowMissingColumns=True)
+        .groupBy("level", *_CUBE_BITS)
         .agg(
             money(F.sum("revenue")).alias("revenue"),
-            F.sum("orders").alias("order_count"),
-            F.count_if(has_customer()).alias("customer_count"),
+            F.sum(F.when(by_category, F.col("orders")).otherwise(F.col("first_orders"))).alias("order_count"),
+            or_zero(F.sum("count")).alias("customer_count"),
         )
         .withColumn("month", month_label("month"))
     )
