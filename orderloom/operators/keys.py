@@ -1,8 +1,8 @@
 """Primary and foreign keys as Spark jobs, since Parquet enforces neither.
 
 A check starts by finding the faults: the key and link values that break a constraint. That takes one aggregation
-over just those columns, whatever their skew. Whole rows then only look their values up among the faults, so a table
-with few faults is never shuffled.
+over just those columns, whatever their skew. Only the rows that may hold such a value are then joined to the faults,
+so the sound bulk of a table is neither shuffled nor copied.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import or_zero
 from orderloom.model import Table
+from orderloom.operators.key_filter import KeyFilter
 from orderloom.operators.rows import repeat_rows, union_all
 from orderloom.sources.scratch import lookup_table, materialize
 
@@ -132,10 +133,12 @@ class KeyCheck:
         """Decide each row's outcome.
 
         Of identical rows one goes on and the others are a ``copy``. Different rows with one key are all a
-        ``conflict``, since nothing says which is right.
+        ``conflict``, since nothing says which is right. The accepted rows are read from the offered ones when used.
         """
         columns = self.table.columns
-        distinct = materialize(self._distinct_with_outcomes())
+        faulty = KeyFilter(self.faults.select("value"), sum(self.failed.values()))
+        suspects, sound = faulty.split_by_any(self.rows, list(self.failed))
+        distinct = materialize(self._distinct_with_outcomes(suspects))
         is_loaded = F.col("outcome") == LOADED
         surplus = distinct.withColumns(
             {
@@ -145,7 +148,7 @@ class KeyCheck:
         )
         copies = repeat_rows(surplus, "occurrences", output_rows=self._bad_key_rows)
         rejected = distinct.where(~is_loaded).unionByName(copies)
-        return Screening(distinct.where(is_loaded).select(columns), rejected.select(*columns, "outcome"))
+        return Screening(sound.union(distinct.where(is_loaded).select(columns)), rejected.select(*columns, "outcome"))
 
     @property
     def _bad_key_rows(self) -> int:
@@ -162,17 +165,15 @@ class KeyCheck:
             rows = rows.join(lookup, F.col(column).eqNullSafe(F.col("value")), "left").drop("value")
         return rows
 
-    def _distinct_with_outcomes(self) -> DataFrame:
-        """Each distinct row with its ``occurrences`` and the first one's ``outcome``. Only bad keys are grouped."""
+    def _distinct_with_outcomes(self, rows: DataFrame) -> DataFrame:
+        """Each distinct row with its ``occurrences`` and the first one's ``outcome``."""
         key = self.table.key
-        rows = self._flagged(self.rows, key)
-        unique = rows.where(~_breaks(key)).withColumn("occurrences", F.lit(1))
-        repeated = rows.where(_breaks(key)).groupBy(rows.columns).agg(F.count("*").alias("occurrences"))
+        distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("occurrences"))
         outcome = (
             F.when(F.col(key).isNull(), NULL_KEY)
             .when(F.col("occurrences") < F.col(_fault_size(key)), CONFLICT)
             .when(_breaks(*self._failed_links), MISSING_PARENT)
             .otherwise(LOADED)
         )
-        linked = self._flagged(unique.unionByName(repeated), *self._failed_links)
+        linked = self._flagged(distinct, key, *self._failed_links)
         return linked.select(*self.table.columns, "occurrences", outcome.alias("outcome"))

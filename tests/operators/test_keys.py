@@ -7,6 +7,7 @@ from orderloom.operators.keys import KeyCheck, Violations
 from orderloom.plans.merging import upsert
 from orderloom.sources.layers import VersionedTable
 from tests.builders import bag, line, listed, order, product, typed_shop
+from tests.plans.support import rows_written
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +50,14 @@ def test_each_row_gets_the_first_outcome_that_applies(check):
     }
 
 
+def test_screening_does_not_copy_the_sound_rows(spark, shop):
+    orders = shop(orders=[order(f"O{n}") for n in [0, *range(1_000)]]).orders
+    with rows_written(spark) as written:
+        screening = KeyCheck.run(orders, ORDERS, {}).screen()
+    assert (screening.accepted.count(), screening.rejected.count()) == (1_000, 1)
+    assert sum(written) < 100
+
+
 def test_an_upsert_replaces_whole_rows_and_takes_nulls_as_equal(spark, shop, folder):
     stored = VersionedTable(spark, folder, ORDERS.schema)
     stored.replace(shop(orders=[order("O1"), order("O2", region=None), order("O3")]).orders)
